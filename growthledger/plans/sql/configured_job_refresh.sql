@@ -1,0 +1,5 @@
+-- uses: job_write
+SELECT sheet_name, report_day, header, coalesce(w.cell_value, c.cell_value) AS cell_value
+FROM report_cell c FULL JOIN (FROM job_write WHERE job_name = 'brand_spend') w USING (sheet_name, report_day, header)
+WHERE sheet_name = (SELECT sheet_name FROM tracking_job WHERE job_name = 'brand_spend')
+  AND coalesce(w.cell_value, c.cell_value) IS NOT NULL
