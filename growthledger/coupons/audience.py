@@ -72,24 +72,29 @@ def _users_per_item(basket_counts: DataFrame) -> DataFrame:
     return basket_counts.select(F.explode("basket").alias("item"), "users").groupBy("item").agg(*totals("users"))
 
 
-def group_overlap(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
-    """For every two groups with a redeeming user in common: audience sizes, their intersection, Jaccard and lift.
+def shared_users(basket_counts: DataFrame) -> DataFrame:
+    """The `shared_users` of every `group_a` and higher `group_b` that have any.
 
-    Users are never paired. Those with the same basket are counted together, and each distinct basket
-    adds its count to the cells of the group-by-group result before anything is shuffled.
+    Users are never paired. Those with the same basket were counted together, and each distinct
+    basket adds its count to the cells of the group-by-group result before anything is shuffled.
     """
-    counted = materialize(baskets(with_group(redemptions, coupons), GROUP))
-    shared = (
-        counted.select("basket", "users", F.posexplode("basket").alias("place", "group_a"))
+    return (
+        basket_counts.select("basket", "users", F.posexplode("basket").alias("place", "group_a"))
         .withColumn("group_b", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))))
         .groupBy("group_a", "group_b")
         .agg(F.sum("users").alias("shared_users"))
     )
+
+
+def group_overlap(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
+    """For every two groups with a redeeming user in common: audience sizes, their intersection, Jaccard and lift."""
+    counted = materialize(baskets(with_group(redemptions, coupons), GROUP))
     sizes = _users_per_item(counted)
     everyone = counted.agg(F.sum("users")).scalar()
     users_a, users_b, both = F.col("users_a"), F.col("users_b"), F.col("shared_users")
     return (
-        shared.join(sizes.toDF("group_a", "users_a"), "group_a")
+        shared_users(counted)
+        .join(sizes.toDF("group_a", "users_a"), "group_a")
         .join(sizes.toDF("group_b", "users_b"), "group_b")
         .select(
             "group_a",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.coupons.joins import GROUP, with_definition, with_group, with_record_count
-from growthledger.coupons.measures import is_used
+from growthledger.coupons.measures import is_used, spend_measures
 from growthledger.functions.days import DayRange, day_literal, local_day, month_of, seconds_between, through, week_of
 from growthledger.functions.measures import ratio, total, totals
 from growthledger.operators.calendar import on_each_day
@@ -73,8 +73,8 @@ def top_by_week(redemptions: DataFrame, coupons: DataFrame, places: int = 10) ->
 
 
 def daily_group_spend(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
-    """`used_amount` per group and `used_day` with redemptions."""
-    return with_group(redemptions, coupons).groupBy(GROUP, "used_day").agg(total("benefit").alias("used_amount"))
+    """`used_count` and `used_amount` per group and `used_day` with redemptions."""
+    return with_group(redemptions, coupons).groupBy(GROUP, "used_day").agg(*spend_measures())
 
 
 def _median(values: Column, length: int) -> Column:

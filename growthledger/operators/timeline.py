@@ -57,6 +57,16 @@ def count_before() -> Running:
     return sum_before(F.lit(1))
 
 
+def min_before(value: Column | str) -> Running:
+    """The least `value` among the key's earlier rows."""
+    return Running(
+        as_column(value),
+        along=lambda name, window: F.min(name).over(_earlier_rows(window)),
+        summarize=lambda values, _: F.min(values),
+        extend=F.least,
+    )
+
+
 def last_before(value: Column | str) -> Running:
     """The nearest non-null `value` among the key's earlier rows."""
     return Running(
