@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.days import as_column
 from growthledger.functions.measures import or_zero
-from growthledger.operators.skew import HotKeys, find_hot_keys
+from growthledger.operators.skew import HotKeys, find_hot_keys, shuffle_tasks
 
 # Randomly placed cuts give slices of uneven length, so a task's share is made of several of them.
 SLICES_PER_TASK = 8
@@ -126,22 +126,25 @@ def _run(rows: DataFrame, window: WindowSpec, outputs: dict[str, Running]) -> Da
 
 def _number_slices(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
     """Add `_slice`: how many of its key's cuts lie at or before the row, which is 0 for ordinary keys."""
-    # Cuts are drawn by hash, so every evaluation and every retried task finds the same ones.
     rows_per_slice = max(1, hot.rows_per_task // SLICES_PER_TASK)
+    most_cuts = min(SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_CUTS)
+    # Cuts are drawn by hash, so every evaluation and every retried task finds the same ones.
     cuts = (
         rows.where(hot.matches())
         .select(F.xxhash64(position).alias("draw"), F.col(hot.key).alias("_cut_key"), position.alias("cut"))
         .where(F.pmod("draw", F.lit(rows_per_slice)) == 0)
         .orderBy("draw", "_cut_key", "cut")
-        .limit(MAX_CUTS)
+        .limit(most_cuts)
         .groupBy("_cut_key")
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
     searching = rows.join(F.broadcast(cuts), F.col(hot.key).eqNullSafe(F.col("_cut_key")), "left").withColumns(
-        {"_slice": F.lit(0), "_position": position}
+        {"_passed": F.lit(0), "_position": position}
     )
     # A binary search, unrolled into projections so that it stays inside generated code.
-    for bit in reversed(range(MAX_CUTS.bit_length())):
-        step = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _position, _slice + {2**bit}, _slice)"
-        searching = searching.withColumn("_slice", F.expr(step))
-    return searching.drop("_cut_key", "_cuts", "_position")
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = f"_passed + IF(get(_cuts, _passed + {2**bit - 1}) <= _position, {2**bit}, 0)"
+        searching = searching.withColumn("_passed", F.expr(step))
+    # The optimizer traces join keys back through projections, which would double the expression at
+    # every step of the search. It doesn't trace through a generator.
+    return searching.select(*rows.columns, F.explode(F.array("_passed")).alias("_slice"))

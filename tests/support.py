@@ -45,7 +45,7 @@ def run_sql(data_dir: str, statement: str, **results: DataFrame) -> pa.Table:
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, result in results.items():
             database.register(name, result.toArrow())
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
