@@ -26,7 +26,8 @@ def python_classifier(label_of: RowFunction, inputs: Sequence[str]) -> Column:
     def label_batch(rows: pa.Array) -> pa.Array:
         return pa.array([label_of(row) for row in rows.to_pylist()], pa.string())
 
-    return label_batch(F.struct(*inputs))
+    # Otherwise Spark would copy the call into the outlier filter and run it twice for every row.
+    return label_batch.asNondeterministic()(F.struct(*inputs))
 
 
 def classify(rows: DataFrame, classifier: Classifier) -> DataFrame:

@@ -17,18 +17,22 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def statement_for(query: Callable) -> str | None:
     """One self-contained statement over the source tables, or None if SQL can't state the result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _expand(path) if path.exists() else None
+    return _expand_file(path) if path.exists() else None
+
+
+def expand(statement: str) -> str:
+    """Put the statements named in a `-- uses:` line in front of the one that reads them."""
+    uses = _USES.search(statement)
+    if not uses:
+        return statement
+    tables = ",\n".join(f"{name} AS (\n{_expand_file(_files()[name])})" for name in uses[1].split(", "))
+    return f"WITH {tables}\nSELECT * FROM (\n{statement})\n"
+
+
+def _expand_file(path: Path) -> str:
+    return expand(path.read_text(encoding="utf-8"))
 
 
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-
-
-def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    uses = _USES.search(text)
-    if not uses:
-        return text
-    tables = ",\n".join(f"{name} AS (\n{_expand(_files()[name])})" for name in uses[1].split(", "))
-    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
