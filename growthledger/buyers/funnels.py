@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from growthledger.buyers.history import first_order_days, in_sequence, nth_orders, step_of
 from growthledger.functions.days import DayRange, day_literal, local_day, month_of, through
 from growthledger.functions.measures import horizon_counts, horizon_name, ratio
+from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.reshape import stack
 from growthledger.operators.skew import join_lookup
 
@@ -36,6 +37,7 @@ def first_order_lags(signups: DataFrame, orders: DataFrame, days: DayRange | Non
     """Each member who signed up in `days`, with `first_order_day` and `lag_days`, both null without an order."""
     if days is not None:
         signups = signups.where(days.covers("signup_at"))
+        orders = within_ids_of(orders, "user_identifier", signups.select("user_identifier"))
     return (
         signups.select("user_identifier", F.col("signup_day").alias("cohort_day"))
         .join(first_order_days(orders), "user_identifier", "left")
@@ -78,6 +80,25 @@ def funnel_ladder(orders: DataFrame, horizons: Sequence[int] = REORDER_HORIZONS)
     return funnel_counts(in_sequence(orders), keys, F.datediff(local_day("next_time"), "order_day"), horizons)
 
 
+def duplicate_order_impact(orders: DataFrame, horizon_days: int = 4) -> DataFrame:
+    """Per month of first order, how far orders that were sent twice inflate second-order conversion.
+
+    The funnel takes two orders by one user at one instant for an immediate return.
+    """
+
+    def conversions(rows: DataFrame, name: str) -> DataFrame:
+        month = month_of("cohort_day").alias("cohort_month")
+        counts = funnel_counts(nth_orders(rows, 1), [month], "gap_days", [horizon_days])
+        return counts.withColumnRenamed(horizon_name(horizon_days), name)
+
+    sent_once = orders.select("user_identifier", "created_date").distinct()
+    return (
+        conversions(orders, "reported_returns")
+        .join(conversions(sent_once, "true_returns"), ["cohort_month", "cohort_size"])
+        .withColumn("overstatement", ratio(F.col("reported_returns") - F.col("true_returns"), "true_returns"))
+    )
+
+
 def funnel_by_first_incentive(
     orders: DataFrame, redemptions: DataFrame, campaign_spends: DataFrame, horizons: Sequence[int] = REORDER_HORIZONS
 ) -> DataFrame:

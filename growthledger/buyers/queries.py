@@ -54,6 +54,11 @@ def order_funnel_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_ladder(Tables.parquet(spark, data_dir).orders)
 
 
+def duplicate_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's 4-day returning buyers only had their first order sent twice."""
+    return funnels.duplicate_order_impact(Tables.parquet(spark, data_dir).orders)
+
+
 def repeat_funnel_by_first_incentive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-order conversion of buyers won with a coupon, with points, with both or with neither."""
     tables = Tables.parquet(spark, data_dir)

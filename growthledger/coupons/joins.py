@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.functions.measures import totals
-from growthledger.operators.skew import join_lookup
+from growthledger.operators.pruning import within_ids_of
+from growthledger.operators.skew import fits_broadcast, join_lookup
 
 GROUP = "coupon_group_identifier"
 
@@ -39,6 +40,19 @@ def with_issue_kind(issued: DataFrame, history: DataFrame) -> DataFrame:
     return join_lookup(history.withColumnRenamed("issued_coupon_identifier", "identifier"), issued, "identifier")
 
 
+def defined_records(issued: DataFrame, coupons: DataFrame, history: DataFrame) -> DataFrame:
+    """All three tables joined: the issued coupons of `coupons`, once per issuance record."""
+    if not fits_broadcast(coupons):
+        return with_issue_kind(with_definition(issued, coupons), history)
+    # A small catalogue selects before the large join and describes after it, so names aren't shuffled.
+    return with_definition(with_issue_kind(with_definition(issued, coupons, "left_semi"), history), coupons)
+
+
+def history_of(issued: DataFrame, history: DataFrame) -> DataFrame:
+    """The part of the undated `history` that can belong to coupons selected by date."""
+    return within_ids_of(history, "issued_coupon_identifier", issued.select("identifier"))
+
+
 def with_record_count(issued: DataFrame, history: DataFrame) -> DataFrame:
     """Add `records`, the number of the coupon's issuance records, keeping each coupon exactly once."""
     counts = history.groupBy(F.col("issued_coupon_identifier").alias("identifier")).agg(F.count("*").alias("records"))

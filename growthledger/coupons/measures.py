@@ -43,6 +43,11 @@ def status_counts() -> dict[str, Column]:
     }
 
 
+def daily_status_counts(issuances: DataFrame) -> DataFrame:
+    """The `status_counts` per issue day."""
+    return issuances.groupBy("issued_day").agg(*[count.alias(name) for name, count in status_counts().items()])
+
+
 def spend_measures() -> list[Column]:
     """Aggregates over redemptions: `used_count` and `used_amount`."""
     return [F.count("*").alias("used_count"), total("benefit").alias("used_amount")]

@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.coupons.joins import sum_by_group
 from growthledger.functions.days import local_day, micros_between, week_of
-from growthledger.functions.measures import horizon_counts
+from growthledger.functions.measures import horizon_counts, ratio, total, totals
 from growthledger.operators.asof import asof_join
-from growthledger.operators.reshape import stack
 
+TOLERANCE_SECONDS = 600
 
-def attribute_to_orders(redemptions: DataFrame, orders: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
-    """Match each redemption to its holder's nearest order within the tolerance; a tie goes to the earlier order."""
-    held = redemptions.dropna(subset="user_identifier")
+
+def _with_order(redemptions: DataFrame, columns: Sequence[str], orders: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """The redemptions' `columns` and a `match`: the holder's nearest order within the tolerance, or null."""
     neighbours = asof_join(
-        held.select("user_identifier", "identifier", "used_date", "min_order_amount"),
+        redemptions.select("user_identifier", "identifier", "used_date", *columns),
         orders.select("user_identifier", "order_id", "created_date", "amount"),
         "user_identifier",
         row_order=("used_date", "identifier"),
@@ -25,14 +25,40 @@ def attribute_to_orders(redemptions: DataFrame, orders: DataFrame, tolerance_sec
     since, until = F.col("used_date") - F.col("earlier.created_date"), F.col("later.created_date") - F.col("used_date")
     nearest = F.when(since.isNull() | (until < since), F.col("later")).otherwise(F.col("earlier"))
     close_enough = F.least(since, until) <= F.make_dt_interval(secs=F.lit(tolerance_seconds))
-    matched = neighbours.withColumn("match", F.when(close_enough, nearest)).select(
+    return neighbours.withColumn("match", F.when(close_enough, nearest))
+
+
+def attribute_to_orders(
+    redemptions: DataFrame, orders: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Match each redemption to its holder's nearest order within the tolerance; a tie goes to the earlier order."""
+    return _with_order(redemptions, ["min_order_amount"], orders, tolerance_seconds).select(
         "identifier",
         "match.order_id",
         micros_between("match.created_date", "used_date").alias("offset_micros"),
         F.col("match.amount").alias("order_amount"),
         (F.col("match.amount") < F.col("min_order_amount")).alias("below_minimum"),
     )
-    return stack(matched, redemptions.where("user_identifier IS NULL").select("identifier"))
+
+
+def group_return(
+    redemptions: DataFrame, coupons: DataFrame, orders: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Per group, over redemptions that match an order: their cost, the revenue of those orders, and revenue per cost.
+
+    An order that several coupons were used on is shared evenly among them, so no revenue counts twice.
+    """
+    on_the_order = F.sum("matched_count").over(Window.partitionBy("order_id"))
+    per_coupon = (
+        _with_order(redemptions, ["coupon_identifier", "benefit"], orders, tolerance_seconds)
+        .dropna(subset="match")
+        .groupBy("match.order_id", "match.amount", "coupon_identifier")
+        .agg(F.count("*").alias("matched_count"), total("benefit").alias("coupon_cost"))
+        .withColumn("revenue", F.col("amount") * (F.col("matched_count") / on_the_order))
+        .groupBy("coupon_identifier")
+        .agg(*totals("matched_count", "coupon_cost", "revenue"))
+    )
+    return sum_by_group(per_coupon, coupons, []).withColumn("revenue_per_cost", ratio("revenue", "coupon_cost"))
 
 
 def issue_to_order_funnel(

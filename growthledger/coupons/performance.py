@@ -96,7 +96,7 @@ def spend_anomalies(daily_spend: DataFrame, days: DayRange, baseline_days: int =
         )
         .withColumn("before", F.concat("before", F.array_repeat(F.lit(0), baseline_days - F.size("before"))))
     )
-    distances = F.transform("before", lambda amount: F.abs(amount - F.col("baseline")))
+    distances = F.zip_with("before", F.array_repeat("baseline", baseline_days), lambda a, b: F.abs(a - b))
     excess = F.col("used_amount") - F.col("baseline")
     return (
         windows.withColumn("baseline", _median(F.col("before"), baseline_days))

@@ -144,3 +144,9 @@ def coupon_issue_to_order_funnel(spark: SparkSession, data_dir: str) -> DataFram
     """Per issue week and group, the coupons whose holder ordered within 4, 7 and 10 days."""
     tables = Tables.parquet(spark, data_dir)
     return orders.issue_to_order_funnel(tables.issuances, tables["coupon"], tables.orders)
+
+
+def coupon_group_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of the orders that each group's coupons were used on, against what the coupons cost."""
+    tables = Tables.parquet(spark, data_dir)
+    return orders.group_return(tables.redemptions, tables["coupon"], tables.orders)

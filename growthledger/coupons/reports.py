@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.coupons.joins import with_definition, with_issue_kind
+from growthledger.coupons.joins import defined_records, history_of
 from growthledger.coupons.labels import BY_TERMS
 from growthledger.coupons.measures import issuance_measures
 from growthledger.functions.days import DayRange
@@ -28,7 +28,7 @@ def _records(
     issued: DataFrame, coupons: DataFrame, history: DataFrame, dimension: Dimension | None
 ) -> tuple[DataFrame, str]:
     """The three tables joined, and the name of the column that the detail is broken down by."""
-    records = with_issue_kind(with_definition(issued, coupons), history)
+    records = defined_records(issued, coupons, history)
     if dimension is None:
         return records, "coupon_identifier"
     return records.withColumn("dimension", F.expr(dimension) if isinstance(dimension, str) else dimension), "dimension"
@@ -44,6 +44,7 @@ def spend_detail(
     """Redemptions of `coupons` and their value per day, coupon (or `dimension`), issue kind, benefit and name."""
     if days is not None:
         redemptions = redemptions.where(days.covers("used_date"))
+        history = history_of(redemptions, history)
     records, breakdown = _records(redemptions, coupons, history, dimension)
     return records.groupBy("used_day", breakdown, "issue_kind", "benefit", F.col("name").alias("coupon_name")).agg(
         F.count("*").alias("used_count"), F.sum("benefit").alias("used_amount")
@@ -56,7 +57,9 @@ def spend_by_label(detail: DataFrame, classifier: Classifier = BY_TERMS) -> Data
     return kept.groupBy("used_day", "label").agg(*totals("used_count", "used_amount"))
 
 
-def spend_matrix(detail: DataFrame, classifier: Classifier = BY_TERMS, labels: Sequence[str] | None = None) -> DataFrame:
+def spend_matrix(
+    detail: DataFrame, classifier: Classifier = BY_TERMS, labels: Sequence[str] | None = None
+) -> DataFrame:
     """Redeemed value with a row per day and a column per label, 0 where a label had none."""
     matrix = pivot_sum(spend_by_label(detail, classifier), "used_day", "used_amount", labels)
     return matrix.select("used_day", *[or_zero(named(label)).alias(label) for label in matrix.columns[1:]])
@@ -75,6 +78,7 @@ def issuance_detail(
     """
     if days is not None:
         issuances = issuances.where(days.covers("got_date", close_at_midnight=True))
+        history = history_of(issuances, history)
     records, breakdown = _records(issuances, coupons, history, dimension)
     return issuance_measures(records, ["issued_day", breakdown, "min_order_amount", "benefit", "issue_kind"])
 
@@ -95,7 +99,9 @@ def usage_by_label(detail: DataFrame, classifier: Classifier = BY_TERMS) -> Data
     )
 
 
-def usage_matrix(detail: DataFrame, classifier: Classifier = BY_TERMS, labels: Sequence[str] | None = None) -> DataFrame:
+def usage_matrix(
+    detail: DataFrame, classifier: Classifier = BY_TERMS, labels: Sequence[str] | None = None
+) -> DataFrame:
     """A row per issue day and a block of USAGE_METRICS per label, null where a label had no coupons."""
     return pivot_blocks(usage_by_label(detail, classifier), "issued_day", USAGE_METRICS, labels)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.coupons import reports
+from growthledger.coupons import measures, reports
 from growthledger.coupons.joins import GROUP, with_definition, with_issue_kind
 from growthledger.coupons.labels import BY_TERMS, TERM_LABELS
-from growthledger.coupons.measures import is_used, issuance_measures, spend_measures, status_bucket, status_counts
+from growthledger.coupons.measures import is_used, issuance_measures, spend_measures, status_bucket
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups
 from growthledger.functions.days import local_day, week_of
 from growthledger.functions.measures import rounded_ratio, total
@@ -72,8 +72,7 @@ def daily_spend_per_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issue day, the coupons in each status bucket."""
-    by_day = Tables.parquet(spark, data_dir).issuances.groupBy("issued_day")
-    return by_day.agg(*[count.alias(name) for name, count in status_counts().items()])
+    return measures.daily_status_counts(Tables.parquet(spark, data_dir).issuances)
 
 
 def daily_redeemed_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Rebuilding the whole history of daily coupon spend in units that survive a stop."""
 
 from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from growthledger.coupons.joins import GROUP, with_definition, with_issue_kind
+from growthledger.coupons.joins import GROUP, defined_records, history_of
 from growthledger.coupons.measures import spend_measures
 from growthledger.functions.days import DayRange, month_of
 from growthledger.sources.tables import Tables
+from growthledger.storage.folders import staged
 from growthledger.storage.table import Batch, StoredTable
 
+_SCHEMA = f"used_month DATE, used_day DATE, {GROUP} BIGINT, used_count BIGINT, used_amount BIGINT"
+
 
 class SpendBackfill:
     """Fills the table at `path` with spend per day and coupon group, one business month at a time.
@@ -19,38 +25,44 @@ class SpendBackfill:
     """
 
     def __init__(self, tables: Tables, path: str):
-        self._redemptions = with_definition(tables.redemptions, tables["coupon"]).withColumn(
-            "used_month", month_of("used_day")
-        )
-        self._records = with_issue_kind(self._redemptions, tables["coupon_issued_history"])
-        self._table = StoredTable(self._records.sparkSession, path, partition_by="used_month")
-        self._table.create(_daily_spend(self._records).schema)
+        self._tables = tables
+        self._redemptions = tables.redemptions.withColumn("used_month", month_of("used_day"))
+        self._table = StoredTable(self._redemptions.sparkSession, path, partition_by="used_month")
+        self._table.create(StructType.fromDDL(_SCHEMA))
 
     def pending_months(self) -> list[date]:
         """The months with redemptions that aren't finished yet, oldest first."""
         months = self._table.partitions_of(self._redemptions)
         return sorted(month for month in months if not self._table.has_batch(_batch_of(month)))
 
-    def run(self, max_months: int | None = None) -> None:
-        """Build the pending months, or only the next `max_months` of them."""
-        for month in self.pending_months()[:max_months]:
-            self._table.replace([month], self._spend_in(month), _batch_of(month))
+    def run(self, max_months: int | None = None, months_per_pass: int = 6) -> None:
+        """Build the pending months, or only the next `max_months` of them.
+
+        Issuance records have no date, so every pass may have to read them all. Months that share a
+        pass share that cost, and a stop loses at most one pass of work.
+        """
+        pending = self.pending_months()[:max_months]
+        for first in range(0, len(pending), months_per_pass):
+            months = pending[first : first + months_per_pass]
+            with staged(self._spend_in(months)) as spend:
+                for month in months:
+                    self._table.replace([month], spend.where(F.col("used_month") == month), _batch_of(month))
 
     def redo(self, month: date) -> None:
         """Build the month that begins on this day again, leaving the others alone."""
-        self._table.replace([month], self._spend_in(month))
+        self._table.replace([month], self._spend_in([month]))
 
     def read(self) -> DataFrame:
         """The rows of all months built so far."""
         return self._table.read().drop("used_month")
 
-    def _spend_in(self, month: date) -> DataFrame:
-        days = DayRange(month, month.replace(day=monthrange(month.year, month.month)[1]), strict_days=True)
-        return _daily_spend(self._records.where(days.covers("used_date")))
-
-
-def _daily_spend(records: DataFrame) -> DataFrame:
-    return records.groupBy("used_month", "used_day", GROUP).agg(*spend_measures())
+    def _spend_in(self, months: Sequence[date]) -> DataFrame:
+        first, last = months[0], months[-1]
+        days = DayRange(first, last.replace(day=monthrange(last.year, last.month)[1]), strict_days=True)
+        redemptions = self._redemptions.where(days.covers("used_date"))
+        history = history_of(redemptions, self._tables["coupon_issued_history"])
+        records = defined_records(redemptions, self._tables["coupon"], history)
+        return records.groupBy("used_month", "used_day", GROUP).agg(*spend_measures())
 
 
 def _batch_of(month: date) -> Batch:

@@ -4,11 +4,13 @@ A change carries the whole row after it. The highest `change_id` decides, so cha
 delivered late, out of order or repeatedly.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.coupons.measures import is_used
-from growthledger.functions.days import local_day, month_of
+from growthledger.functions.days import local_day, month_of, through
 from growthledger.functions.measures import total, totals
 from growthledger.operators.reshape import stack
 from growthledger.operators.timeline import along_timeline, first_after, last_before, sum_before
@@ -37,6 +39,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("identifier").agg(latest.alias("latest")).select("identifier", "latest.*")
 
 
+def coupons_as_of(issued: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The issued coupons as they stood at the end of a business day after the snapshot."""
+    latest = latest_versions(change_versions(changes.where(through("changed_at", day))))
+    return issued.join(latest, "identifier", "left_anti").unionByName(latest.where("present").select(issued.columns))
+
+
 class CouponMirror:
     """A stored copy of the issued coupons that follows the change log.
 

@@ -3,16 +3,19 @@
 Each keeps its tables under `store`, by default a new folder, and returns what it reads back.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthledger.coupons.measures import daily_status_counts
 from growthledger.maintenance import quality
 from growthledger.maintenance.backfill import SpendBackfill
 from growthledger.maintenance.buyer_state import BuyerState
-from growthledger.maintenance.changes import CouponMirror, UsageLedger, status_history
+from growthledger.maintenance.changes import CouponMirror, UsageLedger, coupons_as_of, status_history
 from growthledger.maintenance.snapshot import Snapshot
 from growthledger.periods import AS_OF
 from growthledger.sources.replay import Replay
-from growthledger.sources.tables import Tables
+from growthledger.sources.tables import Tables, issuances_in
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 
@@ -55,6 +58,13 @@ def coupon_status_history(spark: SparkSession, data_dir: str, store: str | None
     return history.read()
 
 
+def coupon_usage_as_of(spark: SparkSession, data_dir: str, day: date = AS_OF + timedelta(days=3)) -> DataFrame:
+    """Status counts per issue day as a report run at the end of `day` would have seen them."""
+    tables = Tables.parquet(spark, data_dir)
+    back_then = coupons_as_of(tables["issued_coupon"], tables["issued_coupon_change"], day)
+    return daily_status_counts(issuances_in(back_then))
+
+
 def coupon_usage_restatement(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Update the stored daily usage counts from the change log, and list the past figures that moved."""
     tables = Tables.parquet(spark, data_dir)

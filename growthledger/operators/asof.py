@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthledger.operators.reshape import stack
 from growthledger.operators.timeline import along_timeline, first_after, last_before
 
 # At one instant, candidates for "earlier" sort ahead of the rows and candidates for "later" behind them.
@@ -30,25 +31,26 @@ def asof_join(
     """
     row_time, row_id = row_order
     event_time, event_id = event_order
-    merged = rows.select(
+    lane = F.col("lane")
+    probes = rows.select(
         key,
         F.col(row_time).alias("time"),
         F.lit(0).alias("lane"),
         F.col(row_id).alias("tie"),
         F.struct(*rows.drop(key).columns).alias("row"),
     )
-    nearest = {}
-    for side in sides:
-        looks_back = side == "earlier"
-        candidates = events.select(
-            key,
-            F.col(event_time).alias("time"),
-            F.lit(_LANES[side]).alias("lane"),
-            (F.bitwise_not(event_id) if looks_back else F.col(event_id)).alias("tie"),
-            F.struct(*events.drop(key).columns).alias("event"),
-        )
-        merged = merged.unionByName(candidates, allowMissingColumns=True)
-        candidate = F.when(F.col("lane") == _LANES[side], F.col("event"))
-        nearest[side] = last_before(candidate) if looks_back else first_after(candidate)
-    matched = along_timeline(merged, key, ["time", "lane", "tie"], **nearest)
-    return matched.where(F.col("lane") == 0).select(key, "row.*", *sides)
+    candidates = events.withColumn("lane", F.explode(F.lit([_LANES[side] for side in sides]))).select(
+        key,
+        F.col(event_time).alias("time"),
+        lane,
+        # Either way the lowest id sorts nearest to the rows.
+        F.when(lane < 0, F.bitwise_not(event_id)).otherwise(F.col(event_id)).alias("tie"),
+        F.struct(*events.drop(key).columns).alias("event"),
+    )
+    nearest = {
+        "earlier": last_before(F.when(lane < 0, F.col("event"))),
+        "later": first_after(F.when(lane > 0, F.col("event"))),
+    }
+    wanted = {side: nearest[side] for side in sides}
+    matched = along_timeline(stack(probes, candidates), key, ["time", "lane", "tie"], **wanted)
+    return matched.where(lane == 0).select(key, "row.*", *sides)

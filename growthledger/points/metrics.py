@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthledger.functions.days import DayRange, day_literal, local_day, try_parse_day
+from growthledger.functions.days import DayRange, day_literal, local_day, month_of, try_parse_day
 from growthledger.functions.measures import ratio, rounded_ratio, total, totals
 from growthledger.operators.calendar import fill_calendar, on_each_day
 from growthledger.operators.distinct import aggregate_with_users
@@ -56,6 +56,25 @@ def spend_by_grant_age(spends: DataFrame, grants: DataFrame, lookback_days: int
     )
 
 
+def lookback_coverage(spends: DataFrame, grants: DataFrame, max_days: int = 60) -> DataFrame:
+    """Per month of spending and lookback from 0 to `max_days`: the points, and their share, that it would report."""
+    age = F.datediff("used_day", "grant_day")
+    by_age = (
+        spends_against(spends, grants)
+        .groupBy(month_of("used_day").alias("used_month"), age.alias("age"))
+        .agg(*totals("used_point"))
+    )
+    return (
+        by_age.withColumn("lookback_days", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
+        .groupBy("used_month", "lookback_days")
+        .agg(
+            total("used_point", F.col("age").between(0, F.col("lookback_days"))).alias("covered_amount"),
+            total("used_point").alias("total_amount"),
+        )
+        .withColumn("coverage", ratio("covered_amount", "total_amount"))
+    )
+
+
 def _with_net_spend(grants: DataFrame, spends: DataFrame) -> DataFrame:
     net = spends.groupBy(F.col(_GRANT).alias("identifier")).agg(F.sum("used_point").alias("net_spend"))
     return grants.dropna(subset="date").withColumn("grant_day", local_day("date")).join(net, "identifier", "left")

@@ -19,6 +19,12 @@ def point_spend_daily_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.spend_by_grant_age(tables["point_used_history"], tables.campaign_grants)
 
 
+def point_lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's campaign point spend that lookbacks of up to 60 days would capture."""
+    tables = Tables.parquet(spark, data_dir)
+    return metrics.lookback_coverage(tables["point_used_history"], tables.campaign_grants)
+
+
 def point_grant_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's campaign grants has been used, and by how many receivers."""
     tables = Tables.parquet(spark, data_dir)

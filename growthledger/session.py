@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same plans; the default of 100 evicts their compiled code in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -17,5 +19,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     """Return a session on `local_cores` local threads, or on whatever `spark-submit` configured."""
     builder = SparkSession.builder.appName("growthledger").config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        # Local files are cheap to open, so even small ones are worth dividing among the threads.
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.sql.files.openCostInBytes": "256k"}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=settings or {}).getOrCreate()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from growthledger.functions.days import local_day
 from growthledger.operators.skew import join_lookup
@@ -88,8 +89,8 @@ class Tables:
         def load(name: str) -> DataFrame:
             if name not in queries:
                 return self[name]
-            first_column, first_type = SCHEMAS[name].split(",")[0].split()
-            return database.read(spark, queries[name], first_column if first_type == "BIGINT" else None)
+            first = StructType.fromDDL(SCHEMAS[name])[0]
+            return database.read(spark, queries[name], first.name if first.dataType == LongType() else None)
 
         return Tables(load, self.rules)
 

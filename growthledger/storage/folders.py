@@ -36,11 +36,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
     Unlike a cached frame it has a known size, so Spark can tell up front whether to broadcast it.
     """
-    own_folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, "staged"))
+    spark = rows.sparkSession
+    own_folder = work_folder(spark, "staged")
     try:
-        yield _through_files(rows, own_folder.path)
+        yield _through_files(rows, own_folder)
     finally:
-        own_folder._files.delete(own_folder._hadoop_path(own_folder.path), True)
+        _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)
 
 
 def _through_files(rows: DataFrame, path: str) -> DataFrame:
@@ -58,16 +59,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Folder:
     """The few file operations that bookkeeping needs, on any file system that Hadoop supports."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._files = _file_system(spark, self.path)
 
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return _hadoop_path(self._spark, f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))

@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from growthledger.operators.skew import fits_broadcast
 from growthledger.operators.small import collect_at_most, frame_of
 from growthledger.storage.folders import Folder, staged
 
 MAX_PARTITIONS = 100_000
 
+# Adaptive execution merges these shares of a partition where they are small, and splits them where they are large.
+WRITERS_PER_PARTITION = 32
+
 # The folder name under which Spark writes a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -122,8 +126,10 @@ class StoredTable:
             touched = self.partitions_of(self.read().join(fresh_keys, same_key, "left_semi"))
             stored = self.read(touched)
             replacement = combine(stored.join(fresh_keys, same_key, "left_semi"), fresh) if combine else fresh
-            rows = stored.join(fresh_keys, same_key, "left_anti").unionByName(replacement)
-            self.replace(touched, self.clustered(rows), batch)
+            kept = stored.join(fresh_keys, same_key, "left_anti")
+            # If the keys are broadcast, the kept rows go from old files to new ones without any shuffle.
+            kept = kept if fits_broadcast(fresh_keys) else self.clustered(kept)
+            self.replace(touched, kept.unionByName(self.clustered(replacement)), batch)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that `rows` belong to."""
@@ -133,8 +139,11 @@ class StoredTable:
         return [row[0] for row in found]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that they are written as few well-sized files; Spark splits a large partition."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+        """Arrange rows so that each partition is written as few files, but a busy one not by a single task."""
+        if self.partition_by is None:
+            return rows
+        salted = rows.withColumn("_writer", F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS_PER_PARTITION)))
+        return salted.hint("rebalance", self.partition_by, "_writer").drop("_writer")
 
     def superseded_folders(self) -> list[str]:
         """Paths of past or failed writes of which nothing is in use, for the owner to expire between runs."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from growthledger.operators.reshape import stack, unpivot_metrics
 from growthledger.operators.small import collect_at_most
-from growthledger.storage.folders import cached
+from growthledger.storage.folders import staged
 from growthledger.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -66,10 +66,12 @@ class Workbook:
         """The stored cells of one sheet."""
         return self.all_cells().where(F.col("sheet_name") == sheet)
 
-    def headers(self, sheet: str) -> list[str]:
-        """A sheet's headers, sorted; none if there is no such sheet."""
+    def headers(self, sheet: str, new_headers: Sequence[str] = ()) -> list[str]:
+        """A sheet's stored headers and any `new_headers`, sorted. Without any it is an UnknownSheet."""
         found = collect_at_most(self.cells(sheet).select("header").distinct(), MAX_HEADERS, "headers in a sheet")
-        return sorted(row.header for row in found)
+        if not found and not new_headers:
+            raise UnknownSheet(f"the workbook has no sheet named {sheet!r}")
+        return sorted({row.header for row in found}.union(new_headers))
 
     def sheet(self, sheet: str, headers: Sequence[str] | None = None) -> DataFrame:
         """A sheet as people read it: a row per `report_day`, ascending, and a column per header."""
@@ -93,11 +95,9 @@ class Workbook:
         has no value. New days are added, and all other cells stay. A header that the sheet lacks is
         skipped and recorded, unless `new_headers` lists it; that is also how a sheet is started.
         """
-        headers = sorted({*self.headers(sheet), *new_headers})
-        if not headers:
-            raise UnknownSheet(f"the workbook has no sheet named {sheet!r}")
+        headers = self.headers(sheet, new_headers)
         known = F.col("header").isin(headers)
-        with cached(cells.select("report_day", "header", F.col("cell_value").cast("double").alias("fresh"))) as fresh:
+        with staged(cells.select("report_day", "header", F.col("cell_value").cast("double").alias("fresh"))) as fresh:
             found = fresh.agg(
                 F.size(F.collect_set("report_day")).alias("days"),
                 F.min("report_day").alias("first_day"),
@@ -117,5 +117,4 @@ class Workbook:
 
 def _under_headers(cells: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Each day of `cells` once under every header."""
-    header = F.explode(F.lit(list(headers)).cast("array<string>"))
-    return cells.select("report_day").distinct().withColumn("header", header)
+    return cells.select("report_day").distinct().withColumn("header", F.explode(F.lit(list(headers))))

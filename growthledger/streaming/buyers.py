@@ -33,23 +33,20 @@ def live_first_order_funnel(
         signups.select("user_identifier", F.col("signup_day").alias("cohort_day")),
         orders.select("user_identifier", "order_day"),
     )
-    rollup = Rollup(both, folder, "user_identifier", fold, report)
-    return LiveTable(both, folder, rollup.absorb, rollup.read)
+    return Rollup(both, folder, "user_identifier", fold, report).live()
 
 
 def live_repeat_order_funnel(
     orders: DataFrame, n: int, folder: str, horizons: Sequence[int] = REORDER_HORIZONS
 ) -> LiveTable:
     """The funnel from the n-th order to the next. A late early order moves its buyer to another cohort."""
-    times = orders.select("user_identifier", "created_date")
-    rollup = Rollup(
-        times,
+    return Rollup(
+        orders.select("user_identifier", "created_date"),
         folder,
         "user_identifier",
         fold=lambda facts: earliest_orders(facts, n + 1).drop("order_seq"),
         report=lambda facts: repeat_order_funnel(facts, n, horizons=horizons, keep_empty_cohorts=True),
-    )
-    return LiveTable(times, folder, rollup.absorb, rollup.read)
+    ).live()
 
 
 def order_runs(orders: DataFrame, gap_hours: int) -> DataFrame:
@@ -98,4 +95,4 @@ def live_spells(orders: DataFrame, folder: str, gap_hours: int = SPELL_GAP_HOURS
 
     table = StoredTable(orders.sparkSession, f"{folder}/spells", partition_by="end_month")
     table.create(order_runs(orders, gap_hours).withColumn("end_month", month_of(local_day("spell_end"))).schema)
-    return LiveTable(orders, folder, absorb, lambda: table.read().drop("end_month"))
+    return LiveTable(orders, folder, absorb, table.has_batch, lambda: table.read().drop("end_month"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthledger.coupons.joins import GROUP, with_definition, with_group, with_issue_kind
 from growthledger.coupons.labels import BY_TERMS
-from growthledger.coupons.measures import spend_measures, status_counts
+from growthledger.coupons.measures import daily_status_counts, spend_measures
 from growthledger.functions.days import local_day, month_of
 from growthledger.functions.measures import ratio
 from growthledger.maintenance.changes import change_versions, latest_versions, snapshot_versions
@@ -28,7 +28,7 @@ def live_spend(
     daily = drop_outliers(classify(records, classifier)).groupBy("used_day", "label").agg(*spend_measures())
     table = StoredTable(issued.sparkSession, f"{folder}/spend")
     table.create(daily.schema)
-    return LiveTable(daily, folder, table.overwrite, table.read, output_mode="complete")
+    return LiveTable(daily, folder, table.overwrite, table.has_batch, table.read, output_mode="complete")
 
 
 def live_burn_rate(
@@ -47,23 +47,19 @@ def live_burn_rate(
     def absorb(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed, ["window_start", GROUP], batch=batch)
 
-    return LiveTable(periods, folder, absorb, lambda: table.read().drop("month"), output_mode="update")
+    return LiveTable(periods, folder, absorb, table.has_batch, lambda: table.read().drop("month"), output_mode="update")
 
 
 def live_usage(issued: DataFrame, changes: DataFrame, folder: str) -> LiveTable:
     """Status counts per issue day, starting from the snapshot `issued` and following a stream of its changes."""
 
     def report(versions: DataFrame) -> DataFrame:
-        by_day = issuances_in(versions.where("present")).groupBy("issued_day")
-        return by_day.agg(*[count.alias(name) for name, count in status_counts().items()])
-
-    def read() -> DataFrame:
-        return rollup.read().withColumn("use_rate", ratio("used_count", "issued_count"))
+        return daily_status_counts(issuances_in(versions.where("present")))
 
     facts = change_versions(changes).select("identifier", "change_id", "present", "status", "got_date")
     rollup = Rollup(facts, folder, "identifier", latest_versions, report)
     rollup.start_from(snapshot_versions(issued).select(facts.columns))
-    return LiveTable(facts, folder, rollup.absorb, read)
+    return rollup.live(lambda counts: counts.withColumn("use_rate", ratio("used_count", "issued_count")))
 
 
 def live_change_landing(changes: DataFrame, folder: str) -> LiveTable:
@@ -81,4 +77,4 @@ def live_change_landing(changes: DataFrame, folder: str) -> LiveTable:
             landed = table.read(table.partitions_of(arrived))
             table.append(table.clustered(arrived.join(landed, "change_id", "left_anti")), batch)
 
-    return LiveTable(dated, folder, absorb, table.read)
+    return LiveTable(dated, folder, absorb, table.has_batch, table.read)

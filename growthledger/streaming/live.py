@@ -13,14 +13,15 @@ from growthledger.storage.table import Batch
 class LiveTable:
     """`absorb` stores each micro-batch of `stream`, and `read` returns the result so far.
 
-    Spark may offer a micro-batch again after a stop. `absorb` is told which batch it has, and stored
-    tables ignore one that they already hold, so every row takes effect exactly once. The stream's
+    Spark may offer a micro-batch again after a stop. Stored tables record their batches, and one that
+    `is_stored` already isn't absorbed again, so every row takes effect exactly once. The stream's
     checkpoint lies in `folder` beside those tables, and they must be kept or discarded together.
     """
 
     stream: DataFrame
     folder: str
     absorb: Callable[[DataFrame, Batch], None]
+    is_stored: Callable[[Batch], bool]
     read: Callable[[], DataFrame]
     output_mode: str = "append"
 
@@ -36,7 +37,15 @@ class LiveTable:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda rows, number: self.absorb(rows, Batch("stream", number)))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        batch = Batch("stream", number)
+        if self.is_stored(batch):
+            # A streaming aggregate saves its own state only if its output is read to the end.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.absorb(rows, batch)

@@ -37,5 +37,4 @@ def live_spend(spends: DataFrame, grants: DataFrame, folder: str, lookback_days:
             F.col("used_point").alias("used_amount"),
         ),
     )
-    rollup = Rollup(both, folder, "grant_id", fold, report)
-    return LiveTable(both, folder, rollup.absorb, rollup.read)
+    return Rollup(both, folder, "grant_id", fold, report).live()

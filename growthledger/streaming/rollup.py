@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.measures import totals
 from growthledger.operators.reshape import stack
-from growthledger.storage.folders import cached, staged
+from growthledger.storage.folders import staged
 from growthledger.storage.table import Batch, StoredTable
+from growthledger.streaming.live import LiveTable
 
 # After this many micro-batches the stored facts are folded together, which bounds their number per key.
 BATCHES_PER_COMPACTION = 32
@@ -37,7 +38,7 @@ class Rollup:
         fold: Callable[[DataFrame], DataFrame],
         report: Callable[[DataFrame], DataFrame],
     ):
-        self._key, self._fold, self._report = key, fold, report
+        self._stream, self._folder, self._key, self._fold, self._report = facts, folder, key, fold, report
         self._facts = StoredTable(facts.sparkSession, f"{folder}/facts")
         self._facts.create(facts.schema)
         self._totals = StoredTable(facts.sparkSession, f"{folder}/totals")
@@ -48,25 +49,26 @@ class Rollup:
         self._totals.overwrite(self._report(folded), Batch("start"))
         self._facts.overwrite(folded, Batch("start"))
 
-    def absorb(self, arrivals: DataFrame, batch: Batch) -> None:
+    def live(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> LiveTable:
+        """The totals as a live table. `finish` adds what doesn't add up, such as rates, when they are read."""
+        return LiveTable(
+            self._stream, self._folder, self._absorb, self._facts.has_batch, lambda: finish(self._totals.read())
+        )
+
+    def _absorb(self, arrivals: DataFrame, batch: Batch) -> None:
         """Take in new facts. The totals are stored first, so a retry still finds the old facts to compare with."""
-        if self._facts.has_batch(batch):
-            return
         with staged(self._fold(arrivals)) as news:
             stored = self._facts.read()
-            with cached(stored.join(news, self._key, "left_semi")) as known:
+            with staged(stored.join(news, self._key, "left_semi")) as known:
                 self._totals.overwrite(self._totals_after(known, news), batch)
             if (batch.number + 1) % BATCHES_PER_COMPACTION:
                 self._facts.append(news, batch)
             else:
                 self._facts.overwrite(self._fold(stored.unionByName(news)), batch)
 
-    def read(self) -> DataFrame:
-        """The totals so far."""
-        return self._totals.read()
-
     def _totals_after(self, known: DataFrame, news: DataFrame) -> DataFrame:
         before, after = self._report(self._fold(known)), self._report(self._fold(known.unionByName(news)))
         day, *measures = before.columns
         taken_back = before.withColumns({name: -F.col(name) for name in measures})
-        return stack(self.read(), after, taken_back).groupBy(day).agg(*totals(*measures)).where(F.col(measures[0]) != 0)
+        summed = stack(self._totals.read(), after, taken_back).groupBy(day).agg(*totals(*measures))
+        return summed.where(F.col(measures[0]) != 0)

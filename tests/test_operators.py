@@ -12,8 +12,9 @@ from growthledger.operators import timeline
 from growthledger.operators.asof import asof_join
 from growthledger.operators.calendar import fill_calendar, on_each_day
 from growthledger.operators.classify import classify, drop_outliers, python_classifier
+from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.quantiles import exact_percentiles
-from growthledger.operators.skew import HotKeys, find_hot_keys, join_lookup
+from growthledger.operators.skew import HotKeys, find_hot_keys, fits_broadcast, join_lookup
 from growthledger.operators.small import collect_at_most, frame_of
 from tests.support import day, plan_of, rows_of, settings
 
@@ -51,6 +52,17 @@ def test_a_lookup_join_spreads_hot_keys_and_changes_no_row(spark, skewed, how):
         assert largest_share(joined) < 0.15 < 0.33 < largest_share(plain)
 
 
+def test_even_an_astronomical_size_estimate_is_compared_correctly(spark):
+    huge = spark.range(10**12)
+    assert fits_broadcast(spark.range(10)) and not fits_broadcast(huge.join(huge, "id"))
+
+
+def test_a_large_table_is_narrowed_to_the_span_of_the_wanted_ids(spark, skewed):
+    with settings(spark, AT_SCALE):
+        assert rows_of(within_ids_of(skewed, "key", spark.range(5, 12, 6)).select("key")) == [(5,), (8,), (11,)]
+        assert within_ids_of(skewed, "key", spark.range(0)).isEmpty()
+
+
 @few_examples
 @given(rows=st.lists(st.tuples(st.sampled_from([None, 1, 1, 2, 3]), small_or_null, small_or_null), min_size=30))
 @pytest.mark.parametrize("hot_values", [(), (None, 1)])

@@ -116,8 +116,22 @@ def test_a_running_stream_reopens_old_periods(spark, feed, folder):
     assert [row[2] for row in rows_of(live.read())] == [1, 2, 2, 2, 1, 1, 1, 1, 1]
 
 
-@pytest.mark.parametrize("writes_before_crash", [1, 2])
-def test_a_crash_after_any_write_loses_and_doubles_nothing(feed, folder, monkeypatch, writes_before_crash):
+def crash(live, monkeypatch, after_writes):
+    """Run the stream until it has stored that many writes, but not yet told Spark."""
+    replace, writes = StoredTable.replace, count(1)
+
+    def replace_then_crash(*arguments):
+        replace(*arguments)
+        if next(writes) == after_writes:
+            raise OSError("the process died")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the process died"):
+        patch.setattr(StoredTable, "replace", replace_then_crash)
+        live.catch_up()
+
+
+@pytest.mark.parametrize("after_writes", [1, 2])
+def test_a_crash_between_a_rollups_writes_loses_and_doubles_nothing(feed, folder, monkeypatch, after_writes):
     spends, grants = feed("point_used_history"), feed("point_grant")
 
     def restart():
@@ -127,14 +141,20 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(feed, folder, monkeyp
     assert current(restart()) == []
     spends.add((1, 100, at("2024-03-09")))
     grants.add((1, 11, at("2024-03-01"), 1, 500))
-    replace, writes = StoredTable.replace, count(1)
+    crash(restart(), monkeypatch, after_writes)
+    assert current(restart()) == [(day("2024-03-09"), 2, 200)]
 
-    def replace_then_crash(*arguments):
-        replace(*arguments)
-        if next(writes) == writes_before_crash:
-            raise OSError("the process died")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the process died"):
-        patch.setattr(StoredTable, "replace", replace_then_crash)
-        restart().catch_up()
-    assert current(restart()) == [(day("2024-03-09"), 2, 200)]
+@pytest.mark.parametrize("report", ["spend", "burn rate"])
+def test_sparks_own_state_survives_a_crash_after_the_write(spark, feed, folder, monkeypatch, report):
+    issued = feed("issued_coupon")
+    tables = tables_of(spark, coupon=[(1, "any", 5)], coupon_issued_history=[(1, "AUTO"), (2, "AUTO")])
+    if report == "spend":
+        live = coupons.live_spend(issued.stream, tables["coupon"], tables["coupon_issued_history"], folder)
+    else:
+        live = coupons.live_burn_rate(issued.stream, tables["coupon"], folder)
+    issued.add(redeemed(1))
+    crash(live, monkeypatch, after_writes=1)
+    assert {row[2:] for row in current(live)} == {(1, 500)}
+    issued.add(redeemed(2))
+    assert {row[2:] for row in current(live)} == {(2, 1_000)}
