@@ -39,7 +39,7 @@ def acquisition_cost(orders: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def cohort_payback(signups: DataFrame, orders: DataFrame, costs: DataFrame, as_of: date) -> DataFrame:
-    """Per sign-up month and each month from it through that of `as_of`: revenue, costs and the running net per member."""
+    """Per sign-up month and month since, through that of `as_of`: revenue, costs and the running net per member."""
     last_month = month_of(day_literal(as_of))
     members = signups.select("user_identifier", month_of("signup_day").alias("cohort_month"))
     revenue = orders.select("user_identifier", F.col("order_day").alias("day"), F.col("amount").alias("revenue"))

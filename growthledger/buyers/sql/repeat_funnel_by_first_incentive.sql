@@ -1,6 +1,7 @@
 -- uses: sequenced_purchase, redemption, campaign_spend
 WITH firsts AS (
-    SELECT *, EXISTS (FROM redemption WHERE user_identifier = o.user_identifier AND used_day = o.order_day) AS by_coupon,
+    SELECT *, EXISTS (FROM redemption
+                      WHERE user_identifier = o.user_identifier AND used_day = o.order_day) AS by_coupon,
            EXISTS (FROM campaign_spend
                    WHERE user_identifier = o.user_identifier AND used_day = o.order_day AND used_point > 0) AS by_points
     FROM sequenced_purchase o WHERE order_seq = 1

@@ -8,6 +8,7 @@ WITH weekly AS (
            used_amount / nullif(sum(used_amount) OVER (PARTITION BY week_start), 0) AS spend_share
     FROM weekly
 )
-SELECT r.week_start, r.place, r.coupon_identifier, r.coupon_name, r.used_amount, r.spend_share, p.place AS previous_place
+SELECT r.week_start, r.place, r.coupon_identifier, r.coupon_name, r.used_amount, r.spend_share,
+       p.place AS previous_place
 FROM ranked r LEFT JOIN ranked p ON p.coupon_identifier = r.coupon_identifier AND p.week_start = r.week_start - 7
 WHERE r.place <= 10

@@ -9,12 +9,14 @@ WITH orders AS (
     SELECT *, row_number() OVER (PARTITION BY accumulated_point_id, used_point, created_date) AS copy
     FROM point_used_history LEFT JOIN point_grant ON identifier = accumulated_point_id
 )
-SELECT 'user_no_date' AS check_name, count(*) AS rows_checked, count(*) - count(created_date) AS violations FROM app_user
+SELECT 'user_no_date' AS check_name, count(*) AS rows_checked, count(*) - count(created_date) AS violations
+FROM app_user
 UNION ALL SELECT 'order_no_user', count(*), count(*) - count(user_identifier) FROM orders
 UNION ALL SELECT 'order_no_date', count(*), count(*) - count(created_date) FROM orders
 UNION ALL SELECT 'order_unknown_user', count(*), count(user_identifier) - count(account) FROM orders
 UNION ALL SELECT 'order_before_signup', count(*), count(*) FILTER (created_date < signup_at) FROM orders
-UNION ALL SELECT 'order_sent_twice', count(*), count(user_identifier) FILTER (copy > 1 AND created_date NOTNULL) FROM orders
+UNION ALL SELECT 'order_sent_twice', count(*),
+                 count(user_identifier) FILTER (copy > 1 AND created_date NOTNULL) FROM orders
 UNION ALL SELECT 'history_orphan', count(*), count(*) - count(identifier) FROM records
 UNION ALL SELECT 'history_repeated', count(*), count(*) FILTER (copy > 1) FROM records
 UNION ALL SELECT 'spend_orphan', count(*), count(*) - count(identifier) FROM spends

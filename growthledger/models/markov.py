@@ -14,6 +14,7 @@ from growthledger.operators.timeline import along_timeline, first_after, last_be
 from growthledger.storage.folders import materialize
 
 BUYER_STATES = ("prospect", "active", "cooling", "lapsed")
+PROSPECT, ACTIVE, COOLING, LAPSED = range(len(BUYER_STATES))
 COOLING_WEEKS = 2
 
 # The attribution chain is inverted as one dense matrix over the groups.
@@ -83,7 +84,7 @@ def _share(part: float, whole: float) -> float | None:
 
 def _state_in(week: Column) -> Column:
     idle = week - F.col("order_week")
-    return F.when(idle.isNull(), 0).when(idle == 0, 1).when(idle <= COOLING_WEEKS, 2).otherwise(3)
+    return F.when(idle > COOLING_WEEKS, LAPSED).when(idle > 0, COOLING).when(idle == 0, ACTIVE).otherwise(PROSPECT)
 
 
 def state_transitions(signups: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
@@ -94,15 +95,16 @@ def state_transitions(signups: DataFrame, orders: DataFrame, as_of: date) -> Dat
     """
 
     def week_number(day: str) -> Column:
+        """0 for the week of `as_of`, -1 for the one before."""
         return weeks_between(week_of(day_literal(as_of)), week_of(day))
 
-    order_weeks = orders.select("user_identifier", week_number("order_day").alias("order_week")).where("order_week <= 0")
+    order_weeks = orders.select("user_identifier", week_number("order_day").alias("order_week"))
     joined = signups.select("user_identifier", week_number("signup_day").alias("signup_week"))
     timeline = Window.partitionBy("user_identifier").orderBy("order_week")
     week = F.col("week")
-    next_state = F.when(week + 1 == F.col("next_order_week"), 1).when(week < 0, _state_in(week + 1))
+    next_state = F.when(week + 1 == F.col("next_order_week"), ACTIVE).when(week < 0, _state_in(week + 1))
     return (
-        stack(joined, order_weeks.distinct())
+        stack(joined, order_weeks.where("order_week <= 0").distinct())
         .select(
             "order_week",
             F.first("signup_week").over(timeline).alias("signup_week"),

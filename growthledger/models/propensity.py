@@ -140,7 +140,9 @@ def redemption_examples(tables: Tables, horizon_days: int = 14) -> Examples:
     events = stack(
         tables["app_user"].selectExpr("identifier AS user_identifier", "created_date AS time", "'account' AS event"),
         with_definition(coupons, tables["coupon"].drop("name"), "left"),
-        tables.orders.selectExpr("user_identifier", "created_date AS time", "'order' AS event", "order_id AS identifier"),
+        tables.orders.selectExpr(
+            "user_identifier", "created_date AS time", "'order' AS event", "order_id AS identifier"
+        ),
     )
     is_order = F.col("event") == "order"
     with_past = along_timeline(

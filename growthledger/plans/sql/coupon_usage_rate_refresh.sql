@@ -1,7 +1,8 @@
 -- uses: coupon_issuance_detail
 WITH sums AS (
     SELECT issued_day AS report_day,
-           CASE WHEN issue_kind = 'MANUAL' THEN 'manual' WHEN benefit >= 3000 THEN 'premium' ELSE 'standard' END AS label,
+           CASE WHEN issue_kind = 'MANUAL' THEN 'manual'
+                WHEN benefit >= 3000 THEN 'premium' ELSE 'standard' END AS label,
            [sum(issued_count), sum(available_count), sum(used_count),
             round_even(sum(used_users) / greatest(sum(issued_users), 1) * 1000, 0) / 1000,
             round_even(sum(used_count) / sum(issued_count) * 1000, 0) / 1000] AS block

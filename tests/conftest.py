@@ -10,7 +10,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(8, {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"})
+    session = build_session(8, {"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -73,7 +73,7 @@ def test_parsing_a_column_is_as_strict(spark):
 
 
 def test_sheet_rates_equal_half_even_on_the_scaled_double(spark):
-    fractions = spark.range(1, 401).select(F.col("id").alias("whole"), F.explode(F.sequence(F.lit(0), "id")).alias("part"))
+    fractions = spark.range(1, 401).selectExpr("id AS whole", "explode(sequence(0, id)) AS part")
     found = fractions.withColumn("rate", rounded_ratio("part", "whole")).toArrow()
     part, whole, rate = (found[name].to_numpy() for name in ("part", "whole", "rate"))
     assert np.array_equal(rate, np.round(part / whole, 3))

@@ -3,7 +3,8 @@
 import math
 
 import pytest
-from hypothesis import given, settings as examples
+from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 

@@ -29,7 +29,8 @@ def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
 
 def test_narrow_numbers_are_widened_and_zoned_times_become_utc(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        found = spark.sql("SELECT TIMESTAMP '2024-11-03 06:30:00.000001Z' AS CREATED_DATE, 1Y level, 2 identifier, 0 more")
+        zoned = "TIMESTAMP '2024-11-03 06:30:00.000001Z'"
+        found = spark.sql(f"SELECT {zoned} AS CREATED_DATE, 1Y AS level, 2 AS identifier, 0 AS undeclared")
         users = conform(found, SCHEMAS["app_user"], "users")
         assert users.dtypes == [("identifier", "bigint"), ("level", "int"), ("created_date", "timestamp_ntz")]
         assert rows_of(users) == [(2, 1, at("2024-11-03 06:30:00.000001"))]
@@ -80,4 +81,5 @@ def test_tables_in_a_database_are_read_in_parallel_and_filtered_there(spark, dat
 
 def test_credentials_stay_out_of_a_databases_description():
     # The address and password are made up for this test.
-    assert "hunter2" not in repr(Database("jdbc:postgresql://db.invalid/shop?password=hunter2", {"password": "hunter2"}))
+    database = Database("jdbc:postgresql://db.invalid/shop?password=made-up", {"password": "made-up"})
+    assert "made-up" not in repr(database)
