@@ -27,7 +27,7 @@ def signup_first_order_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_order_funnel_matured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily first-order rates, withheld for cohorts that are too young to judge."""
+    """Daily first-order rates, withheld for cohorts that haven't had their whole horizon yet."""
     tables = Tables.parquet(spark, data_dir)
     return funnels.matured_rates(tables.signups, tables.orders, AS_OF)
 

@@ -1,21 +1,23 @@
 """The ready-made queries by name, for the command line and the tests."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import growthledger
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
     """Every public function of the packages' `queries` and `views` modules."""
     found = {}
-    for path in sorted(Path(__file__).parent.glob("*/*.py")):
-        if path.stem in ("queries", "views"):
-            module = import_module(f"{__package__}.{path.parent.name}.{path.stem}")
+    for entry in pkgutil.walk_packages(growthledger.__path__, "growthledger."):
+        if entry.name.endswith((".queries", ".views")):
+            module = import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == module.__name__ and not name.startswith("_"):
                     found[name] = function

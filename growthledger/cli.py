@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.catalog import ready_made_queries
+from growthledger.plans.notifications import webhook_notifier
 from growthledger.plans.tracking import MAX_JOBS, TrackingRun
 from growthledger.session import build_session
 from growthledger.sources.database import Database
@@ -20,6 +21,7 @@ from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
 
 PASSWORD_VARIABLE = "GROWTHLEDGER_DB_PASSWORD"
+WEBHOOK_VARIABLE = "GROWTHLEDGER_WEBHOOK_URL"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     track = commands.add_parser("track", parents=[source], help="run every configured report job")
     track.add_argument("--store", required=True, help="folder that holds the workbook and the run logs")
     track.add_argument("--run", help="name of the run; give that of a stopped run to resume it")
-    track.add_argument("--database", type=Path, help="JSON file that says which tables to read from a database")
+    track.add_argument("--database", type=_json_file, help="JSON file that says which tables to read from a database")
+    track.add_argument("--overrides", type=_json_file, help="JSON file with further settings by job name")
     track.set_defaults(command=_track)
 
     sheet = commands.add_parser("sheet", parents=[result], help="show or export a stored sheet")
@@ -60,23 +63,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _json_file(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _track(options: argparse.Namespace) -> int:
     spark = build_session(options.local_cores)
     tables = _source_tables(spark, options.data, options.database)
     name = options.run or datetime.now(UTC).strftime("%Y%m%d-%H%M%S")
     print(f"Run {name}")
     workbook = Workbook.starting_from(tables["report_cell"], f"{options.store}/workbook")
-    run = TrackingRun(tables, workbook, StoredTable(spark, f"{options.store}/runs/{name}"))
+    notify = webhook_notifier(os.environ[WEBHOOK_VARIABLE]) if WEBHOOK_VARIABLE in os.environ else None
+    run = TrackingRun(tables, workbook, StoredTable(spark, f"{options.store}/runs/{name}"), notify, options.overrides)
     run.run()
     run.outcomes().orderBy("job_name").show(MAX_JOBS, truncate=False)
     return 0 if run.outcomes().where("outcome = 'failed'").isEmpty() else 1
 
 
-def _source_tables(spark: SparkSession, data_dir: str, database_file: Path | None) -> Tables:
+def _source_tables(spark: SparkSession, data_dir: str, settings: dict | None) -> Tables:
     tables = Tables.parquet(spark, data_dir)
-    if database_file is None:
+    if settings is None:
         return tables
-    settings = json.loads(database_file.read_text(encoding="utf-8"))
     queries = settings.pop("queries")
     if PASSWORD_VARIABLE in os.environ:
         settings.setdefault("options", {})["password"] = os.environ[PASSWORD_VARIABLE]

@@ -4,6 +4,7 @@ Each keeps its workbook under `store`, by default a new folder, and starts it fr
 table if it isn't there yet. What it returns is read back from there.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from growthledger.coupons.selection import CouponSelector, listed_coupons, liste
 from growthledger.functions.measures import horizon_name
 from growthledger.periods import HISTORY, REPORTING_PERIOD
 from growthledger.plans import jobs
-from growthledger.plans.tracking import TrackingRun, build_job, configured_jobs
+from growthledger.plans.tracking import JobSettings, TrackingRun, build_job
 from growthledger.sources.tables import Tables
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
-from growthledger.storage.workbook import Workbook, cells_of
+from growthledger.storage.workbook import UnknownSheet, Workbook, cells_of
+
+log = logging.getLogger(__name__)
 
 
 def _open(spark: SparkSession, data_dir: str, store: str | None) -> tuple[Tables, Workbook]:
@@ -92,7 +95,11 @@ def report_upsert_discovered_labels(spark: SparkSession, data_dir: str, store: s
     tables, workbook = _open(spark, data_dir, store)
     records = with_issue_kind(tables.redemptions, tables["coupon_issued_history"].dropna(subset="issue_kind"))
     cells = records.groupBy("used_day", "issue_kind").agg(F.sum("benefit")).toDF("report_day", "header", "cell_value")
-    workbook.upsert("spend_by_kind", cells)
+    try:
+        workbook.upsert("spend_by_kind", cells)
+    except UnknownSheet as error:
+        log.warning("every label was skipped: %s", error)
+        return workbook.cells("spend_by_kind").drop("sheet_name")
     return workbook.grid("spend_by_kind")
 
 
@@ -121,14 +128,11 @@ def third_order_upsert(spark: SparkSession, data_dir: str, store: str | None = N
     return _refresh(workbook, "third_order", _funnel_headers(job.horizons), job.cells(tables))
 
 
-def configured_job_refresh(
-    spark: SparkSession, data_dir: str, store: str | None = None, job_name: str = "brand_spend"
-) -> DataFrame:
-    """Run the one configured job of that name, and return the filled cells of its sheet. Faults are raised."""
+def point_history_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rewrite the point sheet over all of history, by a one-off job that is given as text like a configured one."""
     tables, workbook = _open(spark, data_dir, store)
-    settings = {job.job_name: job for job in configured_jobs(tables)}[job_name]
-    workbook.upsert(settings.sheet_name, build_job(settings, tables).cells(tables))
-    return workbook.cells(settings.sheet_name).dropna(subset="cell_value")
+    settings = JobSettings("point history", "point_spend", "point_spend", str(HISTORY.start), str(HISTORY.end))
+    return _refresh(workbook, settings.sheet_name, ["used_amount"], build_job(settings, tables).cells(tables))
 
 
 def _run_at(spark: SparkSession, data_dir: str, store: str) -> TrackingRun:

@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass, replace
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups, with_selector
@@ -36,6 +36,19 @@ _LOG_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class JobSettings:
+    """A job as it was written down, not yet checked. `selector` says which of its coupon lists counts."""
+
+    job_name: str
+    job_type: str | None
+    sheet_name: str | None
+    start_date: str | None
+    end_date: str | None
+    n_funnel: int | None = None
+    selector: str = "none"
+
+
 @dataclass(frozen=True)
 class _LogEntry:
     job_name: str | None
@@ -57,13 +70,13 @@ class InvalidJob(ValueError):
         self.code = code
 
 
-def configured_jobs(tables: Tables) -> list[Row]:
+def configured_jobs(tables: Tables) -> list[JobSettings]:
     """The settings of all jobs, in the order in which they run."""
-    settings = with_selector(tables["tracking_job"], tables["tracked_coupon"])
-    return collect_at_most(settings.orderBy("run_order", "job_name"), MAX_JOBS, "configured jobs")
+    in_order = with_selector(tables["tracking_job"], tables["tracked_coupon"]).orderBy("run_order", "job_name")
+    return [JobSettings(**row.asDict()) for row in collect_at_most(in_order.drop("run_order"), MAX_JOBS, "jobs")]
 
 
-def build_job(settings: Row, tables: Tables) -> jobs.ReportJob:
+def build_job(settings: JobSettings, tables: Tables) -> jobs.ReportJob:
     """Turn one job's settings into the job, or raise InvalidJob for the first fault in them."""
     job_type = JOB_TYPES.get(settings.job_type)
     if job_type is None:
@@ -81,7 +94,7 @@ def build_job(settings: Row, tables: Tables) -> jobs.ReportJob:
     return job_type(days)
 
 
-def _selector_of(settings: Row, tracked: DataFrame) -> CouponSelector:
+def _selector_of(settings: JobSettings, tracked: DataFrame) -> CouponSelector:
     if settings.selector == "groups":
         return CouponSelector(group_ids=listed_groups(tracked, settings.job_name))
     if settings.selector == "coupons":
@@ -106,7 +119,7 @@ class TrackingRun:
     wasn't logged is redone, which changes nothing. A failed job isn't retried, because it could then
     overwrite a later one; a new log starts a new run.
 
-    `notify` hears of the start and of each failure; pass a function that posts to your chat tool.
+    The start and each failure are logged, and passed to `notify` if that is given.
     `overrides` gives jobs, by name, settings that a table can't hold, such as a `classifier`.
     """
 
@@ -115,7 +128,7 @@ class TrackingRun:
         tables: Tables,
         workbook: Workbook,
         run_log: StoredTable,
-        notify: Callable[[str], None] = log.info,
+        notify: Callable[[str], None] | None = None,
         overrides: Mapping[str, Mapping[str, Any]] | None = None,
     ):
         self.tables = tables
@@ -124,7 +137,7 @@ class TrackingRun:
         self._notify = notify
         self._overrides = overrides or {}
 
-    def pending_jobs(self) -> list[Row]:
+    def pending_jobs(self) -> list[JobSettings]:
         """The settings of the jobs that this run hasn't logged yet."""
         return [job for job in configured_jobs(self.tables) if not self.run_log.has_batch(_batch_of(job.job_name))]
 
@@ -139,13 +152,15 @@ class TrackingRun:
             self._record(entry, _batch_of(entry.job_name))
             if entry.error:
                 self._tell(f"Job {entry.job_name} failed with {entry.error}: {entry.error_detail}")
+            else:
+                log.info("Job %s wrote %d days in %.2f s", entry.job_name, entry.result_days, entry.elapsed_seconds)
 
     def outcomes(self) -> DataFrame:
         """One row per logged job."""
         logged = self.run_log.read().where(F.col("job_name").isNotNull())
         return logged.select("job_name", "outcome", "error", "result_days", "first_day")
 
-    def _attempt(self, settings: Row) -> _LogEntry:
+    def _attempt(self, settings: JobSettings) -> _LogEntry:
         entry, began = _LogEntry(settings.job_name, "done", _now()), time.monotonic()
         try:
             job = replace(build_job(settings, self.tables), **self._overrides.get(settings.job_name, {}))
@@ -161,6 +176,9 @@ class TrackingRun:
         self.run_log.append(frame_of(self.run_log.spark, [astuple(entry)], _LOG_SCHEMA), batch)
 
     def _tell(self, message: str) -> None:
+        log.info(message)
+        if self._notify is None:
+            return
         try:
             self._notify(message)
         except Exception:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 def statement_for(query: Callable) -> str | None:
@@ -26,7 +26,7 @@ def expand(statement: str) -> str:
     if not uses:
         return statement
     tables = ",\n".join(f"{name} AS (\n{_expand_file(_files()[name])})" for name in uses[1].split(", "))
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})\n"
+    return f"WITH {tables}\nSELECT * FROM (\n{_USES.sub('', statement)})\n"
 
 
 def _expand_file(path: Path) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthledger.operators.small import frame_of
 from growthledger.sources.schemas import SCHEMAS
 from growthledger.sources.tables import Tables
+from growthledger.statements import expand
 
 
 def at(text: str) -> datetime:
@@ -45,7 +46,7 @@ def run_sql(data_dir: str, statement: str, **results: DataFrame) -> pa.Table:
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, result in results.items():
             database.register(name, result.toArrow())
-        return database.sql(statement).to_arrow_table()
+        return database.sql(expand(statement)).to_arrow_table()
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -1,5 +1,6 @@
 """The five sheet metrics on hand-sized tables whose every row is an edge case."""
 
+import unicodedata
 from dataclasses import replace
 
 import pytest
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from growthledger.buyers import funnels
 from growthledger.coupons import labels, reports
+from growthledger.coupons.queries import coupon_spend_custom_classifier
 from growthledger.coupons.selection import CouponSelector
 from growthledger.functions.days import DayRange
+from growthledger.operators.small import frame_of
 from growthledger.points import metrics as points
 from growthledger.sources.tables import Rules
-from tests.support import at, day, rows_of, tables_of
+from tests.support import assert_same_table, at, day, rows_of, run_sql, tables_of
 
 DAYS = DayRange.parse("2024-03-01", "2024-03-03")
 STRICT_DAYS = replace(DAYS, strict_days=True)
@@ -173,6 +176,24 @@ def test_labels_by_name(name, used_count, benefit, label):
     assert labels.by_name()({"coupon_name": name, "used_count": used_count, "benefit": benefit}) == label
 
 
+@pytest.mark.parametrize("size", ["medium_dir", "awkward_dir"])
+def test_spend_by_name_matches_sql_over_names_normalized_beforehand(spark, request, size):
+    data_dir = request.getfixturevalue(size)
+    names = rows_of(run_sql(data_dir, "SELECT identifier, name FROM coupon WHERE name IS NOT NULL"))
+    plain = [(coupon, unicodedata.normalize("NFKC", name).encode().lower().decode()) for coupon, name in names]
+    statement = """-- uses: labelled_spend_detail
+        SELECT used_day, kind AS label, sum(used_count)::BIGINT AS used_count,
+               coalesce(sum(used_amount), 0)::BIGINT AS used_amount
+        FROM (SELECT *, CASE WHEN regexp_matches(name, '(^|[^a-z])test($|[^a-z])') THEN 'outlier'
+                             WHEN used_count = 1 AND benefit >= 10000 THEN 'one_off'
+                             WHEN contains(name, 'welcome') THEN 'welcome'
+                             WHEN regexp_matches(name, 'gift|선물') THEN 'gift' ELSE 'other' END AS kind
+              FROM labelled_spend_detail JOIN names USING (coupon_identifier))
+        WHERE kind <> 'outlier' GROUP BY ALL"""
+    expected = run_sql(data_dir, statement, names=frame_of(spark, plain, "coupon_identifier BIGINT, name STRING"))
+    assert_same_table(coupon_spend_custom_classifier(spark, data_dir), expected)
+
+
 def test_first_order_funnel_drops_cohorts_without_an_early_converter_unless_told(tables):
     reported = [(D1, 4, 1, 2, 3), (D3, 1, 1, 1, 1)]
     assert rows_of(funnels.first_order_funnel(tables.signups, tables.orders, DAYS)) == reported

@@ -6,7 +6,6 @@ from growthledger.buyers import funnels
 from growthledger.buyers import queries as buyers
 from growthledger.coupons import queries as coupons
 from growthledger.sources.tables import Tables
-from growthledger.statements import expand
 from growthledger.storage.table import StoredTable
 from tests.support import rows_of, run_sql
 
@@ -17,7 +16,7 @@ def data_dir(request):
 
 
 def assert_none(data_dir, statement, **results):
-    assert run_sql(data_dir, expand(statement), **results).to_pylist() == []
+    assert run_sql(data_dir, statement, **results).to_pylist() == []
 
 
 def test_active_buyers_are_within_five_percent(spark, data_dir):

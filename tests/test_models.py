@@ -13,7 +13,6 @@ from growthledger.coupons.performance import daily_group_spend
 from growthledger.models import forecasts, propensity, queries, recommendations, uplift
 from growthledger.models.segments import TRAITS
 from growthledger.sources.tables import Tables
-from growthledger.statements import expand
 from tests.support import assert_same_rows, assert_same_table, at, day, rows_of, run_sql, tables_of
 
 PROPENSITIES = {
@@ -43,10 +42,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def sql(data_dir, statement, **results):
-    return run_sql(data_dir, expand(statement), **results)
-
-
 def altered(tables, **changes):
     """The same tables with a function applied to some of them."""
     return Tables(lambda name: tables[name].transform(changes.get(name, lambda rows: rows)))
@@ -56,7 +51,7 @@ def altered(tables, **changes):
 def test_propensities_rank_held_out_outcomes_and_are_calibrated(spark, medium_dir, name):
     least_area, statement = PROPENSITIES[name]
     scored = getattr(queries, name)(spark, medium_dir)
-    assert_same_table(scored.drop("score"), sql(medium_dir, statement))
+    assert_same_table(scored.drop("score"), run_sql(medium_dir, statement))
     result = scored.toPandas()
     happened, score = result.iloc[:, 1], result.score
     area = (score.rank()[happened].mean() - (happened.sum() + 1) / 2) / (~happened).sum()
@@ -93,7 +88,7 @@ def test_buyer_value_beats_repeating_the_past(spark, medium_dir):
                coalesce(sum(amount) FILTER (order_day BETWEEN '2024-05-20' AND '2024-07-14'), 0)::BIGINT actual_revenue
         FROM purchase WHERE user_identifier IN (SELECT identifier FROM app_user WHERE level = 1)
         GROUP BY 1 HAVING min(order_day) <= '2024-05-19'"""
-    assert_same_table(forecast.drop("predicted_revenue"), sql(medium_dir, statement))
+    assert_same_table(forecast.drop("predicted_revenue"), run_sql(medium_dir, statement))
     _, past, actual, predicted = np.array(rows_of(forecast), dtype=float).T
     assert predicted.min() >= 0 and np.abs(predicted - actual).mean() < np.abs(past - actual).mean()
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.25)
@@ -113,7 +108,7 @@ def test_spend_forecast_beats_repeating_last_week(spark, request, size):
         LEFT JOIN spend now ON now.grp = coupon_group_identifier AND now.used_day = forecast_day
         LEFT JOIN spend was ON was.grp = coupon_group_identifier
             AND was.used_day = DATE '2024-06-23' + isodow(forecast_day)::INT"""
-    assert rows_of(sql(data_dir, statement, result=queries.coupon_spend_forecast(spark, data_dir))) == [(True,) * 3]
+    assert rows_of(run_sql(data_dir, statement, result=queries.coupon_spend_forecast(spark, data_dir))) == [(True,) * 3]
 
 
 def test_forecasts_and_suggestions_learn_nothing_after_their_cutoff(spark, awkward_dir, tmp_path):
@@ -142,7 +137,7 @@ def test_segments_are_tight_and_buyers_are_nearest_their_own(spark, medium_dir):
                (SELECT count(*) FROM issued_coupon WHERE user_identifier = b.user_identifier AND status = 'USED')
                    AS coupons_used
         FROM buyer_profile b"""
-    assert_same_table(result.drop("segment"), sql(medium_dir, statement))
+    assert_same_table(result.drop("segment"), run_sql(medium_dir, statement))
     buyers = result.toPandas()
     logs = np.log1p(buyers[list(TRAITS)].to_numpy(float))
     places, segment = (logs - logs.mean(axis=0)) / logs.std(axis=0), buyers.segment.to_numpy()
@@ -171,7 +166,7 @@ def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, large_dir):
                count(place) FILTER (hit) AS hits, count(*) FILTER (hit AND rank <= 3) AS popular_hits
         FROM candidates LEFT JOIN placed USING (user_identifier, coupon_group_identifier)"""
     result = queries.coupon_group_recommendations(spark, large_dir)
-    [(due, sound, returned, hits, popular_hits)] = rows_of(sql(large_dir, statement, result=result))
+    [(due, sound, returned, hits, popular_hits)] = rows_of(run_sql(large_dir, statement, result=result))
     assert due == sound == returned and hits > popular_hits
 
 
@@ -189,7 +184,7 @@ def test_a_user_with_few_candidates_gets_them_all(spark):
 def test_adjusted_rates_equal_a_direct_least_squares_solution(spark, data_dir):
     statement = """SELECT user_identifier, coupon_identifier, coalesce(status = 'USED', false)::INT
                    FROM issued_coupon WHERE user_identifier NOTNULL AND coupon_identifier NOTNULL"""
-    users, coupons, used = (column.to_numpy() for column in sql(data_dir, statement).columns)
+    users, coupons, used = (column.to_numpy() for column in run_sql(data_dir, statement).columns)
     coupon_ids, coupon = np.unique(coupons, return_inverse=True)
     user = len(coupon_ids) + np.unique(users, return_inverse=True)[1]
     normal, target = 10 * np.eye(user.max() + 1), np.zeros(user.max() + 1)
@@ -215,7 +210,7 @@ def test_removal_effects_equal_solving_the_chain_without_each_group(spark, data_
         LEFT JOIN issuance USING (user_identifier) LEFT JOIN definition USING (coupon_identifier)
         GROUP BY user_identifier, first_at"""
     steps = Counter()
-    for member in sql(data_dir, statement).to_pylist():
+    for member in run_sql(data_dir, statement).to_pylist():
         steps.update(pairwise(["start", *(member["path"] or []), "converted" if member["converted"] else "lost"]))
     groups = sorted({source for source, _ in steps} - {"start"})
     leaving = {state: sum(n for (source, _), n in steps.items() if source == state) for state in ["start", *groups]}

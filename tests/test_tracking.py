@@ -1,8 +1,11 @@
 """The tracking run: failures, notifications, stops and the command line."""
 
+import json
+from unittest.mock import Mock
+
 import pytest
 
-from growthledger.cli import main
+from growthledger.cli import WEBHOOK_VARIABLE, main
 from growthledger.plans.tracking import TrackingRun
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
@@ -90,18 +93,23 @@ def test_overrides_reach_their_job_and_neither_they_nor_the_notifier_can_stop_th
 
     run = new_run(notify=unreachable, overrides={"month": {"no_such_setting": 1}, "recent": {"lookback_days": 30}})
     run.run()
-    assert [row[:3] for row in rows_of(run.outcomes())[1:]] == [("month", "failed", "TypeError"), ("recent", "done", None)]
+    assert [row[2] for row in rows_of(run.outcomes())] == ["unknown_type", "TypeError", None]
     assert run.workbook.sheet("points").collect() == [(MARCH_1, 9.0, 1.0), (MARCH_20, None, 23.0)]
 
 
-def test_the_command_line_tracks_exports_and_queries(spark, tmp_path, capsys):
-    data, store = write_tables(tmp_path, ROWS), f"{tmp_path}/store"
-    assert main(["track", "--data", data, "--store", store, "--run", "monday"]) == 1
+def test_the_command_line_tracks_exports_and_queries(spark, tmp_path, capsys, monkeypatch):
+    # The webhook is made up for this test, and nothing is sent.
+    monkeypatch.setenv(WEBHOOK_VARIABLE, "https://chat.invalid/hook")
+    monkeypatch.setattr("urllib.request.urlopen", post := Mock())
+    data, store, overrides = write_tables(tmp_path, ROWS), f"{tmp_path}/store", tmp_path / "jobs.json"
+    overrides.write_text('{"recent": {"lookback_days": 30}}')
+    assert main(["track", "--data", data, "--store", store, "--run", "monday", "--overrides", str(overrides)]) == 1
     assert "unknown_type" in capsys.readouterr().out
+    assert post.call_count == 2 and "broken failed" in json.loads(post.call_args.args[0].data)["text"]
 
     assert main(["sheet", "points", "--store", store, "--output", f"{tmp_path}/csv", "--format", "csv"]) == 0
     (exported,) = (tmp_path / "csv").glob("*.csv")
-    assert exported.read_text().split() == ["report_day,goal,used_amount", "2024-03-01,9.0,100.0", "2024-03-20,,3.0"]
+    assert exported.read_text().split() == ["report_day,goal,used_amount", "2024-03-01,9.0,100.0", "2024-03-20,,23.0"]
 
     assert main(["query", "point_spend", "--data", data, "--output", f"{tmp_path}/result"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(MARCH_1, 100), (MARCH_20, 23)]
