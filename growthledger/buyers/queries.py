@@ -1,41 +1,44 @@
 """Ready-made buyer reports over the Parquet tables in `data_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.buyers import activity, economics, funnels, history, targeting
+from growthledger.functions.days import DayRange
 from growthledger.periods import AS_OF, HISTORY, REPORTING_PERIOD
 from growthledger.sources.tables import Tables
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 
 
-def first_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_funnel(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Per sign-up day, the members who placed a first order within 4, 7 and 10 days."""
     tables = Tables.parquet(spark, data_dir)
-    return funnels.first_order_funnel(tables.signups, tables.orders, HISTORY)
+    return funnels.first_order_funnel(tables.signups, tables.orders, days)
 
 
-def repeat_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of first order, the buyers who came back within 4, 7, 10 and 14 days."""
-    return funnels.repeat_order_funnel(Tables.parquet(spark, data_dir).orders, n=1, days=HISTORY)
+def repeat_order_funnel(spark: SparkSession, data_dir: str, days: DayRange = HISTORY, n: int = 1) -> DataFrame:
+    """Per day of their n-th order, the buyers who came back within 4, 7, 10 and 14 days."""
+    return funnels.repeat_order_funnel(Tables.parquet(spark, data_dir).orders, n, days)
 
 
-def signup_first_order_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member who joined in the reporting period, with the days to their first order, if any."""
+def signup_first_order_lag(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
+    """Each member who joined in `days`, with the days to their first order, if any."""
     tables = Tables.parquet(spark, data_dir)
-    return funnels.first_order_lags(tables.signups, tables.orders, REPORTING_PERIOD)
+    return funnels.first_order_lags(tables.signups, tables.orders, days)
 
 
-def first_order_funnel_matured(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_funnel_matured(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Daily first-order rates, withheld for cohorts that haven't had their whole horizon yet."""
     tables = Tables.parquet(spark, data_dir)
-    return funnels.matured_rates(tables.signups, tables.orders, AS_OF)
+    return funnels.matured_rates(tables.signups, tables.orders, as_of)
 
 
-def first_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How long each sign-up month's members wait before their first order."""
     tables = Tables.parquet(spark, data_dir)
-    return funnels.first_order_survival(tables.signups, tables.orders, AS_OF)
+    return funnels.first_order_survival(tables.signups, tables.orders, as_of)
 
 
 def sampled_first_order_funnel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -65,11 +68,13 @@ def repeat_funnel_by_first_incentive(spark: SparkSession, data_dir: str) -> Data
     return funnels.funnel_by_first_incentive(tables.orders, tables.redemptions, tables.campaign_spends)
 
 
-def cohort_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole numbered order history of buyers whose second order fell in the reporting period."""
+def cohort_order_history(
+    spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD, n: int = 2
+) -> DataFrame:
+    """The whole numbered order history of buyers whose n-th order fell in `days`."""
     tables = Tables.parquet(spark, data_dir)
     orders = tables.rules.orders(tables["user_order"], keep_undated=True)
-    return history.cohort_order_history(orders, n=2, days=REPORTING_PERIOD)
+    return history.cohort_order_history(orders, n, days)
 
 
 def reorder_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,37 +82,39 @@ def reorder_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reorder_gap_percentiles(Tables.parquet(spark, data_dir).orders)
 
 
-def active_buyers_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_buyers_rolling(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Exact daily, 7-day and 28-day active buyers for every day."""
-    return activity.rolling_buyers(Tables.parquet(spark, data_dir).orders, HISTORY)
+    return activity.rolling_buyers(Tables.parquet(spark, data_dir).orders, days)
 
 
-def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_buyers(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Estimated 30-day and 90-day active buyers for every day."""
-    return activity.approx_rolling_buyers(Tables.parquet(spark, data_dir).orders, HISTORY)
+    return activity.approx_rolling_buyers(Tables.parquet(spark, data_dir).orders, days)
 
 
-def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_accounting(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Each week's new, retained, returning and lost buyers."""
-    return activity.growth_accounting(Tables.parquet(spark, data_dir).orders, HISTORY)
+    return activity.growth_accounting(Tables.parquet(spark, data_dir).orders, days)
 
 
-def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each sign-up week's members who ordered in every following week."""
     tables = Tables.parquet(spark, data_dir)
-    return activity.weekly_retention(tables.signups, tables.orders, AS_OF)
+    return activity.weekly_retention(tables.signups, tables.orders, as_of)
 
 
-def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and money spent."""
-    return targeting.rfm_scores(Tables.parquet(spark, data_dir).orders, AS_OF)
+    return targeting.rfm_scores(Tables.parquet(spark, data_dir).orders, as_of)
 
 
-def lapsed_buyer_audience(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def lapsed_buyer_audience(
+    spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store the win-back audience in place of the previous one: lapsed members without a usable coupon."""
     tables = Tables.parquet(spark, data_dir)
     audience = StoredTable(spark, store or work_folder(spark, "win-back-audience"))
-    audience.overwrite(targeting.lapsed_buyers(tables.members, tables.orders, tables["issued_coupon"], AS_OF))
+    audience.overwrite(targeting.lapsed_buyers(tables.members, tables.orders, tables["issued_coupon"], as_of))
     return audience.read()
 
 
@@ -118,15 +125,15 @@ def acquisition_cost_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.acquisition_cost(tables.orders, costs)
 
 
-def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_payback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each sign-up month's revenue against the incentives it consumed, month by month."""
     tables = Tables.parquet(spark, data_dir)
     costs = economics.incentive_costs(tables.redemptions, tables.campaign_spends)
-    return economics.cohort_payback(tables.signups, tables.orders, costs, AS_OF)
+    return economics.cohort_payback(tables.signups, tables.orders, costs, as_of)
 
 
-def daily_growth_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_growth_scorecard(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Sign-ups, orders, revenue, coupon spend and point spend for every day."""
     tables = Tables.parquet(spark, data_dir)
     costs = economics.incentive_costs(tables.redemptions, tables.campaign_spends)
-    return economics.daily_scorecard(tables.signups, tables.orders, tables.issuances, costs, HISTORY)
+    return economics.daily_scorecard(tables.signups, tables.orders, tables.issuances, costs, days)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.buyers import activity, funnels, history
+from growthledger.functions.days import DayRange
 from growthledger.functions.days import local_day, month_of, week_of
 from growthledger.operators.calendar import fill_calendar
 from growthledger.periods import HISTORY, REPORTING_PERIOD
@@ -27,15 +28,15 @@ def order_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.withColumns({"order_day": day, "order_week": week_of(day), "order_month": month_of(day)})
 
 
-def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_orders(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Orders and revenue for every day, with zeros on the days when nothing was sold."""
     by_day = Tables.parquet(spark, data_dir).orders.groupBy(F.col("order_day").alias("report_day"))
-    return fill_calendar(by_day.agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue")), HISTORY)
+    return fill_calendar(by_day.agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue")), days)
 
 
-def buyers_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyers_in_period(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """The users who ordered in the reporting period."""
-    return activity.active_buyers(Tables.parquet(spark, data_dir).orders, REPORTING_PERIOD)
+    return activity.active_buyers(Tables.parquet(spark, data_dir).orders, days)
 
 
 def first_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +73,14 @@ def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select("order_id", "order_day", "prev_order_day", "gap_days")
 
 
-def third_order_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def third_order_cohort(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """The buyers whose third order fell in the reporting period, with the days until their fourth."""
-    return history.nth_orders(Tables.parquet(spark, data_dir).orders, n=3, days=REPORTING_PERIOD)
+    return history.nth_orders(Tables.parquet(spark, data_dir).orders, n=3, days=days)
 
 
-def third_order_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def third_order_cohort_orders(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """All purchases of the buyers whose third order fell in the reporting period."""
-    orders = history.cohort_orders(Tables.parquet(spark, data_dir).orders, n=3, days=REPORTING_PERIOD)
+    orders = history.cohort_orders(Tables.parquet(spark, data_dir).orders, n=3, days=days)
     return orders.select("order_id", "user_identifier", "order_day", "amount")
 
 

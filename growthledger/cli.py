@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.catalog import ready_made_queries
+from growthledger.functions.days import DayRange, parse_day
 from growthledger.plans.notifications import webhook_notifier
 from growthledger.plans.tracking import MAX_JOBS, TrackingRun
 from growthledger.session import build_session
@@ -57,12 +58,20 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[source, result], help="run a ready-made query")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("--days", type=_day_range, metavar="FIRST:LAST", help="the business days to report on")
+    query.add_argument("--as-of", type=parse_day, metavar="DAY", help="the last complete business day")
+    query.add_argument("--store", help="where the query keeps its tables or its model")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
 
+def _day_range(text: str) -> DayRange:
+    first, _, last = text.partition(":")
+    return DayRange.parse(first, last)
+
+
 def _json_file(path: str) -> dict:
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -99,7 +108,12 @@ def _sheet(options: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    return _deliver(ready_made_queries()[options.name](build_session(options.local_cores), options.data), options)
+    query = ready_made_queries()[options.name]
+    given = {name: value for name in ("days", "as_of", "store") if (value := getattr(options, name))}
+    for name in given:
+        if name not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --{name.replace('_', '-')}")
+    return _deliver(query(build_session(options.local_cores), options.data, **given), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:

@@ -10,6 +10,9 @@ from growthledger.operators.small import frame_of
 from growthledger.operators.timeline import along_timeline, sum_before
 from growthledger.storage.folders import cached, materialize
 
+# A month's sketches are merged in this many parts first, so that no one task receives those of all others.
+SKETCH_MERGERS = 512
+
 
 def daily_reach_sketches(issuances: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per group and issue day: the coupons issued to known users, and a mergeable sketch of those users."""
@@ -39,13 +42,15 @@ def heavy_holders(issuances: DataFrame, share: float = 0.001) -> DataFrame:
     `share` misses nobody.
     """
     counters = round(10 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(user_identifier, {counters})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters // 5})")
     months = (
         issuances.dropna(subset="user_identifier")
-        .groupBy(month_of("issued_day").alias("issue_month"))
-        .agg(
-            F.count("*").alias("month_total"),
-            F.expr(f"approx_top_k(user_identifier, {counters // 5}, {counters})").alias("frequent"),
-        )
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy(month_of("issued_day").alias("issue_month"), "merger")
+        .agg(F.count("*").alias("month_total"), sketch.alias("sketch"))
+        .groupBy("issue_month")
+        .agg(*totals("month_total"), frequent.alias("frequent"))
     )
     return (
         months.select("issue_month", "month_total", F.inline("frequent").alias("user_identifier", "approx_count"))

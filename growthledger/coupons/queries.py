@@ -1,43 +1,46 @@
 """Ready-made coupon reports over the Parquet tables in `data_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.coupons import audience, labels, orders, performance, reports, selection
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups
+from growthledger.functions.days import DayRange
 from growthledger.periods import AS_OF, HISTORY, MONITORED_PERIOD, REPORTING_PERIOD
 from growthledger.sources.tables import Tables
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 
 
-def coupon_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_spend(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Redeemed value per day, with a column per coupon category."""
     tables = Tables.parquet(spark, data_dir)
-    detail = reports.spend_detail(tables.redemptions, tables["coupon"], tables["coupon_issued_history"], HISTORY)
+    detail = reports.spend_detail(tables.redemptions, tables["coupon"], tables["coupon_issued_history"], days)
     return reports.spend_matrix(detail, labels.BY_TERMS, labels.TERM_LABELS)
 
 
-def coupon_usage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_usage_rate(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Coupons issued per day and the share used, with five columns per coupon category."""
     tables = Tables.parquet(spark, data_dir)
-    detail = reports.issuance_detail(tables.issuances, tables["coupon"], tables["coupon_issued_history"], HISTORY)
+    detail = reports.issuance_detail(tables.issuances, tables["coupon"], tables["coupon_issued_history"], days)
     return reports.usage_matrix(detail, labels.BY_TERMS, labels.TERM_LABELS)
 
 
-def coupon_spend_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_spend_detail(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """Redemptions and their value per day, coupon, issue kind and benefit, for the brand coupons."""
     tables = Tables.parquet(spark, data_dir)
     selector = CouponSelector(coupon_ids=listed_coupons(tables["tracked_coupon"], "brand_spend"))
     coupons = selector.select(tables["coupon"])
-    return reports.spend_detail(tables.redemptions, coupons, tables["coupon_issued_history"], REPORTING_PERIOD)
+    return reports.spend_detail(tables.redemptions, coupons, tables["coupon_issued_history"], days)
 
 
-def coupon_issuance_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_issuance_detail(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """Issuance and status measures per issue day, coupon, terms and issue kind, for the tracked groups."""
     tables = Tables.parquet(spark, data_dir)
     selector = CouponSelector(group_ids=listed_groups(tables["tracked_coupon"], "coupon_usage"))
     coupons = selector.select(tables["coupon"])
-    return reports.issuance_detail(tables.issuances, coupons, tables["coupon_issued_history"], REPORTING_PERIOD)
+    return reports.issuance_detail(tables.issuances, coupons, tables["coupon_issued_history"], days)
 
 
 def coupon_issuance_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +83,17 @@ def top_coupons_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.top_by_week(tables.redemptions, tables["coupon"])
 
 
-def coupon_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_spend_anomalies(spark: SparkSession, data_dir: str, days: DayRange = MONITORED_PERIOD) -> DataFrame:
     """The days on which a coupon group's spend broke sharply from its previous four weeks."""
     tables = Tables.parquet(spark, data_dir)
     daily_spend = performance.daily_group_spend(tables.redemptions, tables["coupon"])
-    return performance.spend_anomalies(daily_spend, MONITORED_PERIOD)
+    return performance.spend_anomalies(daily_spend, days)
 
 
-def coupon_redemption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_redemption_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How each group's use rate builds up over the 30 days after issue."""
     tables = Tables.parquet(spark, data_dir)
-    return performance.redemption_curve(tables.issuances, tables["coupon"], AS_OF)
+    return performance.redemption_curve(tables.issuances, tables["coupon"], as_of)
 
 
 def approx_redemption_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from growthledger.coupons.joins import GROUP, with_definition, with_issue_kind
 from growthledger.coupons.labels import BY_TERMS, TERM_LABELS
 from growthledger.coupons.measures import is_used, issuance_measures, spend_measures, status_bucket
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups
+from growthledger.functions.days import DayRange
 from growthledger.functions.days import local_day, week_of
 from growthledger.functions.measures import rounded_ratio, total
 from growthledger.operators.classify import classify, drop_outliers
@@ -22,9 +23,9 @@ def _spend_detail(spark: SparkSession, data_dir: str, dimension: reports.Dimensi
     return reports.spend_detail(tables.redemptions, tables["coupon"], history, dimension=dimension)
 
 
-def redemptions_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemptions_in_period(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """The redemptions that fall into the reporting period."""
-    in_period = Tables.parquet(spark, data_dir).redemptions.where(REPORTING_PERIOD.covers("used_date"))
+    in_period = Tables.parquet(spark, data_dir).redemptions.where(days.covers("used_date"))
     return in_period.select("identifier", "used_date", "used_day", "benefit")
 
 

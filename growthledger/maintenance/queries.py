@@ -58,18 +58,19 @@ def coupon_status_history(spark: SparkSession, data_dir: str, store: str | None
     return history.read()
 
 
-def coupon_usage_as_of(spark: SparkSession, data_dir: str, day: date = AS_OF + timedelta(days=3)) -> DataFrame:
-    """Status counts per issue day as a report run at the end of `day` would have seen them."""
+def coupon_usage_as_of(spark: SparkSession, data_dir: str, as_of: date = AS_OF + timedelta(days=3)) -> DataFrame:
+    """Status counts per issue day as a report run at the end of `as_of` would have seen them."""
     tables = Tables.parquet(spark, data_dir)
-    back_then = coupons_as_of(tables["issued_coupon"], tables["issued_coupon_change"], day)
+    back_then = coupons_as_of(tables["issued_coupon"], tables["issued_coupon_change"], as_of)
     return daily_status_counts(issuances_in(back_then))
 
 
-def coupon_usage_restatement(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def coupon_usage_restatement(
+    spark: SparkSession, data_dir: str, store: str | None = None, name: str = f"changes after {AS_OF}"
+) -> DataFrame:
     """Update the stored daily usage counts from the change log, and list the past figures that moved."""
     tables = Tables.parquet(spark, data_dir)
     ledger = UsageLedger(spark, store or work_folder(spark, "usage-ledger"))
-    name = f"changes after {AS_OF}"
     ledger.restate(tables["issued_coupon"], tables["issued_coupon_change"], name)
     return ledger.restated(name)
 

@@ -16,63 +16,73 @@ from growthledger.sources.tables import Tables
 from growthledger.storage.folders import materialize, work_folder
 from growthledger.storage.table import StoredTable
 
-LAST_TRAINING_DAY = date(2024, 4, 30)
+# The propensity models learn from nothing in this many last days.
+HELD_OUT_DAYS = 75
+
 LAST_RECOMMENDER_DAY = date(2024, 5, 31)
 
 
-def _back_test(examples: propensity.Examples, horizon_days: int, model_path: str) -> DataFrame:
+def _back_test(examples: propensity.Examples, horizon_days: int, as_of: date, model_path: str) -> DataFrame:
     """Train, then score the days after all training outcomes were known whose own outcomes are known by now."""
-    examples.train(LAST_TRAINING_DAY, model_path)
-    horizon = timedelta(days=horizon_days)
-    return examples.score(DayRange(LAST_TRAINING_DAY + horizon + timedelta(days=1), AS_OF - horizon), model_path)
+    last_training_day, horizon = as_of - timedelta(days=HELD_OUT_DAYS), timedelta(days=horizon_days)
+    examples.train(last_training_day, model_path)
+    return examples.score(DayRange(last_training_day + horizon + timedelta(days=1), as_of - horizon), model_path)
 
 
-def first_order_propensity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def first_order_propensity(
+    spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The chance that a new member who didn't order on their first day does so within ten days."""
     examples = propensity.first_order_examples(Tables.parquet(spark, data_dir), horizon_days=10)
-    return _back_test(examples, 10, store or work_folder(spark, "first-order-model"))
+    return _back_test(examples, 10, as_of, store or work_folder(spark, "first-order-model"))
 
 
-def reorder_propensity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def reorder_propensity(spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """The chance that an order is followed by another within 14 days."""
     examples = propensity.reorder_examples(Tables.parquet(spark, data_dir).orders, horizon_days=14)
-    return _back_test(examples, 14, store or work_folder(spark, "reorder-model"))
+    return _back_test(examples, 14, as_of, store or work_folder(spark, "reorder-model"))
 
 
-def coupon_redemption_propensity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def coupon_redemption_propensity(
+    spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The chance, at issue time, that a coupon is redeemed within 14 days."""
     examples = propensity.redemption_examples(Tables.parquet(spark, data_dir), horizon_days=14)
-    return _back_test(examples, 14, store or work_folder(spark, "redemption-model"))
+    return _back_test(examples, 14, as_of, store or work_folder(spark, "redemption-model"))
 
 
-def buyer_value_forecast(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def buyer_value_forecast(
+    spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Each buyer's revenue over the last eight weeks, as forecast before they began."""
     tables = Tables.parquet(spark, data_dir)
     horizon_days, model_path = 56, store or work_folder(spark, "buyer-value-model")
-    cutoff = AS_OF - timedelta(days=horizon_days)
+    cutoff = as_of - timedelta(days=horizon_days)
     forecasts.train_buyer_value(tables.members, tables.orders, cutoff, horizon_days, model_path)
     return forecasts.forecast_buyer_value(tables.members, tables.orders, cutoff, horizon_days, model_path)
 
 
-def coupon_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_spend_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each coupon group's daily spend over the last two weeks, as forecast before they began."""
     tables = Tables.parquet(spark, data_dir)
     daily_spend = materialize(daily_group_spend(tables.redemptions, tables["coupon"]))
-    return forecasts.forecast_group_spend(daily_spend, AS_OF - timedelta(days=14), horizon_days=14)
+    return forecasts.forecast_group_spend(daily_spend, as_of - timedelta(days=14), horizon_days=14)
 
 
-def buyer_clusters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def buyer_clusters(spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Five segments of buyers by recency, frequency, spend and coupon use."""
     tables = Tables.parquet(spark, data_dir)
     model_path = store or work_folder(spark, "segment-model")
-    return segments.segment_buyers(tables.orders, tables["issued_coupon"], AS_OF, model_path)
+    return segments.segment_buyers(tables.orders, tables["issued_coupon"], as_of, model_path)
 
 
-def coupon_group_recommendations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def coupon_group_recommendations(
+    spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = LAST_RECOMMENDER_DAY
+) -> DataFrame:
     """Store three coupon groups for each coupon user that they haven't redeemed yet."""
     tables = Tables.parquet(spark, data_dir)
     suggestions = StoredTable(spark, store or work_folder(spark, "group-suggestions"))
-    suggestions.overwrite(recommendations.recommend_groups(tables.redemptions, tables["coupon"], LAST_RECOMMENDER_DAY))
+    suggestions.overwrite(recommendations.recommend_groups(tables.redemptions, tables["coupon"], as_of))
     return suggestions.read()
 
 
@@ -83,10 +93,10 @@ def coupon_markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.removal_effects(transitions)
 
 
-def buyer_state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_state_projection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many of today's members will be prospects, active, cooling or lapsed in the next twelve weeks."""
     tables = Tables.parquet(spark, data_dir)
-    return markov.project_states(markov.state_transitions(tables.signups, tables.orders, AS_OF))
+    return markov.project_states(markov.state_transitions(tables.signups, tables.orders, as_of))
 
 
 def coupon_adjusted_use_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +104,9 @@ def coupon_adjusted_use_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.adjusted_use_rates(Tables.parquet(spark, data_dir)["issued_coupon"])
 
 
-def coupon_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_uplift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The extra orders that each coupon group brought, and what each of them cost."""
     tables = Tables.parquet(spark, data_dir)
     return uplift.group_uplift(
-        tables.signups, tables.orders, tables.issuances, tables["coupon"], tables["coupon_issued_history"], AS_OF
+        tables.signups, tables.orders, tables.issuances, tables["coupon"], tables["coupon_issued_history"], as_of
     )

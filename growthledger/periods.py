@@ -1,4 +1,4 @@
-"""The periods that the ready-made queries report on. Every metric takes its own as an argument."""
+"""The periods that the ready-made queries report on unless they are given others."""
 
 from datetime import date
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from growthledger.coupons import reports
 from growthledger.coupons.joins import with_issue_kind
-from growthledger.coupons.labels import TERM_LABELS
+from growthledger.coupons.labels import BY_TERMS, TERM_LABELS
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups
+from growthledger.functions.days import DayRange
 from growthledger.functions.measures import horizon_name
+from growthledger.operators.classify import Classifier
 from growthledger.periods import HISTORY, REPORTING_PERIOD
 from growthledger.plans import jobs
 from growthledger.plans.tracking import JobSettings, TrackingRun, build_job
@@ -46,48 +48,77 @@ def _usage_headers(labels: Sequence[str]) -> list[str]:
     return [f"{label}_{metric}" for label in labels for metric in reports.USAGE_METRICS]
 
 
-def coupon_spend_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def coupon_spend_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    days: DayRange = REPORTING_PERIOD,
+    selector: CouponSelector | None = None,
+    classifier: Classifier = BY_TERMS,
+    dimension: reports.Dimension | None = None,
+) -> DataFrame:
     """Write the tracked groups' redeemed value per day and category into the spend sheet."""
     tables, workbook = _open(spark, data_dir, store)
-    selector = CouponSelector(group_ids=listed_groups(tables["tracked_coupon"], "coupon_spend"))
-    job = jobs.CouponSpendJob(REPORTING_PERIOD, selector)
+    selector = selector or CouponSelector(group_ids=listed_groups(tables["tracked_coupon"], "coupon_spend"))
+    job = jobs.CouponSpendJob(days, selector, classifier, dimension)
     return _refresh(workbook, "coupon_spend", TERM_LABELS, job.cells(tables))
 
 
-def coupon_usage_rate_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def coupon_usage_rate_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    days: DayRange = REPORTING_PERIOD,
+    selector: CouponSelector | None = None,
+    classifier: Classifier = BY_TERMS,
+    dimension: reports.Dimension | None = None,
+) -> DataFrame:
     """Write the tracked groups' counts and use rates per issue day and category into the usage sheet."""
     tables, workbook = _open(spark, data_dir, store)
-    selector = CouponSelector(group_ids=listed_groups(tables["tracked_coupon"], "coupon_usage"))
-    job = jobs.CouponUsageJob(REPORTING_PERIOD, selector)
+    selector = selector or CouponSelector(group_ids=listed_groups(tables["tracked_coupon"], "coupon_usage"))
+    job = jobs.CouponUsageJob(days, selector, classifier, dimension)
     return _refresh(workbook, "coupon_usage", _usage_headers(TERM_LABELS), job.cells(tables))
 
 
-def first_order_funnel_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def first_order_funnel_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """Write the funnel from sign-up to first order into its sheet."""
     tables, workbook = _open(spark, data_dir, store)
-    job = jobs.FirstOrderFunnelJob(REPORTING_PERIOD)
+    job = jobs.FirstOrderFunnelJob(days)
     return _refresh(workbook, "first_order", _funnel_headers(job.horizons), job.cells(tables))
 
 
-def repeat_order_funnel_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Write the funnel from first to second order into its sheet."""
+def repeat_order_funnel_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    days: DayRange = REPORTING_PERIOD,
+    n: int = 1,
+    sheet: str = "second_order",
+) -> DataFrame:
+    """Write the funnel from the n-th order to the next into a sheet."""
     tables, workbook = _open(spark, data_dir, store)
-    job = jobs.RepeatOrderFunnelJob(REPORTING_PERIOD, n=1)
-    return _refresh(workbook, "second_order", _funnel_headers(job.horizons), job.cells(tables))
+    job = jobs.RepeatOrderFunnelJob(days, n)
+    return _refresh(workbook, sheet, _funnel_headers(job.horizons), job.cells(tables))
 
 
-def point_spend_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def point_spend_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """Write the campaign points spent per day into the point sheet."""
     tables, workbook = _open(spark, data_dir, store)
-    return _refresh(workbook, "point_spend", ["used_amount"], jobs.PointSpendJob(REPORTING_PERIOD).cells(tables))
+    return _refresh(workbook, "point_spend", ["used_amount"], jobs.PointSpendJob(days).cells(tables))
 
 
-def point_usage_rate_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def point_usage_rate_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = REPORTING_PERIOD
+) -> DataFrame:
     """Run both halves of the point job: the daily spend, and next to it the use rate of each day's grants."""
     tables, workbook = _open(spark, data_dir, store)
     headers = ["used_amount", "use_rate"]
-    workbook.upsert("point_spend", jobs.PointSpendJob(REPORTING_PERIOD).cells(tables), new_headers=headers)
-    return _refresh(workbook, "point_spend", headers, jobs.PointUsageJob(REPORTING_PERIOD).cells(tables))
+    workbook.upsert("point_spend", jobs.PointSpendJob(days).cells(tables), new_headers=headers)
+    return _refresh(workbook, "point_spend", headers, jobs.PointUsageJob(days).cells(tables))
 
 
 def report_upsert_discovered_labels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -103,35 +134,43 @@ def report_upsert_discovered_labels(spark: SparkSession, data_dir: str, store: s
     return workbook.grid("spend_by_kind")
 
 
-def brand_spend_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def brand_spend_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+) -> DataFrame:
     """Write the brand coupons' spend matrix column by column into a sheet that only tracks the premium ones."""
     tables, workbook = _open(spark, data_dir, store)
     coupons = CouponSelector(listed_coupons(tables["tracked_coupon"], "brand_spend")).select(tables["coupon"])
-    detail = reports.spend_detail(tables.redemptions, coupons, tables["coupon_issued_history"], HISTORY)
+    detail = reports.spend_detail(tables.redemptions, coupons, tables["coupon_issued_history"], days)
     matrix = reports.spend_matrix(detail, labels=TERM_LABELS)
     return _refresh(workbook, "brand_spend", ["premium"], cells_of(matrix, "used_day"))
 
 
-def brand_usage_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def brand_usage_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+) -> DataFrame:
     """Write the brand coupons' usage matrix block by block into a sheet that has no block for manual ones."""
     tables, workbook = _open(spark, data_dir, store)
     coupons = CouponSelector(listed_coupons(tables["tracked_coupon"], "brand_usage")).select(tables["coupon"])
-    detail = reports.issuance_detail(tables.issuances, coupons, tables["coupon_issued_history"], HISTORY)
+    detail = reports.issuance_detail(tables.issuances, coupons, tables["coupon_issued_history"], days)
     matrix = reports.usage_matrix(detail, labels=TERM_LABELS)
     return _refresh(workbook, "brand_usage", _usage_headers(["premium", "standard"]), cells_of(matrix, "issued_day"))
 
 
-def third_order_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def third_order_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+) -> DataFrame:
     """Write the funnel from second to third order row by row into its sheet."""
     tables, workbook = _open(spark, data_dir, store)
-    job = jobs.RepeatOrderFunnelJob(HISTORY, n=2)
+    job = jobs.RepeatOrderFunnelJob(days, n=2)
     return _refresh(workbook, "third_order", _funnel_headers(job.horizons), job.cells(tables))
 
 
-def point_history_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def point_history_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+) -> DataFrame:
     """Rewrite the point sheet over all of history, by a one-off job that is given as text like a configured one."""
     tables, workbook = _open(spark, data_dir, store)
-    settings = JobSettings("point history", "point_spend", "point_spend", str(HISTORY.start), str(HISTORY.end))
+    settings = JobSettings("point history", "point_spend", "point_spend", str(days.start), str(days.end))
     return _refresh(workbook, settings.sheet_name, ["used_amount"], build_job(settings, tables).cells(tables))
 
 

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthledger.functions.days import DayRange
 from growthledger.periods import HISTORY
 from growthledger.points import metrics
 from growthledger.sources.tables import Tables
 
 
-def point_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_spend(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Campaign points spent per day."""
     tables = Tables.parquet(spark, data_dir)
-    return metrics.daily_spend(tables["point_used_history"], tables.campaign_grants, HISTORY)
+    return metrics.daily_spend(tables["point_used_history"], tables.campaign_grants, days)
 
 
 def point_spend_daily_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +32,10 @@ def point_grant_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.grant_redemption(tables.campaign_grants, tables["point_used_history"])
 
 
-def point_liability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_liability_daily(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """The points outstanding, and the users holding any, at the end of every day."""
     tables = Tables.parquet(spark, data_dir)
-    return metrics.daily_liability(tables["point_grant"], tables["point_used_history"], HISTORY)
+    return metrics.daily_liability(tables["point_grant"], tables["point_used_history"], days)
 
 
 def point_overdraft_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthledger.functions.days import DayRange
 from growthledger.periods import REPORTING_PERIOD
 from growthledger.points import metrics
 from growthledger.sources.tables import Tables
 
 
-def reported_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_grants(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """The campaign grants whose spends the report counts: those of its period and the eight days before."""
-    return metrics.recent_grants(Tables.parquet(spark, data_dir).campaign_grants, REPORTING_PERIOD)
+    return metrics.recent_grants(Tables.parquet(spark, data_dir).campaign_grants, days)
 
 
-def reported_spends(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_spends(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
     """The spends that the report adds up."""
     tables = Tables.parquet(spark, data_dir)
-    spends = metrics.reported_spends(tables["point_used_history"], tables.campaign_grants, REPORTING_PERIOD)
+    spends = metrics.reported_spends(tables["point_used_history"], tables.campaign_grants, days)
     return spends.select("accumulated_point_id", "used_point", "created_date", "used_day")
 
 

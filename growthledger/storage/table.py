@@ -131,6 +131,13 @@ class StoredTable:
             kept = kept if fits_broadcast(fresh_keys) else self.clustered(kept)
             self.replace(touched, kept.unionByName(self.clustered(replacement)), batch)
 
+    def compact(self, partitions: Collection[date | None], max_writes: int = 32) -> None:
+        """Rewrite those of the partitions that more than `max_writes` appends have split into small files."""
+        commit = self._latest()
+        scattered = [day for day in partitions if len(self._folders_of(commit, [day])) > max_writes]
+        if scattered:
+            self.replace(scattered, self.clustered(self.read(scattered)))
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that `rows` belong to."""
         if self.partition_by is None:

@@ -74,7 +74,8 @@ def live_change_landing(changes: DataFrame, folder: str) -> LiveTable:
 
     def absorb(deliveries: DataFrame, batch: Batch) -> None:
         with staged(deliveries.distinct()) as arrived:
-            landed = table.read(table.partitions_of(arrived))
-            table.append(table.clustered(arrived.join(landed, "change_id", "left_anti")), batch)
+            days = table.partitions_of(arrived)
+            table.append(table.clustered(arrived.join(table.read(days), "change_id", "left_anti")), batch)
+        table.compact(days)
 
     return LiveTable(dated, folder, absorb, table.has_batch, table.read)

@@ -5,6 +5,7 @@ import pytest
 from growthledger.buyers import funnels
 from growthledger.buyers import queries as buyers
 from growthledger.coupons import queries as coupons
+from growthledger.coupons.audience import heavy_holders
 from growthledger.sources.tables import Tables
 from growthledger.storage.table import StoredTable
 from tests.support import rows_of, run_sql
@@ -58,6 +59,14 @@ def test_heavy_holders_are_all_found_and_light_ones_never(spark, data_dir):
     assert_none(data_dir, statement, result=coupons.approx_heavy_coupon_holders(spark, data_dir))
 
 
+def test_heavy_holders_survive_sketches_that_overflow_and_are_merged(spark):
+    # Of a million coupons, user -1 has a third, user -2 just over 0.1%, user -3 just under 0.05%, the rest one each.
+    user = """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2007 = 2 THEN -3 ELSE id END"""
+    issuances = spark.range(0, 10**6, numPartitions=16).selectExpr(f"{user} user_identifier", "DATE '2024' issued_day")
+    found = {row.user_identifier: row.approx_count for row in heavy_holders(issuances).collect()}
+    assert found == pytest.approx({-1: 333_334, -2: 1_001}, abs=500)
+
+
 def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     statement = """-- uses: redemption, definition
         WITH delays AS (

@@ -62,6 +62,14 @@ def test_a_batch_is_applied_once_even_by_another_process(spark, tmp_path, table,
     assert table.read().where("id = 3").count() == 3
 
 
+def test_compaction_gathers_only_scattered_partitions(table, rows):
+    table.append(rows((3, JAN, "x")))
+    before, february = rows_of(table.read()), table.read([FEB]).inputFiles()
+    table.compact([JAN, FEB], max_writes=1)
+    assert rows_of(table.read()) == before
+    assert len(table.read([JAN]).inputFiles()) == 1 and table.read([FEB]).inputFiles() == february
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     failing = table.read().withColumn("value", F.when(F.col("id") == 2, F.raise_error("boom")).otherwise("z"))
     with pytest.raises(PySparkException, match="boom"):

@@ -111,8 +111,11 @@ def test_the_command_line_tracks_exports_and_queries(spark, tmp_path, capsys, mo
     (exported,) = (tmp_path / "csv").glob("*.csv")
     assert exported.read_text().split() == ["report_day,goal,used_amount", "2024-03-01,9.0,100.0", "2024-03-20,,23.0"]
 
-    assert main(["query", "point_spend", "--data", data, "--output", f"{tmp_path}/result"]) == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(MARCH_1, 100), (MARCH_20, 23)]
+    query = ["query", "point_spend", "--data", data]
+    assert main([*query, "--days", "2024-03-02:2024-03-31", "--output", f"{tmp_path}/result"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(MARCH_20, 23)]
+    with pytest.raises(SystemExit, match="point_spend takes no --as-of"):
+        main([*query, "--as-of", "2024-03-31"])
 
     assert main(["list"]) == 0
     assert "Campaign points spent per day." in capsys.readouterr().out
