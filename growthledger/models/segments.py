@@ -17,14 +17,16 @@ TRAITS = ("recency_days", "frequency", "monetary", "coupons_used")
 def segment_buyers(orders: DataFrame, issued: DataFrame, as_of: date, model_path: str, segments: int = 5) -> DataFrame:
     """Each buyer's TRAITS and k-means `segment`. The scaling and the segment means are stored at `model_path`.
 
-    The traits are heavy-tailed, so buyers are placed by their standardized logarithms.
+    The traits are heavy-tailed, so buyers are placed by their standardized logarithms. Unless two
+    buyers differ there is nothing to learn, and no model is stored.
     """
     buyers = materialize(
         with_coupon_counts(buyer_profiles(orders, as_of), issued)
         .withColumn("monetary", F.greatest("monetary", F.lit(0)))
         .select("user_identifier", *TRAITS)
     )
-    if buyers.isEmpty():
+    traits = F.struct(*TRAITS)
+    if not buyers.agg(F.min(traits) != F.max(traits)).first()[0]:
         return buyers.withColumn("segment", F.lit(0))
     logarithms = {f"log_{trait}": F.log1p(trait) for trait in TRAITS}
     placed = buyers.withColumns(logarithms)

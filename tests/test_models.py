@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthledger.coupons.performance import daily_group_spend
 from growthledger.models import forecasts, propensity, queries, recommendations, uplift
-from growthledger.models.segments import TRAITS
+from growthledger.models.segments import TRAITS, segment_buyers
 from growthledger.sources.tables import Tables
 from tests.support import assert_same_rows, assert_same_table, at, day, rows_of, run_sql, tables_of
 
@@ -147,6 +147,12 @@ def test_segments_are_tight_and_buyers_are_nearest_their_own(spark, medium_dir):
     assert ((places - means[segment]) ** 2).sum() <= 0.4 * (places**2).sum()
 
 
+def test_buyers_who_are_all_alike_share_one_segment(spark, tmp_path):
+    tables = tables_of(spark, user_order=[(user, user, 0, 2, at("2024-03-01"), 100) for user in (1, 2)])
+    segmented = segment_buyers(tables.orders, tables["issued_coupon"], day("2024-03-02"), f"{tmp_path}/model")
+    assert rows_of(segmented) == [(1, 1, 1, 100, 0, 0), (2, 1, 1, 100, 0, 0)]
+
+
 def test_suggestions_are_new_to_the_user_and_beat_popularity(spark, large_dir):
     statement = """-- uses: redemption, definition
         WITH used AS (
