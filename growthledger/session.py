@@ -14,12 +14,17 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# On one machine a task is cheap to start, so even small files and shuffles are worth dividing among the threads.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session on `local_cores` local threads, or on whatever `spark-submit` configured."""
     builder = SparkSession.builder.appName("growthledger").config(map=_SETTINGS)
     if local_cores:
-        # Local files are cheap to open, so even small ones are worth dividing among the threads.
-        local = {"spark.sql.shuffle.partitions": local_cores, "spark.sql.files.openCostInBytes": "256k"}
+        local = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
         builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=settings or {}).getOrCreate()
