@@ -14,6 +14,8 @@ MIN_HOT_ROWS = 2_000
 # Any further key holds less than 1 / MAX_HOT_KEYS of the rows and is shuffled as usual.
 MAX_HOT_KEYS = 2_000
 
+STREAM_SALTS = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -76,13 +78,22 @@ def join_lookup(
     `how` is inner, left, left_semi or left_anti. A side that is small enough is left for Spark to
     broadcast. Otherwise facts with a hot key stay where they are and meet a broadcast of just those
     keys' lookup rows, at most MAX_HOT_KEYS of them, and only the remaining facts are shuffled.
-    Hot keys are looked for unless `hot` names them. A stream can't be sampled and is joined plainly.
+    Hot keys are looked for unless `hot` names them.
     """
-    if facts.isStreaming or fits_broadcast(lookup) or (how == "inner" and fits_broadcast(facts)):
+    if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(facts)):
         return facts.join(lookup, key, how)
+    if facts.isStreaming:
+        return _salted_join(facts, lookup, key, how)
     hot = find_hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
     is_hot = hot.matches()
     in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return facts.where(~is_hot).join(lookup, key, how).unionByName(in_place)
+
+
+def _salted_join(stream: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A stream's hot keys can't be known ahead, so every key is spread over STREAM_SALTS copies of its lookup row."""
+    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -44,28 +44,31 @@ class Batch(NamedTuple):
 class _Commit:
     version: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    """The table at `path`, laid out by the date column `partition_by` if one is given.
+    """The table at `path`. A new one is laid out by the date column `partition_by`; an old one keeps its layout.
 
     Every write takes an optional `batch` and does nothing if that batch is already in the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self._data = f"{self._folder.path}/data"
         commits = self._folder.names_in("commits")
         self._known = self._load(f"commits/{commits[-1]}") if commits else _Commit()
+        self.partition_by = self._known.partition_by if commits else partition_by
 
     def exists(self) -> bool:
+        """Whether the table has been created or written."""
         return self._latest().schema is not None
 
     def has_batch(self, batch: Batch | None) -> bool:
+        """Whether a write of this batch, or of a later one of its name, has taken effect."""
         return batch is not None and self._latest().batches.get(batch.name, -1) >= batch.number
 
     def read(self, partitions: Partitions = None) -> DataFrame:
@@ -83,12 +86,14 @@ class StoredTable:
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
         if not self.exists():
-            self._publish(_Commit(version=1, schema=schema.jsonValue()))
+            self._publish(_Commit(1, schema.jsonValue(), self.partition_by))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows."""
         self.replace([], rows, batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace all rows, and with them the schema."""
         self.replace(None, rows, batch)
 
     def replace(self, partitions: Partitions, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -104,7 +109,7 @@ class StoredTable:
         rows.write.parquet(f"{self._data}/{name}", partitionBy=self.partition_by)
         added = [f"{name}/{part}" for part in self._folder.names_in(f"data/{name}")] if self.partition_by else [name]
         batches = base.batches | ({batch.name: batch.number} if batch else {})
-        self._publish(_Commit(base.version + 1, schema.jsonValue(), kept + added, batches))
+        self._publish(_Commit(base.version + 1, schema.jsonValue(), self.partition_by, kept + added, batches))
 
     def upsert(
         self,

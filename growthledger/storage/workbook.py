@@ -103,9 +103,10 @@ class Workbook:
                 F.min("report_day").alias("first_day"),
                 F.collect_set(F.when(known, F.col("header"))).alias("headers"),
                 F.count_distinct(F.when(~known, F.col("header"))).alias("skipped"),
+                F.min(F.when(~known, F.col("header"))).alias("first_skipped"),
             ).first()
             if found.skipped:
-                log.warning("sheet %r has no column for %d computed header(s)", sheet, found.skipped)
+                log.warning("sheet %r lacks %d header(s), starting with %r", sheet, found.skipped, found.first_skipped)
                 self._skipped.append(fresh.where(~known).select(F.lit(sheet).alias("sheet_name"), "header").distinct())
             if found.days:
                 zero = F.when(F.col("header").isin(found.headers), 0.0)

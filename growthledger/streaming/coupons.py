@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from growthledger.coupons.joins import GROUP, with_definition, with_group, with_issue_kind
+from growthledger.coupons.joins import GROUP, defined_records, history_of, with_group
 from growthledger.coupons.labels import BY_TERMS
 from growthledger.coupons.measures import daily_status_counts, spend_measures
 from growthledger.functions.days import local_day, month_of
-from growthledger.functions.measures import ratio
+from growthledger.functions.measures import ratio, totals
 from growthledger.maintenance.changes import change_versions, latest_versions, snapshot_versions
 from growthledger.operators.classify import Classifier, classify, drop_outliers
+from growthledger.operators.reshape import stack
 from growthledger.sources.tables import issuances_in, redemptions_in
 from growthledger.storage.folders import staged
 from growthledger.storage.table import Batch, StoredTable
@@ -22,13 +24,20 @@ def live_spend(
 ) -> LiveTable:
     """Spend per day and label from a stream of issued coupons. The classifier sees single redemptions.
 
-    Spark's state is one row per day and label, so it can stay open to late rows for good.
+    Each micro-batch is joined as a batch and added to the stored totals. A join of the stream itself
+    would read all issuance records every time, and not just those around the batch's ids.
     """
-    records = with_issue_kind(with_definition(redemptions_in(issued), coupons, "left_semi"), history)
-    daily = drop_outliers(classify(records, classifier)).groupBy("used_day", "label").agg(*spend_measures())
     table = StoredTable(issued.sparkSession, f"{folder}/spend")
-    table.create(daily.schema)
-    return LiveTable(daily, folder, table.overwrite, table.has_batch, table.read, output_mode="complete")
+    table.create(StructType.fromDDL("used_day DATE, label STRING, used_count BIGINT, used_amount BIGINT"))
+
+    def absorb(arrivals: DataFrame, batch: Batch) -> None:
+        with staged(arrivals) as redeemed:
+            records = defined_records(redeemed, coupons, history_of(redeemed, history))
+            news = drop_outliers(classify(records, classifier)).groupBy("used_day", "label").agg(*spend_measures())
+            summed = stack(table.read(), news).groupBy("used_day", "label").agg(*totals("used_count", "used_amount"))
+            table.overwrite(summed, batch)
+
+    return LiveTable(redemptions_in(issued), folder, absorb, table.has_batch, table.read)
 
 
 def live_burn_rate(

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from growthledger.storage.folders import Folder
 from growthledger.storage.table import Batch
 
+_BATCH_NAME = "stream"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -34,6 +37,9 @@ class LiveTable:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger) -> StreamingQuery:
+        if self.is_stored(Batch(_BATCH_NAME)) and not Folder(self.stream.sparkSession, self.folder).has("checkpoint"):
+            # Batch numbers would start over, and new rows would be taken for ones already stored.
+            raise FileNotFoundError(f"{self.folder} holds a stream's results but not its checkpoint")
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -43,7 +49,7 @@ class LiveTable:
         )
 
     def _take(self, rows: DataFrame, number: int) -> None:
-        batch = Batch("stream", number)
+        batch = Batch(_BATCH_NAME, number)
         if self.is_stored(batch):
             # A streaming aggregate saves its own state only if its output is read to the end.
             rows.write.format("noop").mode("append").save()

@@ -58,8 +58,8 @@ def test_upsert_moves_rows_between_partitions_and_matches_null_keys(table, rows)
 def test_a_batch_is_applied_once_even_by_another_process(spark, tmp_path, table, rows):
     table.append(rows((3, JAN, "x")), Batch("feed", 4))
     for batch in (Batch("feed", 4), Batch("feed", 3), Batch("feed", 5), Batch("other feed", 0)):
-        StoredTable(spark, str(tmp_path), "month").append(rows((3, JAN, "x")), batch)
-    assert table.read().where("id = 3").count() == 3
+        StoredTable(spark, str(tmp_path)).append(rows((3, JAN, "x")), batch)
+    assert table.read([JAN]).where("id = 3").count() == 3
 
 
 def test_compaction_gathers_only_scattered_partitions(table, rows):

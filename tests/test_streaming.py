@@ -1,5 +1,6 @@
 """Streams fed by hand, to see the result after each delivery and after a crash at each step."""
 
+import shutil
 from itertools import count
 
 import pytest
@@ -116,6 +117,15 @@ def test_a_running_stream_reopens_old_periods(spark, feed, folder):
     assert [row[2] for row in rows_of(live.read())] == [1, 2, 2, 2, 1, 1, 1, 1, 1]
 
 
+def test_results_that_lack_their_checkpoint_are_not_continued(feed, folder):
+    orders = feed("user_order")
+    orders.add(order("03-01"))
+    buyers.live_spells(RULES.orders(orders.stream), folder).catch_up()
+    shutil.copytree(folder, f"{folder}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="not its checkpoint"):
+        buyers.live_spells(RULES.orders(orders.stream), f"{folder}-copy").catch_up()
+
+
 def crash(live, monkeypatch, after_writes):
     """Run the stream until it has stored that many writes, but not yet told Spark."""
     replace, writes = StoredTable.replace, count(1)
@@ -146,7 +156,7 @@ def test_a_crash_between_a_rollups_writes_loses_and_doubles_nothing(feed, folder
 
 
 @pytest.mark.parametrize("report", ["spend", "burn rate"])
-def test_sparks_own_state_survives_a_crash_after_the_write(spark, feed, folder, monkeypatch, report):
+def test_running_totals_survive_a_crash_after_the_write(spark, feed, folder, monkeypatch, report):
     issued = feed("issued_coupon")
     tables = tables_of(spark, coupon=[(1, "any", 5)], coupon_issued_history=[(1, "AUTO"), (2, "AUTO")])
     if report == "spend":
