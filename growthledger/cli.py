@@ -1,4 +1,4 @@
-"""The command line: run the configured report jobs, export a sheet, or run a ready-made query."""
+"""The command line: run or preview the configured report jobs, export a sheet, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.catalog import ready_made_queries
 from growthledger.functions.days import DayRange, parse_day
+from growthledger.maintenance.snapshot import Snapshot
 from growthledger.plans.notifications import webhook_notifier
 from growthledger.plans.tracking import MAX_JOBS, TrackingRun
 from growthledger.session import build_session
 from growthledger.sources.database import Database
 from growthledger.sources.tables import Tables
+from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
 
@@ -43,14 +45,19 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
     result.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    jobs = argparse.ArgumentParser(add_help=False, parents=[source])
+    jobs.add_argument("--store", required=True, help="folder that holds the workbook and the run logs")
+    jobs.add_argument("--database", type=_json_file, help="JSON file that says which tables to read from a database")
+    jobs.add_argument("--overrides", type=_json_file, help="JSON file with further settings by job name")
 
-    track = commands.add_parser("track", parents=[source], help="run every configured report job")
-    track.add_argument("--store", required=True, help="folder that holds the workbook and the run logs")
+    track = commands.add_parser("track", parents=[jobs], help="run every configured report job")
     track.add_argument("--run", help="name of the run; give that of a stopped run to resume it")
-    track.add_argument("--database", type=_json_file, help="JSON file that says which tables to read from a database")
-    track.add_argument("--overrides", type=_json_file, help="JSON file with further settings by job name")
+    track.add_argument("--land", action="store_true", help="copy the source tables into the store and run on the copy")
     track.set_defaults(command=_track)
 
+    preview = commands.add_parser("preview", parents=[jobs, result], help="list the cells that a run would change")
+    preview.set_defaults(command=_preview)
+
     sheet = commands.add_parser("sheet", parents=[result], help="show or export a stored sheet")
     sheet.add_argument("name")
     sheet.add_argument("--store", required=True, help="folder that holds the workbook")
@@ -81,17 +88,32 @@ def _json_file(path: str) -> dict:
 
 def _track(options: argparse.Namespace) -> int:
     spark = build_session(options.local_cores)
-    tables = _source_tables(spark, options.data, options.database)
     name = options.run or datetime.now(UTC).strftime("%Y%m%d-%H%M%S")
     print(f"Run {name}")
-    workbook = Workbook.starting_from(tables["report_cell"], f"{options.store}/workbook")
+    run_log = StoredTable(spark, f"{options.store}/runs/{name}")
+    tables = _source_tables(spark, options.data, options.database)
+    if options.land:
+        snapshot = Snapshot(spark, f"{options.store}/snapshot")
+        if not run_log.exists():
+            snapshot.load(tables)
+        tables = snapshot.in_place_of(tables)
     notify = webhook_notifier(os.environ[WEBHOOK_VARIABLE]) if WEBHOOK_VARIABLE in os.environ else None
-    run = TrackingRun(tables, workbook, StoredTable(spark, f"{options.store}/runs/{name}"), notify, options.overrides)
+    workbook = Workbook.starting_from(tables["report_cell"], f"{options.store}/workbook")
+    run = TrackingRun(tables, workbook, run_log, notify, options.overrides)
     run.run()
     run.outcomes().orderBy("job_name").show(MAX_JOBS, truncate=False)
     return 0 if run.outcomes().where("outcome = 'failed'").isEmpty() else 1
 
 
+def _preview(options: argparse.Namespace) -> int:
+    spark = build_session(options.local_cores)
+    tables, scratch = _source_tables(spark, options.data, options.database), work_folder(spark, "preview")
+    cells = Workbook(spark, f"{options.store}/workbook").all_cells()
+    copy = Workbook.starting_from(cells, f"{scratch}/workbook")
+    TrackingRun(tables, copy, StoredTable(spark, f"{scratch}/log"), overrides=options.overrides).run()
+    return _deliver(copy.changes_since(cells).orderBy("sheet_name", "report_day", "header"), options)
+
+
 def _source_tables(spark: SparkSession, data_dir: str, settings: dict | None) -> Tables:
     tables = Tables.parquet(spark, data_dir)
     if settings is None:

@@ -8,7 +8,7 @@ from growthledger.functions.days import hours, month_of, week_of
 from growthledger.functions.measures import distinct_estimate, distinct_sketch, or_zero, totals
 from growthledger.operators.small import frame_of
 from growthledger.operators.timeline import along_timeline, sum_before
-from growthledger.storage.folders import cached, materialize
+from growthledger.storage.folders import materialize, staged
 
 # A month's sketches are merged in this many parts first, so that no one task receives those of all others.
 SKETCH_MERGERS = 512
@@ -116,10 +116,10 @@ def group_overlap(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
 def greedy_reach(redemptions: DataFrame, picks: int = 10) -> DataFrame:
     """Pick coupons one after another, each adding the most redeeming users that no earlier pick reached.
 
-    Every pick is one pass over the cached baskets, from which only the winner is collected.
+    Every pick is one pass over the stored baskets, from which only the winner is collected.
     """
     chosen: dict[int, int] = {}
-    with cached(baskets(redemptions, "coupon_identifier")) as counted:
+    with staged(baskets(redemptions, "coupon_identifier")) as counted:
         unreached = counted
         while len(chosen) < picks:
             best = _users_per_item(unreached).orderBy(F.desc("users"), "item").first()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.days import local_day, month_of
 from growthledger.operators.reshape import stack
-from growthledger.sources.tables import Rules, Tables
+from growthledger.sources.tables import Tables
 from growthledger.storage.table import StoredTable
 
 # The landed tables, and the time that decides a row's month where there is one.
@@ -52,9 +52,9 @@ class Snapshot:
         """Rows and null cells per table and month, as counted from the stored files."""
         return self._manifest.read()
 
-    def tables(self, rules: Rules | None = None) -> Tables:
-        """The copy as a source for the metrics."""
-        return Tables(lambda name: self._tables[name].read(), rules)
+    def in_place_of(self, source: Tables) -> Tables:
+        """`source`, with the landed tables read from the copy."""
+        return Tables(lambda name: self._tables[name].read() if name in self._tables else source[name], source.rules)
 
     def _null_cells(self, name: str) -> DataFrame:
         stored = self._tables[name].read()

@@ -88,6 +88,12 @@ class Workbook:
         """Every `sheet_name` and `header` that was computed but had no column to go into."""
         return self._skipped.read().distinct()
 
+    def changes_since(self, earlier_cells: DataFrame) -> DataFrame:
+        """The cells whose value differs from that in `earlier_cells`, with `old_value` and `new_value`."""
+        old = earlier_cells.withColumnRenamed("cell_value", "old_value")
+        new = self.all_cells().withColumnRenamed("cell_value", "new_value")
+        return old.join(new, _ADDRESS, "full").where("old_value IS DISTINCT FROM new_value")
+
     def upsert(self, sheet: str, cells: DataFrame, new_headers: Sequence[str] = ()) -> Written:
         """Write `cells` (`report_day`, `header`, `cell_value`) into a sheet.
 

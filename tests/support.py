@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -30,6 +31,15 @@ def tables_of(spark: SparkSession, **rows: list[tuple]) -> Tables:
     return Tables(lambda name: frame_of(spark, rows.get(name, []), SCHEMAS[name]))
 
 
+def embedded_database(spark: SparkSession, **tables: DataFrame) -> str:
+    """The address of a database with these tables: Spark's bundled Derby, in memory and inside this process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    for name, rows in tables.items():
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+    return url
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, nulls last. Doubles only break ties, so tiny differences don't reorder rows."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -45,7 +45,7 @@ def test_a_snapshot_returns_every_row_unchanged_however_often_it_is_loaded(spark
     snapshot.load(source)
     snapshot.load(source)
     for name in TIME_COLUMNS:
-        assert rows_of(snapshot.tables()[name]) == rows_of(source[name])
+        assert rows_of(snapshot.in_place_of(tables_of(spark))[name]) == rows_of(source[name])
     assert list(tmp_path.glob("user_order/data/*/load_month=2024-03-01/*.parquet"))
 
 

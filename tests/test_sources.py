@@ -1,5 +1,3 @@
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from growthledger.sources.replay import Replay
 from growthledger.sources.schemas import SCHEMAS, SchemaError, conform
 from growthledger.sources.tables import Tables
 from growthledger.storage.table import StoredTable
-from tests.support import at, plan_of, rows_of, settings, tables_of
+from tests.support import at, embedded_database, plan_of, rows_of, settings, tables_of
 
 SPEND_SCHEMA = SCHEMAS["point_used_history"]
 SPENDS = [
@@ -44,12 +42,7 @@ def test_a_replay_holds_every_row_once(spark):
 
 @pytest.fixture(scope="module")
 def database(spark):
-    """The Derby library that ships with Spark, in memory and inside this process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    spends = frame_of(spark, SPENDS, SPEND_SCHEMA)
-    spends.toDF(*map(str.upper, spends.columns)).write.jdbc(url, "spends")
-    return Database(url, connections=3)
+    return Database(embedded_database(spark, spends=frame_of(spark, SPENDS, SPEND_SCHEMA)), connections=3)
 
 
 @pytest.mark.parametrize("split_by", [None, "accumulated_point_id", "used_point"])

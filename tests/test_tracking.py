@@ -10,7 +10,7 @@ from growthledger.plans.tracking import TrackingRun
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
 from tests.awkward import write_tables
-from tests.support import at, day, rows_of, tables_of
+from tests.support import at, day, embedded_database, rows_of, tables_of
 
 MARCH_1, MARCH_20 = day("2024-03-01"), day("2024-03-20")
 
@@ -97,7 +97,7 @@ def test_overrides_reach_their_job_and_neither_they_nor_the_notifier_can_stop_th
     assert run.workbook.sheet("points").collect() == [(MARCH_1, 9.0, 1.0), (MARCH_20, None, 23.0)]
 
 
-def test_the_command_line_tracks_exports_and_queries(spark, tmp_path, capsys, monkeypatch):
+def test_the_command_line_tracks_previews_exports_and_queries(spark, tmp_path, capsys, monkeypatch):
     # The webhook is made up for this test, and nothing is sent.
     monkeypatch.setenv(WEBHOOK_VARIABLE, "https://chat.invalid/hook")
     monkeypatch.setattr("urllib.request.urlopen", post := Mock())
@@ -107,6 +107,9 @@ def test_the_command_line_tracks_exports_and_queries(spark, tmp_path, capsys, mo
     assert "unknown_type" in capsys.readouterr().out
     assert post.call_count == 2 and "broken failed" in json.loads(post.call_args.args[0].data)["text"]
 
+    assert main(["preview", "--data", data, "--store", store, "--output", f"{tmp_path}/changes"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/changes")) == [("points", MARCH_20, "used_amount", 23.0, 3.0)]
+
     assert main(["sheet", "points", "--store", store, "--output", f"{tmp_path}/csv", "--format", "csv"]) == 0
     (exported,) = (tmp_path / "csv").glob("*.csv")
     assert exported.read_text().split() == ["report_day,goal,used_amount", "2024-03-01,9.0,100.0", "2024-03-20,,23.0"]
@@ -119,3 +122,13 @@ def test_the_command_line_tracks_exports_and_queries(spark, tmp_path, capsys, mo
 
     assert main(["list"]) == 0
     assert "Campaign points spent per day." in capsys.readouterr().out
+
+
+def test_a_run_can_land_its_tables_from_a_database(spark, tmp_path):
+    url = embedded_database(spark, spends=tables_of(spark, **ROWS)["point_used_history"])
+    database = tmp_path / "shop.json"
+    database.write_text(json.dumps({"url": url, "queries": {"point_used_history": "SELECT * FROM spends"}}))
+    data, store = write_tables(tmp_path, ROWS | {"point_used_history": []}), f"{tmp_path}/store"
+    main(["track", "--data", data, "--store", store, "--database", str(database), "--land"])
+    assert Workbook(spark, f"{store}/workbook").sheet("points").collect() == FINAL_SHEET
+    assert StoredTable(spark, f"{store}/snapshot/point_used_history").read().count() == 3
