@@ -17,6 +17,7 @@ from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.reshape import stack
 from growthledger.operators.skew import join_lookup
 
+# The horizons of the funnel sheets, in days.
 FIRST_ORDER_HORIZONS = (4, 7, 10)
 REORDER_HORIZONS = (4, 7, 10, 14)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.measures import total
 from growthledger.operators.distinct import aggregate_with_users
 
+# The statuses that have a count of their own.
 REPORTED_STATUSES = ("AVAILABLE", "USED", "EXPIRED")
 
 ISSUANCE_MEASURES = (

@@ -10,6 +10,7 @@ from growthledger.functions.days import local_day, micros_between, week_of
 from growthledger.functions.measures import horizon_counts, ratio, total, totals
 from growthledger.operators.asof import asof_join
 
+# How far apart in time a redemption and its order may be recorded.
 TOLERANCE_SECONDS = 600
 
 

@@ -12,6 +12,7 @@ from growthledger.functions.measures import total, totals
 # A list of ids, or a frame whose only column holds them.
 Ids = Collection[int] | DataFrame
 
+# The job types that need a list of coupons.
 COUPON_JOB_TYPES = ("used_amount", "using_rate")
 
 

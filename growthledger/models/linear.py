@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.days import as_column
 from growthledger.storage.folders import staged
 
+# A light penalty on the coefficients, which keeps rare categories and redundant features from running off.
 RIDGE = 0.001
 
 

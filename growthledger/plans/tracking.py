@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 MAX_JOBS = 10_000
 
+# The values of `job_type` in the job list.
 JOB_TYPES = {
     "used_amount": jobs.CouponSpendJob,
     "using_rate": jobs.CouponUsageJob,

@@ -30,14 +30,18 @@ class Database:
         """
         result = f"({query}) extracted"
         reader = self._reader(spark, result)
-        if split_by is not None:
-            bounds = f"(SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {result}) bounds"
-            lowest, highest = self._reader(spark, bounds).load().first()
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-                )
-        return reader.load()
+        whole = reader.load()
+        if split_by is None:
+            return whole
+        # Databases fold unquoted names to either case. A missing column is left for the schema check to report.
+        column = next((name for name in whole.columns if name.lower() == split_by.lower()), None)
+        bounds = f"(SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {result}) bounds"
+        lowest, highest = self._reader(spark, bounds).load().first() if column else (None, None)
+        if lowest is None:
+            return whole
+        return reader.load(
+            partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
+        )
 
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         settings = {"url": self.url, "dbtable": table, "fetchsize": self.fetch_rows, "preferTimestampNTZ": True}

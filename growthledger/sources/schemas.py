@@ -58,7 +58,8 @@ def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
         raise SchemaError(f"{source}: {'; '.join(faults)}")
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]:
         return rows
-    return rows.select([_convert(field, found[field.name]).alias(field.name) for field in declared])
+    lower_case = rows.toDF(*map(str.lower, rows.columns))
+    return lower_case.select([_convert(field, found[field.name]).alias(field.name) for field in declared])
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

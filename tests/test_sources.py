@@ -48,7 +48,7 @@ def database(spark):
 @pytest.mark.parametrize("split_by", [None, "accumulated_point_id", "used_point"])
 def test_an_extract_is_exact_however_it_is_divided(spark, database, tmp_path, split_by):
     target = StoredTable(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.caseSensitive": "true"}):
         extract(database, "SELECT * FROM spends", SPEND_SCHEMA, target, split_by)
     assert rows_of(target.read()) == SPENDS
 
@@ -60,7 +60,7 @@ def test_an_empty_result_can_be_divided(spark, database):
 def test_a_result_of_the_wrong_shape_is_not_stored(spark, database, tmp_path):
     target = StoredTable(spark, str(tmp_path))
     with pytest.raises(SchemaError):
-        extract(database, "SELECT used_point FROM spends", SPEND_SCHEMA, target)
+        extract(database, "SELECT used_point FROM spends", SPEND_SCHEMA, target, "accumulated_point_id")
     assert not target.exists()
 
 
