@@ -35,7 +35,7 @@ def daily_orders(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -
 
 
 def buyers_in_period(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
-    """The users who ordered in the reporting period."""
+    """The users who ordered in `days`."""
     return activity.active_buyers(Tables.parquet(spark, data_dir).orders, days)
 
 
@@ -74,12 +74,12 @@ def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def third_order_cohort(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
-    """The buyers whose third order fell in the reporting period, with the days until their fourth."""
+    """The buyers whose third order fell in `days`, with the days until their fourth."""
     return history.nth_orders(Tables.parquet(spark, data_dir).orders, n=3, days=days)
 
 
 def third_order_cohort_orders(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
-    """All purchases of the buyers whose third order fell in the reporting period."""
+    """All purchases of the buyers whose third order fell in `days`."""
     orders = history.cohort_orders(Tables.parquet(spark, data_dir).orders, n=3, days=days)
     return orders.select("order_id", "user_identifier", "order_day", "amount")
 

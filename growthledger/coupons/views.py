@@ -24,7 +24,7 @@ def _spend_detail(spark: SparkSession, data_dir: str, dimension: reports.Dimensi
 
 
 def redemptions_in_period(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
-    """The redemptions that fall into the reporting period."""
+    """The redemptions that fall into `days`."""
     in_period = Tables.parquet(spark, data_dir).redemptions.where(days.covers("used_date"))
     return in_period.select("identifier", "used_date", "used_day", "benefit")
 

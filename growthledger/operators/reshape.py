@@ -2,26 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from growthledger.storage.folders import materialize
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, which may hold dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _by_day_and_label(rows: DataFrame, day: str, labels: Sequence[str] | None) -> GroupedData:
+    if labels is not None:
+        return rows.groupBy(day).pivot("label", list(labels))
+    # Looking the labels up is a pass of its own, which shouldn't compute the rows a second time.
+    return materialize(rows).groupBy(day).pivot("label")
+
+
 def pivot_sum(rows: DataFrame, day: str, value: str, labels: Sequence[str] | None = None) -> DataFrame:
     """One row per day and one summed column per `label`; null where a label has nothing on a day.
 
-    Without `labels` Spark first looks them up, sorted, and fails beyond `spark.sql.pivotMaxValues`.
+    Without `labels` they are found in the data and sorted; Spark refuses more than `spark.sql.pivotMaxValues`.
     """
-    return rows.groupBy(day).pivot("label", labels and list(labels)).agg(F.sum(value))
+    return _by_day_and_label(rows, day, labels).agg(F.sum(value))
 
 
 def pivot_blocks(rows: DataFrame, day: str, metrics: Sequence[str], labels: Sequence[str] | None = None) -> DataFrame:
     """One row per day and, for each `label`, a block of two or more columns named `<label>_<metric>`."""
-    return rows.groupBy(day).pivot("label", labels and list(labels)).agg(*[F.sum(m).alias(m) for m in metrics])
+    return _by_day_and_label(rows, day, labels).agg(*[F.sum(metric).alias(metric) for metric in metrics])
 
 
 def unpivot_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

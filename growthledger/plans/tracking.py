@@ -77,11 +77,11 @@ def configured_jobs(tables: Tables) -> list[JobSettings]:
     return [JobSettings(**row.asDict()) for row in collect_at_most(in_order.drop("run_order"), MAX_JOBS, "jobs")]
 
 
-def build_job(settings: JobSettings, tables: Tables) -> jobs.ReportJob:
+def build_job(settings: JobSettings, tables: Tables, job_types: Mapping[str, type] = JOB_TYPES) -> jobs.ReportJob:
     """Turn one job's settings into the job, or raise InvalidJob for the first fault in them."""
-    job_type = JOB_TYPES.get(settings.job_type)
+    job_type = job_types.get(settings.job_type)
     if job_type is None:
-        raise InvalidJob("unknown_type", f"{settings.job_type!r} is not one of {', '.join(JOB_TYPES)}")
+        raise InvalidJob("unknown_type", f"{settings.job_type!r} is not one of {', '.join(job_types)}")
     try:
         days = DayRange.parse(settings.start_date, settings.end_date)
     except ValueError as error:
@@ -122,6 +122,7 @@ class TrackingRun:
 
     The start and each failure are logged, and passed to `notify` if that is given.
     `overrides` gives jobs, by name, settings that a table can't hold, such as a `classifier`.
+    `job_types` can add further types: any dataclass that takes a DayRange and has `cells`, like PointUsageJob.
     """
 
     def __init__(
@@ -131,12 +132,14 @@ class TrackingRun:
         run_log: StoredTable,
         notify: Callable[[str], None] | None = None,
         overrides: Mapping[str, Mapping[str, Any]] | None = None,
+        job_types: Mapping[str, type] = JOB_TYPES,
     ):
         self.tables = tables
         self.workbook = workbook
         self.run_log = run_log
         self._notify = notify
         self._overrides = overrides or {}
+        self._job_types = job_types
 
     def pending_jobs(self) -> list[JobSettings]:
         """The settings of the jobs that this run hasn't logged yet."""
@@ -164,7 +167,8 @@ class TrackingRun:
     def _attempt(self, settings: JobSettings) -> _LogEntry:
         entry, began = _LogEntry(settings.job_name, "done", _now()), time.monotonic()
         try:
-            job = replace(build_job(settings, self.tables), **self._overrides.get(settings.job_name, {}))
+            job = build_job(settings, self.tables, self._job_types)
+            job = replace(job, **self._overrides.get(settings.job_name, {}))
             written = self.workbook.upsert(settings.sheet_name, job.cells(self.tables))
             entry = replace(
                 entry, result_days=written.days, first_day=written.first_day, skipped_headers=written.skipped_headers

@@ -9,7 +9,7 @@ from growthledger.sources.tables import Tables
 
 
 def reported_grants(spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD) -> DataFrame:
-    """The campaign grants whose spends the report counts: those of its period and the eight days before."""
+    """The campaign grants whose spends the report counts: those of `days` and the eight days before."""
     return metrics.recent_grants(Tables.parquet(spark, data_dir).campaign_grants, days)
 
 

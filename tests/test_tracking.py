@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from growthledger.cli import WEBHOOK_VARIABLE, main
-from growthledger.plans.tracking import TrackingRun
+from growthledger.plans.jobs import PointUsageJob
+from growthledger.plans.tracking import JOB_TYPES, TrackingRun
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
 from tests.awkward import write_tables
@@ -97,6 +98,13 @@ def test_overrides_reach_their_job_and_neither_they_nor_the_notifier_can_stop_th
     assert run.workbook.sheet("points").collect() == [(MARCH_1, 9.0, 1.0), (MARCH_20, None, 23.0)]
 
 
+def test_further_job_types_can_be_added(new_run):
+    run = new_run(job_types=JOB_TYPES | {"basket_size": PointUsageJob})
+    run.run()
+    assert rows_of(run.outcomes())[0] == ("broken", "done", None, 2, MARCH_1)
+    assert rows_of(run.workbook.skipped_headers()) == [("points", "use_rate")]
+
+
 def test_the_command_line_tracks_previews_exports_and_queries(spark, tmp_path, capsys, monkeypatch):
     # The webhook is made up for this test, and nothing is sent.
     monkeypatch.setenv(WEBHOOK_VARIABLE, "https://chat.invalid/hook")
