@@ -37,7 +37,7 @@ def adjusted_use_rates(issued: DataFrame, penalty: float = 10, tolerance: float
         overall = F.lit(holdings.agg(ratio(F.sum(used), F.sum(held))).first()[0]).cast("double")
         surplus = used - overall * held
         equations = materialize(
-            holdings.withColumns({"user_surplus": F.sum(surplus).over(user)})
+            holdings.withColumn("user_surplus", F.sum(surplus).over(user))
             .groupBy(_COUPON)
             .agg(
                 F.sum(held).alias("issued_count"),

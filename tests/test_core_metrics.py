@@ -168,7 +168,7 @@ def test_a_selector_needs_a_list():
         ("Welcome gift", 2, 10_000, "welcome"),
         ("Welcome gift", 1, None, "welcome"),
         ("GIFT", 1, 9_999, "gift"),
-        ("선물", 1, 0, "gift"),
+        (unicodedata.normalize("NFD", "선물"), 1, 0, "gift"),
         ("", 1, 0, "other"),
     ],
 )
