@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,21 +117,25 @@ class StoredTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         batch: Batch | None = None,
+        among: Column | None = None,
     ) -> None:
         """Replace the stored rows that share `keys` with an update; null keys match each other.
 
         The replacement is `combine(those stored rows, updates)`, by default the updates themselves.
         Only partitions that hold an updated key are rewritten, and a row may move to another one.
+        If a condition `among` is given, stored rows that don't meet it stay whatever their keys.
         """
         if self.has_batch(batch):
             return
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        matches = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        if among is not None:
+            matches.append(among)
         with staged(updates) as fresh:
             fresh_keys = fresh.select([F.col(key).alias(f"_{key}") for key in keys])
-            touched = self.partitions_of(self.read().join(fresh_keys, same_key, "left_semi"))
+            touched = self.partitions_of(self.read().join(fresh_keys, matches, "left_semi"))
             stored = self.read(touched)
-            replacement = combine(stored.join(fresh_keys, same_key, "left_semi"), fresh) if combine else fresh
-            kept = stored.join(fresh_keys, same_key, "left_anti")
+            replacement = combine(stored.join(fresh_keys, matches, "left_semi"), fresh) if combine else fresh
+            kept = stored.join(fresh_keys, matches, "left_anti")
             # If the keys are broadcast, the kept rows go from old files to new ones without any shuffle.
             kept = kept if fits_broadcast(fresh_keys) else self.clustered(kept)
             self.replace(touched, kept.unionByName(self.clustered(replacement)), batch)

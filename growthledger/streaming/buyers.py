@@ -91,7 +91,10 @@ def live_spells(orders: DataFrame, folder: str, gap_hours: int = SPELL_GAP_HOURS
         return spells.withColumn("end_month", month_of(local_day("spell_end")))
 
     def absorb(arrivals: DataFrame, batch: Batch) -> None:
-        table.upsert(order_runs(arrivals, gap_hours), ["user_identifier"], merged, batch)
+        # Spells that ended long before all of these orders can't change, so their months aren't rewritten.
+        first_day = arrivals.agg(F.min("order_day")).first()[0]
+        within_reach = local_day(F.col("spell_end") + hours(gap_hours)) >= first_day
+        table.upsert(order_runs(arrivals, gap_hours), ["user_identifier"], merged, batch, among=within_reach)
 
     table = StoredTable(orders.sparkSession, f"{folder}/spells", partition_by="end_month")
     table.create(order_runs(orders, gap_hours).withColumn("end_month", month_of(local_day("spell_end"))).schema)

@@ -84,6 +84,17 @@ def test_a_late_order_joins_two_spells(feed, folder):
     assert current(live) == [(1, at("2024-01-20"), at("2024-02-17"), 3, 30), (1, last, last, 1, 10)]
 
 
+def test_new_orders_leave_the_files_of_old_spells_alone(feed, folder):
+    orders = feed("user_order")
+    live = buyers.live_spells(RULES.orders(orders.stream), folder)
+    orders.add(order("01-05"), order("03-01"))
+    live.catch_up()
+    (january,) = [file for file in live.read().inputFiles() if "end_month=2024-01-01" in file]
+    orders.add(order("03-15"))
+    assert [spell[3] for spell in current(live)] == [1, 2]
+    assert january in live.read().inputFiles()
+
+
 def test_an_older_change_has_no_effect_and_a_delete_takes_the_count_back(spark, feed, folder):
     changes = feed("issued_coupon_change")
     live = coupons.live_usage(tables_of(spark, issued_coupon=[redeemed(1)])["issued_coupon"], changes.stream, folder)
