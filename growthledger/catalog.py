@@ -1,24 +1,33 @@
-"""The ready-made queries by name, for the command line and the tests."""
+"""The ready-made growth queries by name, for the command line and the tests."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import growthledger
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (
+    "buyers.queries",
+    "buyers.views",
+    "coupons.queries",
+    "coupons.views",
+    "maintenance.queries",
+    "models.queries",
+    "plans.queries",
+    "points.queries",
+    "points.views",
+    "streaming.queries",
+)
+
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function of the packages' `queries` and `views` modules."""
+    """Every public function of those packages' `queries` and `views` modules."""
     found = {}
-    for entry in pkgutil.walk_packages(growthledger.__path__, "growthledger."):
-        if entry.name.endswith((".queries", ".views")):
-            module = import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
+    for path in _MODULES:
+        module = import_module(f"growthledger.{path}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
