@@ -6,7 +6,7 @@ in TIMESTAMP_NTZ, so no result depends on the time zone of the session or the ma
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, SparkSession
@@ -122,6 +122,20 @@ class DayRange:
         """The number of days in the range."""
         return max(0, (self.end - self.start).days + 1)
 
+    def whole_days(self) -> "DayRange":
+        """The same days with `strict_days`."""
+        return replace(self, strict_days=True)
+
+    def widened(self, before: int = 0, after: int = 0) -> "DayRange":
+        """The range with more days at either end, as far as the calendar goes."""
+        first, last = max(self.start.toordinal() - before, 1), min(self.end.toordinal() + after, date.max.toordinal())
+        return replace(self, start=date.fromordinal(first), end=date.fromordinal(last))
+
+    def months(self) -> list[date]:
+        """The first days of the months that the range touches."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.start, self.end))
+        return [date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+
     def covers(self, time: Column | str, lookback_days: int = 0, close_at_midnight: bool = False) -> Column:
         """Whether a UTC time lies in the range.
 

@@ -1,11 +1,19 @@
 """Laying aggregated rows out on a calendar."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.functions.days import DayRange, as_column, day_literal
 
 
+def days_spanned(rows: DataFrame, day: Column | str) -> DayRange:
+    """The whole days from the earliest `day` of the rows to the latest; an empty range if they have none."""
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    return DayRange(first or date(2000, 1, 2), last or date(2000, 1, 1), strict_days=True)
+
+
 def on_each_day(rows: DataFrame, first: Column | str, last: Column | str, days: DayRange) -> DataFrame:
     """Repeat each row for every `report_day` from its `first` to its `last` day that lies in `days`.
 

@@ -1,19 +1,29 @@
-"""Carrying a date filter over to a table that has no such date."""
+"""Carrying a filter over to a table that has no column for it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.operators.skew import fits_broadcast
 
+# The largest prime below 2**28. The bitmap is broadcast, and takes at most a 64th as many rows.
+BITMAP_BITS = 268_435_399
+
 
 def within_ids_of(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """Ahead of a join, drop the rows whose `key` lies outside the span of the one-column frame `ids`.
+    """Ahead of a shuffle, drop rows whose integer `key` is not in the one-column frame `ids`.
 
-    Ids mostly rise with time, so those of a short date range span little, and this filter lets the
-    scan skip most of a large table. If they don't, it merely drops less. Finding the span takes one
-    small job, which a table that is small anyway is spared.
+    Each id sets a bit in a bitmap of bounded size, and the rows are checked against it where they lie.
+    Ids that are BITMAP_BITS apart share a bit, so a few other rows may stay, and a join must still
+    follow. A table that is small anyway is spared.
     """
     if fits_broadcast(rows):
         return rows
-    lowest, highest = ids.agg(F.min(ids[0]), F.max(ids[0])).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    word, bit = _place_in_bitmap(ids[0])
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = _place_in_bitmap(F.col(key))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
+def _place_in_bitmap(identifier: Column) -> tuple[Column, Column]:
+    place = F.pmod(identifier.cast("long"), F.lit(BITMAP_BITS))
+    return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))

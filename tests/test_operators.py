@@ -58,9 +58,12 @@ def test_even_an_astronomical_size_estimate_is_compared_correctly(spark):
     assert fits_broadcast(spark.range(10)) and not fits_broadcast(huge.join(huge, "id"))
 
 
-def test_a_large_table_is_narrowed_to_the_span_of_the_wanted_ids(spark, skewed):
+def test_a_large_table_is_narrowed_to_the_wanted_ids(spark, skewed):
+    extremes = [(-(2**63),), (-1,), (63,), (64,), (2**63 - 1,)]
+    far_apart = frame_of(spark, [*extremes, (None,)], "key LONG")
     with settings(spark, AT_SCALE):
-        assert rows_of(within_ids_of(skewed, "key", spark.range(5, 12, 6)).select("key")) == [(5,), (8,), (11,)]
+        assert rows_of(within_ids_of(skewed, "key", spark.range(5, 12, 6)).select("key")) == [(5,), (11,)]
+        assert rows_of(within_ids_of(far_apart, "key", far_apart)) == extremes
         assert within_ids_of(skewed, "key", spark.range(0)).isEmpty()
 
 
