@@ -4,11 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that holds the latest of something that is replaced as a whole, such as an export or a model.
+CURRENT = "current"
+
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under the session's checkpoint folder, which every executor can reach.
@@ -27,7 +33,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and go on from there. This survives lost executors."""
-    return _through_files(rows, work_folder(rows.sparkSession, "step"))
+    own_folder = work_folder(rows.sparkSession, "step")
+    _own_steps.get([]).append(own_folder)
+    return _through_files(rows, own_folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the folders that `materialize` made in it. Store its results before then."""
+    own_folders = []
+    token = _own_steps.set(own_folders)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for own_folder in own_folders:
+            remove_own_folder(spark, own_folder)
+
+
+def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run made under a fresh name. Never pass a path that the run was given or found."""
+    _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)
 
 
 @contextmanager
@@ -41,7 +67,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _through_files(rows, own_folder)
     finally:
-        _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)
+        remove_own_folder(spark, own_folder)
 
 
 def _through_files(rows: DataFrame, path: str) -> DataFrame:
@@ -108,6 +134,18 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """A new path to write to, which becomes the CURRENT subfolder if the block succeeds.
+
+        The version that it replaces is kept under `_earlier`.
+        """
+        version = uuid.uuid4().hex
+        yield f"{self.path}/_draft-{version}"
+        if self.has(CURRENT):
+            self.move(CURRENT, f"_earlier/{len(self.names_in('_earlier')) + 1:06d}-{version}")
+        self.move(f"_draft-{version}", CURRENT)
+
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
         target = self._child(new_name)

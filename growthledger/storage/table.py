@@ -3,25 +3,24 @@
 Overwriting Parquet in place loses rows if a job dies halfway. Here Spark writes each change to a
 new folder, and a small commit file then names the folders that make up the table. The same file
 records which batches have been applied, so a job that is run again can't apply one twice.
-Nothing is ever deleted. A table has one writer at a time.
+A table has one writer at a time, which can remove only what it wrote itself.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthledger.operators.skew import fits_broadcast
-from growthledger.operators.small import collect_at_most, frame_of
-from growthledger.storage.folders import Folder, staged
-
-MAX_PARTITIONS = 100_000
+from growthledger.operators.small import frame_of
+from growthledger.storage.folders import Folder, remove_own_folder, staged
 
 # Adaptive execution merges these shares of a partition where they are small, and splits them where they are large.
 WRITERS_PER_PARTITION = 32
@@ -30,7 +29,7 @@ WRITERS_PER_PARTITION = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Values of a table's partition column; None stands for the whole table.
-Partitions = Collection[date | None] | None
+Partitions = Collection[date | int | None] | None
 
 
 class Batch(NamedTuple):
@@ -50,7 +49,7 @@ class _Commit:
 
 
 class StoredTable:
-    """The table at `path`. A new one is laid out by the date column `partition_by`; an old one keeps its layout.
+    """The table at `path`. A new one is laid out by the date or number `partition_by`; an old one keeps its layout.
 
     Every write takes an optional `batch` and does nothing if that batch is already in the table.
     """
@@ -58,7 +57,10 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._data = f"{self._folder.path}/data"
+        self.path = self._folder.path
+        self._data = f"{self.path}/data"
+        # The folders that this object wrote, each with the last version that it saw them used in.
+        self._own_folders: dict[str, int] = {}
         commits = self._folder.names_in("commits")
         self._known = self._load(f"commits/{commits[-1]}") if commits else _Commit()
         self.partition_by = self._known.partition_by if commits else partition_by
@@ -75,7 +77,7 @@ class StoredTable:
         """The rows as of now, from all or some partitions. Later writes don't disturb the frame."""
         commit = self._latest()
         if commit.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self._folder.path}")
+            raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(commit.schema)
         folders = self._folders_of(commit, partitions)
         if not folders:
@@ -110,6 +112,7 @@ class StoredTable:
         added = [f"{name}/{part}" for part in self._folder.names_in(f"data/{name}")] if self.partition_by else [name]
         batches = base.batches | ({batch.name: batch.number} if batch else {})
         self._publish(_Commit(base.version + 1, schema.jsonValue(), self.partition_by, kept + added, batches))
+        self._own_folders |= dict.fromkeys([*added, *self._own_folders.keys() & kept], base.version + 1)
 
     def upsert(
         self,
@@ -117,19 +120,16 @@ class StoredTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         batch: Batch | None = None,
-        among: Column | None = None,
     ) -> None:
         """Replace the stored rows that share `keys` with an update; null keys match each other.
 
         The replacement is `combine(those stored rows, updates)`, by default the updates themselves.
         Only partitions that hold an updated key are rewritten, and a row may move to another one.
-        If a condition `among` is given, stored rows that don't meet it stay whatever their keys.
+        That suits summaries; for a row per user or coupon, see `FactTable`.
         """
         if self.has_batch(batch):
             return
         matches = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-        if among is not None:
-            matches.append(among)
         with staged(updates) as fresh:
             fresh_keys = fresh.select([F.col(key).alias(f"_{key}") for key in keys])
             touched = self.partitions_of(self.read().join(fresh_keys, matches, "left_semi"))
@@ -142,17 +142,19 @@ class StoredTable:
 
     def compact(self, partitions: Collection[date | None], max_writes: int = 32) -> None:
         """Rewrite those of the partitions that more than `max_writes` appends have split into small files."""
-        commit = self._latest()
-        scattered = [day for day in partitions if len(self._folders_of(commit, [day])) > max_writes]
-        if scattered:
+        if scattered := self.scattered(partitions, max_writes):
             self.replace(scattered, self.clustered(self.read(scattered)))
 
+    def scattered(self, partitions: Partitions, max_writes: int) -> list[date | int | None]:
+        """Those of the partitions that consist of more than `max_writes` writes."""
+        writes = Counter(folder.split("/")[-1] for folder in self._latest().folders)
+        return [value for value in partitions if writes[self._name_of(value)] > max_writes]
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that `rows` belong to."""
+        """The partitions that `rows` belong to: at most one per day of the calendar, for a table laid out by date."""
         if self.partition_by is None:
             return None
-        found = collect_at_most(rows.select(self.partition_by).distinct(), MAX_PARTITIONS, "partitions")
-        return [row[0] for row in found]
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that each partition is written as few files, but a busy one not by a single task."""
@@ -166,6 +168,17 @@ class StoredTable:
         in_use = {folder.split("/")[0] for folder in self._latest().folders}
         return [f"{self._data}/{name}" for name in self._folder.names_in("data") if name not in in_use]
 
+    def expire(self, keep_versions: int = 8) -> None:
+        """Remove the folders that this object wrote and that none of the last `keep_versions` versions uses.
+
+        A frame that was read from an older version stops working.
+        """
+        latest = self._latest()
+        for folder in self._own_folders.keys() - latest.folders:
+            if self._own_folders[folder] <= latest.version - keep_versions:
+                remove_own_folder(self.spark, f"{self._data}/{folder}")
+                del self._own_folders[folder]
+
     def _publish(self, commit: _Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._known = commit
@@ -173,9 +186,12 @@ class StoredTable:
     def _folders_of(self, commit: _Commit, partitions: Partitions) -> list[str]:
         if partitions is None:
             return commit.folders
-        names = {f"{self.partition_by}={_NULL_PARTITION if day is None else day}" for day in partitions}
+        names = set(map(self._name_of, partitions))
         return [folder for folder in commit.folders if folder.split("/")[-1] in names]
 
+    def _name_of(self, partition: date | int | None) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
+
     def _latest(self) -> _Commit:
         while self._folder.has(following := _commit_file(self._known.version + 1)):
             self._known = self._load(following)

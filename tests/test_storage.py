@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from growthledger.operators.small import frame_of
 from growthledger.sources.schemas import SCHEMAS
-from growthledger.storage.folders import CHECKPOINT_SETTING, staged, work_folder
+from growthledger.storage import facts
+from growthledger.storage.folders import CHECKPOINT_SETTING, materialize, staged, temporary_steps, work_folder
 from growthledger.storage.table import Batch, StoredTable
 from growthledger.storage.workbook import UnknownSheet, Workbook, Written, cells_of
 from tests.support import day, rows_of
@@ -95,6 +96,44 @@ def test_reading_an_unwritten_table_fails(spark, tmp_path):
         StoredTable(spark, str(tmp_path / "nothing")).read()
 
 
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    def file_of_a_step():
+        return Path(materialize(spark.range(5)).inputFiles()[0].removeprefix("file:"))
+
+    before = file_of_a_step()
+    with temporary_steps(spark):
+        within = file_of_a_step()
+        assert within.exists()
+    assert before.exists() and not within.parent.exists()
+
+
+def test_a_writer_expires_only_its_own_superseded_folders(spark, tmp_path, table, rows):
+    writer = StoredTable(spark, str(tmp_path))
+    writer.append(rows((7, FEB, "stays")))
+    for value in "vwxy":
+        reader = writer.read([JAN])
+        writer.replace([JAN], rows((1, JAN, value)))
+        writer.expire(keep_versions=2)
+    assert rows_of(reader) == [(1, JAN, "x")]
+    assert sorted(row.value for row in spark.read.parquet(f"{tmp_path}/data").collect()) == [*"abc", "stays", *"xy"]
+
+
+def test_facts_fold_to_the_same_through_compactions_that_spare_a_large_base(spark, tmp_path, monkeypatch):
+    def counts(*keys):
+        return frame_of(spark, [(key, 1) for key in keys], "key LONG, count LONG")
+
+    monkeypatch.setattr(facts, "WRITES_PER_COMPACTION", 2)
+    far = -facts.IDS_PER_RANGE
+    stored = facts.FactTable(spark, str(tmp_path), "key", lambda f: f.groupBy("key").agg(F.sum("count").alias("count")))
+    stored.start_from(counts(*range(100), far))
+    large_base, small_base = (set(stored.about(counts(key)).inputFiles()) for key in (0, far))
+    for _ in range(3):
+        stored.add(counts(0, 500, far))
+    assert dict(stored.read().collect()) == dict.fromkeys(range(100), 1) | {0: 4, 500: 3, far: 4}
+    assert rows_of(stored.about(counts(0, far))) == [(far, 4), (0, 1), (0, 3)]
+    assert large_base < set(stored.read().inputFiles()) and small_base.isdisjoint(stored.read().inputFiles())
+
+
 @pytest.fixture
 def workbook(spark, tmp_path):
     cells = [("s", d, header, value) for d in (D1, D2, D3) for header, value in (("a", float(d.day)), ("b", 9.0))]
