@@ -20,7 +20,8 @@ from growthledger.operators.reshape import named, pivot_blocks, pivot_sum, unpiv
 # The columns of one label's block in a usage sheet, in order.
 USAGE_METRICS = ("issued_count", "available_count", "used_count", "user_rate", "use_rate")
 
-# A column or SQL expression over the columns of the issued coupon, its definition and its issuance record.
+# A column or SQL expression over the issued coupon, its definition and its issuance record. Any of their columns can
+# be named with its table, as in `coupon.identifier`; without one, it is that of the first table that has it.
 Dimension = Column | str
 
 
@@ -28,10 +29,19 @@ def _records(
     issued: DataFrame, coupons: DataFrame, history: DataFrame, dimension: Dimension | None
 ) -> tuple[DataFrame, str]:
     """The three tables joined, and the name of the column that the detail is broken down by."""
-    records = defined_records(issued, coupons, history)
     if dimension is None:
-        return records, "coupon_identifier"
-    return records.withColumn("dimension", F.expr(dimension) if isinstance(dimension, str) else dimension), "dimension"
+        names, kinds = coupons.select("identifier", "name"), history.select("issued_coupon_identifier", "issue_kind")
+        return defined_records(issued.drop("name", "issue_kind"), names, kinds), "coupon_identifier"
+    # Each table's row travels as a struct of the table's name, of which Spark keeps only the fields that are used.
+    records = defined_records(
+        issued.selectExpr("identifier", "coupon_identifier", "struct(*) AS issued_coupon"),
+        coupons.selectExpr("identifier", "struct(*) AS coupon"),
+        history.selectExpr("issued_coupon_identifier", "struct(*) AS coupon_issued_history"),
+    )
+    tables = {"coupon_issued_history": history, "coupon": coupons, "issued_coupon": issued}
+    bare = {name: F.col(table)[name] for table, rows in tables.items() for name in rows.columns if name not in tables}
+    breakdown = F.expr(dimension) if isinstance(dimension, str) else dimension
+    return records.withColumns(bare).withColumn("dimension", breakdown), "dimension"
 
 
 def spend_detail(

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NullType, StructField, StructType, TimestampNTZType, TimestampType
 
+from growthledger.operators.reshape import named
+
 _ISSUED_COUPON = (
     "identifier BIGINT, coupon_identifier BIGINT, user_identifier BIGINT, status STRING, "
     "benefit BIGINT, min_order_amount BIGINT, got_date TIMESTAMP_NTZ, used_date TIMESTAMP_NTZ"
@@ -18,6 +20,11 @@ SCHEMAS = {
     "issued_coupon": _ISSUED_COUPON,
     "coupon_issued_history": "issued_coupon_identifier BIGINT, issue_kind STRING",
     "issued_coupon_change": f"change_id BIGINT, change_kind STRING, changed_at TIMESTAMP_NTZ, {_ISSUED_COUPON}",
+    "issued_coupon_validity": "issued_coupon_identifier BIGINT, expires_at TIMESTAMP_NTZ, revoked_at TIMESTAMP_NTZ",
+    "campaign_assignment": (
+        "assignment_id BIGINT, coupon_group_identifier BIGINT, user_identifier BIGINT, arm STRING, "
+        "assigned_at TIMESTAMP_NTZ"
+    ),
     "point_grant": "identifier BIGINT, status INT, date TIMESTAMP_NTZ, user_identifier BIGINT, amount BIGINT",
     "point_used_history": "accumulated_point_id BIGINT, used_point BIGINT, created_date TIMESTAMP_NTZ",
     "report_cell": "sheet_name STRING, report_day DATE, header STRING, cell_value DOUBLE",
@@ -28,6 +35,9 @@ SCHEMAS = {
     "tracked_coupon": "job_name STRING, coupon_identifier BIGINT, coupon_group_identifier BIGINT",
 }
 
+# Sums of money. A source that holds them with decimal places keeps its type.
+AMOUNTS = ("amount", "benefit", "min_order_amount", "used_point")
+
 # The narrower types that each declared type holds without loss.
 _NARROWER = {
     "bigint": {"int", "smallint", "tinyint"},
@@ -40,14 +50,14 @@ class SchemaError(ValueError):
     """A source lacks a declared column, or holds it in a type that doesn't fit."""
 
 
-def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
+def conform(rows: DataFrame, schema: str, source: str, keep_others: bool = False) -> DataFrame:
     """Return the declared columns in their declared types, or raise a SchemaError naming every fault.
 
     Handing the schema to the file reader instead would fill a missing column with nulls, and a
-    report would quietly turn to zeros.
+    report would quietly turn to zeros. With `keep_others`, undeclared columns follow as they are.
     """
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    declared = StructType.fromDDL(schema).fields
+    declared = [_as_found(field, found.get(field.name)) for field in StructType.fromDDL(schema)]
     faults = [f"{field.name} is missing" for field in declared if field.name not in found]
     faults += [
         f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
@@ -59,7 +69,14 @@ def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]:
         return rows
     lower_case = rows.toDF(*map(str.lower, rows.columns))
-    return lower_case.select([_convert(field, found[field.name]).alias(field.name) for field in declared])
+    converted = {field.name: _convert(field, found[field.name]).alias(field.name) for field in declared}
+    others = [named(name) for name in found if keep_others and name not in converted]
+    return lower_case.select(*converted.values(), *others)
+
+
+def _as_found(field: StructField, found: DataType | None) -> StructField:
+    has_cents = field.name in AMOUNTS and isinstance(found, DecimalType) and found.scale > 0
+    return StructField(field.name, found) if has_cents else field
 
 
 def _fits(found: DataType, declared: DataType) -> bool:

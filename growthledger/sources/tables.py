@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from growthledger.functions.days import local_day
+from growthledger.functions.days import DayRange, local_day
 from growthledger.operators.skew import join_lookup
 from growthledger.sources.database import Database
 from growthledger.sources.schemas import SCHEMAS, conform
@@ -68,11 +69,19 @@ def spends_against(spends: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The source tables by name, each checked against its declared schema when it is first used."""
+    """The source tables by name, each checked against its declared schema when it is first used.
 
-    def __init__(self, load: Callable[[str], DataFrame], rules: Rules | None = None):
+    A source that is laid out by date can offer `load_days`, to read only the part that holds a range.
+    """
+
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        rules: Rules | None = None,
+        load_days: Callable[[str, DayRange], DataFrame] | None = None,
+    ):
         self.rules = rules or Rules()
-        self._load = load
+        self._load, self._load_days = cache(load), load_days
         self._checked: dict[str, DataFrame] = {}
 
     @classmethod
@@ -88,7 +97,7 @@ class Tables:
 
         def load(name: str) -> DataFrame:
             if name not in queries:
-                return self[name]
+                return self._load(name)
             first = StructType.fromDDL(SCHEMAS[name])[0]
             return database.read(spark, queries[name], first.name if first.dataType == LongType() else None)
 
@@ -99,6 +108,16 @@ class Tables:
             self._checked[name] = conform(self._load(name), SCHEMAS[name], name)
         return self._checked[name]
 
+    def whole(self, name: str) -> DataFrame:
+        """A table with any undeclared columns that the source has, for the caller's own expressions."""
+        return conform(self._load(name), SCHEMAS[name], name, keep_others=True)
+
+    def during(self, days: DayRange | None, *names: str) -> "Tables":
+        """The same tables, except that the named ones may leave out rows that were created outside `days`."""
+        if days is None or self._load_days is None:
+            return self
+        return Tables(lambda name: self._load_days(name, days) if name in names else self._load(name), self.rules)
+
     @property
     def members(self) -> DataFrame:
         return self.rules.members(self["app_user"])

@@ -22,6 +22,7 @@ _MIDNIGHTS = ("2023-11-30", "2023-12-23", "2023-12-31", "2024-02-29", "2024-03-0
 _NAMES = ("Welcome", "welcome ", "ＴＥＳＴ run", "contest", "생일 선물", "Gift test2", "", "a.b`c", "x" * 3_000)
 _STATUSES = ("USED",) * 8 + ("AVAILABLE", "EXPIRED", "EXPIRED", "REVOKED", "PENDING", "used", "USED ", "")
 _KINDS = ("AUTO", "AUTO", "DOWNLOAD", "CODE", "MANUAL", "manual", " AUTO", "", "goal")
+_ARMS = ("TREATED", "TREATED", "TREATED", "HOLDOUT", "holdout", "")
 _FUNNEL = ["cohort_size", "within_4d", "within_7d", "within_10d", "within_14d"]
 _METRICS = ("issued_count", "available_count", "used_count", "user_rate", "use_rate")
 
@@ -35,7 +36,7 @@ _SHEETS = {
     "third_order": _FUNNEL,
     "point_spend": ["used_amount"],
     "spend_by_kind": ["AUTO", "MANUAL", "GIFT"],
-    "Odd/name.`s`": ["within_4d", "WITHIN_4D", "a.b"],
+    "Odd/name.`s`": ["within_4d", "WITHIN_4D", "a.b", ' "a", 가\r\nb', ""],
     "": ["used_amount"],
 }
 
@@ -120,6 +121,10 @@ def awkward_rows() -> dict[str, list[tuple]]:
             return number, 11, datetime(2024, 3, 5), users[0], 1_000
         return number, draw.one_of([11, 11, 1]), draw.time(), draw.mostly_first(users), draw.one_of([-1, 0, 500, 1_000])
 
+    def validity(identifier: int) -> tuple:
+        expiry = draw.time()
+        return identifier, expiry, draw.choice([None, None, None, expiry, draw.time()])
+
     changes = [change(number) for number in range(-10, ROWS * 3 // 4)]
     changes += draw.choices(changes, k=500) + [changes[20]] * 2_000
     draw.shuffle(changes)
@@ -145,6 +150,12 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "tracked_coupon": [("null ids", None, None), ("coupon_spend", 7, None), ("no such job", 1, 1)]
         + [(job, None, group) for job in ("coupon_spend", "coupon_usage") for group in (0, 1, 1, 2, 3, 4, 99, None)]
         + [(job, coupon, None) for job in ("brand_spend", "brand_usage") for coupon in (*coupons[::2], 1, 999, None)],
+        "issued_coupon_validity": [validity(identifier) for identifier in issued[300:]],
+        "campaign_assignment": [
+            (number, draw.one_of([1, 2, 20, 99]), draw.mostly_first(users), draw.one_of(_ARMS), draw.time())
+            for number in range(-5, ROWS // 4)
+        ]
+        + [(BIG, 7, users[0], "TREATED", datetime(2024, 6, 30, 15))],
     }
 
 
