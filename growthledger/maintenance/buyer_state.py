@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.buyers.history import earliest_orders
-from growthledger.functions.days import local_day, month_of
 from growthledger.functions.measures import total, totals
+from growthledger.operators.small import frame_of
+from growthledger.sources.replay import DELIVERIES, InputChanged, checksum_of
+from growthledger.storage.facts import FactTable
 from growthledger.storage.table import Batch, StoredTable
 
 _EARLIEST = ("first_at", "second_at", "third_at")
+_INTAKE = "first_id BIGINT, last_id BIGINT, parts INT, checksum STRING"
 
 
 def summarize_orders(orders: DataFrame) -> DataFrame:
@@ -29,41 +32,54 @@ def summarize_orders(orders: DataFrame) -> DataFrame:
     return earliest.join(overall, "user_identifier")
 
 
-def merge_states(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Combine the states of two disjoint sets of orders. The order of merging doesn't matter."""
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine each buyer's states over disjoint sets of orders. The order of merging doesn't matter."""
     earliest = F.sort_array(F.flatten(F.collect_list(F.array_compact(F.array(*_EARLIEST)))))
-    return (
-        left.unionByName(right)
-        .groupBy("user_identifier")
-        .agg(
-            *[F.get(earliest, place).alias(name) for place, name in enumerate(_EARLIEST)],
-            F.max("last_at").alias("last_at"),
-            *totals("order_count", "total_amount"),
-        )
+    return states.groupBy("user_identifier").agg(
+        *[F.get(earliest, place).alias(name) for place, name in enumerate(_EARLIEST)],
+        F.max("last_at").alias("last_at"),
+        *totals("order_count", "total_amount"),
     )
 
 
 class BuyerState:
-    """The stored state of all buyers, laid out by month of first order, as funnels select their cohorts."""
+    """The stored state of all buyers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, partition_by="cohort_month")
+        self._states = FactTable(spark, f"{path}/states", "user_identifier", merge_states)
+        self._intakes = StoredTable(spark, f"{path}/intakes")
 
     def apply(self, orders: DataFrame, batch_name: str) -> None:
         """Add a batch of orders that no other batch holds. A name that was applied before is ignored."""
-        states = _by_cohort(summarize_orders(orders))
-        self._table.create(states.schema)
-        self._table.upsert(
-            states,
-            ["user_identifier"],
-            combine=lambda stored, fresh: _by_cohort(merge_states(stored, fresh)),
-            batch=Batch(batch_name),
-        )
+        states = summarize_orders(orders)
+        self._states.create(states)
+        self._states.add(states, Batch(batch_name))
 
-    def read(self) -> DataFrame:
-        """One row per buyer."""
-        return self._table.read().drop("cohort_month")
+    def batches_of(self, orders: DataFrame, per_intake: int = DELIVERIES) -> dict[str, DataFrame]:
+        """Divide a growing table of orders into batches whose names always stand for the same rows.
 
+        The orders above the highest id seen so far are recorded as a new intake, and dealt by a hash
+        of their id. If earlier orders have changed, no batch could mend the state, and InputChanged is raised.
+        """
+        intakes = self._intakes.read().orderBy("last_id").collect() if self._intakes.exists() else []
+        order_id, new = F.col("order_id"), orders
+        if intakes:
+            if checksum_of(orders.where(order_id <= intakes[-1].last_id)) != intakes[-1].checksum:
+                raise InputChanged(f"the orders up to id {intakes[-1].last_id} changed since they were taken in")
+            new = orders.where(order_id > intakes[-1].last_id)
+        first_id, last_id = new.agg(F.min(order_id), F.max(order_id)).first()
+        if last_id is not None:
+            intakes.append((first_id, last_id, per_intake, checksum_of(orders)))
+            self._intakes.append(frame_of(orders.sparkSession, intakes[-1:], _INTAKE))
+        self._states.create(summarize_orders(orders))
+        return {
+            f"orders {first} to {last}, part {part} of {parts}": orders.where(
+                order_id.between(first, last) & (F.pmod(F.xxhash64(order_id), F.lit(parts)) == part)
+            )
+            for first, last, parts, _ in intakes
+            for part in range(parts)
+        }
 
-def _by_cohort(states: DataFrame) -> DataFrame:
-    return states.withColumn("cohort_month", month_of(local_day("first_at")))
+    def read(self) -> DataFrame:
+        """One row per buyer."""
+        return self._states.read()

@@ -15,6 +15,7 @@ from growthledger.functions.measures import total, totals
 from growthledger.operators.reshape import stack
 from growthledger.operators.timeline import along_timeline, first_after, last_before, sum_before
 from growthledger.sources.tables import issuances_in
+from growthledger.storage.facts import FactTable
 from growthledger.storage.folders import materialize
 from growthledger.storage.table import Batch, StoredTable
 
@@ -48,32 +49,24 @@ def coupons_as_of(issued: DataFrame, changes: DataFrame, day: date) -> DataFrame
 class CouponMirror:
     """A stored copy of the issued coupons that follows the change log.
 
-    It is laid out by issue month, and a merge rewrites only the months that hold a changed coupon.
-    A deleted coupon leaves a marker, so that an older change arriving later can't revive it.
+    A merge only appends the changed coupons. A deleted coupon leaves a marker, so that an older
+    change arriving later can't revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, partition_by="issue_month")
+        self._versions = FactTable(spark, path, "identifier", latest_versions)
 
     def start_from(self, issued: DataFrame) -> None:
         """Load the snapshot that the log applies to; only the first call does anything."""
-        self._table.overwrite(_by_issue_month(snapshot_versions(issued)), Batch("snapshot"))
+        self._versions.start_from(snapshot_versions(issued))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply any part of the log, entirely or not at all. Applying it again changes nothing."""
-        self._table.upsert(
-            _by_issue_month(latest_versions(change_versions(changes))),
-            ["identifier"],
-            combine=lambda stored, fresh: latest_versions(stored.unionByName(fresh)),
-        )
+        self._versions.add(latest_versions(change_versions(changes)))
 
     def read(self) -> DataFrame:
         """The coupons that exist now."""
-        return self._table.read().where("present").drop("change_id", "present", "issue_month")
-
-
-def _by_issue_month(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("issue_month", month_of(local_day("got_date")))
+        return self._versions.read().where("present").drop("change_id", "present")
 
 
 def status_history(issued: DataFrame, changes: DataFrame) -> DataFrame:

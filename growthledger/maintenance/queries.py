@@ -76,14 +76,13 @@ def coupon_usage_restatement(
 
 
 def buyer_state_incremental(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Build the stored buyer state from batches of orders, in two sittings that both offer the first batch."""
-    tables = Tables.parquet(spark, data_dir)
+    """Add new orders to the stored buyer state batch by batch, in two sittings that both offer the first batch."""
     store = store or work_folder(spark, "buyer-state")
-    batches = Replay(tables["user_order"]).batches()
+    batches = list(BuyerState(spark, store).batches_of(Tables.parquet(spark, data_dir).orders).items())
     for offered in (batches[:1], batches):
         state = BuyerState(spark, store)
-        for number, orders in enumerate(offered):
-            state.apply(tables.rules.orders(orders), f"delivery {number}")
+        for name, orders in offered:
+            state.apply(orders, name)
     return state.read()
 
 

@@ -6,8 +6,8 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthledger.functions.days import local_day, month_of
-from growthledger.operators.reshape import stack
+from growthledger.functions.days import DayRange, local_day, month_of
+from growthledger.operators.reshape import named, stack
 from growthledger.sources.tables import Tables
 from growthledger.storage.table import StoredTable
 
@@ -38,7 +38,7 @@ class Snapshot:
 
         Sources come roughly in time order, so rows go to their months without a shuffle.
         """
-        checked = {name: source[name] for name in TIME_COLUMNS}
+        checked = {name: source.whole(name) for name in TIME_COLUMNS}
         for name, rows in checked.items():
             time = TIME_COLUMNS[name]
             self._tables[name].overwrite(rows.withColumn("load_month", month_of(local_day(time))) if time else rows)
@@ -53,11 +53,17 @@ class Snapshot:
         return self._manifest.read()
 
     def in_place_of(self, source: Tables) -> Tables:
-        """`source`, with the landed tables read from the copy."""
-        return Tables(lambda name: self._tables[name].read() if name in self._tables else source[name], source.rules)
+        """`source`, with the landed tables read from the copy. A job over some days lists only their months."""
+
+        def load(name: str, days: DayRange | None = None) -> DataFrame:
+            if name not in self._tables:
+                return source.whole(name)
+            return self._tables[name].read(days.months() if days and TIME_COLUMNS[name] else None).drop("load_month")
+
+        return Tables(load, source.rules, load_days=load)
 
     def _null_cells(self, name: str) -> DataFrame:
         stored = self._tables[name].read()
         columns = stored.drop("load_month").columns
-        nulls = reduce(add, [F.isnull(column).cast("int") for column in columns])
+        nulls = reduce(add, [F.isnull(named(column)).cast("int") for column in columns])
         return stored.withColumns({"table_name": F.lit(name), "null_cells": nulls}).drop(*columns)

@@ -1,29 +1,51 @@
 """Replaying a stored table through a job that expects its input to arrive bit by bit."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.storage.folders import Folder, work_folder
+from growthledger.storage.folders import CURRENT, Folder, work_folder
 
 DELIVERIES = 3
 
 
+class InputChanged(ValueError):
+    """Stored state was built from other rows than those that are now offered in their place."""
+
+
+def checksum_of(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or how they are split."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()
+    return f"{count} rows, {total}"
+
+
 class Replay:
-    """A table's rows, unchanged and each exactly once, dealt into deliveries that follow no order."""
+    """A table's rows, unchanged and each exactly once, dealt into deliveries that follow no order.
+
+    A replay that is given a `folder` is dealt only once, and goes on where it stopped when it is
+    opened again. That must be with the same rows.
+    """
 
-    def __init__(self, rows: DataFrame, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, deliveries: int = DELIVERIES, folder: str | None = None):
         self.deliveries = deliveries
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._folder = Folder(self._spark, work_folder(self._spark, "replay"))
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
-        dealt.write.parquet(f"{self._folder.path}/waiting", partitionBy="delivery")
-        self._folder.make("inbox")
+        self._folder = Folder(self._spark, folder or work_folder(self._spark, "replay"))
+        dealt_from = json.dumps([deliveries, folder and checksum_of(rows)])
+        if not self._folder.has("input.json"):
+            with self._folder.next_version() as waiting:
+                dealt = rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
+                dealt.write.parquet(waiting, partitionBy="delivery")
+            self._folder.make("inbox")
+            self._folder.publish_text("input.json", dealt_from)
+        elif self._folder.read_text("input.json") != dealt_from:
+            raise InputChanged(f"{folder} holds a replay of other rows")
 
     def batches(self) -> list[DataFrame]:
         """The deliveries as batch frames."""
         reader = self._spark.read.schema(f"{self._schema.toDDL()}, delivery INT")
-        waiting = reader.parquet(f"{self._folder.path}/waiting")
+        waiting = reader.parquet(f"{self._folder.path}/{CURRENT}")
         return [waiting.where(F.col("delivery") == number).drop("delivery") for number in range(self.deliveries)]
 
     def stream(self) -> DataFrame:
@@ -33,5 +55,5 @@ class Replay:
 
     def deliver(self, number: int) -> None:
         """Hand one delivery to the stream."""
-        if self._folder.has(f"waiting/delivery={number}"):
-            self._folder.move(f"waiting/delivery={number}", f"inbox/{number}")
+        if self._folder.has(f"{CURRENT}/delivery={number}"):
+            self._folder.move(f"{CURRENT}/delivery={number}", f"inbox/{number}")

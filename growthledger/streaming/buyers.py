@@ -1,16 +1,18 @@
 """Funnels and buyer spells kept current from streams of sign-ups and qualifying orders."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.buyers.funnels import FIRST_ORDER_HORIZONS, REORDER_HORIZONS, funnel_counts, repeat_order_funnel
 from growthledger.buyers.history import earliest_orders
-from growthledger.functions.days import hours, local_day, month_of
+from growthledger.functions.days import hours
 from growthledger.functions.measures import total, totals
 from growthledger.operators.reshape import stack
-from growthledger.storage.table import Batch, StoredTable
+from growthledger.storage.facts import FactTable
+from growthledger.storage.table import Batch
 from growthledger.streaming.live import LiveTable
 from growthledger.streaming.rollup import Rollup
 
@@ -85,17 +87,11 @@ def join_spells(pieces: DataFrame, gap_hours: int) -> DataFrame:
 
 def live_spells(orders: DataFrame, folder: str, gap_hours: int = SPELL_GAP_HOURS) -> LiveTable:
     """Each buyer's spells of ordering without a gap of more than `gap_hours`. A late order may join two spells."""
-
-    def merged(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        spells = join_spells(stack(stored, pieces), gap_hours)
-        return spells.withColumn("end_month", month_of(local_day("spell_end")))
+    fold = partial(join_spells, gap_hours=gap_hours)
+    spells = FactTable(orders.sparkSession, f"{folder}/spells", "user_identifier", fold)
+    spells.create(order_runs(orders, gap_hours))
 
     def absorb(arrivals: DataFrame, batch: Batch) -> None:
-        # Spells that ended long before all of these orders can't change, so their months aren't rewritten.
-        first_day = arrivals.agg(F.min("order_day")).first()[0]
-        within_reach = local_day(F.col("spell_end") + hours(gap_hours)) >= first_day
-        table.upsert(order_runs(arrivals, gap_hours), ["user_identifier"], merged, batch, among=within_reach)
-
-    table = StoredTable(orders.sparkSession, f"{folder}/spells", partition_by="end_month")
-    table.create(order_runs(orders, gap_hours).withColumn("end_month", month_of(local_day("spell_end"))).schema)
-    return LiveTable(orders, folder, absorb, table.has_batch, lambda: table.read().drop("end_month"))
+        spells.add(order_runs(arrivals, gap_hours), batch)
+
+    return LiveTable(orders, folder, absorb, spells.has_batch, spells.read)

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from growthledger.coupons.joins import GROUP, defined_records, history_of, with_group
+from growthledger.coupons.joins import GROUP, history_of, with_group
 from growthledger.coupons.labels import BY_TERMS
 from growthledger.coupons.measures import daily_status_counts, spend_measures
+from growthledger.coupons.reports import spend_by_label, spend_detail
 from growthledger.functions.days import local_day, month_of
-from growthledger.functions.measures import ratio, totals
+from growthledger.functions.measures import ratio
 from growthledger.maintenance.changes import change_versions, latest_versions, snapshot_versions
-from growthledger.operators.classify import Classifier, classify, drop_outliers
-from growthledger.operators.reshape import stack
+from growthledger.operators.classify import Classifier
+from growthledger.operators.small import frame_of
 from growthledger.sources.tables import issuances_in, redemptions_in
+from growthledger.storage.facts import FactTable
 from growthledger.storage.folders import staged
 from growthledger.storage.table import Batch, StoredTable
 from growthledger.streaming.live import LiveTable
@@ -22,22 +23,25 @@ from growthledger.streaming.rollup import Rollup
 def live_spend(
     issued: DataFrame, coupons: DataFrame, history: DataFrame, folder: str, classifier: Classifier = BY_TERMS
 ) -> LiveTable:
-    """Spend per day and label from a stream of issued coupons. The classifier sees single redemptions.
+    """Spend per day and label from a stream of issued coupons.
 
-    Each micro-batch is joined as a batch and added to the stored totals. A join of the stream itself
-    would read all issuance records every time, and not just those around the batch's ids.
+    What is stored is the spend detail, which is labelled when it is read. The classifier therefore
+    sees the same rows as in the batch report. Each micro-batch is joined as a batch, so that only
+    its own issuance records are shuffled.
     """
-    table = StoredTable(issued.sparkSession, f"{folder}/spend")
-    table.create(StructType.fromDDL("used_day DATE, label STRING, used_count BIGINT, used_amount BIGINT"))
+    spark, redemptions, measures = issued.sparkSession, redemptions_in(issued), ("used_count", "used_amount")
+
+    def fold(detail: DataFrame) -> DataFrame:
+        return detail.groupBy(detail.drop(*measures).columns).agg(*[F.sum(name).alias(name) for name in measures])
+
+    stored = FactTable(spark, f"{folder}/detail", "coupon_identifier", fold)
+    stored.create(spend_detail(frame_of(spark, [], redemptions.schema), coupons, history))
 
     def absorb(arrivals: DataFrame, batch: Batch) -> None:
         with staged(arrivals) as redeemed:
-            records = defined_records(redeemed, coupons, history_of(redeemed, history))
-            news = drop_outliers(classify(records, classifier)).groupBy("used_day", "label").agg(*spend_measures())
-            summed = stack(table.read(), news).groupBy("used_day", "label").agg(*totals("used_count", "used_amount"))
-            table.overwrite(summed, batch)
+            stored.add(spend_detail(redeemed, coupons, history_of(redeemed, history)), batch)
 
-    return LiveTable(redemptions_in(issued), folder, absorb, table.has_batch, table.read)
+    return LiveTable(redemptions, folder, absorb, stored.has_batch, lambda: spend_by_label(stored.read(), classifier))
 
 
 def live_burn_rate(
@@ -55,6 +59,7 @@ def live_burn_rate(
 
     def absorb(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed, ["window_start", GROUP], batch=batch)
+        table.expire()
 
     return LiveTable(periods, folder, absorb, table.has_batch, lambda: table.read().drop("month"), output_mode="update")
 
@@ -86,5 +91,6 @@ def live_change_landing(changes: DataFrame, folder: str) -> LiveTable:
             days = table.partitions_of(arrived)
             table.append(table.clustered(arrived.join(table.read(days), "change_id", "left_anti")), batch)
         table.compact(days)
+        table.expire()
 
     return LiveTable(dated, folder, absorb, table.has_batch, table.read)

@@ -1,84 +1,89 @@
 """The streaming reports, run over a replay of the Parquet tables in `data_dir`.
 
 The tables arrive in several deliveries, out of order. The stream stops after each one and resumes
-from its checkpoint, and what is returned is read back from the table that it keeps.
+from its checkpoint, and what is returned is read back from the table that it keeps. All of that lies
+under `store`, by default a new folder. A replay that was stopped goes on if it is given the same store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthledger.sources.replay import Replay
+from growthledger.sources.replay import DELIVERIES, Replay
 from growthledger.sources.tables import Tables
 from growthledger.storage.folders import work_folder
 from growthledger.streaming import buyers, coupons, points
 from growthledger.streaming.live import LiveTable
 
 
-def _play(live: LiveTable, *replays: Replay) -> DataFrame:
-    for number in range(max(replay.deliveries for replay in replays)):
-        for replay in replays:
-            replay.deliver(number)
-        live.catch_up()
-    return live.read()
+class _Player:
+    """The source tables, and the replays of those that are read as streams."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, store: str | None):
+        self.tables = Tables.parquet(spark, data_dir)
+        self.folder = store or work_folder(spark, "live")
+        self._replays: list[Replay] = []
 
-def stream_coupon_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
+        self._replays.append(Replay(self.tables[name], folder=f"{self.folder}/replays/{name}"))
+        return self._replays[-1].stream()
+
+    def orders(self) -> DataFrame:
+        return self.tables.rules.orders(self.stream("user_order"))
+
+    def play(self, live: LiveTable) -> DataFrame:
+        for number in range(DELIVERIES):
+            for replay in self._replays:
+                replay.deliver(number)
+            live.catch_up()
+        return live.read()
+
+
+def stream_coupon_spend(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Daily coupon spend per category, kept current as issued coupons arrive."""
-    tables = Tables.parquet(spark, data_dir)
-    issued = Replay(tables["issued_coupon"])
-    folder = work_folder(spark, "live-coupon-spend")
-    return _play(coupons.live_spend(issued.stream(), tables["coupon"], tables["coupon_issued_history"], folder), issued)
+    player = _Player(spark, data_dir, store)
+    catalogue, history = player.tables["coupon"], player.tables["coupon_issued_history"]
+    return player.play(coupons.live_spend(player.stream("issued_coupon"), catalogue, history, player.folder))
 
 
-def stream_coupon_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coupon_burn_rate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each coupon group's spend over an hour, every 15 minutes, to catch a runaway campaign."""
-    tables = Tables.parquet(spark, data_dir)
-    issued = Replay(tables["issued_coupon"])
-    folder = work_folder(spark, "live-burn-rate")
-    return _play(coupons.live_burn_rate(issued.stream(), tables["coupon"], folder), issued)
+    player = _Player(spark, data_dir, store)
+    return player.play(coupons.live_burn_rate(player.stream("issued_coupon"), player.tables["coupon"], player.folder))
 
 
-def stream_coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coupon_usage(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Status counts per issue day, kept current from the change log."""
-    tables = Tables.parquet(spark, data_dir)
-    changes = Replay(tables["issued_coupon_change"])
-    folder = work_folder(spark, "live-coupon-usage")
-    return _play(coupons.live_usage(tables["issued_coupon"], changes.stream(), folder), changes)
+    player = _Player(spark, data_dir, store)
+    changes = player.stream("issued_coupon_change")
+    return player.play(coupons.live_usage(player.tables["issued_coupon"], changes, player.folder))
 
 
-def stream_change_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_landing(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The change log, landed exactly once although it is delivered repeatedly and out of order."""
-    changes = Replay(Tables.parquet(spark, data_dir)["issued_coupon_change"])
-    return _play(coupons.live_change_landing(changes.stream(), work_folder(spark, "landed-changes")), changes)
+    player = _Player(spark, data_dir, store)
+    return player.play(coupons.live_change_landing(player.stream("issued_coupon_change"), player.folder))
 
 
-def stream_first_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_order_funnel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The first-order funnel, kept current from a stream of sign-ups and a stream of orders."""
-    tables = Tables.parquet(spark, data_dir)
-    users, orders = Replay(tables["app_user"]), Replay(tables["user_order"])
-    signups, purchases = tables.rules.signups(users.stream()), tables.rules.orders(orders.stream())
-    live = buyers.live_first_order_funnel(signups, purchases, work_folder(spark, "live-first-orders"))
-    return _play(live, users, orders)
+    player = _Player(spark, data_dir, store)
+    signups = player.tables.rules.signups(player.stream("app_user"))
+    return player.play(buyers.live_first_order_funnel(signups, player.orders(), player.folder))
 
 
-def stream_repeat_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_order_funnel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The funnel from second to third order, kept current from a stream of orders."""
-    tables = Tables.parquet(spark, data_dir)
-    orders = Replay(tables["user_order"])
-    folder = work_folder(spark, "live-repeat-orders")
-    return _play(buyers.live_repeat_order_funnel(tables.rules.orders(orders.stream()), 2, folder), orders)
+    player = _Player(spark, data_dir, store)
+    return player.play(buyers.live_repeat_order_funnel(player.orders(), 2, player.folder))
 
 
-def stream_buyer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buyer_spells(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each buyer's spells of steady ordering; a spell ends after 14 days without an order."""
-    tables = Tables.parquet(spark, data_dir)
-    orders = Replay(tables["user_order"])
-    return _play(buyers.live_spells(tables.rules.orders(orders.stream()), work_folder(spark, "live-spells")), orders)
+    player = _Player(spark, data_dir, store)
+    return player.play(buyers.live_spells(player.orders(), player.folder))
 
 
-def stream_point_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_point_spend(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Daily campaign point spend, kept current by matching a stream of spends to a stream of grants."""
-    tables = Tables.parquet(spark, data_dir)
-    spends, grants = Replay(tables["point_used_history"]), Replay(tables["point_grant"])
-    campaign_grants = tables.rules.campaign_grants(grants.stream())
-    live = points.live_spend(spends.stream(), campaign_grants, work_folder(spark, "live-point-spend"))
-    return _play(live, spends, grants)
+    player = _Player(spark, data_dir, store)
+    grants = player.tables.rules.campaign_grants(player.stream("point_grant"))
+    return player.play(points.live_spend(player.stream("point_used_history"), grants, player.folder))

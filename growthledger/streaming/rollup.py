@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.measures import totals
 from growthledger.operators.reshape import stack
+from growthledger.storage.facts import FactTable
 from growthledger.storage.folders import staged
 from growthledger.storage.table import Batch, StoredTable
 from growthledger.streaming.live import LiveTable
 
-# After this many micro-batches the stored facts are folded together, which bounds their number per key.
-BATCHES_PER_COMPACTION = 32
-
 
 class Rollup:
     """Keeps `report(fold(all facts so far))` in a stored table without recomputing it.
@@ -27,7 +25,8 @@ class Rollup:
     further columns that add up over keys; a day whose count falls to 0 loses its row.
 
     A micro-batch is folded before it is shuffled, so a hot key costs no more than any other. Only
-    the keys in it are reported on, with and without the news, and the difference goes into the totals.
+    its own keys are looked up and reported on, with and without the news, and the difference goes
+    into the totals.
     """
 
     def __init__(
@@ -38,16 +37,16 @@ class Rollup:
         fold: Callable[[DataFrame], DataFrame],
         report: Callable[[DataFrame], DataFrame],
     ):
-        self._stream, self._folder, self._key, self._fold, self._report = facts, folder, key, fold, report
-        self._facts = StoredTable(facts.sparkSession, f"{folder}/facts")
-        self._facts.create(facts.schema)
+        self._stream, self._folder, self._fold, self._report = facts, folder, fold, report
+        self._facts = FactTable(facts.sparkSession, f"{folder}/facts", key, fold)
+        self._facts.create(facts)
         self._totals = StoredTable(facts.sparkSession, f"{folder}/totals")
         self._totals.create(report(self._facts.read()).schema)
 
     def start_from(self, folded: DataFrame) -> None:
         """Load facts that precede the stream and need no folding; only the first call does anything."""
         self._totals.overwrite(self._report(folded), Batch("start"))
-        self._facts.overwrite(folded, Batch("start"))
+        self._facts.start_from(folded)
 
     def live(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> LiveTable:
         """The totals as a live table. `finish` adds what doesn't add up, such as rates, when they are read."""
@@ -58,17 +57,14 @@ class Rollup:
     def _absorb(self, arrivals: DataFrame, batch: Batch) -> None:
         """Take in new facts. The totals are stored first, so a retry still finds the old facts to compare with."""
         with staged(self._fold(arrivals)) as news:
-            stored = self._facts.read()
-            with staged(stored.join(news, self._key, "left_semi")) as known:
+            with staged(self._facts.about(news)) as known:
                 self._totals.overwrite(self._totals_after(known, news), batch)
-            if (batch.number + 1) % BATCHES_PER_COMPACTION:
-                self._facts.append(news, batch)
-            else:
-                self._facts.overwrite(self._fold(stored.unionByName(news)), batch)
+            self._facts.add(news, batch)
+        self._totals.expire()
 
     def _totals_after(self, known: DataFrame, news: DataFrame) -> DataFrame:
         before, after = self._report(self._fold(known)), self._report(self._fold(known.unionByName(news)))
         day, *measures = before.columns
         taken_back = before.withColumns({name: -F.col(name) for name in measures})
         summed = stack(self._totals.read(), after, taken_back).groupBy(day).agg(*totals(*measures))
-        return summed.where(F.col(measures[0]) != 0)
+        return summed.where(F.col(measures[0]) != 0).to(self._totals.read().schema)

@@ -2,16 +2,18 @@
 
 import pytest
 
-from growthledger.maintenance import quality
+from growthledger.maintenance import quality, queries
 from growthledger.maintenance.backfill import SpendBackfill
 from growthledger.maintenance.buyer_state import BuyerState
 from growthledger.maintenance.changes import CouponMirror, UsageLedger, status_history, usage_counts
 from growthledger.maintenance.snapshot import TIME_COLUMNS, Snapshot
 from growthledger.operators.small import frame_of
+from growthledger.sources.replay import InputChanged
 from growthledger.sources.schemas import SCHEMAS, SchemaError
 from growthledger.sources.tables import Tables
-from growthledger.storage.table import StoredTable
-from tests.support import at, day, rows_of, tables_of
+from growthledger.storage.table import Batch, StoredTable
+from growthledger.streaming.coupons import live_usage
+from tests.support import at, day, rows_of, settings, shuffled_rows, tables_of
 
 
 def coupon(identifier, status="AVAILABLE", got="2024-01-10", used=None):
@@ -130,3 +132,46 @@ def test_a_backfill_skips_finished_months_and_can_redo_one(spark, tmp_path):
     assert counts() == [("2024-01-31", 1), ("2024-02-01", 2), ("2024-03-15", 2)]
     backfill(3).redo(day("2024-02-01"))
     assert counts() == [("2024-01-31", 1), ("2024-02-01", 3), ("2024-03-15", 2)]
+
+
+def test_buyer_state_takes_in_only_what_is_new_in_a_grown_table_however_it_is_split(spark, small_dir, tmp_path):
+    orders, store = Tables.parquet(spark, small_dir)["user_order"], f"{tmp_path}/state"
+
+    def run_on(name, rows):
+        rows.write.parquet(f"{tmp_path}/{name}/user_order.parquet")
+        return rows_of(queries.buyer_state_incremental(spark, f"{tmp_path}/{name}", store))
+
+    # A run on the first half of the orders that stops after one batch.
+    early = orders.orderBy("order_id").limit(orders.count() // 2)
+    stopped = BuyerState(spark, store)
+    name, first_batch = next(iter(stopped.batches_of(Tables(lambda _: early).orders).items()))
+    stopped.apply(first_batch, name)
+
+    assert run_on("grown", orders.repartition(7)) == rows_of(queries.buyer_state_incremental(spark, small_dir))
+    with pytest.raises(InputChanged):
+        run_on("altered", orders.withColumn("amount", orders.amount + 1))
+
+
+def merge_into_a_mirror(issued, log, folder):
+    mirror = CouponMirror(issued.sparkSession, folder)
+    mirror.start_from(issued)
+    return lambda: mirror.merge(log)
+
+
+def absorb_into_live_usage(issued, log, folder):
+    live = live_usage(issued, log, folder)
+    return lambda: live.absorb(live.stream, Batch("stream"))
+
+
+@pytest.mark.parametrize("prepare", [merge_into_a_mirror, absorb_into_live_usage])
+def test_a_few_changes_neither_rewrite_nor_shuffle_a_large_state(spark, large_dir, tmp_path, changes, prepare):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    tables = Tables.parquet(spark, large_dir)
+    issued, few = tables["issued_coupon"], changes(*tables["issued_coupon_change"].sample(0.01, 1).take(100))
+    apply_changes, before = prepare(issued, few, str(tmp_path)), stored_bytes()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffled:
+        apply_changes()
+    assert before < stored_bytes() < 1.05 * before
+    assert 0 < sum(shuffled) < 0.01 * issued.count()

@@ -6,12 +6,16 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from growthledger.coupons.labels import by_name
 from growthledger.operators.small import frame_of
+from growthledger.sources.replay import InputChanged
 from growthledger.sources.schemas import SCHEMAS
 from growthledger.sources.tables import Rules
+from growthledger.statements import statement_for
+from growthledger.storage import facts
 from growthledger.storage.table import StoredTable
-from growthledger.streaming import buyers, coupons, points, rollup
-from tests.support import at, day, rows_of, tables_of
+from growthledger.streaming import buyers, coupons, points, queries
+from tests.support import assert_same_table, at, day, rows_of, run_sql, tables_of
 
 RULES = Rules()
 
@@ -63,7 +67,7 @@ def test_an_order_may_arrive_before_its_user(feed, folder):
 
 
 def test_a_late_order_moves_its_buyer_and_empties_the_old_cohort(feed, folder, monkeypatch):
-    monkeypatch.setattr(rollup, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(facts, "WRITES_PER_COMPACTION", 1)
     orders = feed("user_order")
     live = buyers.live_repeat_order_funnel(RULES.orders(orders.stream), 2, folder)
     orders.add(order("03-10"), order("03-20"), order("05-01"))
@@ -89,10 +93,10 @@ def test_new_orders_leave_the_files_of_old_spells_alone(feed, folder):
     live = buyers.live_spells(RULES.orders(orders.stream), folder)
     orders.add(order("01-05"), order("03-01"))
     live.catch_up()
-    (january,) = [file for file in live.read().inputFiles() if "end_month=2024-01-01" in file]
+    old_files = set(live.read().inputFiles())
     orders.add(order("03-15"))
     assert [spell[3] for spell in current(live)] == [1, 2]
-    assert january in live.read().inputFiles()
+    assert old_files and old_files < set(live.read().inputFiles())
 
 
 def test_an_older_change_has_no_effect_and_a_delete_takes_the_count_back(spark, feed, folder):
@@ -137,7 +141,7 @@ def test_results_that_lack_their_checkpoint_are_not_continued(feed, folder):
         buyers.live_spells(RULES.orders(orders.stream), f"{folder}-copy").catch_up()
 
 
-def crash(live, monkeypatch, after_writes):
+def crash(run, monkeypatch, after_writes):
     """Run the stream until it has stored that many writes, but not yet told Spark."""
     replace, writes = StoredTable.replace, count(1)
 
@@ -148,7 +152,7 @@ def crash(live, monkeypatch, after_writes):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the process died"):
         patch.setattr(StoredTable, "replace", replace_then_crash)
-        live.catch_up()
+        run()
 
 
 @pytest.mark.parametrize("after_writes", [1, 2])
@@ -162,7 +166,7 @@ def test_a_crash_between_a_rollups_writes_loses_and_doubles_nothing(feed, folder
     assert current(restart()) == []
     spends.add((1, 100, at("2024-03-09")))
     grants.add((1, 11, at("2024-03-01"), 1, 500))
-    crash(restart(), monkeypatch, after_writes)
+    crash(restart().catch_up, monkeypatch, after_writes)
     assert current(restart()) == [(day("2024-03-09"), 2, 200)]
 
 
@@ -175,7 +179,28 @@ def test_running_totals_survive_a_crash_after_the_write(spark, feed, folder, mon
     else:
         live = coupons.live_burn_rate(issued.stream, tables["coupon"], folder)
     issued.add(redeemed(1))
-    crash(live, monkeypatch, after_writes=1)
+    crash(live.catch_up, monkeypatch, after_writes=1)
     assert {row[2:] for row in current(live)} == {(1, 500)}
     issued.add(redeemed(2))
     assert {row[2:] for row in current(live)} == {(2, 1_000)}
+
+
+def test_a_streams_classifier_sees_the_same_rows_as_the_batch_reports(spark, feed, folder):
+    issued = feed("issued_coupon")
+    tables = tables_of(spark, coupon=[(1, "Welcome!", 5)], coupon_issued_history=[(1, "AUTO"), (2, "AUTO")])
+    classifier = by_name(one_off_benefit=500)
+    live = coupons.live_spend(issued.stream, tables["coupon"], tables["coupon_issued_history"], folder, classifier)
+    issued.add(redeemed(1))
+    assert current(live) == [(day("2024-03-01"), "one_off", 1, 500)]
+    issued.add(redeemed(2))
+    assert current(live) == [(day("2024-03-01"), "welcome", 2, 1_000)]
+
+
+def test_a_stopped_replay_goes_on_from_its_store_but_only_with_the_same_rows(
+    spark, small_dir, medium_dir, folder, monkeypatch
+):
+    query = queries.stream_buyer_spells
+    crash(lambda: query(spark, small_dir, folder), monkeypatch, after_writes=2)
+    assert_same_table(query(spark, small_dir, folder), run_sql(small_dir, statement_for(query)))
+    with pytest.raises(InputChanged):
+        query(spark, medium_dir, folder)
