@@ -5,8 +5,8 @@ import inspect
 import json
 import logging
 import os
+import pkgutil
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,11 @@ from growthledger.catalog import ready_made_queries
 from growthledger.functions.days import DayRange, parse_day
 from growthledger.maintenance.snapshot import Snapshot
 from growthledger.plans.notifications import webhook_notifier
-from growthledger.plans.tracking import MAX_JOBS, TrackingRun
+from growthledger.plans.tracking import TrackingRun, new_run_name
 from growthledger.session import build_session
 from growthledger.sources.database import Database
 from growthledger.sources.tables import Tables
-from growthledger.storage.folders import work_folder
+from growthledger.storage.folders import temporary_steps, work_folder
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
 
@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = argparse.ArgumentParser(add_help=False, parents=[source])
     jobs.add_argument("--store", required=True, help="folder that holds the workbook and the run logs")
     jobs.add_argument("--database", type=_json_file, help="JSON file that says which tables to read from a database")
-    jobs.add_argument("--overrides", type=_json_file, help="JSON file with further settings by job name")
+    jobs.add_argument("--overrides", type=_overrides_file, help="JSON file with further settings by job name")
+    jobs.add_argument("--sources", type=_json_file, default={}, help="JSON file with the sources that jobs can name")
 
     track = commands.add_parser("track", parents=[jobs], help="run every configured report job")
     track.add_argument("--run", help="name of the run; give that of a stopped run to resume it")
@@ -86,9 +87,21 @@ def _json_file(path: str) -> dict:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
+def _overrides_file(path: str) -> dict:
+    """Settings by job name. A classifier given as {"function": "module:name"} is that Python function."""
+    overrides = _json_file(path)
+    for settings in overrides.values():
+        if isinstance(settings.get("classifier"), dict):
+            try:
+                settings["classifier"] = pkgutil.resolve_name(settings["classifier"]["function"])
+            except (AttributeError, ImportError, KeyError, ValueError) as error:
+                raise argparse.ArgumentTypeError(f"{path}: can't load {settings['classifier']}: {error}") from error
+    return overrides
+
+
 def _track(options: argparse.Namespace) -> int:
     spark = build_session(options.local_cores)
-    name = options.run or datetime.now(UTC).strftime("%Y%m%d-%H%M%S")
+    name = options.run or new_run_name()
     print(f"Run {name}")
     run_log = StoredTable(spark, f"{options.store}/runs/{name}")
     tables = _source_tables(spark, options.data, options.database)
@@ -99,10 +112,11 @@ def _track(options: argparse.Namespace) -> int:
         tables = snapshot.in_place_of(tables)
     notify = webhook_notifier(os.environ[WEBHOOK_VARIABLE]) if WEBHOOK_VARIABLE in os.environ else None
     workbook = Workbook.starting_from(tables["report_cell"], f"{options.store}/workbook")
-    run = TrackingRun(tables, workbook, run_log, notify, options.overrides)
+    run = TrackingRun(tables, workbook, run_log, notify, options.overrides, sources=_named_sources(spark, options))
     run.run()
-    run.outcomes().orderBy("job_name").show(MAX_JOBS, truncate=False)
-    return 0 if run.outcomes().where("outcome = 'failed'").isEmpty() else 1
+    outcomes = run.outcomes()
+    outcomes.orderBy("job_name").show(outcomes.count(), truncate=False)
+    return 0 if outcomes.where("outcome = 'failed'").isEmpty() else 1
 
 
 def _preview(options: argparse.Namespace) -> int:
@@ -110,7 +124,8 @@ def _preview(options: argparse.Namespace) -> int:
     tables, scratch = _source_tables(spark, options.data, options.database), work_folder(spark, "preview")
     cells = Workbook(spark, f"{options.store}/workbook").all_cells()
     copy = Workbook.starting_from(cells, f"{scratch}/workbook")
-    TrackingRun(tables, copy, StoredTable(spark, f"{scratch}/log"), overrides=options.overrides).run()
+    run_log = StoredTable(spark, f"{scratch}/log")
+    TrackingRun(tables, copy, run_log, overrides=options.overrides, sources=_named_sources(spark, options)).run()
     return _deliver(copy.changes_since(cells).orderBy("sheet_name", "report_day", "header"), options)
 
 
@@ -118,12 +133,20 @@ def _source_tables(spark: SparkSession, data_dir: str, settings: dict | None) ->
     tables = Tables.parquet(spark, data_dir)
     if settings is None:
         return tables
-    queries = settings.pop("queries")
-    if PASSWORD_VARIABLE in os.environ:
-        settings.setdefault("options", {})["password"] = os.environ[PASSWORD_VARIABLE]
+    queries, password_variable = settings.pop("queries"), settings.pop("password_variable", PASSWORD_VARIABLE)
+    if password_variable in os.environ:
+        settings.setdefault("options", {})["password"] = os.environ[password_variable]
     return tables.with_database(spark, Database(**settings), queries)
 
 
+def _named_sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, Tables]:
+    """Each source has its own `data` folder, by default the run's, and may have a `database`."""
+    return {
+        name: _source_tables(spark, source.get("data", options.data), source.get("database"))
+        for name, source in options.sources.items()
+    }
+
+
 def _sheet(options: argparse.Namespace) -> int:
     workbook = Workbook(build_session(options.local_cores), f"{options.store}/workbook")
     return _deliver(workbook.sheet(options.name), options)
@@ -135,7 +158,9 @@ def _query(options: argparse.Namespace) -> int:
     for name in given:
         if name not in inspect.signature(query).parameters:
             raise SystemExit(f"{options.name} takes no --{name.replace('_', '-')}")
-    return _deliver(query(build_session(options.local_cores), options.data, **given), options)
+    spark = build_session(options.local_cores)
+    with temporary_steps(spark):
+        return _deliver(query(spark, options.data, **given), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:

@@ -15,3 +15,6 @@ REPORTING_PERIOD = DayRange(date(2024, 1, 1), date(2024, 6, 30))
 
 # The days with enough history behind them to be checked for anomalies.
 MONITORED_PERIOD = DayRange(date(2024, 1, 1), AS_OF)
+
+# The grant days whose use rate the point job tracks.
+POINT_USAGE_PERIOD = DayRange(date(2023, 12, 15), date(2024, 7, 7))

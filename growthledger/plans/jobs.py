@@ -1,7 +1,7 @@
 """The kinds of report job. Each is a metric with its parameters, and yields the cells of a sheet.
 
 Cells are `report_day`, `header` and `cell_value`. Labels therefore stay data and never have to be
-collected to build a schema, however many a classifier comes up with.
+collected to build a schema, however many a classifier comes up with. Where `days` may be None, that is all days.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from growthledger.functions.days import DayRange
 from growthledger.operators.classify import Classifier
 from growthledger.operators.reshape import unpivot_metrics
 from growthledger.points import metrics as points
-from growthledger.sources.tables import Tables
+from growthledger.sources.tables import Tables, issuances_in, redemptions_in
 from growthledger.storage.workbook import cells_of
 
 
@@ -30,14 +30,15 @@ class ReportJob(Protocol):
 class CouponSpendJob:
     """Redeemed value per day, under one header per label."""
 
-    days: DayRange
+    days: DayRange | None
     selector: CouponSelector
     classifier: Classifier = BY_TERMS
     dimension: reports.Dimension | None = None
 
     def cells(self, tables: Tables) -> DataFrame:
-        coupons, history = self.selector.select(tables["coupon"]), tables["coupon_issued_history"]
-        detail = reports.spend_detail(tables.redemptions, coupons, history, self.days, self.dimension)
+        coupons, history = self.selector.select(tables.whole("coupon")), tables.whole("coupon_issued_history")
+        redemptions = redemptions_in(tables.whole("issued_coupon"))
+        detail = reports.spend_detail(redemptions, coupons, history, self.days, self.dimension)
         by_label = reports.spend_by_label(detail, self.classifier)
         return by_label.select("used_day", "label", "used_amount").toDF("report_day", "header", "cell_value")
 
@@ -46,14 +47,15 @@ class CouponSpendJob:
 class CouponUsageJob:
     """Counts and use rates per issue day, under the headers `<label>_<metric>`."""
 
-    days: DayRange
+    days: DayRange | None
     selector: CouponSelector
     classifier: Classifier = BY_TERMS
     dimension: reports.Dimension | None = None
 
     def cells(self, tables: Tables) -> DataFrame:
-        coupons, history = self.selector.select(tables["coupon"]), tables["coupon_issued_history"]
-        detail = reports.issuance_detail(tables.issuances, coupons, history, self.days, self.dimension)
+        coupons, history = self.selector.select(tables.whole("coupon")), tables.whole("coupon_issued_history")
+        issued = tables.during(self.days and self.days.widened(after=1), "issued_coupon").whole("issued_coupon")
+        detail = reports.issuance_detail(issuances_in(issued), coupons, history, self.days, self.dimension)
         by_label = reports.usage_by_label(detail, self.classifier)
         return unpivot_metrics(by_label, ["issued_day", "label"], reports.USAGE_METRICS).select(
             F.col("issued_day").alias("report_day"),
@@ -66,12 +68,12 @@ class CouponUsageJob:
 class FirstOrderFunnelJob:
     """Sign-ups per day and their first orders."""
 
-    days: DayRange
+    days: DayRange | None
     horizons: tuple[int, ...] = funnels.FIRST_ORDER_HORIZONS
     keep_empty_cohorts: bool = False
 
     def cells(self, tables: Tables) -> DataFrame:
-        signups, orders = tables.signups, tables.orders
+        signups, orders = tables.during(self.days, "app_user").signups, tables.orders
         funnel = funnels.first_order_funnel(signups, orders, self.days, self.horizons, self.keep_empty_cohorts)
         return cells_of(funnel, "cohort_day")
 
@@ -80,7 +82,7 @@ class FirstOrderFunnelJob:
 class RepeatOrderFunnelJob:
     """Buyers per day of their n-th order and their next orders."""
 
-    days: DayRange
+    days: DayRange | None
     n: int
     horizons: tuple[int, ...] = funnels.REORDER_HORIZONS
     keep_empty_cohorts: bool = False
@@ -94,10 +96,11 @@ class RepeatOrderFunnelJob:
 class PointSpendJob:
     """Campaign points spent per day, under the header `used_amount`."""
 
-    days: DayRange
+    days: DayRange | None
     lookback_days: int = points.LOOKBACK_DAYS
 
     def cells(self, tables: Tables) -> DataFrame:
+        tables = tables.during(self.days and self.days.widened(self.lookback_days), "point_grant", "point_used_history")
         spend = points.daily_spend(tables["point_used_history"], tables.campaign_grants, self.days, self.lookback_days)
         return cells_of(spend, "used_day")
 
@@ -107,7 +110,9 @@ class PointUsageJob:
     """The share of each day's campaign points that has been spent, under the header `use_rate`."""
 
     days: DayRange
+    rounded: bool = True
 
     def cells(self, tables: Tables) -> DataFrame:
-        rates = points.daily_use_rate(tables.campaign_grants, tables["point_used_history"], self.days)
+        grants = tables.during(self.days, "point_grant").campaign_grants
+        rates = points.daily_use_rate(grants, tables["point_used_history"], self.days, self.rounded)
         return cells_of(rates, "grant_day")

@@ -6,6 +6,7 @@ table if it isn't there yet. What it returns is read back from there.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ from growthledger.coupons import reports
 from growthledger.coupons.joins import with_issue_kind
 from growthledger.coupons.labels import BY_TERMS, TERM_LABELS
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups
-from growthledger.functions.days import DayRange
+from growthledger.functions.days import DayRange, local_day
 from growthledger.functions.measures import horizon_name
+from growthledger.operators.calendar import days_spanned
 from growthledger.operators.classify import Classifier
-from growthledger.periods import HISTORY, REPORTING_PERIOD
+from growthledger.periods import POINT_USAGE_PERIOD, REPORTING_PERIOD
 from growthledger.plans import jobs
-from growthledger.plans.tracking import JobSettings, TrackingRun, build_job
+from growthledger.plans.tracking import JobSettings, TrackingRun, build_job, new_run_name
 from growthledger.sources.tables import Tables
+from growthledger.storage.export import export_sheets, read_sheets
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import UnknownSheet, Workbook, cells_of
@@ -34,9 +37,16 @@ def _open(spark: SparkSession, data_dir: str, store: str | None) -> tuple[Tables
     return tables, Workbook.starting_from(tables["report_cell"], f"{store}/workbook")
 
 
+def _write(workbook: Workbook, sheet: str, cells: DataFrame) -> None:
+    try:
+        workbook.upsert(sheet, cells)
+    except UnknownSheet as error:
+        log.warning("every header was skipped: %s", error)
+
+
 def _refresh(workbook: Workbook, sheet: str, headers: Sequence[str], cells: DataFrame) -> DataFrame:
-    """Upsert into a sheet that has `headers` and a hand-kept `goal`, and return the whole sheet."""
-    workbook.upsert(sheet, cells, new_headers=headers)
+    """Upsert into the columns that a sheet has. Return its usual `headers` and `goal`, and then any others."""
+    _write(workbook, sheet, cells)
     return workbook.sheet(sheet, [*headers, "goal"])
 
 
@@ -116,9 +126,26 @@ def point_usage_rate_refresh(
 ) -> DataFrame:
     """Run both halves of the point job: the daily spend, and next to it the use rate of each day's grants."""
     tables, workbook = _open(spark, data_dir, store)
-    headers = ["used_amount", "use_rate"]
-    workbook.upsert("point_spend", jobs.PointSpendJob(days).cells(tables), new_headers=headers)
-    return _refresh(workbook, "point_spend", headers, jobs.PointUsageJob(days).cells(tables))
+    workbook.upsert("point_spend", jobs.PointSpendJob(days).cells(tables), new_headers=["use_rate"])
+    return _refresh(workbook, "point_spend", ["used_amount", "use_rate"], jobs.PointUsageJob(days).cells(tables))
+
+
+def point_campaign_run(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    days: DayRange = REPORTING_PERIOD,
+    usage_days: DayRange | None = POINT_USAGE_PERIOD,
+) -> DataFrame:
+    """Run the point job as a logged run does: the spend of some days, and the exact use rate of others' grants."""
+    store = store or work_folder(spark, "reports")
+    tables, workbook = _open(spark, data_dir, store)
+    job = JobSettings("point campaign", "point_spend", "point_spend", str(days.start), str(days.end))
+    if usage_days:
+        job = replace(job, usage_start_date=str(usage_days.start), usage_end_date=str(usage_days.end))
+        workbook.add_headers(job.sheet_name, ["use_rate"])
+    TrackingRun(tables, workbook, StoredTable(spark, f"{store}/runs/{new_run_name()}"), job_list=[job]).run()
+    return workbook.sheet(job.sheet_name, ["used_amount", "use_rate", "goal"])
 
 
 def report_upsert_discovered_labels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -126,16 +153,12 @@ def report_upsert_discovered_labels(spark: SparkSession, data_dir: str, store: s
     tables, workbook = _open(spark, data_dir, store)
     records = with_issue_kind(tables.redemptions, tables["coupon_issued_history"].dropna(subset="issue_kind"))
     cells = records.groupBy("used_day", "issue_kind").agg(F.sum("benefit")).toDF("report_day", "header", "cell_value")
-    try:
-        workbook.upsert("spend_by_kind", cells)
-    except UnknownSheet as error:
-        log.warning("every label was skipped: %s", error)
-        return workbook.cells("spend_by_kind").drop("sheet_name")
+    _write(workbook, "spend_by_kind", cells)
     return workbook.grid("spend_by_kind")
 
 
 def brand_spend_upsert(
-    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Write the brand coupons' spend matrix column by column into a sheet that only tracks the premium ones."""
     tables, workbook = _open(spark, data_dir, store)
@@ -146,7 +169,7 @@ def brand_spend_upsert(
 
 
 def brand_usage_upsert(
-    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Write the brand coupons' usage matrix block by block into a sheet that has no block for manual ones."""
     tables, workbook = _open(spark, data_dir, store)
@@ -157,7 +180,7 @@ def brand_usage_upsert(
 
 
 def third_order_upsert(
-    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Write the funnel from second to third order row by row into its sheet."""
     tables, workbook = _open(spark, data_dir, store)
@@ -166,10 +189,14 @@ def third_order_upsert(
 
 
 def point_history_refresh(
-    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange = HISTORY
+    spark: SparkSession, data_dir: str, store: str | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Rewrite the point sheet over all of history, by a one-off job that is given as text like a configured one."""
     tables, workbook = _open(spark, data_dir, store)
+    if days is None:
+        times = tables["point_used_history"].select("created_date").union(tables.campaign_grants.select("date"))
+        # A configured range leaves out the last fraction of a second, so it has to end a day later.
+        days = days_spanned(times, local_day("created_date")).widened(after=1)
     settings = JobSettings("point history", "point_spend", "point_spend", str(days.start), str(days.end))
     return _refresh(workbook, settings.sheet_name, ["used_amount"], build_job(settings, tables).cells(tables))
 
@@ -193,3 +220,14 @@ def tracking_run_resume(spark: SparkSession, data_dir: str, store: str | None =
     second_sitting = _run_at(spark, data_dir, store)
     second_sitting.run()
     return second_sitting.workbook.all_cells().dropna(subset="cell_value")
+
+
+def report_sheet_export(
+    spark: SparkSession, data_dir: str, store: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Export each sheet as a CSV file into `<target>/current`, by default under the store, and read the cells back."""
+    store = store or work_folder(spark, "reports")
+    _, workbook = _open(spark, data_dir, store)
+    target = target or f"{store}/export"
+    export_sheets(workbook.all_cells(), target)
+    return read_sheets(spark, target)

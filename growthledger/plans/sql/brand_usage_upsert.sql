@@ -3,7 +3,7 @@ WITH holdings AS (
     SELECT *, if(user_identifier IS NULL, NULL,
                  (user_identifier, coupon_identifier, min_order_amount, benefit, issue_kind)) AS holding
     FROM labelled_record SEMI JOIN (FROM tracked_coupon WHERE job_name = 'brand_usage') USING (coupon_identifier)
-    WHERE label <> 'outlier' AND got_date BETWEEN '2023-11-30 15:00:00' AND '2024-07-14 15:00:00'
+    WHERE label <> 'outlier' AND got_date IS NOT NULL
 ), sums AS (
     SELECT issued_day AS report_day, label, count(*) AS issued, count(*) FILTER (status = 'AVAILABLE') AS available,
            count(*) FILTER (status = 'USED') AS used,

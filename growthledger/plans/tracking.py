@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, fields, replace
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups, with_selector
 from growthledger.functions.days import DayRange
-from growthledger.operators.small import collect_at_most, frame_of
+from growthledger.operators.small import frame_of
 from growthledger.plans import jobs
 from growthledger.sources.tables import Tables
+from growthledger.storage.folders import temporary_steps
 from growthledger.storage.table import Batch, StoredTable
-from growthledger.storage.workbook import UnknownSheet, Workbook
+from growthledger.storage.workbook import Author, UnknownSheet, Workbook
 
 log = logging.getLogger(__name__)
 
-MAX_JOBS = 10_000
-
 # The values of `job_type` in the job list.
 JOB_TYPES = {
     "used_amount": jobs.CouponSpendJob,
@@ -33,13 +32,17 @@ JOB_TYPES = {
 
 _LOG_SCHEMA = (
     "job_name STRING, outcome STRING, started_at TIMESTAMP_NTZ, elapsed_seconds DOUBLE, "
-    "error STRING, error_detail STRING, result_days BIGINT, first_day DATE, skipped_headers BIGINT"
+    "error STRING, error_detail STRING, result_days BIGINT, first_day DATE, skipped_headers BIGINT, source STRING"
 )
 
 
 @dataclass(frozen=True)
 class JobSettings:
-    """A job as it was written down, not yet checked. `selector` says which of its coupon lists counts."""
+    """A job as it was written down, not yet checked.
+
+    `selector` says which of its coupon lists counts, and `source` names the tables that it reads, if
+    not the run's own. The usage dates give a point job its second half, the use rate of those days' grants.
+    """
 
     job_name: str
     job_type: str | None
@@ -48,6 +51,12 @@ class JobSettings:
     end_date: str | None
     n_funnel: int | None = None
     selector: str = "none"
+    source: str | None = None
+    usage_start_date: str | None = None
+    usage_end_date: str | None = None
+
+
+_SETTINGS = {field.name for field in fields(JobSettings)}
 
 
 @dataclass(frozen=True)
@@ -61,6 +70,7 @@ class _LogEntry:
     result_days: int = 0
     first_day: date | None = None
     skipped_headers: int = 0
+    source: str | None = None
 
 
 class InvalidJob(ValueError):
@@ -71,10 +81,15 @@ class InvalidJob(ValueError):
         self.code = code
 
 
-def configured_jobs(tables: Tables) -> list[JobSettings]:
-    """The settings of all jobs, in the order in which they run."""
-    in_order = with_selector(tables["tracking_job"], tables["tracked_coupon"]).orderBy("run_order", "job_name")
-    return [JobSettings(**row.asDict()) for row in collect_at_most(in_order.drop("run_order"), MAX_JOBS, "jobs")]
+class UnknownSource(LookupError):
+    """A job names a source that the run wasn't given."""
+
+
+def configured_jobs(tables: Tables) -> Iterator[JobSettings]:
+    """The settings of all jobs, in the order in which they run. The table may have columns for the optional ones."""
+    listed = with_selector(tables.whole("tracking_job").drop("selector"), tables["tracked_coupon"])
+    in_order = listed.orderBy("run_order", "job_name").select(*_SETTINGS.intersection(listed.columns))
+    return (JobSettings(**row.asDict()) for row in in_order.toLocalIterator())
 
 
 def build_job(settings: JobSettings, tables: Tables, job_types: Mapping[str, type] = JOB_TYPES) -> jobs.ReportJob:
@@ -82,10 +97,7 @@ def build_job(settings: JobSettings, tables: Tables, job_types: Mapping[str, typ
     job_type = job_types.get(settings.job_type)
     if job_type is None:
         raise InvalidJob("unknown_type", f"{settings.job_type!r} is not one of {', '.join(job_types)}")
-    try:
-        days = DayRange.parse(settings.start_date, settings.end_date)
-    except ValueError as error:
-        raise InvalidJob("bad_date", f"{settings.start_date!r} to {settings.end_date!r}: {error}") from error
+    days = _days_of(settings.start_date, settings.end_date)
     if job_type in (jobs.CouponSpendJob, jobs.CouponUsageJob):
         return job_type(days, _selector_of(settings, tables["tracked_coupon"]))
     if job_type is jobs.RepeatOrderFunnelJob:
@@ -95,6 +107,13 @@ def build_job(settings: JobSettings, tables: Tables, job_types: Mapping[str, typ
     return job_type(days)
 
 
+def _days_of(start: str | None, end: str | None) -> DayRange:
+    try:
+        return DayRange.parse(start, end)
+    except ValueError as error:
+        raise InvalidJob("bad_date", f"{start!r} to {end!r}: {error}") from error
+
+
 def _selector_of(settings: JobSettings, tracked: DataFrame) -> CouponSelector:
     if settings.selector == "groups":
         return CouponSelector(group_ids=listed_groups(tracked, settings.job_name))
@@ -113,15 +132,21 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def new_run_name() -> str:
+    """A name for the log of a run that starts now."""
+    return _now().strftime("%Y%m%d-%H%M%S-%f")
+
+
 class TrackingRun:
-    """One pass over the configured jobs, logged in `run_log`.
+    """One pass over the configured jobs, or over a `job_list` in their place, logged in `run_log`.
 
-    Running again on the same log picks up after the last logged job. A job that wrote its sheet but
-    wasn't logged is redone, which changes nothing. A failed job isn't retried, because it could then
-    overwrite a later one; a new log starts a new run.
+    Running again on the same log ends with the sheets of an unbroken run; a new log starts a new run.
+    Jobs that are done, or whose settings are at fault, are not run again. One that was stopped or
+    failed for any other reason is, and then leaves alone the cells that later jobs have written.
 
     The start and each failure are logged, and passed to `notify` if that is given.
-    `overrides` gives jobs, by name, settings that a table can't hold, such as a `classifier`.
+    `overrides` gives jobs, by name, further settings, such as a `source` or a `classifier`.
+    `sources` holds the tables that jobs can name as their source.
     `job_types` can add further types: any dataclass that takes a DayRange and has `cells`, like PointUsageJob.
     """
 
@@ -133,6 +158,8 @@ class TrackingRun:
         notify: Callable[[str], None] | None = None,
         overrides: Mapping[str, Mapping[str, Any]] | None = None,
         job_types: Mapping[str, type] = JOB_TYPES,
+        sources: Mapping[str, Tables] | None = None,
+        job_list: Sequence[JobSettings] | None = None,
     ):
         self.tables = tables
         self.workbook = workbook
@@ -140,10 +167,13 @@ class TrackingRun:
         self._notify = notify
         self._overrides = overrides or {}
         self._job_types = job_types
+        self._sources = {None: tables, **(sources or {})}
+        self._job_list = job_list
 
-    def pending_jobs(self) -> list[JobSettings]:
-        """The settings of the jobs that this run hasn't logged yet."""
-        return [job for job in configured_jobs(self.tables) if not self.run_log.has_batch(_batch_of(job.job_name))]
+    def pending_jobs(self) -> list[tuple[int, JobSettings]]:
+        """The place in the run and the settings of each job that is still to be run."""
+        listed = configured_jobs(self.tables) if self._job_list is None else self._job_list
+        return [(place, job) for place, job in enumerate(listed) if not self.run_log.has_batch(_batch_of(job.job_name))]
 
     def run(self, max_jobs: int | None = None) -> None:
         """Run the pending jobs, or only the next `max_jobs` of them. A failure doesn't stop the others."""
@@ -151,31 +181,51 @@ class TrackingRun:
         if not self.run_log.exists():
             self._record(_LogEntry(None, "started", _now()))
             self._tell(f"Tracking run started with {len(pending)} jobs")
-        for settings in pending[:max_jobs]:
-            entry = self._attempt(settings)
-            self._record(entry, _batch_of(entry.job_name))
+        for place, settings in pending[:max_jobs]:
+            entry, is_final = self._attempt(settings, Author(self.run_log.path, place))
+            self._record(entry, _batch_of(entry.job_name) if is_final else None)
             if entry.error:
                 self._tell(f"Job {entry.job_name} failed with {entry.error}: {entry.error_detail}")
             else:
                 log.info("Job %s wrote %d days in %.2f s", entry.job_name, entry.result_days, entry.elapsed_seconds)
 
     def outcomes(self) -> DataFrame:
-        """One row per logged job."""
+        """One row per logged job, for its last attempt."""
+        last = F.max_by(F.struct("outcome", "error", "result_days", "first_day"), "started_at")
         logged = self.run_log.read().where(F.col("job_name").isNotNull())
-        return logged.select("job_name", "outcome", "error", "result_days", "first_day")
-
-    def _attempt(self, settings: JobSettings) -> _LogEntry:
-        entry, began = _LogEntry(settings.job_name, "done", _now()), time.monotonic()
+        return logged.groupBy("job_name").agg(last.alias("last")).select("job_name", "last.*")
+
+    def _attempt(self, settings: JobSettings, author: Author) -> tuple[_LogEntry, bool]:
+        """Run a job. Return its log entry, which counts the days of its first half, and whether that is final."""
+        overrides = self._overrides.get(settings.job_name, {})
+        settings = replace(settings, **{name: overrides[name] for name in overrides.keys() & _SETTINGS})
+        entry = _LogEntry(settings.job_name, "done", _now(), source=settings.source)
+        began, is_final, written = time.monotonic(), True, []
         try:
-            job = build_job(settings, self.tables, self._job_types)
-            job = replace(job, **self._overrides.get(settings.job_name, {}))
-            written = self.workbook.upsert(settings.sheet_name, job.cells(self.tables))
-            entry = replace(
-                entry, result_days=written.days, first_day=written.first_day, skipped_headers=written.skipped_headers
-            )
+            for job in self._halves(settings, {name: overrides[name] for name in overrides.keys() - _SETTINGS}):
+                with temporary_steps(self.run_log.spark):
+                    cells = job.cells(self._source_of(settings))
+                    written.append(self.workbook.upsert(settings.sheet_name, cells, author=author))
         except Exception as error:
             entry = replace(entry, outcome="failed", error=_error_code(error), error_detail=str(error))
-        return replace(entry, elapsed_seconds=time.monotonic() - began)
+            is_final = isinstance(error, InvalidJob | UnknownSheet)
+        if written:
+            skipped = sum(half.skipped_headers for half in written)
+            entry = replace(entry, result_days=written[0].days, first_day=written[0].first_day, skipped_headers=skipped)
+        return replace(entry, elapsed_seconds=time.monotonic() - began), is_final
+
+    def _halves(self, settings: JobSettings, parameters: Mapping[str, Any]) -> Iterator[jobs.ReportJob]:
+        """The job, and then its second half if it has one, so that a fault there keeps the first one's write."""
+        job = replace(build_job(settings, self.tables, self._job_types), **parameters)
+        yield job
+        if isinstance(job, jobs.PointSpendJob) and (settings.usage_start_date or settings.usage_end_date):
+            days = _days_of(settings.usage_start_date, settings.usage_end_date)
+            yield jobs.PointUsageJob(days.whole_days(), rounded=False)
+
+    def _source_of(self, settings: JobSettings) -> Tables:
+        if settings.source not in self._sources:
+            raise UnknownSource(f"the run has no source named {settings.source!r}")
+        return self._sources[settings.source]
 
     def _record(self, entry: _LogEntry, batch: Batch | None = None) -> None:
         self.run_log.append(frame_of(self.run_log.spark, [astuple(entry)], _LOG_SCHEMA), batch)

@@ -4,19 +4,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.operators.reshape import stack, unpivot_metrics
-from growthledger.operators.small import collect_at_most
+from growthledger.operators.small import frame_of
 from growthledger.storage.folders import staged
 from growthledger.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
-MAX_HEADERS = 10_000
-
 _ADDRESS = ["sheet_name", "report_day", "header"]
 
 
@@ -33,6 +32,13 @@ class Written:
     skipped_headers: int = 0
 
 
+class Author(NamedTuple):
+    """The job that writes a cell: its `place` in the order of a `run`."""
+
+    run: str
+    place: int
+
+
 def cells_of(table: DataFrame, day: str) -> DataFrame:
     """A table with one row per `day` as cells, each of its other columns being a header."""
     cells = unpivot_metrics(table, [day], [name for name in table.columns if name != day])
@@ -60,28 +66,37 @@ class Workbook:
 
     def all_cells(self) -> DataFrame:
         """The stored cells of every sheet."""
-        return self._cells.read()
+        return self._cells.read().where("report_day IS NOT NULL").select(*_ADDRESS, "cell_value")
 
     def cells(self, sheet: str) -> DataFrame:
         """The stored cells of one sheet."""
         return self.all_cells().where(F.col("sheet_name") == sheet)
 
-    def headers(self, sheet: str, new_headers: Sequence[str] = ()) -> list[str]:
-        """A sheet's stored headers and any `new_headers`, sorted. Without any it is an UnknownSheet."""
-        found = collect_at_most(self.cells(sheet).select("header").distinct(), MAX_HEADERS, "headers in a sheet")
-        if not found and not new_headers:
-            raise UnknownSheet(f"the workbook has no sheet named {sheet!r}")
-        return sorted({row.header for row in found}.union(new_headers))
+    def add_headers(self, sheet: str, headers: Sequence[str]) -> None:
+        """Give a sheet blank columns for those of the headers that it lacks. That is also how a sheet is started."""
+        wanted = frame_of(self._cells.spark, [(sheet, name) for name in headers], "sheet_name STRING, header STRING")
+        lacking = wanted.join(self._headers(sheet), "header", "left_anti")
+        if not lacking.isEmpty():
+            # A row without a day holds the place of a column that has no cells yet.
+            self._cells.overwrite(stack(self._cells.read(), lacking))
 
-    def sheet(self, sheet: str, headers: Sequence[str] | None = None) -> DataFrame:
-        """A sheet as people read it: a row per `report_day`, ascending, and a column per header."""
-        by_day = self.cells(sheet).groupBy("report_day").pivot("header", list(headers or self.headers(sheet)))
+    def sheet(self, sheet: str, first_headers: Sequence[str] = ()) -> DataFrame:
+        """A sheet as people read it: a row per `report_day`, ascending, and a column per header.
+
+        The `first_headers` lead, blank if the sheet lacks them, and all others follow in sorted order.
+        """
+        stored = {row.header for row in self._headers(sheet).distinct().collect()}
+        headers = [*first_headers, *sorted(stored.difference(first_headers))]
+        if not headers:
+            raise UnknownSheet(f"the workbook has no sheet named {sheet!r}")
+        by_day = self.cells(sheet).groupBy("report_day").pivot("header", headers)
         return by_day.agg(F.max("cell_value")).orderBy("report_day")
 
     def grid(self, sheet: str) -> DataFrame:
         """A sheet as one row for every day and header, blank cells included."""
         cells = self.cells(sheet)
-        whole = stack(cells, _under_headers(cells, self.headers(sheet)))
+        days = cells.agg(F.collect_set("report_day")).scalar()
+        whole = stack(cells, self._headers(sheet).distinct().withColumn("report_day", F.explode(days)))
         return whole.groupBy("report_day", "header").agg(F.max("cell_value").alias("cell_value"))
 
     def skipped_headers(self) -> DataFrame:
@@ -94,34 +109,58 @@ class Workbook:
         new = self.all_cells().withColumnRenamed("cell_value", "new_value")
         return old.join(new, _ADDRESS, "full").where("old_value IS DISTINCT FROM new_value")
 
-    def upsert(self, sheet: str, cells: DataFrame, new_headers: Sequence[str] = ()) -> Written:
+    def upsert(
+        self, sheet: str, cells: DataFrame, new_headers: Sequence[str] = (), author: Author | None = None
+    ) -> Written:
         """Write `cells` (`report_day`, `header`, `cell_value`) into a sheet.
 
         Every day that occurs is overwritten under every header that occurs, with 0 where the pair
         has no value. New days are added, and all other cells stay. A header that the sheet lacks is
-        skipped and recorded, unless `new_headers` lists it; that is also how a sheet is started.
+        skipped and recorded, unless `new_headers` lists it. An `author` leaves alone what a later job
+        of its own run has written, so a job can be made up for out of turn.
         """
-        headers = self.headers(sheet, new_headers)
-        known = F.col("header").isin(headers)
+        if new_headers:
+            self.add_headers(sheet, new_headers)
+        if self._headers(sheet).isEmpty():
+            raise UnknownSheet(f"the workbook has no sheet named {sheet!r}")
         with staged(cells.select("report_day", "header", F.col("cell_value").cast("double").alias("fresh"))) as fresh:
-            found = fresh.agg(
-                F.size(F.collect_set("report_day")).alias("days"),
-                F.min("report_day").alias("first_day"),
-                F.collect_set(F.when(known, F.col("header"))).alias("headers"),
-                F.count_distinct(F.when(~known, F.col("header"))).alias("skipped"),
-                F.min(F.when(~known, F.col("header"))).alias("first_skipped"),
-            ).first()
-            if found.skipped:
-                log.warning("sheet %r lacks %d header(s), starting with %r", sheet, found.skipped, found.first_skipped)
-                self._skipped.append(fresh.where(~known).select(F.lit(sheet).alias("sheet_name"), "header").distinct())
-            if found.days:
-                zero = F.when(F.col("header").isin(found.headers), 0.0)
-                rectangle = stack(_under_headers(fresh, headers).withColumn("fresh", zero), fresh.where(known))
-                merged = stack(self.all_cells(), rectangle.withColumn("sheet_name", F.lit(sheet))).groupBy(_ADDRESS)
-                self._cells.overwrite(merged.agg(F.coalesce(F.sum("fresh"), F.max("cell_value")).alias("cell_value")))
-        return Written(found.days, found.first_day, found.skipped)
-
-
-def _under_headers(cells: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Each day of `cells` once under every header."""
-    return cells.select("report_day").distinct().withColumn("header", F.explode(F.lit(list(headers))))
+            both = stack(fresh.withColumn("computed", F.lit(1)), self._headers(sheet).withColumn("known", F.lit(1)))
+            headers = both.groupBy("header").agg(
+                F.collect_set("report_day").alias("days"), *[(F.count(c) > 0).alias(c) for c in ("computed", "known")]
+            )
+            days, skipped, first_skipped = (
+                headers.select("header", "known", F.posexplode("days").alias("number", "day"))
+                .selectExpr("collect_set(day)", "count_if(NOT known AND number = 0)", "min(IF(known, NULL, header))")
+                .first()
+            )
+            if skipped:
+                log.warning("sheet %r lacks %d header(s), starting with %r", sheet, skipped, first_skipped)
+                self._skipped.append(headers.where("NOT known").select(F.lit(sheet).alias("sheet_name"), "header"))
+            if days:
+                blanks = headers.where("known").select(
+                    "header", _each_of(days).alias("report_day"), F.expr("IF(computed, 0D, NULL) AS fresh"), "known"
+                )
+                self._overlay(stack(blanks, fresh).withColumn("sheet_name", F.lit(sheet)), author)
+        return Written(len(days), min(days, default=None), skipped)
+
+    def _overlay(self, news: DataFrame, author: Author | None) -> None:
+        """Store the `fresh` values of the addresses that have a `known` row."""
+        run, place = map(F.lit, author or (None, None))
+        unsigned = news.withColumns({"run": F.lit(None).cast("string"), "place": F.lit(None).cast("int")})
+        new_values = {"cell_value": F.col("fresh"), "run": run, "place": place}
+        merged = (
+            stack(self._cells.read().withColumn("known", F.lit(True)), unsigned)
+            .groupBy(_ADDRESS)
+            .agg(F.sum("fresh").alias("fresh"), *[F.max(name).alias(name) for name in ("known", *new_values)])
+        )
+        overtaken = (F.col("run") == run) & (F.col("place") > place)
+        wins = F.isnotnull("fresh") & ~overtaken.eqNullSafe(True)
+        columns = [F.when(wins, value).otherwise(F.col(name)).alias(name) for name, value in new_values.items()]
+        self._cells.overwrite(merged.where("known").select(*_ADDRESS, *columns))
+
+    def _headers(self, sheet: str) -> DataFrame:
+        return self._cells.read().where(F.col("sheet_name") == sheet).select("header")
+
+
+def _each_of(days: Sequence[date]) -> Column:
+    return F.explode(F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>"))

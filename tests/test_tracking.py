@@ -1,13 +1,18 @@
 """The tracking run: failures, notifications, stops and the command line."""
 
 import json
+import time
+from dataclasses import dataclass
+from threading import Timer
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from growthledger.cli import WEBHOOK_VARIABLE, main
-from growthledger.plans.jobs import PointUsageJob
+from growthledger.plans.jobs import PointSpendJob, PointUsageJob
 from growthledger.plans.tracking import JOB_TYPES, TrackingRun
+from growthledger.sources.tables import Tables
 from growthledger.storage.table import StoredTable
 from growthledger.storage.workbook import Workbook
 from tests.awkward import write_tables
@@ -140,3 +145,67 @@ def test_a_run_can_land_its_tables_from_a_database(spark, tmp_path):
     main(["track", "--data", data, "--store", store, "--database", str(database), "--land"])
     assert Workbook(spark, f"{store}/workbook").sheet("points").collect() == FINAL_SHEET
     assert StoredTable(spark, f"{store}/snapshot/point_used_history").read().count() == 3
+
+
+def test_a_cancelled_job_is_made_up_for_without_overwriting_a_later_one(spark, new_run):
+    @dataclass(frozen=True)
+    class CancelledOnce(PointSpendJob):
+        def cells(self, tables):
+            if self.days.start != MARCH_1:
+                return super().cells(tables)
+            stuck = super().cells(tables).where(F.udf(lambda _: time.sleep(60), "boolean")("cell_value"))
+            Timer(2, spark.sparkContext.cancelAllJobs).start()
+            return stuck
+
+    stopped = new_run(job_types={"point_spend": CancelledOnce})
+    stopped.run()
+    assert stopped.workbook.sheet("points").collect() == [(MARCH_1, 9.0, 1.0), (MARCH_20, None, 3.0)]
+    resumed = new_run()
+    assert [job.job_name for _, job in resumed.pending_jobs()] == ["month"]
+    resumed.run()
+    assert rows_of(resumed.outcomes()) == OUTCOMES
+    assert resumed.workbook.sheet("points").collect() == FINAL_SHEET
+
+
+@pytest.mark.parametrize("faulty_source", ["unheard of", "empty folder"])
+def test_each_job_reads_its_own_source_and_fails_alone(spark, tmp_path, new_run, faulty_source):
+    other = tables_of(spark, **ROWS | {"point_used_history": [(2, 77, at("2024-03-20"))]})
+    sources = {"other": other, "empty folder": Tables.parquet(spark, str(tmp_path))}
+    run = new_run(sources=sources, overrides={"month": {"source": faulty_source}, "recent": {"source": "other"}})
+    run.run()
+    logged = rows_of(run.run_log.read().select("job_name", "source", "outcome").dropna())
+    assert logged == [("month", faulty_source, "failed"), ("recent", "other", "done")]
+    assert run.workbook.sheet("points").collect() == [(MARCH_1, 9.0, 1.0), (MARCH_20, None, 77.0)]
+
+
+def test_a_point_job_has_a_second_half_whose_failure_keeps_the_first(new_run):
+    overrides = {
+        "month": {"usage_start_date": "2024-02-01", "usage_end_date": "2024-03-01"},
+        "recent": {"usage_start_date": "soon"},
+    }
+    run = new_run(overrides=overrides)
+    run.workbook.add_headers("points", ["use_rate"])
+    run.run()
+    assert rows_of(run.outcomes())[1:] == [OUTCOMES[1], ("recent", "failed", "bad_date", 1, MARCH_20)]
+    assert run.workbook.sheet("points").collect() == [(MARCH_1, 9.0, 120 / 500, 100.0), (MARCH_20, None, None, 3.0)]
+
+
+def by_size(row):
+    return "used_amount" if row["benefit"] > 100 else None
+
+
+def test_the_command_line_takes_sources_and_python_classifiers(spark, tmp_path):
+    (tmp_path / "brand").mkdir()
+    issued = [(number, 1, 1, "USED", benefit, 0, None, at("2024-03-01")) for number, benefit in enumerate([50, 700])]
+    brand = {"coupon": [(1, "any", 1)], "issued_coupon": issued, "coupon_issued_history": [(0, "AUTO"), (1, "AUTO")]}
+    job = ("spend", 1, "used_amount", "points", "2024-03-01", "2024-03-31", None)
+    data = write_tables(tmp_path, ROWS | {"tracking_job": [job], "tracked_coupon": [("spend", 1, None)]})
+    files = {
+        "sources": {"brand": {"data": write_tables(tmp_path / "brand", brand)}},
+        "overrides": {"spend": {"source": "brand", "classifier": {"function": f"{__name__}:by_size"}}},
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(json.dumps(content))
+    store = f"{tmp_path}/store"
+    assert main(["track", "--data", data, "--store", store, *(f"--{name}={tmp_path / name}" for name in files)]) == 0
+    assert Workbook(spark, f"{store}/workbook").sheet("points").collect() == [(MARCH_1, 9.0, 700.0)]
