@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthledger.buyers.history import first_order_days
-from growthledger.functions.days import DayRange, day_literal, month_of, months_between, week_of
+from growthledger.buyers.history import first_order_days, of_buyers_in
+from growthledger.functions.days import DayRange, day_literal, month_of, months_between, through, week_of
 from growthledger.functions.measures import ratio, total, totals
 from growthledger.operators.calendar import fill_calendar
+from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.reshape import stack
+from growthledger.sources.tables import Tables, spends_against
 
 _COSTS = ("coupon_cost", "point_cost")
 
@@ -64,13 +66,23 @@ def cohort_payback(signups: DataFrame, orders: DataFrame, costs: DataFrame, as_o
     )
 
 
-def daily_scorecard(
-    signups: DataFrame, orders: DataFrame, issuances: DataFrame, costs: DataFrame, days: DayRange
-) -> DataFrame:
-    """Sign-ups, orders, buyers, revenue and incentive costs side by side for every day."""
+def daily_scorecard(tables: Tables, days: DayRange) -> DataFrame:
+    """Sign-ups, orders, buyers, revenue and incentive costs side by side for every day.
+
+    Only the rows of those days are read, and the earlier orders of their buyers, to tell who is new.
+    """
+    days = days.whole_days()
+    recent = tables.during(days, "app_user", "issued_coupon", "point_used_history")
+    signups, issuances = recent.signups.where(days.covers("signup_at")), recent.issuances.where(days.covers("got_date"))
+    orders = of_buyers_in(tables.orders.where(through("created_date", days.end)), days)
+    spends = recent["point_used_history"].where(days.covers("created_date"))
+    grants = within_ids_of(tables.campaign_grants, "identifier", spends.select("accumulated_point_id"))
+    costs = incentive_costs(tables.redemptions.where(days.covers("used_date")), spends_against(spends, grants))
+    # All that matters of a buyer's earlier orders is that there are some, so they share one day.
+    day = F.greatest("order_day", F.date_sub(day_literal(days.start), 1))
     first_day = F.min("day").over(Window.partitionBy("user_identifier"))
     buyer_days = (
-        orders.groupBy("user_identifier", F.col("order_day").alias("day"))
+        orders.groupBy("user_identifier", day.alias("day"))
         .agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
         .withColumns({"buyers": F.lit(1), "new_buyers": (F.col("day") == first_day).cast("int")})
     )

@@ -34,6 +34,11 @@ def _daily_funnel(rows: DataFrame, lag_days: str, horizons: Sequence[int], keep_
     return counts if keep_empty_cohorts else counts.where(F.col(horizon_name(min(horizons))) > 0)
 
 
+def _within_reach(orders: DataFrame, days: DayRange | None, horizons: Sequence[int]) -> DataFrame:
+    """Leave out the orders that come too late to convert any cohort. Earlier ones always matter."""
+    return orders.where(through("created_date", days.widened(after=max(0, *horizons)).end)) if days else orders
+
+
 def first_order_lags(signups: DataFrame, orders: DataFrame, days: DayRange | None = None) -> DataFrame:
     """Each member who signed up in `days`, with `first_order_day` and `lag_days`, both null without an order."""
     if days is not None:
@@ -58,7 +63,8 @@ def first_order_funnel(
     As in the sheets, a day on which nobody converted within the shortest horizon is left out,
     unless `keep_empty_cohorts` is set.
     """
-    return _daily_funnel(first_order_lags(signups, orders, days), "lag_days", horizons, keep_empty_cohorts)
+    cohorts = first_order_lags(signups, _within_reach(orders, days, horizons), days)
+    return _daily_funnel(cohorts, "lag_days", horizons, keep_empty_cohorts)
 
 
 def repeat_order_funnel(
@@ -72,7 +78,8 @@ def repeat_order_funnel(
 
     Empty cohorts are treated as in `first_order_funnel`.
     """
-    return _daily_funnel(nth_orders(orders, n, days), "gap_days", horizons, keep_empty_cohorts)
+    cohorts = nth_orders(_within_reach(orders, days, horizons), n, days)
+    return _daily_funnel(cohorts, "gap_days", horizons, keep_empty_cohorts)
 
 
 def funnel_ladder(orders: DataFrame, horizons: Sequence[int] = REORDER_HORIZONS) -> DataFrame:

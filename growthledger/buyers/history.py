@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.days import DayRange, local_day, seconds_between
+from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.quantiles import exact_percentiles
 from growthledger.operators.skew import HotKeys, find_hot_keys, join_lookup
 from growthledger.operators.timeline import along_timeline, count_before, first_after, last_before
@@ -19,6 +20,11 @@ def first_order_days(orders: DataFrame) -> DataFrame:
     return orders.groupBy("user_identifier").agg(F.min("order_day").alias("first_order_day"))
 
 
+def of_buyers_in(orders: DataFrame, days: DayRange) -> DataFrame:
+    """Thin the orders, without a shuffle, to little more than those of the buyers who ordered in `days`."""
+    return within_ids_of(orders, "user_identifier", orders.where(days.covers("created_date")).select("user_identifier"))
+
+
 def earliest_orders(orders: DataFrame, count: int) -> DataFrame:
     """The `created_date` and `order_seq` of each buyer's first `count` orders; tied orders each take a place.
 
@@ -30,7 +36,12 @@ def earliest_orders(orders: DataFrame, count: int) -> DataFrame:
 
 
 def nth_orders(orders: DataFrame, n: int, days: DayRange | None = None) -> DataFrame:
-    """Each buyer's n-th order if it lies in `days`: its `cohort_day`, and `gap_days` to the next order if any."""
+    """Each buyer's n-th order if it lies in `days`: its `cohort_day`, and `gap_days` to the next order if any.
+
+    Only the buyers who ordered in `days` are ranked, but over all of their history.
+    """
+    if days is not None:
+        orders = of_buyers_in(orders, days)
     next_time = F.lead("created_date").over(Window.partitionBy("user_identifier").orderBy("order_seq"))
     nth = earliest_orders(orders, n + 1).withColumn("next_time", next_time).where(F.col("order_seq") == n)
     if days is not None:

@@ -1,4 +1,4 @@
-"""Ready-made buyer reports over the Parquet tables in `data_dir`."""
+"""Ready-made buyer reports over the Parquet tables in `data_dir`. Where `days` is None, they cover all days."""
 
 from datetime import date
 
@@ -8,17 +8,18 @@ from growthledger.buyers import activity, economics, funnels, history, targeting
 from growthledger.functions.days import DayRange
 from growthledger.periods import AS_OF, HISTORY, REPORTING_PERIOD
 from growthledger.sources.tables import Tables
+from growthledger.storage.export import export_parquet
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 
 
-def first_order_funnel(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+def first_order_funnel(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Per sign-up day, the members who placed a first order within 4, 7 and 10 days."""
     tables = Tables.parquet(spark, data_dir)
     return funnels.first_order_funnel(tables.signups, tables.orders, days)
 
 
-def repeat_order_funnel(spark: SparkSession, data_dir: str, days: DayRange = HISTORY, n: int = 1) -> DataFrame:
+def repeat_order_funnel(spark: SparkSession, data_dir: str, days: DayRange | None = None, n: int = 1) -> DataFrame:
     """Per day of their n-th order, the buyers who came back within 4, 7, 10 and 14 days."""
     return funnels.repeat_order_funnel(Tables.parquet(spark, data_dir).orders, n, days)
 
@@ -111,11 +112,10 @@ def buyer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def lapsed_buyer_audience(
     spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store the win-back audience in place of the previous one: lapsed members without a usable coupon."""
+    """Export the win-back audience, lapsed members without a usable coupon, as Parquet to `<store>/current`."""
     tables = Tables.parquet(spark, data_dir)
-    audience = StoredTable(spark, store or work_folder(spark, "win-back-audience"))
-    audience.overwrite(targeting.lapsed_buyers(tables.members, tables.orders, tables["issued_coupon"], as_of))
-    return audience.read()
+    audience = targeting.lapsed_buyers(tables.members, tables.orders, tables["issued_coupon"], as_of)
+    return export_parquet(audience, store or work_folder(spark, "win-back-audience"))
 
 
 def acquisition_cost_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +134,4 @@ def cohort_payback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def daily_growth_scorecard(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
     """Sign-ups, orders, revenue, coupon spend and point spend for every day."""
-    tables = Tables.parquet(spark, data_dir)
-    costs = economics.incentive_costs(tables.redemptions, tables.campaign_spends)
-    return economics.daily_scorecard(tables.signups, tables.orders, tables.issuances, costs, days)
+    return economics.daily_scorecard(Tables.parquet(spark, data_dir), days)

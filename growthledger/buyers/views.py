@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.buyers import activity, funnels, history
-from growthledger.functions.days import DayRange
-from growthledger.functions.days import local_day, month_of, week_of
-from growthledger.operators.calendar import fill_calendar
-from growthledger.periods import HISTORY, REPORTING_PERIOD
+from growthledger.functions.days import DayRange, local_day, month_of, week_of
+from growthledger.operators.calendar import days_spanned, fill_calendar
+from growthledger.periods import REPORTING_PERIOD
 from growthledger.sources.tables import Tables
 
 
@@ -28,9 +27,10 @@ def order_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.withColumns({"order_day": day, "order_week": week_of(day), "order_month": month_of(day)})
 
 
-def daily_orders(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
-    """Orders and revenue for every day, with zeros on the days when nothing was sold."""
-    by_day = Tables.parquet(spark, data_dir).orders.groupBy(F.col("order_day").alias("report_day"))
+def daily_orders(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
+    """Orders and revenue for every day, by default from the first order to the last, with zeros on idle days."""
+    orders = Tables.parquet(spark, data_dir).orders
+    by_day, days = orders.groupBy(F.col("order_day").alias("report_day")), days or days_spanned(orders, "order_day")
     return fill_calendar(by_day.agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue")), days)
 
 

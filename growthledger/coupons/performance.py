@@ -25,19 +25,19 @@ def usage_rollup(issuances: DataFrame, coupons: DataFrame) -> DataFrame:
     """Issuance, use and exact distinct users per month, group and coupon, with subtotals and a grand total.
 
     Every grain is first grouped with the user, which spreads even the grand total over all tasks.
+    Only the sums of the finest grain are copied for the coarser ones, not the coupons themselves.
     """
     keys = _GRAINS["coupon"]
     grain = F.get(F.lit(list(_GRAINS)), sum(F.grouping(key).cast("int") for key in keys))
+    finest = issuances.groupBy(month_of("issued_day").alias("issue_month"), "coupon_identifier", "user_identifier").agg(
+        F.count("*").alias("issued_count"),
+        F.count_if(is_used()).alias("used_count"),
+        total("benefit", is_used()).alias("used_amount"),
+    )
     per_user = (
-        with_definition(issuances, coupons.drop("name"))
-        .withColumn("issue_month", month_of("issued_day"))
+        with_definition(finest, coupons.drop("name"))
         .groupingSets([[*columns, "user_identifier"] for columns in _GRAINS.values()], *keys, "user_identifier")
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("issued_count"),
-            F.count_if(is_used()).alias("used_count"),
-            total("benefit", is_used()).alias("used_amount"),
-        )
+        .agg(grain.alias("grain"), *totals("issued_count", "used_count", "used_amount"))
     )
     return per_user.groupBy("grain", *keys).agg(
         *totals("issued_count", "used_count", "used_amount"),

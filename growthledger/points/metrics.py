@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.functions.days import DayRange, day_literal, local_day, month_of, try_parse_day
-from growthledger.functions.measures import ratio, rounded_ratio, total, totals
+from growthledger.functions.measures import or_zero, ratio, rounded_ratio, total, totals
 from growthledger.operators.calendar import fill_calendar, on_each_day
 from growthledger.operators.distinct import aggregate_with_users
+from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.reshape import stack
 from growthledger.operators.skew import join_lookup
 from growthledger.operators.timeline import along_timeline, sum_before
@@ -25,13 +26,17 @@ def recent_grants(grants: DataFrame, days: DayRange, lookback_days: int = LOOKBA
 
 
 def reported_spends(
-    spends: DataFrame, grants: DataFrame, days: DayRange, lookback_days: int = LOOKBACK_DAYS
+    spends: DataFrame, grants: DataFrame, days: DayRange | None, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The spends in `days` that draw on a recent grant."""
+    """The spends in `days` that draw on a recent grant. Over all days, every dated grant is recent."""
+    if days is None:
+        return spends_against(spends, grants.where("date IS NOT NULL"))
     return spends_against(spends.where(days.covers("created_date")), recent_grants(grants, days, lookback_days))
 
 
-def daily_spend(spends: DataFrame, grants: DataFrame, days: DayRange, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def daily_spend(
+    spends: DataFrame, grants: DataFrame, days: DayRange | None = None, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Points spent per day out of recent grants.
 
     The lookback counts from the start of the range, so a day's total depends on the range asked for:
@@ -97,10 +102,12 @@ def grant_redemption(grants: DataFrame, spends: DataFrame) -> DataFrame:
     return daily.withColumn("use_rate", ratio("used_points", "granted_points"))
 
 
-def daily_use_rate(grants: DataFrame, spends: DataFrame, days: DayRange) -> DataFrame:
-    """Per grant day in `days`, the share of its points that has been spent so far, rounded for the sheet."""
-    by_day = _with_net_spend(grants.where(days.covers("date")), spends).groupBy("grant_day")
-    return by_day.agg(rounded_ratio(total("net_spend"), total("amount")).alias("use_rate"))
+def daily_use_rate(grants: DataFrame, spends: DataFrame, days: DayRange, rounded: bool = True) -> DataFrame:
+    """Per grant day in `days`, the share of its points that has been spent so far; 0 if it granted none."""
+    granted = grants.where(days.covers("date"))
+    by_day = _with_net_spend(granted, within_ids_of(spends, _GRANT, granted.select("identifier"))).groupBy("grant_day")
+    spent, amount = total("net_spend"), total("amount")
+    return by_day.agg((rounded_ratio(spent, amount) if rounded else or_zero(ratio(spent, amount))).alias("use_rate"))
 
 
 def daily_liability(grants: DataFrame, spends: DataFrame, days: DayRange) -> DataFrame:

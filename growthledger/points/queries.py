@@ -1,4 +1,4 @@
-"""Ready-made point reports over the Parquet tables in `data_dir`."""
+"""Ready-made point reports over the Parquet tables in `data_dir`. Where `days` is None, they cover all days."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from growthledger.points import metrics
 from growthledger.sources.tables import Tables
 
 
-def point_spend(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+def point_spend(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Campaign points spent per day."""
     tables = Tables.parquet(spark, data_dir)
     return metrics.daily_spend(tables["point_used_history"], tables.campaign_grants, days)

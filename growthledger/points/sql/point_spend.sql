@@ -1,6 +1,5 @@
 -- uses: campaign_spend
 SELECT used_day, coalesce(sum(used_point), 0)::BIGINT AS used_amount
 FROM campaign_spend
-WHERE created_date BETWEEN '2023-11-30 15:00:00' AND '2024-07-14 14:59:59'
-  AND granted_at BETWEEN '2023-11-22 15:00:00' AND '2024-07-14 14:59:59'
+WHERE granted_at IS NOT NULL
 GROUP BY used_day

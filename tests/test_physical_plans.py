@@ -7,14 +7,20 @@ import pytest
 from growthledger.buyers import queries as buyers
 from growthledger.coupons import queries as coupons
 from growthledger.coupons import views
+from growthledger.functions.days import DayRange
+from growthledger.maintenance.snapshot import Snapshot
+from growthledger.plans.jobs import PointSpendJob, PointUsageJob
 from growthledger.points import queries as points
-from tests.support import plan_of, settings
+from growthledger.sources.tables import Tables
+from tests.support import plan_of, rows_of, settings, shuffled_rows
+
+WEEK = DayRange.parse("2024-03-04", "2024-03-10")
 
 
 @pytest.fixture
 def plan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield lambda query: plan_of(query(spark, small_dir))
+        yield lambda query, *days: plan_of(query(spark, small_dir, *days))
 
 
 def scans(plan, table):
@@ -27,13 +33,13 @@ def scans(plan, table):
         (coupons.coupon_spend, "issued_coupon", ["EqualTo(status,USED)", "GreaterThanOrEqual(used_date,"]),
         (coupons.coupon_usage_rate, "issued_coupon", ["GreaterThanOrEqual(got_date,", "LessThanOrEqual(got_date,"]),
         (buyers.first_order_funnel, "app_user", ["EqualTo(level,1)", "GreaterThanOrEqual(created_date,"]),
-        (buyers.repeat_order_funnel, "user_order", ["EqualTo(kind,0)", "GreaterThan(status,1)"]),
+        (buyers.repeat_order_funnel, "user_order", ["EqualTo(kind,0)", "GreaterThan(status,1)", "LessThan(created"]),
         (points.point_spend, "point_grant", ["EqualTo(status,11)", "GreaterThanOrEqual(date,"]),
         (points.point_spend, "point_used_history", ["GreaterThanOrEqual(created_date,"]),
     ],
 )
 def test_each_table_is_scanned_once_with_its_filters(plan, query, table, pushed):
-    (scan,) = scans(plan(query), table)
+    (scan,) = scans(plan(query, WEEK), table)
     assert all(condition in scan for condition in pushed)
 
 
@@ -61,3 +67,39 @@ def test_a_python_classifier_runs_once_and_only_on_aggregated_rows(plan):
 def test_the_sorted_report_is_sorted(spark, small_dir):
     rows = views.spend_by_label(spark, small_dir).collect()
     assert rows == sorted(rows)
+
+
+def test_the_scorecard_pushes_its_dates_into_every_dated_scan(plan):
+    scorecard = plan(buyers.daily_growth_scorecard, WEEK)
+    recent = [scan for table in ("app_user", "issued_coupon", "point_used_history") for scan in scans(scorecard, table)]
+    assert len(recent) == 4 and all("_date,2024-03-03T15:00)" in scan for scan in recent)
+    assert all("_date,2024-03-10T15:00)" in scan for scan in recent + scans(scorecard, "user_order"))
+
+
+def point_use_rate(spark, data_dir, days):
+    return PointUsageJob(days).cells(Tables.parquet(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "large_table", "share"),
+    [
+        (buyers.first_order_funnel, "user_order", 0.1),
+        (buyers.repeat_order_funnel, "user_order", 0.1),
+        (buyers.daily_growth_scorecard, "user_order", 0.15),
+        (coupons.coupon_spend, "coupon_issued_history", 0.1),
+        (point_use_rate, "point_used_history", 0.1),
+    ],
+)
+def test_a_week_shuffles_little_of_a_large_table_and_gives_the_same(spark, large_dir, query, large_table, share):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffled:
+        rows = rows_of(query(spark, large_dir, WEEK))
+    assert 0 < sum(shuffled) < share * Tables.parquet(spark, large_dir)[large_table].count()
+    assert rows == rows_of(query(spark, large_dir, WEEK)) != []
+
+
+def test_a_job_on_a_snapshot_reads_only_the_months_that_it_needs(spark, small_dir, tmp_path):
+    source, snapshot, job = Tables.parquet(spark, small_dir), Snapshot(spark, str(tmp_path)), PointSpendJob(WEEK)
+    snapshot.load(source)
+    cells = job.cells(snapshot.in_place_of(source))
+    assert set(re.findall("load_month=([0-9-]+)", " ".join(cells.inputFiles()))) == {"2024-02-01", "2024-03-01"}
+    assert rows_of(cells) == rows_of(job.cells(source))
