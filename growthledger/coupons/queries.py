@@ -1,26 +1,26 @@
-"""Ready-made coupon reports over the Parquet tables in `data_dir`."""
+"""Ready-made coupon reports over the Parquet tables in `data_dir`. Where `days` is None, they cover all days."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthledger.coupons import audience, labels, orders, performance, reports, selection
+from growthledger.coupons import audience, labels, liability, orders, performance, reports, selection, trials
 from growthledger.coupons.selection import CouponSelector, listed_coupons, listed_groups
 from growthledger.functions.days import DayRange
-from growthledger.periods import AS_OF, HISTORY, MONITORED_PERIOD, REPORTING_PERIOD
+from growthledger.periods import AS_OF, MONITORED_PERIOD, REPORTING_PERIOD
 from growthledger.sources.tables import Tables
 from growthledger.storage.folders import work_folder
 from growthledger.storage.table import StoredTable
 
 
-def coupon_spend(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+def coupon_spend(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Redeemed value per day, with a column per coupon category."""
     tables = Tables.parquet(spark, data_dir)
     detail = reports.spend_detail(tables.redemptions, tables["coupon"], tables["coupon_issued_history"], days)
     return reports.spend_matrix(detail, labels.BY_TERMS, labels.TERM_LABELS)
 
 
-def coupon_usage_rate(spark: SparkSession, data_dir: str, days: DayRange = HISTORY) -> DataFrame:
+def coupon_usage_rate(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Coupons issued per day and the share used, with five columns per coupon category."""
     tables = Tables.parquet(spark, data_dir)
     detail = reports.issuance_detail(tables.issuances, tables["coupon"], tables["coupon_issued_history"], days)
@@ -153,3 +153,30 @@ def coupon_group_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of the orders that each group's coupons were used on, against what the coupons cost."""
     tables = Tables.parquet(spark, data_dir)
     return orders.group_return(tables.redemptions, tables["coupon"], tables.orders)
+
+
+def coupon_liability_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The value and number of coupons that can still be redeemed, and their holders, at the end of every day."""
+    tables = Tables.parquet(spark, data_dir)
+    return liability.daily_liability(tables.issuances, tables["issued_coupon_validity"], as_of)
+
+
+def campaign_holdout_draw(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    group: int = 20,
+    holdout_share: float = 0.2,
+    seed: int = 0,
+) -> DataFrame:
+    """Store a draw of the members not yet in a group's trial into its two arms, balanced by their past orders."""
+    tables = Tables.parquet(spark, data_dir)
+    candidates = trials.undrawn_members(tables.members, tables.orders, tables["campaign_assignment"], group)
+    draws = StoredTable(spark, store or work_folder(spark, "trial-draws"))
+    return trials.draw_arms(candidates, draws, group, holdout_share, seed)
+
+
+def coupon_holdout_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each campaign's extra orders within 14 days, measured against its randomized holdout."""
+    tables = Tables.parquet(spark, data_dir)
+    return trials.holdout_lift(tables["campaign_assignment"], tables.members, tables.orders, as_of)
