@@ -6,6 +6,8 @@ form given the coupons' effects, which leaves one equation per coupon. Those are
 gradients without ever forming their matrix, and every vector stays a DataFrame.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from growthledger.functions.measures import ratio
 from growthledger.operators.skew import join_lookup
 from growthledger.storage.folders import cached, materialize
 
-MAX_ITERATIONS = 200
+# The solver gives up only if this many steps in a row bring it no closer than it has already been.
+PATIENCE = 25
 
 _COUPON = "coupon_identifier"
 
@@ -56,7 +59,8 @@ def _solve(equations: DataFrame, holdings: DataFrame, penalty: float, tolerance:
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / F.col("diagonal")
     state, previous_norm = equations.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), 1.0
-    for _ in range(MAX_ITERATIONS):
+    least_norm, idle_steps = math.inf, 0
+    while idle_steps < PATIENCE:
         # The matrix is diagonally dominant with no positive entry off the diagonal, so this bounds every error.
         error, norm = state.agg(F.max(F.abs(residual) / F.col("row_sum")), F.sum(residual * scaled)).first()
         if error is None or error <= tolerance:
@@ -65,8 +69,9 @@ def _solve(equations: DataFrame, holdings: DataFrame, penalty: float, tolerance:
         state = materialize(_with_image(state, holdings, penalty))
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-        previous_norm = norm
-    raise ArithmeticError(f"coupon effects did not come within {tolerance} in {MAX_ITERATIONS} iterations")
+        idle_steps = 0 if norm < least_norm else idle_steps + 1
+        previous_norm, least_norm = norm, min(norm, least_norm)
+    raise ArithmeticError(f"rounding errors keep the coupon effects from coming within {tolerance}")
 
 
 def _with_image(state: DataFrame, holdings: DataFrame, penalty: float) -> DataFrame:

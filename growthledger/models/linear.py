@@ -6,11 +6,11 @@ from typing import Literal
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.functions.days import as_column
-from growthledger.storage.folders import staged
+from growthledger.storage.folders import CURRENT, Folder, staged
 
 # A light penalty on the coefficients, which keeps rare categories and redundant features from running off.
 RIDGE = 0.001
@@ -35,7 +35,7 @@ def train(
     categories: Sequence[str] = (),
     offset: str | None = None,
 ) -> None:
-    """Fit a model and store it at `path`, which must be new.
+    """Fit a model and store it under `path`, in place of any earlier one.
 
     Reweighted least squares needs only a handful of passes over the examples. They are joined by
     one blank example of each outcome, a prior that keeps the fit defined however few there are.
@@ -53,9 +53,15 @@ def train(
     regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=RIDGE, tol=1e-3)
     stages.append(regression.setOffsetCol(offset) if offset else regression)
     with staged(examples.select(F.col(label).cast("double"), *numeric, *categories).union(prior)) as training:
-        Pipeline(stages=stages).fit(training).save(path)
+        save_model(Pipeline(stages=stages).fit(training), path)
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a model as the current version under `path`."""
+    with Folder(SparkSession.active(), path).next_version() as version:
+        model.save(version)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
-    """Add the `prediction` of the model stored at `path`: a probability, or an expected count."""
-    return PipelineModel.load(path).transform(rows)
+    """Apply the current model under `path`. A linear one adds a `prediction`: a probability, or a mean count."""
+    return PipelineModel.load(f"{path}/{CURRENT}").transform(rows)

@@ -1,14 +1,18 @@
-"""Markov chains over members' histories. Spark counts the transitions; the few states are solved with NumPy."""
+"""Markov chains over members' histories: which coupon groups lead to a first order, and how buyers come and go."""
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.coupons.joins import GROUP, with_group
 from growthledger.functions.days import day_literal, week_of, weeks_between
+from growthledger.functions.measures import ratio
 from growthledger.operators.reshape import stack
+from growthledger.operators.skew import shuffle_tasks
 from growthledger.operators.small import collect_at_most, frame_of
 from growthledger.operators.timeline import along_timeline, first_after, last_before
 from growthledger.storage.folders import materialize
@@ -17,8 +21,11 @@ BUYER_STATES = ("prospect", "active", "cooling", "lapsed")
 PROSPECT, ACTIVE, COOLING, LAPSED = range(len(BUYER_STATES))
 COOLING_WEEKS = 2
 
-# The attribution chain is inverted as one dense matrix over the groups.
-MAX_GROUPS = 1_000
+# A task solves the attribution chain for at least this many groups, so that few groups take few copies of it.
+GROUPS_PER_TASK = 64
+
+# The solver keeps this many search directions, each a number per group, before it starts afresh.
+_DIRECTIONS = 64
 
 
 def group_transitions(signups: DataFrame, orders: DataFrame, issuances: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -50,36 +57,61 @@ def removal_effects(transitions: DataFrame) -> DataFrame:
     """Per group: the share of conversions that the chain loses without it, and its share of all such effects.
 
     What is lost is the chance of ever entering the group times the chance of converting from there.
-    One inverse, the chain's expected visits, gives both for every group.
+    One sparse linear system per group gives both. The groups are dealt out to tasks, each of which
+    gets a copy of the transition counts.
     """
-    counted = collect_at_most(transitions, (MAX_GROUPS + 2) ** 2, "kinds of transition")
-    groups = sorted({row[GROUP] for row in counted} - {None})
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"expected at most {MAX_GROUPS:,} coupon groups")
-    state = {group: number for number, group in enumerate([None, *groups])}
-    moves, wins, departures = np.zeros((len(state), len(state))), np.zeros(len(state)), np.zeros(len(state))
-    for previous, group, converted, steps in counted:
-        departures[state[previous]] += steps
-        if group is not None:
-            moves[state[previous], state[group]] += steps
-        elif converted:
-            wins[state[previous]] += steps
-
-    per_departure = 1 / np.maximum(departures, 1)
-    visits = np.linalg.inv(np.eye(len(state)) - moves * per_departure[:, None])
-    converts = visits @ (wins * per_departure)
-    lost = visits[0] / np.diag(visits) * converts
-    lost = np.where(lost > np.finfo(float).eps, lost, 0.0)[1:]
-    rows = [
-        (group, int(touches), _share(loss, converts[0]), _share(loss, lost.sum()))
-        for group, touches, loss in zip(groups, departures[1:], lost, strict=True)
-    ]
-    schema = f"{GROUP} BIGINT, touches BIGINT, removal_effect DOUBLE, credit_share DOUBLE"
-    return frame_of(transitions.sparkSession, rows, schema)
-
-
-def _share(part: float, whole: float) -> float | None:
-    return float(part / whole) if whole else None
+    counted = materialize(transitions)
+    groups, conversions = counted.selectExpr("count(DISTINCT previous)", "sum(IF(converted, steps, 0))").first()
+    shares = min(groups // GROUPS_PER_TASK + 1, shuffle_tasks(transitions.sparkSession))
+
+    def solve_share(steps: pa.Table) -> pa.Table:
+        return _lost_conversions(steps, slice(steps["share"][0].as_py(), None, shares))
+
+    copies = counted.dropna(subset="previous").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    # A fixed number of partitions, or adaptive execution would merge these small but slow groups into one task.
+    by_share = copies.repartition(4 * shares, "share").groupBy("share")
+    losses = materialize(by_share.applyInArrow(solve_share, f"{GROUP} BIGINT, touches BIGINT, lost DOUBLE"))
+    all_lost = losses.agg(F.sum("lost")).scalar()
+    effects = {"removal_effect": ratio("lost", F.lit(conversions or 0)), "credit_share": ratio("lost", all_lost)}
+    return losses.withColumns(effects).drop("lost")
+
+
+def _lost_conversions(steps: pa.Table, share: slice) -> pa.Table:
+    """For a share of the groups, in id order, the expected conversions that pass through each."""
+    groups, sources = np.unique(steps["previous"].to_numpy(), return_inverse=True)
+    counts, onward = steps["steps"].to_numpy(), steps[GROUP].is_valid().to_numpy()
+    visits = np.bincount(sources, counts)
+    wins = np.bincount(sources, counts * steps["converted"].fill_null(False).to_numpy())
+    sources, targets = sources[onward], np.searchsorted(groups, steps[GROUP].drop_null().to_numpy())
+    # Every group is left as often as it is entered, so scaled like this the system is positive definite.
+    flows = counts[onward] / np.sqrt(visits[sources] * visits[targets])
+
+    def unexplained(stays: np.ndarray) -> np.ndarray:
+        return stays - np.bincount(targets, flows * stays[sources], len(groups))
+
+    lost = []
+    for group in range(len(groups))[share]:
+        # Up to that scale, the expected visits to every group on a path that starts in this one.
+        stays = _solve(unexplained, np.arange(len(groups)) == group)
+        lost.append(np.sqrt(visits[group]) / stays[group] * (stays @ (wins / np.sqrt(visits))))
+    return pa.table({GROUP: groups[share], "touches": visits[share].astype(np.int64), "lost": np.maximum(lost, 0.0)})
+
+
+def _solve(times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite, unsymmetric system by generalized conjugate residuals (Eisenstat et al., 1983)."""
+    solution, residual = np.zeros(len(target)), target.astype(float)
+    directions, images, kept = np.empty((_DIRECTIONS, len(target))), np.empty((_DIRECTIONS, len(target))), 0
+    while np.linalg.norm(residual) > 1e-13:
+        image = times_matrix(residual)
+        overlaps = images[:kept] @ image
+        image -= overlaps @ images[:kept]
+        length = np.linalg.norm(image)
+        directions[kept], images[kept] = (residual - overlaps @ directions[:kept]) / length, image / length
+        step = images[kept] @ residual
+        solution += step * directions[kept]
+        residual -= step * images[kept]
+        kept = (kept + 1) % _DIRECTIONS
+    return solution
 
 
 def _state_in(week: Column) -> Column:

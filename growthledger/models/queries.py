@@ -1,7 +1,7 @@
 """Ready-made models over the Parquet tables in `data_dir`.
 
 Predictions are back-tests: they learn from earlier days only and stand next to what then happened.
-A model is kept at `store`, which must not exist yet; by default that is a new folder.
+A model is kept under `store`, by default a new folder. Training again replaces it there.
 """
 
 from datetime import date, timedelta

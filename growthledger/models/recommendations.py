@@ -2,20 +2,17 @@
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.coupons.audience import shared_users
 from growthledger.coupons.joins import GROUP, with_group
 from growthledger.functions.days import day_literal, through
-from growthledger.operators.small import collect_at_most
+from growthledger.functions.measures import totals
+from growthledger.operators.reshape import stack
+from growthledger.operators.skew import join_lookup
 from growthledger.storage.folders import materialize
 
-# The model is a square matrix over the groups that every scoring task holds: 32 MB at this size.
-MAX_GROUPS = 2_000
-
 # Added to both the seen and the expected users in common, so that a lift from few users stays near 1.
 LIFT_SMOOTHING = 10
 
@@ -27,7 +24,8 @@ def recommend_groups(
 
     The score is a naive Bayes log-odds. Its prior is the rate at which the group won new users in the
     `recent_days`, which fades for ended campaigns and one-time offers. Each group that the user has
-    redeemed multiplies that by how much more often than by chance the two share users.
+    redeemed multiplies that by how much more often than by chance the two share users, if they share any.
+    Users with the same basket of groups are scored once, and the model stays a table.
     """
     known = with_group(redemptions.where(through("used_date", last_day)), coupons).dropna(subset="user_identifier")
     long_ago = F.datediff(day_literal(last_day), "used_day") >= recent_days
@@ -37,42 +35,49 @@ def recommend_groups(
             F.collect_set(F.when(long_ago, F.col(GROUP))).alias("established"),
         )
     )
-    per_group = (
-        users.withColumn(GROUP, F.explode("basket"))
-        .groupBy(GROUP)
-        .agg(F.count("*"), F.count_if(F.array_contains("established", F.col(GROUP))))
-    )
-    counts = sorted(collect_at_most(per_group, MAX_GROUPS, "coupon groups"))
-    groups, audience, established = np.array(counts, dtype=np.int64).reshape(-1, 3).T
-    everyone = max(users.count(), 1)
-
-    in_common = np.zeros((len(groups), len(groups)))
-    pairs = shared_users(users.groupBy("basket").agg(F.count("*").alias("users"))).toArrow()
-    first, second, shared = (column.to_numpy() for column in pairs.columns)
-    in_common[np.searchsorted(groups, first), np.searchsorted(groups, second)] = shared
-    by_chance = np.outer(audience / everyone, audience)
-    evidence = np.log((in_common + in_common.T + LIFT_SMOOTHING) / (by_chance + LIFT_SMOOTHING))
-    prior = np.log((audience - established + 1) / (everyone - established + 2))
+    everyone, largest_basket = users.agg(F.count("*"), F.max(F.size("basket"))).first()
+    audience, established = F.count("*"), F.count_if(F.array_contains("established", F.col(GROUP)))
+    prior = F.log((audience - established + 1) / (everyone - established + 2))
+    groups = users.withColumn(GROUP, F.explode("basket")).groupBy(GROUP)
+    groups = materialize(groups.agg(audience.alias("audience"), prior.alias("prior")))
 
-    best = _best_groups(F.col("basket"), groups, prior, evidence, places)
-    return users.select("user_identifier", F.inline(best))
+    basket_id = F.md5(F.to_json("basket")).alias("basket_id")
+    baskets = materialize(users.groupBy("basket").agg(F.count("*").alias("users")).select("*", basket_id))
+    held = baskets.select("basket_id", F.explode("basket").alias("held"))
+    votes = stack(
+        held.join(_evidence(baskets, groups, everyone), "held").drop("held"),
+        _favourites(baskets, groups.orderBy(F.desc("prior"), GROUP).limit((largest_basket or 0) + places), places),
+        held.select("basket_id", F.col("held").alias(GROUP), F.lit(True).alias("redeemed")),
+    )
+    candidates = votes.groupBy("basket_id", GROUP).agg(*totals("evidence"), F.max("redeemed").alias("redeemed"))
+    scored = candidates.where("redeemed IS NULL").join(groups, GROUP).withColumn("score", F.expr("prior + evidence"))
+    best = (
+        scored.withColumn("place", F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("score"), GROUP)))
+        .where(F.col("place") <= places)
+        .groupBy("basket_id")
+        .agg(F.collect_list(F.struct("place", GROUP, "score")).alias("best"))
+    )
+    suggested = join_lookup(users.select("user_identifier", basket_id), materialize(best), "basket_id")
+    return suggested.select("user_identifier", F.inline("best"))
 
 
-def _best_groups(basket: Column, groups: np.ndarray, prior: np.ndarray, evidence: np.ndarray, places: int) -> Column:
-    """The top `places` groups outside each basket, scoring a whole Arrow batch by one matrix product."""
+def _evidence(baskets: DataFrame, groups: DataFrame, everyone: int) -> DataFrame:
+    """For each `held` group and each group that shares users with it, the log of their smoothed lift."""
+    audiences = groups.select(GROUP, "audience")
+    by_chance = F.col("audience_a") / max(everyone, 1) * F.col("audience_b")
+    lift = (F.col("shared_users") + LIFT_SMOOTHING) / (by_chance + LIFT_SMOOTHING)
+    return materialize(
+        shared_users(baskets)
+        .join(audiences.toDF("group_a", "audience_a"), "group_a")
+        .join(audiences.toDF("group_b", "audience_b"), "group_b")
+        # Decimals add up to the same in any order, so equal candidates stay tied.
+        .withColumn("evidence", F.log(lift).cast("decimal(8, 6)"))
+        .selectExpr(f"stack(2, group_a, group_b, group_b, group_a) AS (held, {GROUP})", "evidence")
+    )
 
-    @F.arrow_udf(f"array<struct<place: int, {GROUP}: bigint, score: double>>")
-    def rank(baskets: pa.Array) -> pa.Array:
-        held = np.zeros((len(baskets), len(groups)), dtype=bool)
-        owner = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
-        held[owner, np.searchsorted(groups, baskets.flatten().to_numpy())] = True
-        scores = np.where(held, -np.inf, prior + held @ evidence)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-        is_candidate = ~np.take_along_axis(held, best, axis=1)
-        user, place = np.nonzero(is_candidate)
-        chosen = best[user, place]
-        fields = [(place + 1).astype(np.int32), groups[chosen], scores[user, chosen]]
-        offsets = np.concatenate([[0], is_candidate.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["place", GROUP, "score"]))
 
-    return rank(basket)
+def _favourites(baskets: DataFrame, leading_groups: DataFrame, places: int) -> DataFrame:
+    """For each basket, enough of the groups with the best priors that `places` of them lie outside it."""
+    ranked = leading_groups.select(GROUP, F.row_number().over(Window.orderBy(F.desc("prior"), GROUP)).alias("rank"))
+    wanted = baskets.select("basket_id", F.explode(F.sequence(F.lit(1), F.size("basket") + places)).alias("rank"))
+    return join_lookup(wanted, materialize(ranked), "rank").drop("rank")

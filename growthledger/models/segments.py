@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.buyers.targeting import buyer_profiles, with_coupon_counts
+from growthledger.models.linear import predict, save_model
 from growthledger.storage.folders import materialize
 
 TRAITS = ("recency_days", "frequency", "monetary", "coupons_used")
@@ -35,5 +36,5 @@ def segment_buyers(orders: DataFrame, issued: DataFrame, as_of: date, model_path
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1),
     ]
-    Pipeline(stages=stages).fit(placed).save(model_path)
-    return PipelineModel.load(model_path).transform(placed).select(*buyers.columns, "segment")
+    save_model(Pipeline(stages=stages).fit(placed), model_path)
+    return predict(placed, model_path).select(*buyers.columns, "segment")

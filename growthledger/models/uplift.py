@@ -2,69 +2,105 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthledger.coupons.joins import GROUP, with_group
 from growthledger.coupons.measures import is_used
-from growthledger.functions.days import day_literal, week_of, weeks_between
-from growthledger.functions.measures import ratio, total, totals
+from growthledger.functions.days import day_literal, local_day, seconds_between, start_of_day
+from growthledger.functions.measures import or_zero, ratio, total, totals
 from growthledger.operators.reshape import stack
 from growthledger.storage.folders import materialize
 
 # The issue kinds by which the service hands out a coupon. A member who fetches one was about to order anyway.
 PUSHED_KINDS = ("AUTO", "MANUAL")
 
-_STRATUM = ["week", "tenure", "habit"]
-_SUMS = ("members", "orders", "squares")
+_LAST_BAND = 8
+_STRATUM = ["day", "tenure", "habit"]
+_SUMS = ("members", "same_day", "later", "squares")
 
 
 def _band(count: Column) -> Column:
     """0, 1, 2 to 3, 4 to 7 and so on, as 0, 1, 2, 3, up to a last open band."""
-    return F.least(F.ceil(F.log2(count + 1)), F.lit(5))
+    return F.when(count > 0, F.least(F.length(F.bin(count)), F.lit(_LAST_BAND))).otherwise(0)
 
 
-def _member_weeks(
-    members: DataFrame, orders: DataFrame, pushed: DataFrame, habit_weeks: int, outcome_weeks: int
+def _minute_of_day(time: str) -> Column:
+    return (seconds_between(start_of_day(local_day(time)), time) / 60).cast("int")
+
+
+def _shares_still_to_come(orders: DataFrame) -> Column:
+    """An array of the share of a day's orders that are usually placed from each of its minutes on, and a last 0."""
+    placed = np.zeros(24 * 60 + 1)
+    for minute, count in orders.groupBy(_minute_of_day("created_date")).count().collect():
+        placed[minute] = count
+    shares = np.cumsum(placed[::-1])[::-1] / max(placed.sum(), 1)
+    return F.split(F.lit(",".join(map(str, shares))), ",").cast("array<double>")
+
+
+def _stretches(
+    members: DataFrame, orders: DataFrame, gifts: DataFrame, habit_days: int, outcome_days: int
 ) -> DataFrame:
-    """The weeks in or near which a member ordered or got coupons: their stratum, `orders` and coupon `gifts`."""
-    weekly_orders = orders.groupBy("user_identifier", week_of("order_day").alias("order_week")).count()
-    around_orders = weekly_orders.withColumn(
-        "weeks_later", F.explode(F.sequence(F.lit(1 - outcome_weeks), F.lit(habit_weeks)))
-    ).withColumn("week", F.date_add("order_week", 7 * F.col("weeks_later")))
-    gifts = (
-        pushed.groupBy("user_identifier", week_of("issued_day").alias("week"), GROUP)
-        .agg(total("benefit", is_used()).alias("coupon_cost"))
-        .select("user_identifier", "week", F.struct(GROUP, "coupon_cost").alias("gift"))
+    """Each member's history as stretches, from a `day` to the `next_day`, over which nothing about them changes.
+
+    A stretch has their stratum, their orders on the `same_day` and the `later` days of an outcome
+    that starts there, and the `gifts` of its first day. Orders enter and leave those counts on four days
+    each, so no row is ever made per member and calendar day.
+    """
+    per_minute = orders.groupBy("user_identifier", "order_day", _minute_of_day("created_date").alias("minute")).count()
+    per_day = per_minute.groupBy("user_identifier", "order_day").agg(
+        F.sum("count").alias("orders"), F.collect_list(F.struct("minute", "count")).alias("minutes")
     )
+    changes = per_day.selectExpr(
+        "user_identifier",
+        f"""stack(4,
+            order_day - {outcome_days - 1:d}, orders, 0L, NULL,
+            order_day, -orders, 0L, minutes,
+            order_day + 1, 0L, orders, NULL,
+            order_day + {habit_days + 1:d}, 0L, -orders, NULL
+        ) AS (day, later, earlier, minutes)""",
+    )
+    ages = members.withColumn("age", F.explode(F.lit([0, *(2**band for band in range(_LAST_BAND))])))
+    timeline = Window.partitionBy("user_identifier").orderBy("day")
     return (
-        stack(around_orders, gifts)
-        .join(members, "user_identifier")
-        .where("week >= signup_week")
-        .groupBy("user_identifier", "week", _band(weeks_between("signup_week", "week")).alias("tenure"))
+        stack(changes, gifts, ages.withColumn("day", F.date_add("signup_day", "age")))
+        .groupBy("user_identifier", "day")
         .agg(
-            _band(total("count", F.col("weeks_later") > 0)).alias("habit"),
-            total("count", F.col("weeks_later") <= 0).alias("orders"),
+            *totals("later", "earlier"),
+            *[F.max(name).alias(name) for name in ("minutes", "age", "signup_minute")],
             F.collect_list("gift").alias("gifts"),
         )
-        .withColumns({"members": F.lit(1), "squares": F.pow("orders", 2)})
-        .drop("user_identifier")
+        .select(
+            "day",
+            "minutes",
+            "signup_minute",
+            "gifts",
+            F.lead("day").over(timeline).alias("next_day"),
+            F.max("age").over(timeline).alias("age"),
+            F.sum("earlier").over(timeline).alias("earlier"),
+            F.sum("later").over(timeline).alias("later"),
+            _orders_after(F.lit(-1)).alias("same_day"),
+        )
+        .where("age IS NOT NULL")
+        .withColumns({"tenure": _band(F.col("age")), "habit": _band(F.col("earlier"))})
+        .withColumns({"members": F.lit(1), "squares": F.pow(F.col("same_day") + F.col("later"), 2)})
     )
 
 
-def _strata(members: DataFrame, member_weeks: DataFrame, last_week: Column) -> DataFrame:
-    """_SUMS over all members per stratum. Those with no row of their own had no habit and placed no orders."""
-    listed = member_weeks.groupBy(_STRATUM).agg(*totals(*_SUMS))
-    everyone = (
-        members.where(F.col("signup_week") <= last_week)
-        .groupBy("signup_week")
-        .agg(F.count("*").alias("members"))
-        .withColumn("week", F.explode(F.sequence("signup_week", last_week, F.expr("INTERVAL 7 DAYS"))))
-        .select("week", _band(weeks_between("signup_week", "week")).alias("tenure"), "members")
-    )
-    unlisted = stack(everyone, listed.select("week", "tenure", (-F.col("members")).alias("members")))
-    whole = stack(listed, unlisted.withColumn("habit", F.lit(0)))
-    return whole.groupBy(_STRATUM).agg(*[total(name).alias(f"all_{name}") for name in _SUMS])
+def _orders_after(minute: Column) -> Column:
+    """A member's orders in the later minutes of the day."""
+    later = F.filter("minutes", lambda placed: placed.minute > minute)
+    return or_zero(F.aggregate(later, F.lit(0).cast("long"), lambda orders, placed: orders + placed["count"]))
+
+
+def _strata(stretches: DataFrame) -> DataFrame:
+    """_SUMS over all members of a stratum, on every day on which one of them enters or leaves it."""
+    leaving = stretches.dropna(subset="next_day").withColumn("day", F.col("next_day"))
+    moves = stack(stretches, leaving.withColumns({name: -F.col(name) for name in _SUMS}))
+    so_far = Window.partitionBy("tenure", "habit").orderBy("day")
+    daily = moves.groupBy(_STRATUM).agg(*totals(*_SUMS))
+    return daily.select(*_STRATUM, *[F.sum(name).over(so_far).alias(f"all_{name}") for name in _SUMS])
 
 
 def group_uplift(
@@ -74,45 +110,57 @@ def group_uplift(
     coupons: DataFrame,
     history: DataFrame,
     as_of: date,
-    habit_weeks: int = 4,
-    outcome_weeks: int = 2,
+    habit_days: int = 28,
+    outcome_days: int = 14,
 ) -> DataFrame:
     """Per group: the orders that its pushed coupons added, with a standard error, and the cost of each.
 
-    A member who was given the group's coupons in a week is a recipient. Their orders in the
-    `outcome_weeks` from then are compared with the mean of the members in the same stratum who
-    weren't: same week, similar time since sign-up, and a similar number of orders in the
-    `habit_weeks` before. Recipients count only if their outcome is complete by `as_of` and their
-    stratum has someone to compare with.
+    A member who was given the group's coupons on a day is a recipient. Their outcome is the orders
+    after the minute of the first such coupon, through `outcome_days` calendar days. It is compared with
+    that of the members in the same stratum who got none that day: similar time since sign-up, and a
+    similar number of orders in the `habit_days` before that day. Of those members' orders on the day
+    itself, only the share that usually falls after that minute counts. Recipients count only if their
+    outcome is complete by `as_of` and their stratum has someone to compare with.
 
-    This is no experiment. Targeting by anything other than tenure and habit still shows up as uplift.
+    This is no experiment. Targeting by anything other than tenure and habit still shows up as uplift,
+    and members who get the group a few days later make it look smaller. `holdout_lift` has neither fault.
     """
-    last_week = week_of(day_literal(as_of - timedelta(days=7 * outcome_weeks - 1)))
-    members = signups.select("user_identifier", week_of("signup_day").alias("signup_week"))
+    members = signups.select("user_identifier", "signup_day", _minute_of_day("signup_at").alias("signup_minute"))
     pushed_ids = history.where(F.col("issue_kind").isin(*PUSHED_KINDS)).select("issued_coupon_identifier").distinct()
-    pushed = with_group(issuances, coupons).join(pushed_ids.toDF("identifier"), "identifier", "left_semi")
-    member_weeks = materialize(
-        _member_weeks(members, orders, pushed, habit_weeks, outcome_weeks).where(F.col("week") <= last_week)
+    first_minute, cost = F.min(_minute_of_day("got_date")), total("benefit", is_used())
+    gifts = (
+        with_group(issuances, coupons)
+        .join(pushed_ids.toDF("identifier"), "identifier", "left_semi")
+        .groupBy("user_identifier", F.col("issued_day").alias("day"), GROUP)
+        .agg(F.struct(GROUP, first_minute.alias("gift_minute"), cost.alias("coupon_cost")).alias("gift"))
     )
+    complete = F.col("day") <= day_literal(as_of - timedelta(days=outcome_days - 1))
+    stretches = materialize(_stretches(members, orders, gifts, habit_days, outcome_days).where(complete))
+
+    to_come = _shares_still_to_come(orders)
+    # On their first day, members can order only from their sign-up on.
+    day_begins = F.when(F.col("age") == 0, F.col("signup_minute")).otherwise(0)
+    rest_of_day = F.least(or_zero(ratio(to_come[F.col("gift_minute") + 1], to_come[day_begins])), F.lit(1.0))
+    outcome = _orders_after(F.col("gift_minute")) + F.col("later")
 
     recipients = F.col("members")
     controls = F.col("all_members") - recipients
-    control_mean = (F.col("all_orders") - F.col("orders")) / controls
-    variance = F.col("all_squares") / F.col("all_members") - F.pow(F.col("all_orders") / F.col("all_members"), 2)
+    expected = F.expr("members * (all_later - later) + rest_of_day * (all_same_day - same_day)") / controls
+    variance = F.expr("abs(all_squares / all_members - pow((all_same_day + all_later) / all_members, 2))")
     extra = F.col("extra_orders")
     return (
-        member_weeks.select(*_STRATUM, *_SUMS, F.inline("gifts"))
+        stretches.select("*", F.inline("gifts"))
         .groupBy(GROUP, *_STRATUM)
-        .agg(*totals("members", "orders", "coupon_cost"))
-        .join(_strata(members, member_weeks, last_week), _STRATUM)
+        .agg(*totals(*_SUMS, "coupon_cost"), F.sum(outcome).alias("orders"), F.sum(rest_of_day).alias("rest_of_day"))
+        .join(_strata(stretches), _STRATUM)
         .where(controls > 0)
         .groupBy(GROUP)
         .agg(
             F.sum(recipients).alias("recipients"),
             F.sum("orders").alias("observed_orders"),
-            F.sum(recipients * control_mean).alias("expected_orders"),
-            F.sum(F.col("orders") - recipients * control_mean).alias("extra_orders"),
-            F.sqrt(F.sum(F.abs(variance) * recipients * (1 + recipients / controls))).alias("standard_error"),
+            F.sum(expected).alias("expected_orders"),
+            F.sum(F.col("orders") - expected).alias("extra_orders"),
+            F.sqrt(F.sum(variance * recipients * (1 + recipients / controls))).alias("standard_error"),
             *totals("coupon_cost"),
         )
         .withColumn("cost_per_extra_order", F.when(extra > 0, ratio("coupon_cost", extra)))

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthledger.coupons.performance import daily_group_spend
-from growthledger.models import forecasts, propensity, queries, recommendations, uplift
+from growthledger.models import forecasts, markov, propensity, queries, recommendations, uplift
 from growthledger.models.segments import TRAITS, segment_buyers
+from growthledger.operators.small import frame_of
 from growthledger.sources.tables import Tables
 from tests.support import assert_same_rows, assert_same_table, at, day, rows_of, run_sql, tables_of
 
@@ -231,9 +232,23 @@ def test_removal_effects_equal_solving_the_chain_without_each_group(spark, data_
     assert_same_rows(rows_of(queries.coupon_markov_attribution(spark, data_dir)), expected)
 
 
-def test_uplift_recovers_a_planted_effect_and_is_not_fooled_by_targeting(spark):
+def uplift_of(spark, members, orders, issued, as_of):
+    tables = tables_of(
+        spark,
+        app_user=[(user, 1, at("2024-01-01")) for user in range(members)],
+        user_order=orders,
+        coupon=[(group, "any", group) for group in (1, 2)],
+        issued_coupon=issued,
+        coupon_issued_history=[(row[0], "AUTO") for row in issued] * 2,
+    )
+    sources = tables.signups, tables.orders, tables.issuances, tables["coupon"], tables["coupon_issued_history"]
+    return uplift.group_uplift(*sources, as_of).orderBy("coupon_group_identifier").collect()
+
+
+@pytest.mark.parametrize("issued_at", [at("2024-03-04"), at("2024-03-07 08:30")])
+def test_uplift_recovers_a_planted_effect_and_is_not_fooled_by_targeting(spark, issued_at):
     # Made-up members: group 1 adds an order for half its recipients; group 2 goes to regulars and adds nothing.
-    draw, monday = random.Random(1), at("2024-03-04")
+    draw = random.Random(1)
     orders, issued = [], []
     for user in range(4_000):
         regular = user % 4 == 0
@@ -242,21 +257,52 @@ def test_uplift_recovers_a_planted_effect_and_is_not_fooled_by_targeting(spark):
             if draw.random() < chance:
                 works = group == 1 and draw.random() < 0.5
                 weeks += [1] * works
-                issued.append((len(issued), group, user, "USED" if works else "EXPIRED", 300, 0, monday, None))
-        orders += [(0, user, 0, 2, monday + timedelta(weeks=week), 10) for week in weeks]
-    tables = tables_of(
-        spark,
-        app_user=[(user, 1, at("2024-01-01")) for user in range(4_000)],
-        user_order=orders,
-        coupon=[(1, "works", 1), (2, "targets regulars", 2)],
-        issued_coupon=issued,
-        coupon_issued_history=[(row[0], "AUTO") for row in issued] * 2,
-    )
-    sources = tables.signups, tables.orders, tables.issuances, tables["coupon"], tables["coupon_issued_history"]
-    works, targets = uplift.group_uplift(*sources, day("2024-03-17")).orderBy("coupon_group_identifier").collect()
+                issued.append((len(issued), group, user, "USED" if works else "EXPIRED", 300, 0, issued_at, None))
+        orders += [(0, user, 0, 2, issued_at + timedelta(weeks=week), 10) for week in weeks]
+    works, targets = uplift_of(spark, 4_000, orders, issued, issued_at.date() + timedelta(days=13))
     planted = sum(row[3] == "USED" for row in issued)
     assert works.recipients == sum(row[1] == 1 for row in issued)
     assert abs(works.extra_orders - planted) < 3 * works.standard_error < 0.25 * planted
     assert works.cost_per_extra_order == pytest.approx(300, rel=0.2)
     assert abs(targets.extra_orders) < 3 * targets.standard_error < 0.1 * targets.observed_orders
-    assert uplift.group_uplift(*sources, day("2024-03-16")).isEmpty()
+    assert uplift_of(spark, 4_000, orders, issued, issued_at.date() + timedelta(days=12)) == []
+
+
+@pytest.mark.parametrize("hours_earlier", [72, 1])
+def test_a_coupon_gets_no_credit_for_the_order_that_came_before_it(spark, hours_earlier):
+    # Made-up members who order at random. The recipients also ordered once shortly before their coupon.
+    draw, thursday = random.Random(2), at("2024-03-07 08:30")
+    orders = [(0, draw.randrange(6_000), 0, 2, thursday + timedelta(draw.uniform(-40, 20)), 10) for _ in range(12_000)]
+    orders += [(0, user, 0, 2, thursday - timedelta(hours=hours_earlier), 10) for user in range(1_000)]
+    issued = [(user, 1, user, "EXPIRED", 300, 0, thursday, None) for user in range(1_000)]
+    (effect,) = uplift_of(spark, 6_000, orders, issued, day("2024-03-27"))
+    assert effect.recipients == 1_000 and abs(effect.extra_orders) < 3 * effect.standard_error < 150
+
+
+def test_a_model_can_be_trained_again_into_its_store(spark, small_dir, tmp_path):
+    store = str(tmp_path)
+    queries.first_order_propensity(spark, small_dir, store, as_of=day("2024-05-01"))
+    retrained = rows_of(queries.first_order_propensity(spark, small_dir, store))
+    assert_same_rows(retrained, rows_of(queries.first_order_propensity(spark, small_dir)))
+
+
+def test_thousands_of_groups_get_suggestions(spark):
+    # Groups come in pairs that three users share, and a fourth user has only the first of each pair.
+    held = [(4 * pair + user, 2 * pair + second) for pair in range(2_500) for user in range(4) for second in (0, 1)]
+    held = [(user, group) for user, group in held if user % 4 or group % 2 == 0]
+    tables = tables_of(
+        spark,
+        coupon=[(group, "any", group) for group in range(5_000)],
+        issued_coupon=[(0, group, user, "USED", 1, 0, None, at("2024-01-01")) for user, group in held],
+    )
+    suggested = rows_of(recommendations.recommend_groups(tables.redemptions, tables["coupon"], day("2024-01-01")))
+    assert len(suggested) == 3 * 10_000 and {(user, group) for user, _, group, _ in suggested}.isdisjoint(held)
+    assert all(group == user // 2 + 1 for user, place, group, _ in suggested if place == 1 and user % 4 == 0)
+
+
+def test_thousands_of_groups_get_removal_effects(spark):
+    # A ring: one member starts at each group, and of the two who leave it, one converts and one moves on.
+    kinds = [((None, group, None), (group, (group + 1) % 5_000, None), (group, None, True)) for group in range(5_000)]
+    schema = "previous LONG, coupon_group_identifier LONG, converted BOOLEAN, steps LONG"
+    effects = markov.removal_effects(frame_of(spark, [(*step, 1) for steps in kinds for step in steps], schema))
+    assert_same_rows(rows_of(effects), [(group, 2, 2 / 5_000, 1 / 5_000) for group in range(5_000)])
