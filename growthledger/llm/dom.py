@@ -71,6 +71,13 @@ class Node:
     chars: int = 0
     children: list["Node"] = field(default_factory=list)
 
+    def elements(self) -> Iterator["Node"]:
+        """This element and all below it."""
+        yield self
+        for child in self.children:
+            if not child.text:
+                yield from child.elements()
+
     def texts(self) -> Iterator[tuple["Node", "Node"]]:
         """Every run of text below, in page order, with the element that it stands in."""
         for child in self.children:
@@ -101,7 +108,7 @@ def drop_furniture(node: Node, page_chars: int) -> None:
 
 def _is_bulk_of(page_chars: int, node: Node) -> bool:
     is_wrapper = node.tag in ("div", "form", "section")
-    return is_wrapper and 2 * sum(run.chars for run, parent in node.texts() if parent.tag != "h1") > page_chars
+    return is_wrapper and 2 * sum(leaf.chars for leaf, parent in node.texts() if parent.tag != "h1") > page_chars
 
 
 @lru_cache(maxsize=4_096)

@@ -5,16 +5,18 @@ a partner are inserted (Zhai and Liu, 2005). A slot whose text stays the same fr
 rotates among a few, is template. The slots that vary hold the content.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 from growthledger.llm.dom import HEADINGS, TEXT, Node, drop_furniture
 
 # The share of a slot's pages, or of its text, that must repeat for it to be constant.
 CONSTANT_SHARE = 0.8
 
+# On fewer pages than this, a line may be the same by chance.
+MIN_PAGES = 3
+
 # The share of a page's varying text that makes an element its article.
 ARTICLE_SHARE = 1 / 3
 
@@ -24,17 +26,22 @@ LOOKAHEAD = 3
 # Up to this many unnamed boxes side by side are told apart by their position. More are a list.
 MAX_COLUMNS = 8
 
-_BOXES = ("div", "td", TEXT)
+_BOXES = ("div", "td", "tr", TEXT)
+_PROSE = HEADINGS | {"p"}
+_CONTAINERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
 
 # Like siblings, such as the paragraphs of an article, which fill one slot together.
 Run = list[Node]
 
+# What two nodes must share to match: their tag and stable classes.
+Label = tuple[str, frozenset[str]]
+
 
 class Slot:
     """A place in the template, with the texts found there and on how many pages each was."""
 
-    def __init__(self, node: Node):
-        self.label, self.looks = _label(node.tag, node.classes), _looks(node)
+    def __init__(self, label: Label, node: Node):
+        self.label, self.looks = label, _looks(node)
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
         self.pages = 0
@@ -54,17 +61,14 @@ class Slot:
         """The slot at or below this one with the most varying text."""
         return max([self, *(child.most_varying for child in self.children)], key=lambda slot: slot.varying_chars)
 
-    def is_template(self, text: str, min_pages: int = 2) -> bool:
-        """Whether the whole slot is constant, or at least this text in it."""
-        if self.pages >= min_pages and self.repeated_share >= CONSTANT_SHARE:
-            return True
-        return self.texts[text] >= max(CONSTANT_SHARE * self.pages, 3)
 
-
-@lru_cache(maxsize=4_096)
-def _label(tag: str, classes: str) -> str:
-    """What two nodes must share to match. Numbers in classes, as in `post-17`, differ from page to page."""
-    return " ".join([tag, *sorted(re.sub("[0-9]+", "", classes).split())])
+def _stable_classes(pages: Sequence[Node]) -> dict[str, frozenset[str]]:
+    """For each class attribute, its names that several pages use. One like `post-17` says nothing about a slot."""
+    per_page = [{element.classes for element in page.elements()} for page in pages]
+    uses = Counter(name for attributes in per_page for name in set(" ".join(attributes).split()))
+    return {
+        classes: frozenset(name for name in classes.split() if uses[name] > 1) for classes in {""}.union(*per_page)
+    }
 
 
 def _looks(node: Node) -> tuple[str, str, str]:
@@ -82,9 +86,11 @@ class Wrapper:
         self._markup_hints = markup_hints
         self._slot_of: dict[Node, Slot] = {}
         self._runs: dict[Node, list[Run]] = {}
-        root, counted = Slot(Node("body")), set()
+        self._stable_classes = _stable_classes(pages)
+        # The root counts the texts of whole pages.
+        self._root, counted = Slot(("body", frozenset()), Node("body")), set()
         for page in pages:
-            self._align(root, page)
+            self._align(self._root, page)
             self._runs.clear()
             if markup_hints:
                 drop_furniture(page, page.chars)
@@ -97,10 +103,14 @@ class Wrapper:
         found = defaultdict(set)
         for leaf, _ in page.texts():
             found[self._slot_of[leaf]].add(leaf.text)
+            found[self._root].add(leaf.text)
         for slot, texts in found.items():
             slot.pages += 1
             slot.texts.update(texts)
 
+    def _label(self, node: Node) -> Label:
+        return node.tag, self._stable_classes[node.classes]
+
     def _align(self, slot: Slot, node: Node) -> None:
         self._slot_of[node] = slot
         if node.children:
@@ -116,7 +126,7 @@ class Wrapper:
             runs = defaultdict(list)
             for place, child in enumerate(node.children):
                 is_column = 0 < boxes[child.tag] <= MAX_COLUMNS
-                kind = (child.tag, child.classes or place) if is_column else _label(child.tag, child.classes)
+                kind = (child.tag, child.classes or place) if is_column else self._label(child)
                 runs[kind].append(child)
             self._runs[node] = list(runs.values())
         return self._runs[node]
@@ -124,7 +134,7 @@ class Wrapper:
     def _merge(self, parent: Slot, runs: Sequence[Run]) -> list[tuple[Slot, Run]]:
         """Pair each run with a child of the slot by the best order-keeping match, adding children where none fits."""
         slots = parent.children
-        labels = [_label(run[0].tag, run[0].classes) for run in runs]
+        labels = [self._label(run[0]) for run in runs]
         if labels == [slot.label for slot in slots] and len(set(labels)) == len(labels):
             return list(zip(slots, runs, strict=True))
         best, pairs = self._matchings(slots, runs, LOOKAHEAD), []
@@ -135,7 +145,7 @@ class Wrapper:
                 pairs.append((slots[row], []))
             elif best[row][column] == best[row][column - 1]:
                 column -= 1
-                pairs.append((Slot(runs[column][0]), runs[column]))
+                pairs.append((Slot(labels[column], runs[column][0]), runs[column]))
             else:
                 row, column = row - 1, column - 1
                 pairs.append((slots[row], runs[column]))
@@ -154,7 +164,7 @@ class Wrapper:
 
     def _likeness(self, slot: Slot, node: Node, depth: int) -> int:
         """How many nodes of two subtrees match; those that agree in every respect count twice."""
-        if slot.label != _label(node.tag, node.classes):
+        if slot.label != self._label(node):
             return 0
         below = self._matchings(slot.children, self._runs_of(node), depth - 1)[-1][-1] if depth and node.children else 0
         return 1 + (slot.looks == _looks(node)) + below
@@ -167,12 +177,11 @@ class Wrapper:
             # If even the liveliest slot mostly repeats, the pages are near copies and agreement means nothing.
             near_copies = self._slot_of[part].most_varying.repeated_share > 0.5
             for leaf, parent in part.texts():
-                constant = not near_copies and self._slot_of[leaf].is_template(leaf.text, 3 if declared else 2)
+                constant = not near_copies and self._is_template(leaf, MIN_PAGES if declared else 2)
                 if declared:
                     keep = not constant or parent.tag == "h1"
                 else:
-                    is_prose = parent.tag == "p" or parent.tag in HEADINGS or 2 * leaf.chars > len(leaf.text)
-                    keep = not constant and is_prose
+                    keep = not constant and (parent.tag in _PROSE or 2 * leaf.chars > len(leaf.text))
                 if keep:
                     blocks.append(leaf.text)
         return blocks
@@ -187,28 +196,35 @@ class Wrapper:
                 same_slot = [article for article in articles if self._slot_of[article] is self._slot_of[best]]
                 return [article for article in same_slot if article.headline == best.headline]
 
-        headlines = (parent for leaf, parent in page.texts() if parent.tag == "h1" and not self._is_template(leaf))
-        headline = next(headlines, None)
+        headlines = {parent for leaf, parent in page.texts() if parent.tag == "h1" and not self._is_template(leaf)}
         part = [page]
-        while len(part) == 1 and part[0].children:
-            runs = self._runs_of(part[0])
-            if headline:
-                inner = next(run for run in runs if any(_holds(node, headline) for node in run))
-                descend = headline not in inner and sum(map(weights.get, inner)) - weights[headline] >= enough
-            else:
-                inner = max(runs, key=lambda run: sum(map(weights.get, run)))
-                is_container = inner[0].tag in ("div", "main", "section") and not inner[0].children[0].text
-                descend = is_container and sum(map(weights.get, inner)) > weights[page] - enough
-            if not descend:
-                break
+        while len(part) == 1 and (inner := self._narrowed(part[0], headlines, weights, enough)):
             part = inner
         return part
 
-    def _is_template(self, leaf: Node) -> bool:
-        return self._slot_of[leaf].is_template(leaf.text)
+    def _narrowed(self, node: Node, headlines: set[Node], weights: dict[Node, float], enough: float) -> Run | None:
+        """The run of containers to which the article within a node is confined, if there is one."""
+        runs = self._runs_of(node)
+        titled = [run for run in runs if any(_holds(child, headlines) for child in run)]
+        inner = max(titled or runs, key=lambda run: sum(map(weights.get, run)), default=None)
+        if inner is None or not _is_container(inner[0]):
+            return None
+        weight = sum(map(weights.get, inner))
+        if titled:
+            return inner if weight >= enough else None
+        has_own_prose = any(weights[child] for child in node.children if child.tag in _PROSE)
+        return inner if weight > weights[node] - enough and not has_own_prose else None
+
+    def _is_template(self, leaf: Node, min_pages: int = 2) -> bool:
+        """Whether its whole slot is constant, or this text in it; or, if the slot is rare, this text on the site."""
+        slot = self._slot_of[leaf]
+        if slot.pages >= min_pages and slot.repeated_share >= CONSTANT_SHARE:
+            return True
+        witness = slot if slot.pages >= MIN_PAGES else self._root
+        return witness.texts[leaf.text] >= max(CONSTANT_SHARE * witness.pages, MIN_PAGES)
 
     def _weights(self, page: Node) -> dict[Node, float]:
-        """How much varying text outside links each node's slots hold on an average page of the site.
+        """How much varying body text outside links each node holds, on this page plus on an average one of the site.
 
         By the average, a short article still outweighs a long advert beside it.
         """
@@ -218,15 +234,22 @@ class Wrapper:
         def weigh(node: Node) -> float:
             if node.text:
                 slot = self._slot_of[node]
-                weights[node] = slot.varying_chars / max(slot.pages, 1) / sharing[slot] * node.chars / len(node.text)
+                usual = slot.varying_chars / max(slot.pages, 1) / sharing[slot]
+                weights[node] = node.chars * ((slot.texts[node.text] <= 1) + usual / len(node.text))
             else:
-                weights[node] = sum(map(weigh, node.children))
+                weights[node] = sum(map(weigh, node.children)) * (node.tag != "h1")
             return weights[node]
 
         weigh(page)
         return weights
 
 
+def _is_container(node: Node) -> bool:
+    """Whether an element lays out others. An unnamed div around plain text is just a paragraph."""
+    is_paragraph = node.tag == "div" and not (node.classes or node.id) and all(child.text for child in node.children)
+    return node.tag in _CONTAINERS and not is_paragraph
+
+
 def _articles(node: Node) -> Iterator[Node]:
     for child in node.children:
         if child.article:
@@ -235,5 +258,5 @@ def _articles(node: Node) -> Iterator[Node]:
             yield from _articles(child)
 
 
-def _holds(node: Node, headline: Node) -> bool:
-    return node is headline or (node.headline and any(_holds(child, headline) for child in node.children))
+def _holds(node: Node, headlines: set[Node]) -> bool:
+    return node in headlines or (node.headline and any(_holds(child, headlines) for child in node.children))

@@ -28,6 +28,8 @@ MUTE_LAYOUTS = [
     "<div>{brief}</div>",
     "<div><div><h1>{title}</h1>{body}</div><div><div><p>{brief}</p></div><div><p>{brief}!</p></div></div></div>",
     "<p>Welcome to the site</p><h1>{title}</h1>{body}<hr><address>Write to us</address>",
+    "<div class='{brief}'>We use cookies</div><div class='x{brief}'><h2>{title}</h2><div>{body}</div><p>The end</div>",
+    "<table><tr><td colspan=2>{brief}<tr><td>{brief}!<td><h3>{title}</h3>{body}</table>",
 ]
 
 # Layouts whose furniture varies, or is longer than the article, but is marked as such.
@@ -77,6 +79,18 @@ def test_marked_furniture_goes_although_it_varies(layout, pages):
     assert extracted([page(layout, n) for n in range(1, pages + 1)]) == [article(n) for n in range(1, pages + 1)]
 
 
+@pytest.mark.parametrize("markup_hints", [False, True])
+def test_a_host_may_mix_its_layouts(markup_hints):
+    layouts = [MUTE_LAYOUTS[1], MUTE_LAYOUTS[2], MUTE_LAYOUTS[5], MUTE_LAYOUTS[0]]
+    pages = range(1, 41)
+    assert extracted([page(layouts[n % 4], n) for n in pages], markup_hints) == [article(n) for n in pages]
+
+
+def test_a_lone_page_without_hints_is_narrowed_to_the_text_under_its_headline():
+    layout = "<div><h1>The Site</h1></div><div><div><h1>{title}</h1>{body}</div><div><p>{brief}</div></div><p>Bye"
+    assert extracted([page(layout, 3)]) == [article(3)]
+
+
 def test_a_constant_notice_inside_the_article_goes_but_a_merely_common_line_stays():
     layout = "<article><h1>{title}</h1>{body}<p>Subscribe for more.</p></article>"
     articles = [article(n) + ["A line that many articles have."] * (n % 2) for n in range(1, 11)]
