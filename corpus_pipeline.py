@@ -14,7 +14,7 @@ from growthledger.llm.queries import TRAINING_MIX, read_table
 from growthledger.llm.simhash import drop_near_duplicates
 from growthledger.llm.span_labels import labelled_sample, with_cue_spans
 from growthledger.llm.toxicity import drop_toxic, fit_toxicity_model
-from growthledger.storage.folders import materialize
+from growthledger.storage.folders import temporary_steps, work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the corpus. Each stage's result is written to the shared folder as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
