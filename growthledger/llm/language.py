@@ -7,6 +7,7 @@ separates the two, and those machines vote (Goutte, Léger and Carpuat, 2014).
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from growthledger.llm.fitting import fit_logistic, sigmoid
 from growthledger.llm.rows import sample_per_label, text_of
-from growthledger.llm.words import fold, passages, strings_of
+from growthledger.llm.words import HASH_BASE, fold, passages, strings_of
 from growthledger.operators.small import frame_of
 from growthledger.storage.folders import staged
 
@@ -43,6 +44,7 @@ BUCKET_BITS = 16
 MAX_MODEL_BYTES = 512 << 20
 
 _BUCKETS = 1 << BUCKET_BITS
+_MULTIPLIER = HASH_BASE >> 32
 _HAS_LETTER = r"\p{L}"
 
 
@@ -59,18 +61,29 @@ class Vector(NamedTuple):
 
 def ngram_vector(text: str) -> tuple[Vector, int]:
     """The square roots of a whole text's hashed n-gram frequencies, which have unit length; and how many it has."""
-    counts = np.zeros(_BUCKETS, np.int64)
-    for passage in passages([text]):
-        codes = fold(f" {passage.text} ")
-        inside = codes != 0
-        symbols = codes[np.append(True, inside[1:] | inside[:-1])].view(np.uint32) + 1
-        ngrams = [symbols * 0x9E3779B1]
-        for skip in range(1, LONGEST_NGRAM):
-            ngrams.append((ngrams[-1][:-1] ^ symbols[skip:]) * 0x9E3779B1)
-        np.add.at(counts, np.concatenate(ngrams) >> (32 - BUCKET_BITS), 1)
-    buckets = np.flatnonzero(counts > 0)
-    present = counts[buckets]
-    return Vector(buckets.astype(np.int32), np.sqrt(present / present.sum(), dtype=np.float32)), int(present.sum())
+    buckets, counts = reduce(_added, (_ngram_counts(passage.text) for passage in passages([text])))
+    ngrams = int(counts.sum())
+    return Vector(buckets, np.sqrt(counts.astype(np.float32) / ngrams)), ngrams
+
+
+def _ngram_counts(passage: str) -> Vector:
+    """Count the n-grams of the words, with one blank standing for whatever lies between and around them."""
+    codes = fold(f" {passage} ")
+    kept = codes != 0
+    kept[1:] |= kept[:-1]
+    kept[0] = True
+    symbols = codes[kept].view(np.uint32) + 1
+    hashes = [symbols * _MULTIPLIER]
+    for skip in range(1, LONGEST_NGRAM):
+        hashes.append((hashes[-1][:-1] ^ symbols[skip:]) * _MULTIPLIER)
+    buckets = np.sort(np.concatenate(hashes) >> (32 - BUCKET_BITS))
+    edges = np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]).nonzero()[0]
+    return Vector(buckets[edges[:-1]], edges[1:] - edges[:-1])
+
+
+def _added(first: Vector, second: Vector) -> Vector:
+    sums = np.bincount(np.append(first.buckets, second.buckets), np.append(first.values, second.values))
+    return Vector(np.flatnonzero(sums), sums[sums > 0])
 
 
 @dataclass(frozen=True)
