@@ -4,6 +4,7 @@ A chain starts and ends outside. With two tags, the four transition weights then
 bias, which every inside token pays, and one weight for going from inside to inside.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -33,28 +34,39 @@ class Field(NamedTuple):
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """Each token's probability of lying inside a span, given its whole chain."""
-        return forward_backward(self.emissions(chains), chains.first, self.transition)[0]
+        return Posterior(self.emissions(chains), chains.first, self.transition).marginals()
 
     def emissions(self, chains: Chains) -> np.ndarray:
         """The log-odds of being inside that each token's own features give."""
         return np.clip(self.weights.take(chains.features).sum(axis=0) + self.bias, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
 
-def forward_backward(emissions: np.ndarray, first: np.ndarray, transition: float) -> tuple[np.ndarray, float, float]:
-    """The marginals, the expected number of inside-to-inside transitions, and the log of the partition function."""
-    odds, stay = np.exp(emissions), np.exp(np.clip(transition, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-    forward = odds * _messages(odds, first, stay)
-    from_behind = _messages(odds[::-1], np.roll(first, -1)[::-1], stay)[::-1]
-    backward, both = odds * from_behind, forward * from_behind
-    staying = forward[:-1] * stay * backward[1:]
-    transitions = staying / (1 + forward[:-1] + backward[1:] + staying)
-    return both / (1 + both), transitions[~first[1:]].sum(), np.log1p(forward).sum()
+class Posterior:
+    """The forward-backward pass over some chains, with every message kept as odds of inside against outside."""
 
+    def __init__(self, emissions: np.ndarray, first: np.ndarray, transition: float):
+        self._odds, self._first = np.exp(emissions), first
+        self._stay = math.exp(min(max(transition, -_MAX_LOG_ODDS), _MAX_LOG_ODDS))
+        # The backward pass is a forward pass over the reversed chains, so one recurrence runs through both.
+        mirrored = np.concatenate([[0.0], self._odds, self._odds[:0:-1]])
+        previous = mirrored * ~np.concatenate([first, [True], first[:0:-1]])
+        messages = _iterate(previous * self._stay, np.ones_like(previous), previous)
+        self._forward, self._from_behind = self._odds * messages[: len(first)], messages[: len(first) - 1 : -1]
 
-def _messages(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
-    """The factor by which all earlier tokens of its chain change each token's odds."""
-    previous = np.where(first, 0.0, np.roll(odds, 1))
-    return _iterate(previous * stay, np.ones_like(odds), previous)
+    def marginals(self) -> np.ndarray:
+        """Each token's probability of being inside."""
+        odds = self._forward * self._from_behind
+        return odds / (1 + odds)
+
+    def expected_stays(self) -> float:
+        """The expected number of transitions from inside to inside."""
+        forward, backward = self._forward[:-1], (self._odds * self._from_behind)[1:]
+        staying = forward * self._stay * backward
+        return (staying / (1 + forward + backward + staying)) @ ~self._first[1:]
+
+    def log_partition(self) -> float:
+        """The log of the summed weight of all taggings."""
+        return np.log1p(self._forward).sum()
 
 
 def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -88,13 +100,13 @@ def fit_field(examples: Sequence[tuple[Chains, np.ndarray]], features: int, ridg
         loss = gradient @ (point - prior) / 2
         for chains, tags in renumbered:
             emissions = field.emissions(chains)
-            marginals, expected_stays, log_partition = forward_backward(emissions, chains.first, field.transition)
+            posterior = Posterior(emissions, chains.first, field.transition)
             stays = np.count_nonzero(tags[:-1] & tags[1:] & ~chains.first[1:])
-            loss += log_partition - emissions[tags].sum() - field.transition * stays
-            surplus = marginals - tags
+            loss += posterior.log_partition() - emissions[tags].sum() - field.transition * stays
+            surplus = posterior.marginals() - tags
             for feature in chains.features:
                 np.add.at(gradient, feature, surplus)
-            gradient[-2:] += surplus.sum(), expected_stays - stays
+            gradient[-2:] += surplus.sum(), posterior.expected_stays() - stays
         return loss, gradient
 
     best = minimize(objective, prior, tolerance=1e-2)

@@ -95,9 +95,9 @@ def _fit_shard(examples: pa.Table) -> pa.Table:
 
 
 def _chains(words: Words) -> Chains:
-    hashes = np.stack([words.hashes, *map(words.prefixes, STEM_LENGTHS), words.suffixes(5)])
-    kinds = np.arange(len(hashes), dtype=np.uint64)[:, None]
-    return Chains((((hashes + kinds) * HASH_BASE) >> (64 - FEATURE_BITS)).astype(np.int32), words.first)
+    kinds = [words.hashes, *map(words.prefixes, STEM_LENGTHS), words.suffixes(5)]
+    features = [(hashes + kind) * HASH_BASE >> (64 - FEATURE_BITS) for kind, hashes in enumerate(kinds)]
+    return Chains(np.array(features, np.int32), words.first)
 
 
 def add_spans(spans: list[list[tuple[int, int]]], words: Words, inside: np.ndarray) -> None:

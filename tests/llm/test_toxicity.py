@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from growthledger.llm.crf import Chains, fit_field, forward_backward
+from growthledger.llm.crf import Chains, Posterior, fit_field
 from growthledger.llm.queries import read_table, toxicity_scores
 from growthledger.llm.span_labels import find_cues, labelled_sample, with_cue_spans
 from growthledger.llm.toxicity import SPANS, drop_toxic, fit_toxicity_model, score_toxicity
@@ -47,16 +47,16 @@ def test_forward_backward_agrees_with_listing_every_tagging(lengths):
     taggings = np.array(list(product([0, 1], repeat=len(first))))
     stays = (taggings[:, :-1] * taggings[:, 1:] * ~first[1:]).sum(axis=1)
     weights = np.exp(taggings @ emissions + transition * stays)
-    marginals, expected_stays, log_partition = forward_backward(emissions, first, transition)
-    assert marginals == pytest.approx(weights @ taggings / weights.sum())
-    assert expected_stays == pytest.approx(weights @ stays / weights.sum())
-    assert log_partition == pytest.approx(np.log(weights.sum()))
+    posterior = Posterior(emissions, first, transition)
+    assert posterior.marginals() == pytest.approx(weights @ taggings / weights.sum())
+    assert posterior.expected_stays() == pytest.approx(weights @ stays / weights.sum())
+    assert posterior.log_partition() == pytest.approx(np.log(weights.sum()))
 
 
 @pytest.mark.parametrize("transition", [-20.0, 0.0, 20.0])
 def test_long_chains_neither_overflow_nor_underflow(transition):
     emissions = np.repeat([60.0, -60.0], 50_000)
-    marginals, _, _ = forward_backward(emissions, np.arange(len(emissions)) == 0, transition)
+    marginals = Posterior(emissions, np.arange(len(emissions)) == 0, transition).marginals()
     assert np.allclose(marginals, emissions > 0)
 
 
