@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.llm.rows import one_document_per, repeat_rows
+from growthledger.llm.rows import pick_documents, repeat_rows
 from growthledger.operators.skew import join_lookup
 from growthledger.operators.small import frame_of
 from growthledger.storage.folders import materialize
@@ -63,8 +63,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Rows that agree in id, source and text are numbered together, and one of them is copied for all.
     """
-    copies = _drawn(docs, recipe).where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies"))
-    mixed = repeat_rows(one_document_per(docs, _key()).join(copies, "key"), "copies", "copy")
+    mixed = repeat_rows(pick_documents(docs, _key(), _drawn(docs, recipe)), "copies", "copy")
     return mixed.select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from growthledger.operators.reshape import stack
 from growthledger.operators.small import collect_at_most, frame_of
 
 # A classifier holds weights for every label, so a column with more values than this is not a label.
@@ -84,14 +85,16 @@ def sample_per_label(rows: DataFrame, label: str, limit: int) -> DataFrame:
     )
 
 
-def one_document_per(docs: DataFrame, key: Column) -> DataFrame:
-    """Each `key` with one of its rows as the struct `document`; the same one in every run.
+def pick_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each `key` in `wanted`, one of the rows with that key as the struct `document`, and its summed `copies`.
 
-    The key must tell different texts apart. Rows that share it are merged before the shuffle.
+    The key must tell different texts apart; among rows that share it, the same one is picked in every
+    run. Unlike a join, this aggregate merges such rows before its single shuffle.
     """
     packed = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    other_columns = F.to_json(F.col("document").dropFields("text"))
-    return packed.groupBy("key").agg(F.min_by("document", other_columns).alias("document"))
+    picked = F.min_by("document", F.to_json(F.col("document").dropFields("text"))).alias("document")
+    by_key = stack(packed, wanted.select("key", "copies")).groupBy("key")
+    return by_key.agg(picked, F.sum("copies").alias("copies")).where("copies > 0").drop("key")
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from growthledger.llm.components import STARS, as_stars, connected_components
-from growthledger.llm.rows import one_document_per
+from growthledger.llm.rows import pick_documents
 from growthledger.operators.skew import join_lookup
 from growthledger.storage.folders import materialize
 
@@ -143,8 +143,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     If several have that id, or none has any, the same one of them stays in every run.
     """
     _, survivors = _survivors(docs, shingle_words, max_distance)
-    kept = survivors.where("first = survivor").select(F.col("survivor").alias("key"))
-    return one_document_per(docs, _key()).join(kept, "key", "left_semi").select("document.*")
+    kept = survivors.where("first = survivor").selectExpr("survivor AS key", "1 AS copies")
+    return pick_documents(docs, _key(), kept).select("document.*")
 
 
 def _key() -> Column:
