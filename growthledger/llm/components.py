@@ -1,4 +1,4 @@
-"""Connected components of a graph that no task and no driver can hold."""
+"""Connected components of a graph that no single machine can hold."""
 
 from collections.abc import Iterable, Iterator
 

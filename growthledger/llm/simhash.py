@@ -103,7 +103,8 @@ def _probes(rows: DataFrame, width: int, radius: int) -> DataFrame:
 
 def _verified_links(probes: DataFrame, max_distance: int) -> DataFrame:
     by_cell = probes.select("cell", "fingerprint", "listed").repartition("cell")
-    ordered = by_cell.sortWithinPartitions("cell", F.desc("listed"))
+    # The order is total, so that a task that is run again picks the same roots as its first attempt did.
+    ordered = by_cell.sortWithinPartitions("cell", F.desc("listed"), "fingerprint")
     return ordered.mapInArrow(lambda batches: as_stars(_fetch_and_verify(batches, max_distance)), STARS)
 
 
