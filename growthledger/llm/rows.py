@@ -1,7 +1,6 @@
 """Frame-level steps that several operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from growthledger.operators.small import collect_at_most, frame_of
 MAX_LABELS = 1_000
 
 _ROWS_AT_A_TIME = 256
+_BYTES_AT_A_TIME = 2 << 20
 _REPEATS_AT_A_TIME = 10_000
 
 Item = TypeVar("Item")
@@ -27,24 +27,22 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def map_rows(
-    rows: DataFrame,
-    transform: Callable[[Iterator[tuple]], Iterator[tuple]],
-    schema: str,
-    batch_rows: int = _ROWS_AT_A_TIME,
-) -> DataFrame:
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows, in order, through a generator. They cross to Python and back in Arrow batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        produced = transform(_tuples(batches))
-        while chunk := list(islice(produced, batch_rows)):
+        for chunk in in_chunks(transform(_tuples(batches)), _rough_size, _BYTES_AT_A_TIME):
             columns = map(pa.array, zip(*chunk, strict=True), arrow_schema.types)
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def _rough_size(row: tuple) -> int:
+    return 1_000 + sum(len(value) for value in row if isinstance(value, str | bytes))
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):

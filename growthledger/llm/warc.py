@@ -43,7 +43,7 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages, min_revisit_bytes).select("page", "copy", "original", "digest", "size", "payload")
-    archives = map_rows(captures, partial(_archives, date, archive_bytes), "archive binary", batch_rows=1)
+    archives = map_rows(captures, partial(_archives, date, archive_bytes), "archive binary")
     # Spark's text writer passes bytes through, reaches every file system, and discards the files of lost tasks.
     # It insists on ending each row with something, so it is given a frame that readers skip.
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
