@@ -5,6 +5,7 @@ their n-grams, so each pair of them gets a linear support vector machine, which
 separates the two, and those machines vote (Goutte, Léger and Carpuat, 2014).
 """
 
+import string
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from growthledger.llm.fitting import fit_logistic, sigmoid
 from growthledger.llm.rows import sample_per_label, text_of
-from growthledger.llm.words import HASH_BASE, fold, passages, strings_of
+from growthledger.llm.words import CODE_POINTS, HASH_BASE, fold, passages, strings_of
 from growthledger.operators.small import frame_of
 from growthledger.storage.folders import staged
 
@@ -92,22 +93,33 @@ class LanguageModel:
 
     `profiles` has a column of n-gram log-probabilities per language. `machines` has for each pair of
     relatives, by position, the weights that give the log-odds of the first against the second.
+    `alphabet` marks the code points of the lower-case letters and digits that are known.
     """
 
     languages: list[str]
     families: list[str]
     profiles: np.ndarray
     machines: dict[tuple[int, int], np.ndarray]
+    alphabet: np.ndarray
 
     def identify(self, text: str) -> tuple[str, str | None, float]:
-        """A text's language, its family, and the chance that both steps were right."""
+        """A text's language, its family, and a score: the chance that both are right, less for unknown letters."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, None, 0.0
         vector, ngrams = ngram_vector(text)
         family, family_chance = self._family(vector, ngrams)
         relatives = [place for place, name in enumerate(self.families) if name == family]
         winner, language_chance = self._vote(vector, relatives)
-        return self.languages[winner], family, family_chance * language_chance
+        return self.languages[winner], family, family_chance * language_chance * self._known_share(text)
+
+    def _known_share(self, text: str) -> float:
+        """Both steps choose among the known languages, so only this tells a text in a foreign script from them."""
+        known = letters = 0
+        for passage in passages([text]):
+            codes = np.abs(fold(passage.text))
+            known += np.count_nonzero(self.alphabet.take(codes))
+            letters += np.count_nonzero(codes)
+        return known / letters
 
     def _family(self, vector: Vector, ngrams: int) -> tuple[str, float]:
         # Overlapping n-grams tell the same story several times, so their evidence is discounted.
@@ -139,7 +151,8 @@ def fit_language_model(
     """
     drawn = sample_per_label(docs.select("doc_id", "text", F.col("lang").cast("string")), "lang", examples_per_language)
     with staged(drawn.select("lang", text_of("text").alias("text")).where(F.col("text").rlike(_HAS_LETTER))) as sample:
-        learned = sorted(sample.groupBy("lang").applyInArrow(_fit_profile, "lang string, weights binary").collect())
+        by_language = sample.groupBy("lang").applyInArrow(_fit_profile, "lang string, weights binary, letters string")
+        learned = sorted(by_language.collect())
         languages = [row.lang for row in learned]
         family_of = {language: family for family, members in families.items() for language in members}
         kin = [family_of.get(language, language) for language in languages]
@@ -152,17 +165,20 @@ def fit_language_model(
         machines = examples.applyInArrow(_fit_machine, "first int, second int, weights binary").collect()
     profiles = np.array([np.frombuffer(row.weights, np.float32) for row in learned]).T.copy()
     by_pair = {(row.first, row.second): np.frombuffer(row.weights, np.float32) for row in machines}
-    return LanguageModel(languages, kin, profiles, by_pair)
+    codes = np.abs(fold(string.digits + "".join(row.letters for row in learned)))
+    return LanguageModel(languages, kin, profiles, by_pair, np.isin(np.arange(CODE_POINTS), codes[codes > 0]))
 
 
 def _fit_profile(examples: pa.Table) -> pa.Table:
-    frequencies = np.zeros(_BUCKETS)
+    frequencies, letters = np.zeros(_BUCKETS), set()
     for text in strings_of(examples["text"].unique().sort()):
         vector, _ = ngram_vector(text)
         frequencies[vector.buckets] += vector.values**2
+        letters.update(text)
     # An even share for unseen n-grams, the same for every language however many examples it has.
     smoothed = 0.95 * frequencies / frequencies.sum() + 0.05 / _BUCKETS
-    return pa.table({"lang": examples["lang"][:1], "weights": [np.log(smoothed, dtype=np.float32).tobytes()]})
+    weights = np.log(smoothed, dtype=np.float32).tobytes()
+    return pa.table({"lang": examples["lang"][:1], "weights": [weights], "letters": ["".join(sorted(letters))]})
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ from growthledger.llm.rows import in_chunks
 PASSAGE_CHARS = 1 << 17
 
 # Unicode has no letters beyond its first four planes.
-_CODE_POINTS = 0x40000
+CODE_POINTS = 0x40000
 
 # Unicode blocks: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
 _UNSPACED_SCRIPTS = (
@@ -26,7 +26,7 @@ _UNSPACED_SCRIPTS = (
     (0x1780, 0x1800),
     (0x3040, 0x3100),
     (0x3400, 0xA000),
-    (0x20000, _CODE_POINTS),
+    (0x20000, CODE_POINTS),
 )
 
 # The odd number nearest to 2**64 over the golden ratio.
@@ -61,7 +61,7 @@ def fold(text: str) -> np.ndarray:
 
 @cache
 def _fold_table() -> np.ndarray:
-    characters = map(chr, range(_CODE_POINTS))
+    characters = map(chr, range(CODE_POINTS))
     table = np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in characters], np.int32)
     for first, end in _UNSPACED_SCRIPTS:
         table[first:end] *= -1

@@ -37,6 +37,11 @@ def test_unseen_texts_of_close_relatives_are_told_apart(model, lang):
     assert all(0.5 < score <= 1 for *_, score in found)
 
 
+def test_a_text_in_an_unknown_script_is_rejected(spark, model):
+    rows = [(1, "καλημέρα κόσμε " * 20 + "ba"), (2, "今日は晴れ"), (3, prose(3, 80, SYLLABLES["west"]) + " π 2024")]
+    assert ids_of(keep_languages(documents(spark, rows), model)) == [3]
+
+
 def test_the_machine_has_the_widest_margin():
     vectors = [Vector(np.array([0, 1]), np.array(values)) for values in ([0.8, 0.6], [1.0, 0.0], [0.6, 0.8])]
     weights = solve_svm(vectors, np.array([1, 1, -1]), cost=1e4, tolerance=1e-6)
