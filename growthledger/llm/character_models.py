@@ -18,6 +18,10 @@ _START, _END = "\x02", "\x03"
 # The probability of a character about which nothing is known.
 _UNSEEN = 1 / 256
 
+# Both models expect this share of characters to be arbitrary. Otherwise the one with fewer examples, being
+# less sure of itself, would claim every text that is new to both.
+_NOISE = 0.1
+
 
 @dataclass(frozen=True)
 class CharacterModels:
@@ -72,4 +76,5 @@ def _log_probability(side: str) -> Column:
     seen = F.coalesce(F.col("followers")[F.col("symbol")][side] / mass, F.lit(0.0))
     escape = F.coalesce(F.col(f"{side}_kinds") / mass, F.lit(1.0))
     steps = F.sort_array(F.collect_list(F.struct("length", seen.alias("seen"), escape.alias("escape"))))
-    return F.log(F.aggregate(steps, F.lit(_UNSEEN), lambda shorter, step: step.seen + step.escape * shorter))
+    smoothed = F.aggregate(steps, F.lit(_UNSEEN), lambda shorter, step: step.seen + step.escape * shorter)
+    return F.log((1 - _NOISE) * smoothed + _NOISE * _UNSEEN)

@@ -35,7 +35,7 @@ def plain_log_ratio(examples, text, order):
             seen = followers[accepted][context]
             if seen and seen.total() + followers[not accepted][context].total() >= 2:
                 probability = (seen[symbol] + len(seen) * probability) / (seen.total() + len(seen))
-        return math.log(probability)
+        return math.log(0.9 * probability + 0.1 / 256)
 
     ratios = [log_probability(False, *step) - log_probability(True, *step) for step in steps_of(text, order)]
     return sum(ratios) / len(ratios)
