@@ -191,12 +191,13 @@ class _TreeBuilder(HTMLParser):
         return _Open(tag, node, len(self._open), depth + 1, False, in_link, in_article or article or main)
 
     def _close_implied(self, tags: set[str]) -> None:
-        while self._open[place := self._open[-1].block_place].tag in tags:
-            hiding = self._open[-1].unshown and (self._places.get(tag) for tag in UNSHOWN_TAGS)
-            if hiding and any(places and places[-1] > place for places in hiding):
-                return
+        while self._open[place := self._open[-1].block_place].tag in tags and not self._is_shielded(place):
             self._close_from(place)
 
+    def _is_shielded(self, place: int) -> bool:
+        """Whether an element such as `noscript` was opened since that place. Tags within it end nothing outside it."""
+        return self._open[-1].unshown and any(self._places[tag][-1:] > [place] for tag in UNSHOWN_TAGS)
+
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:
             if self._open[-1].tag in BLOCK_TAGS and not self._open[-1].unshown:

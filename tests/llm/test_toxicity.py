@@ -12,7 +12,7 @@ from growthledger.llm.span_labels import find_cues, labelled_sample, with_cue_sp
 from growthledger.llm.toxicity import SPANS, drop_toxic, fit_toxicity_model, score_toxicity
 from growthledger.operators.small import frame_of
 from tests.llm.support import documents, ids_of, prose, with_clashing_columns
-from tests.support import plan_of, rows_of
+from tests.support import plan_of
 
 INSULTS = ["grobnik", "grobnikov", "grobnish", "xwarf"]
 LABELS = "doc_id long, toxic int"
