@@ -17,6 +17,7 @@ from growthledger.storage.folders import materialize
 PUSHED_KINDS = ("AUTO", "MANUAL")
 
 _LAST_BAND = 8
+_MINUTES_PER_DAY = 24 * 60
 _STRATUM = ["day", "tenure", "habit"]
 _SUMS = ("members", "same_day", "later", "squares")
 
@@ -32,7 +33,7 @@ def _minute_of_day(time: str) -> Column:
 
 def _shares_still_to_come(orders: DataFrame) -> Column:
     """An array of the share of a day's orders that are usually placed from each of its minutes on, and a last 0."""
-    placed = np.zeros(24 * 60 + 1)
+    placed = np.zeros(_MINUTES_PER_DAY + 1)
     for minute, count in orders.groupBy(_minute_of_day("created_date")).count().collect():
         placed[minute] = count
     shares = np.cumsum(placed[::-1])[::-1] / max(placed.sum(), 1)
@@ -45,7 +46,7 @@ def _stretches(
     """Each member's history as stretches, from a `day` to the `next_day`, over which nothing about them changes.
 
     A stretch has their stratum, their orders on the `same_day` and the `later` days of an outcome
-    that starts there, and the `gifts` of its first day. Orders enter and leave those counts on four days
+    that starts there, and the `gifts` of its first day. Orders enter and leave those counts on a few days
     each, so no row is ever made per member and calendar day.
     """
     per_minute = orders.groupBy("user_identifier", "order_day", _minute_of_day("created_date").alias("minute")).count()
@@ -54,12 +55,13 @@ def _stretches(
     )
     changes = per_day.selectExpr(
         "user_identifier",
-        f"""stack(4,
-            order_day - {outcome_days - 1:d}, orders, 0L, NULL,
-            order_day, -orders, 0L, minutes,
-            order_day + 1, 0L, orders, NULL,
-            order_day + {habit_days + 1:d}, 0L, -orders, NULL
-        ) AS (day, later, earlier, minutes)""",
+        f"""stack(5,
+            order_day - {outcome_days - 1:d}, orders, 0L, NULL, NULL,
+            order_day, -orders, 0L, minutes, NULL,
+            order_day + 1, 0L, orders, NULL, NULL,
+            order_day + {habit_days:d}, 0L, 0L, NULL, minutes,
+            order_day + {habit_days + 1:d}, 0L, -orders, NULL, NULL
+        ) AS (day, later, earlier, minutes, oldest_minutes)""",
     )
     ages = members.withColumn("age", F.explode(F.lit([0, *(2**band for band in range(_LAST_BAND))])))
     timeline = Window.partitionBy("user_identifier").orderBy("day")
@@ -68,19 +70,20 @@ def _stretches(
         .groupBy("user_identifier", "day")
         .agg(
             *totals("later", "earlier"),
-            *[F.max(name).alias(name) for name in ("minutes", "age", "signup_minute")],
+            *[F.max(name).alias(name) for name in ("minutes", "oldest_minutes", "age", "signup_minute")],
             F.collect_list("gift").alias("gifts"),
         )
         .select(
             "day",
             "minutes",
+            "oldest_minutes",
             "signup_minute",
             "gifts",
             F.lead("day").over(timeline).alias("next_day"),
             F.max("age").over(timeline).alias("age"),
             F.sum("earlier").over(timeline).alias("earlier"),
             F.sum("later").over(timeline).alias("later"),
-            _orders_after(F.lit(-1)).alias("same_day"),
+            _orders_through(F.lit(_MINUTES_PER_DAY)).alias("same_day"),
         )
         .where("age IS NOT NULL")
         .withColumns({"tenure": _band(F.col("age")), "habit": _band(F.col("earlier"))})
@@ -88,16 +91,16 @@ def _stretches(
     )
 
 
-def _orders_after(minute: Column) -> Column:
-    """A member's orders in the later minutes of the day."""
-    later = F.filter("minutes", lambda placed: placed.minute > minute)
-    return or_zero(F.aggregate(later, F.lit(0).cast("long"), lambda orders, placed: orders + placed["count"]))
+def _orders_through(minute: Column, minutes: str = "minutes") -> Column:
+    """A member's orders up to and in a minute of the day."""
+    placed = F.filter(minutes, lambda orders: orders.minute <= minute)
+    return or_zero(F.aggregate(placed, F.lit(0).cast("long"), lambda so_far, orders: so_far + orders["count"]))
 
 
-def _strata(stretches: DataFrame) -> DataFrame:
-    """_SUMS over all members of a stratum, on every day on which one of them enters or leaves it."""
+def _strata(stretches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """_SUMS over all members of at least the `wanted` strata, from the days on which they enter and leave them."""
     leaving = stretches.dropna(subset="next_day").withColumn("day", F.col("next_day"))
-    moves = stack(stretches, leaving.withColumns({name: -F.col(name) for name in _SUMS}))
+    moves = stack(stretches, leaving.withColumns({name: -F.col(name) for name in _SUMS}), wanted.select(_STRATUM))
     so_far = Window.partitionBy("tenure", "habit").orderBy("day")
     daily = moves.groupBy(_STRATUM).agg(*totals(*_SUMS))
     return daily.select(*_STRATUM, *[F.sum(name).over(so_far).alias(f"all_{name}") for name in _SUMS])
@@ -118,9 +121,9 @@ def group_uplift(
     A member who was given the group's coupons on a day is a recipient. Their outcome is the orders
     after the minute of the first such coupon, through `outcome_days` calendar days. It is compared with
     that of the members in the same stratum who got none that day: similar time since sign-up, and a
-    similar number of orders in the `habit_days` before that day. Of those members' orders on the day
-    itself, only the share that usually falls after that minute counts. Recipients count only if their
-    outcome is complete by `as_of` and their stratum has someone to compare with.
+    similar number of orders in the `habit_days` before, which for a recipient reach up to the coupon. Of
+    those members' orders on the day itself, only the share that usually falls after that minute counts.
+    Recipients count only if their outcome is complete by `as_of` and they have someone to compare with.
 
     This is no experiment. Targeting by anything other than tenure and habit still shows up as uplift,
     and members who get the group a few days later make it look smaller. `holdout_lift` has neither fault.
@@ -141,19 +144,30 @@ def group_uplift(
     # On their first day, members can order only from their sign-up on.
     day_begins = F.when(F.col("age") == 0, F.col("signup_minute")).otherwise(0)
     rest_of_day = F.least(or_zero(ratio(to_come[F.col("gift_minute") + 1], to_come[day_begins])), F.lit(1.0))
-    outcome = _orders_after(F.col("gift_minute")) + F.col("later")
+    before_gift, forgotten = (_orders_through(F.col("gift_minute"), day) for day in ("minutes", "oldest_minutes"))
+    gifted = stretches.select("*", F.inline("gifts"))
+    at_the_gift = gifted.select(
+        GROUP,
+        "day",
+        "tenure",
+        _band(F.col("earlier") + before_gift - forgotten).alias("habit"),
+        F.lit(1).alias("recipients"),
+        (F.col("same_day") - before_gift + F.col("later")).alias("orders"),
+        rest_of_day.alias("rest_of_day"),
+        "coupon_cost",
+    )
 
-    recipients = F.col("members")
-    controls = F.col("all_members") - recipients
-    expected = F.expr("members * (all_later - later) + rest_of_day * (all_same_day - same_day)") / controls
+    # _SUMS are now those of the group's recipients, who are no controls in the stratum in which they began the day.
+    recipients, controls = F.col("recipients"), F.col("all_members") - F.col("members")
+    expected = F.expr("recipients * (all_later - later) + rest_of_day * (all_same_day - same_day)") / controls
     variance = F.expr("abs(all_squares / all_members - pow((all_same_day + all_later) / all_members, 2))")
     extra = F.col("extra_orders")
     return (
-        stretches.select("*", F.inline("gifts"))
+        stack(at_the_gift, gifted.select(GROUP, *_STRATUM, *_SUMS))
         .groupBy(GROUP, *_STRATUM)
-        .agg(*totals(*_SUMS, "coupon_cost"), F.sum(outcome).alias("orders"), F.sum(rest_of_day).alias("rest_of_day"))
-        .join(_strata(stretches), _STRATUM)
-        .where(controls > 0)
+        .agg(*totals(*_SUMS, "recipients", "orders", "rest_of_day", "coupon_cost"))
+        .join(_strata(stretches, at_the_gift), _STRATUM)
+        .where((recipients > 0) & (controls > 0))
         .groupBy(GROUP)
         .agg(
             F.sum(recipients).alias("recipients"),

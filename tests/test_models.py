@@ -279,6 +279,16 @@ def test_a_coupon_gets_no_credit_for_the_order_that_came_before_it(spark, hours_
     assert effect.recipients == 1_000 and abs(effect.extra_orders) < 3 * effect.standard_error < 150
 
 
+def test_a_coupon_that_thanks_for_an_order_is_compared_with_other_buyers(spark):
+    # Made-up members: those who ordered lately order again next week, with or without the coupon, and the rest never.
+    thursday = at("2024-03-07 08:30")
+    orders = [(0, user, 0, 2, thursday - timedelta(hours=1 if user < 100 else 72), 10) for user in range(200)]
+    orders += [(0, user, 0, 2, thursday + timedelta(weeks=1), 10) for user in range(200)]
+    issued = [(user, 1, user, "EXPIRED", 300, 0, thursday, None) for user in range(100)]
+    (effect,) = uplift_of(spark, 1_000, orders, issued, day("2024-03-27"))
+    assert (effect.recipients, effect.observed_orders, effect.extra_orders) == (100, 100, 0)
+
+
 def test_a_model_can_be_trained_again_into_its_store(spark, small_dir, tmp_path):
     store = str(tmp_path)
     queries.first_order_propensity(spark, small_dir, store, as_of=day("2024-05-01"))
