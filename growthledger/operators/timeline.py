@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from growthledger.functions.days import as_column
 from growthledger.functions.measures import or_zero
 from growthledger.operators.skew import HotKeys, find_hot_keys, shuffle_tasks
+from growthledger.storage.folders import materialize
 
 # Randomly placed cuts give slices of uneven length, so a task's share is made of several of them.
 SLICES_PER_TASK = 8
@@ -94,20 +95,19 @@ def along_timeline(
     """Add one column per running value in `outputs`.
 
     The `order` columns sort a key's rows, ascending with nulls first, and must tell them apart.
-    `rows` is read once more to find hot keys, unless `hot` names them, and twice more if there are
-    any, so materialize it first if it is costly to compute.
+    `rows` is read once more to find hot keys, unless `hot` names them, and once to set their rows
+    aside if there are any, so materialize it first if it is costly to compute.
     """
     hot = find_hot_keys(rows, key) if hot is None else hot
     valued = rows.withColumns({name: running.value for name, running in outputs.items()})
+    timeline = Window.partitionBy(key).orderBy(*order)
     if not hot:
-        return _run(valued, Window.partitionBy(key).orderBy(*order), outputs)
+        return _run(valued, timeline, outputs)
 
     position = F.struct(*order)
-    sliced = _number_slices(valued, hot, position)
-    summaries = (
-        sliced.where(hot.matches())
-        .groupBy(key, "_slice")
-        .agg(*[running.summarize(F.col(name), position).alias(name) for name, running in outputs.items()])
+    sliced = _number_slices(materialize(valued.where(hot.matches())), hot, position)
+    summaries = sliced.groupBy(key, "_slice").agg(
+        *[running.summarize(F.col(name), position).alias(name) for name, running in outputs.items()]
     )
     carried = _run(summaries, Window.partitionBy(key).orderBy("_slice"), outputs)
     carried = carried.toDF(*[f"_carried_{name}" for name in carried.columns])
@@ -117,6 +117,7 @@ def along_timeline(
         .join(F.broadcast(carried), same_slice, "left")
         .withColumns({name: out.extend(F.col(name), F.col(f"_carried_{name}")) for name, out in outputs.items()})
         .select(valued.columns)
+        .unionByName(_run(valued.where(~hot.matches()), timeline, outputs))
     )
 
 
@@ -125,13 +126,12 @@ def _run(rows: DataFrame, window: WindowSpec, outputs: dict[str, Running]) -> Da
 
 
 def _number_slices(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
-    """Add `_slice`: how many of its key's cuts lie at or before the row, which is 0 for ordinary keys."""
+    """Add `_slice` to the rows of hot keys: how many of its key's cuts lie at or before the row."""
     rows_per_slice = max(1, hot.rows_per_task // SLICES_PER_TASK)
     most_cuts = min(SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_CUTS)
     # Cuts are drawn by hash, so every evaluation and every retried task finds the same ones.
     cuts = (
-        rows.where(hot.matches())
-        .select(F.xxhash64(position).alias("draw"), F.col(hot.key).alias("_cut_key"), position.alias("cut"))
+        rows.select(F.xxhash64(position).alias("draw"), F.col(hot.key).alias("_cut_key"), position.alias("cut"))
         .where(F.pmod("draw", F.lit(rows_per_slice)) == 0)
         .orderBy("draw", "_cut_key", "cut")
         .limit(most_cuts)

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and micro-batches repeat the same plans; the default of 100 evicts their compiled code in between.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A limit on a row number thins a hot key before the shuffle, but by default only up to 1,000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
