@@ -1,3 +1,3 @@
 """Growth metrics for a commerce service on Spark: coupons, order funnels, points and their reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.coupons.measures import is_used
-from growthledger.functions.days import local_day, month_of, through
+from growthledger.functions.days import month_of, through
 from growthledger.functions.measures import total, totals
 from growthledger.operators.reshape import stack
 from growthledger.operators.timeline import along_timeline, first_after, last_before, sum_before

@@ -30,6 +30,8 @@ class FactTable:
     def __init__(self, spark: SparkSession, path: str, key: str, fold: Callable[[DataFrame], DataFrame]):
         # A range's base is the partition of its number, and its news are that plus RANGES.
         self._table = StoredTable(spark, path, partition_by="shelf")
+        if self._table.partition_by != "shelf":
+            raise ValueError(f"{path} holds a table of another layout")
         self._key, self._fold = key, fold
 
     def create(self, like: DataFrame) -> None:

@@ -34,7 +34,7 @@ def live_spend(
     def fold(detail: DataFrame) -> DataFrame:
         return detail.groupBy(detail.drop(*measures).columns).agg(*[F.sum(name).alias(name) for name in measures])
 
-    stored = FactTable(spark, f"{folder}/detail", "coupon_identifier", fold)
+    stored = FactTable(spark, f"{folder}/spend", "coupon_identifier", fold)
     stored.create(spend_detail(frame_of(spark, [], redemptions.schema), coupons, history))
 
     def absorb(arrivals: DataFrame, batch: Batch) -> None:
