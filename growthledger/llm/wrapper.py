@@ -14,6 +14,9 @@ from growthledger.llm.dom import HEADINGS, TEXT, Node, drop_furniture
 # The share of a slot's pages, or of its text, that must repeat for it to be constant.
 CONSTANT_SHARE = 0.8
 
+# A text on a smaller share of a slot's pages is an article that was published again, not part of a rotation.
+ROTATING_SHARE = 0.05
+
 # On fewer pages than this, a line may be the same by chance.
 MIN_PAGES = 3
 
@@ -46,14 +49,18 @@ class Slot:
         self.texts: Counter[str] = Counter()
         self.pages = 0
 
+    def varies(self, text: str) -> bool:
+        """Whether only one page has this text here, or only a few of many."""
+        return self.texts[text] <= max(ROTATING_SHARE * self.pages, 1)
+
     @cached_property
     def varying_chars(self) -> int:
-        """The length of the texts that only one page has here."""
-        return sum(len(text) for text, pages in self.texts.items() if pages == 1)
+        """The length of the texts that vary, over all pages."""
+        return sum(len(text) * pages for text, pages in self.texts.items() if self.varies(text))
 
     @cached_property
     def repeated_share(self) -> float:
-        """The share of all text here that several pages have."""
+        """The share of all text here that doesn't vary."""
         return 1 - self.varying_chars / max(sum(len(text) * pages for text, pages in self.texts.items()), 1)
 
     @cached_property
@@ -87,10 +94,10 @@ class Wrapper:
         self._slot_of: dict[Node, Slot] = {}
         self._runs: dict[Node, list[Run]] = {}
         self._stable_classes = _stable_classes(pages)
-        # The root counts the texts of whole pages.
-        self._root, counted = Slot(("body", frozenset()), Node("body")), set()
+        body = Node("body")
+        root, self._whole_site, counted = Slot(self._label(body), body), Slot(self._label(body), body), set()
         for page in pages:
-            self._align(self._root, page)
+            self._align(root, page)
             self._runs.clear()
             if markup_hints:
                 drop_furniture(page, page.chars)
@@ -103,7 +110,7 @@ class Wrapper:
         found = defaultdict(set)
         for leaf, _ in page.texts():
             found[self._slot_of[leaf]].add(leaf.text)
-            found[self._root].add(leaf.text)
+            found[self._whole_site].add(leaf.text)
         for slot, texts in found.items():
             slot.pages += 1
             slot.texts.update(texts)
@@ -135,6 +142,7 @@ class Wrapper:
         """Pair each run with a child of the slot by the best order-keeping match, adding children where none fits."""
         slots = parent.children
         labels = [self._label(run[0]) for run in runs]
+        # With the same distinct labels in the same order, as on most pages, there is only one way to match.
         if labels == [slot.label for slot in slots] and len(set(labels)) == len(labels):
             return list(zip(slots, runs, strict=True))
         best, pairs = self._matchings(slots, runs, LOOKAHEAD), []
@@ -220,7 +228,7 @@ class Wrapper:
         slot = self._slot_of[leaf]
         if slot.pages >= min_pages and slot.repeated_share >= CONSTANT_SHARE:
             return True
-        witness = slot if slot.pages >= MIN_PAGES else self._root
+        witness = slot if slot.pages >= MIN_PAGES else self._whole_site
         return witness.texts[leaf.text] >= max(CONSTANT_SHARE * witness.pages, MIN_PAGES)
 
     def _weights(self, page: Node) -> dict[Node, float]:
@@ -235,7 +243,7 @@ class Wrapper:
             if node.text:
                 slot = self._slot_of[node]
                 usual = slot.varying_chars / max(slot.pages, 1) / sharing[slot]
-                weights[node] = node.chars * ((slot.texts[node.text] <= 1) + usual / len(node.text))
+                weights[node] = node.chars * (slot.varies(node.text) + usual / len(node.text))
             else:
                 weights[node] = sum(map(weigh, node.children)) * (node.tag != "h1")
             return weights[node]

@@ -28,6 +28,7 @@ MUTE_LAYOUTS = [
     "<div>{brief}</div>",
     "<div><div><h1>{title}</h1>{body}</div><div><div><p>{brief}</p></div><div><p>{brief}!</p></div></div></div>",
     "<p>Welcome to the site</p><h1>{title}</h1>{body}<hr><address>Write to us</address>",
+    "<h1>{title}</h1>{body}<div>" + LEGAL + "</div>",
     "<div class='{brief}'>We use cookies</div><div class='x{brief}'><h2>{title}</h2><div>{body}</div><p>The end</div>",
     "<table><tr><td colspan=2>{brief}<tr><td>{brief}!<td><h3>{title}</h3>{body}</table>",
 ]
@@ -103,6 +104,12 @@ def test_near_copies_keep_their_article(layout):
     assert extracted([page(layout, n, blocks) for n, blocks in enumerate(articles)]) == articles
 
 
+def test_articles_that_were_each_published_twice_are_no_template():
+    layout = "<article><h1>{title}</h1>{body}<div>Read {n} times</div></article>"
+    found = extracted([page(layout, n, article(n // 2)) for n in range(2, 62)])
+    assert found == [[*article(n // 2), f"Read {n} times"] for n in range(2, 62)]
+
+
 def test_exact_copies_count_once():
     assert extracted([page(MUTE_LAYOUTS[0], n) for n in [1] * 30 + [2]]) == [article(n) for n in [1] * 30 + [2]]
 
