@@ -1,24 +1,26 @@
 """Finding benchmark items in documents although words were changed, added or left out.
 
-An item cut into k + 1 pieces keeps at least one of them intact under k edits. Exact hits of the
-pieces therefore lead to every match, and only the text around a hit is verified, by Myers'
-bit-parallel edit distance (1999). Edits are counted in words, ignoring case, spacing and punctuation.
+Each item is cut into one piece more than it may have edits, and exact hits of the pieces are verified
+by edit distance; see `pieces`. A benchmark that fits one index is broadcast, and no document is
+shuffled. A larger one stays on the executors in blocks: piece hits are found by a join, and a text is
+verified against only the blocks that it hit. Both ways give the same rows.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.llm.rows import in_chunks, text_of
-from growthledger.llm.words import HASH_BASE, strings_of, words_of
+from growthledger.llm.pieces import PieceIndex, overlapping_words, run_hashes, searchable
+from growthledger.llm.rows import in_chunks, map_rows, repeat_rows, text_of
+from growthledger.llm.words import PASSAGE_CHARS, strings_of
+from growthledger.operators.reshape import stack
 from growthledger.operators.skew import join_lookup
 from growthledger.storage.folders import materialize
 
@@ -28,141 +30,20 @@ ERROR_RATE = 0.2
 # Fewer words than this occur in innocent texts all the time.
 MIN_ITEM_WORDS = 4
 
-# A larger benchmark is searched for in several passes, so this bounds each broadcast.
-CHARS_PER_PASS = 16_000_000
+# The most benchmark text that is broadcast, and about the size of a larger benchmark's blocks.
+CHARS_PER_INDEX = 16_000_000
 
-_FILTER_BITS = 23
-_LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int32(), "end": pa.int32()})
+# A block that more texts hit is verified by several tasks.
+TEXTS_PER_TASK = 100_000
 
+# The Bloom filter of a large benchmark's pieces has at most 2**22 cells of 64 bits, which is 32 MB.
+_MAX_CELL_BITS = 22
 
-class Leak(NamedTuple):
-    """An item's closest match in a text: how many word edits away it is, and its code point offsets."""
+_LEAK = "item_id long, distance int, start int, end int"
+_LEAK_IN_ARROW = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int32(), "end": pa.int32()})
 
-    item_id: int | None
-    distance: int
-    start: int
-    end: int
-
-
-def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
-    """The least edit distance between the pattern and any stretch of the text, and where the first such stretch ends.
-
-    A column of the edit matrix is held as two integers, whose bits say where it rises and falls.
-    """
-    places = defaultdict(int)
-    for place, symbol in enumerate(pattern):
-        places[symbol] |= 1 << place
-    everywhere, bottom = (1 << len(pattern)) - 1, len(pattern) - 1
-    rises, falls, distance = everywhere, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0)
-        unchanged = (((equal & rises) + rises) ^ rises | equal | falls) & everywhere
-        gains, losses = falls | (unchanged | rises) ^ everywhere, rises & unchanged
-        distance += (gains >> bottom) - (losses >> bottom)
-        rises, falls = (losses << 1 | ~(unchanged | gains << 1)) & everywhere, gains << 1 & unchanged
-        if distance < best[0]:
-            best = (distance, end)
-    return best
-
-
-def _run_hashes(words: np.ndarray, lengths: Iterable[int]) -> Iterator[np.ndarray]:
-    """For each of the rising `lengths`, a hash of the run of that many words from every position on."""
-    hashes, covered = words, 1
-    for length in lengths:
-        while covered < length:
-            hashes, covered = hashes[:-1] * HASH_BASE + words[covered:], covered + 1
-        yield hashes
-
-
-class PieceIndex:
-    """Benchmark items, each with its error budget, and the hashes of their pieces."""
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_item_words: int):
-        self._items: list[tuple[int | None, np.ndarray, int]] = []
-        pieces, lengths = set(), set()
-        for item_id, text in items:
-            words = np.concatenate([np.empty(0, np.uint64), *(portion.hashes for portion in words_of([text]))])
-            if len(words) >= max(min_item_words, 1):
-                budget = math.floor(error_rate * len(words) + 1e-9)
-                cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-                sizes = sorted({end - start for start, end in pairwise(cuts)})
-                runs = dict(zip(sizes, _run_hashes(words, sizes), strict=True))
-                pieces.update((int(runs[end - start][start]), len(self._items)) for start, end in pairwise(cuts))
-                lengths.update(sizes)
-                self._items.append((item_id, words, budget))
-        self._pieces, self._owners = np.array(sorted(pieces), np.uint64).reshape(-1, 2).T.copy()
-        self._lengths = sorted(lengths)
-        self._longest_match = max((len(words) + budget for _, words, budget in self._items), default=1)
-        # Nearly all runs of words are no piece, and one look at this table says so.
-        self._maybe_piece = np.zeros(1 << _FILTER_BITS, bool)
-        self._maybe_piece[self._pieces >> (64 - _FILTER_BITS)] = True
-
-    def search(self, texts: Iterable[str]) -> dict[int, dict[int, Leak]]:
-        """The leaks, by the position of the text and then of the item."""
-        found = defaultdict(dict)
-        hashes, places = np.empty(0, np.uint64), np.empty((3, 0), np.int64)
-        for words in words_of(texts):
-            # The end of an unfinished text is searched again with what follows, in case a match spans the cut.
-            tail = np.flatnonzero(places[0] == words.row[0])[-self._longest_match :]
-            hashes = np.concatenate([hashes[tail], words.hashes])
-            rows, starts, ends = places = np.hstack([places[:, tail], [words.row, words.start, words.end]])
-            for item, first, last in self._neighbourhoods(hashes, rows):
-                item_id, pattern, budget = self._items[item]
-                distance, end = closest_match(pattern.tolist(), hashes[first:last].tolist())
-                if distance <= budget:
-                    _, length = closest_match(pattern[::-1].tolist(), hashes[first : first + end][::-1].tolist())
-                    leak = Leak(item_id, distance, int(starts[first + end - length]), int(ends[first + end - 1]))
-                    known = found[int(rows[first])]
-                    known[item] = min(leak, known.get(item, leak))
-        return found
-
-    def _neighbourhoods(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each item with the disjoint stretches, within one text each, in which a match around a piece hit must lie."""
-        for item, hits in self._hits(hashes).items():
-            _, pattern, budget = self._items[item]
-            hits, reach = np.sort(np.concatenate(hits)), len(pattern) + budget
-            firsts = np.maximum(hits - reach, np.searchsorted(rows, rows[hits], "left"))
-            lasts = np.minimum(hits + reach, np.searchsorted(rows, rows[hits], "right"))
-            apart = firsts[1:] >= lasts[:-1]
-            for first, last in zip(firsts[np.append(True, apart)], lasts[np.append(apart, True)], strict=True):
-                yield item, first, last
-
-    def _hits(self, hashes: np.ndarray) -> dict[int, list[list[int]]]:
-        """For each item, the positions of each of its pieces that occurs."""
-        positions = defaultdict(list)
-        for runs in _run_hashes(hashes, self._lengths):
-            likely = np.flatnonzero(self._maybe_piece.take((runs >> (64 - _FILTER_BITS)).view(np.int64)))
-            first, last = (np.searchsorted(self._pieces, runs[likely], side) for side in ("left", "right"))
-            for position, *entries in np.column_stack([likely, first, last])[first < last].tolist():
-                positions[tuple(entries)].append(position)
-        hits = defaultdict(list)
-        for (first, last), found in positions.items():
-            for item in self._owners[first:last].tolist():
-                hits[item].append(found)
-        return hits
-
-
-def _searches(benchmark: DataFrame, error_rate: float, min_item_words: int, chars_per_pass: int) -> list[Column]:
-    """For each bounded block of the benchmark, a column of its leaks into `text`."""
-    if not 0 <= error_rate < 1:
-        raise ValueError("the error rate must be at least 0 and below 1")
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text")).distinct().toLocalIterator()
-    context = benchmark.sparkSession.sparkContext
-
-    def search_for(block: Sequence[tuple[int | None, str]]) -> Column:
-        index = context.broadcast(PieceIndex(block, error_rate, min_item_words))
-
-        @F.arrow_udf("array<struct<item_id: long, distance: int, start: int, end: int>>")
-        def leaks(texts: pa.Array) -> pa.Array:
-            found = index.value.search(strings_of(texts))
-            return pa.array([list(found[row].values()) for row in range(len(texts))], pa.list_(_LEAK))
-
-        # Otherwise Spark would copy the call into a filter on its result and run it more than once.
-        return leaks.asNondeterministic()(text_of("text")).alias("leaks")
-
-    blocks = in_chunks(items, lambda item: len(item[1]) + 1, chars_per_pass)
-    return [search_for(block) for block in blocks] or [search_for([])]
+# The error rate and the least number of words of an item.
+Tolerance = tuple[float, int]
 
 
 def find_leaks(
@@ -170,20 +51,19 @@ def find_leaks(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_item_words: int = MIN_ITEM_WORDS,
-    chars_per_pass: int = CHARS_PER_PASS,
+    chars_per_index: int = CHARS_PER_INDEX,
 ) -> DataFrame:
     """A row of `doc_id`, `item_id`, `distance`, `start` and `end` for each benchmark item that a whole `text` holds.
 
     An item of n words matches within `error_rate` * n edits, rounded down. The closest match is
-    reported, and of equally close ones the first. The documents are not shuffled.
+    reported, and of equally close ones the first.
 
     Null and empty texts hold nothing, and items of fewer than `min_item_words` are not looked for.
     A repeated item counts once. Repeated documents and null ids are returned as they come. Other
     columns are ignored, and if either table is empty so is the result.
     """
-    searches = _searches(benchmark, error_rate, min_item_words, chars_per_pass)
-    passes = [docs.select("doc_id", search).select("doc_id", F.inline("leaks")) for search in searches]
-    return reduce(DataFrame.union, passes)
+    searched = _with_leaks(docs, F.col("doc_id"), benchmark, (error_rate, min_item_words), chars_per_index)
+    return searched.select("doc_id", F.inline("leaks"))
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -204,11 +84,102 @@ def drop_contaminated(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_item_words: int = MIN_ITEM_WORDS,
-    chars_per_pass: int = CHARS_PER_PASS,
+    chars_per_index: int = CHARS_PER_INDEX,
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
-    for number, search in enumerate(_searches(benchmark, error_rate, min_item_words, chars_per_pass)):
-        # Passes are kept apart, so that no task holds more than one block of the benchmark.
-        remaining = materialize(docs) if number else docs
-        docs = remaining.select(F.struct("*").alias("document"), search).where("size(leaks) = 0").select("document.*")
-    return docs
+    document = F.struct("*").alias("document")
+    searched = _with_leaks(docs, document, benchmark, (error_rate, min_item_words), chars_per_index)
+    return searched.where("leaks IS NULL OR size(leaks) = 0").select("document.*")
+
+
+def _with_leaks(
+    docs: DataFrame, kept: Column, benchmark: DataFrame, tolerance: Tolerance, chars_per_index: int
+) -> DataFrame:
+    """Each row's `kept` column and the `leaks` into its text, which are null or empty for a clean one."""
+    if not 0 <= tolerance[0] < 1:
+        raise ValueError("the error rate must be at least 0 and below 1")
+    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
+    chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    if chars <= chars_per_index:
+        return docs.select(kept, _search_in_place(items, tolerance).alias("leaks"))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(chars / chars_per_index)))
+    key = F.sha1(text_of("text")).alias("key")
+    texts = docs.select(key, text_of("text").alias("text"))
+    leaks = _search_by_join(texts, materialize(items.withColumn("block", block)), tolerance)
+    return join_lookup(docs.select(kept, key), leaks, "key", "left")
+
+
+def _search_in_place(items: DataFrame, tolerance: Tolerance) -> Column:
+    index = items.sparkSession.sparkContext.broadcast(PieceIndex(items.collect(), *tolerance))
+
+    @F.arrow_udf(f"array<struct<{_LEAK}>>")
+    def leaks(texts: pa.Array) -> pa.Array:
+        found = index.value.search(strings_of(texts))
+        return pa.array([list(found[row].values()) for row in range(len(texts))], pa.list_(_LEAK_IN_ARROW))
+
+    # Otherwise Spark would copy the call into a filter on its result and run it more than once.
+    return leaks.asNondeterministic()(text_of("text"))
+
+
+def _search_by_join(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The `leaks` of each `key` that has any. Copies of a text are verified once."""
+    pieces = materialize(map_rows(items, partial(_pieces, tolerance), "piece long, length int, block long").distinct())
+    owners = materialize(pieces.groupBy("piece").agg(F.collect_set("block").alias("blocks")))
+    hits = join_lookup(materialize(_likely_pieces(texts, pieces)), owners, "piece")
+    pairs = materialize(hits.select("key", F.explode("blocks").alias("block")).distinct())
+    loads = materialize(pairs.groupBy("block").agg(F.ceil(F.count("*") / TEXTS_PER_TASK).alias("tasks")))
+
+    place = F.struct("block", F.pmod(F.xxhash64("key"), "tasks").alias("task"))
+    suspects = materialize(join_lookup(pairs, loads, "block").groupBy("key").agg(F.collect_list(place).alias("places")))
+    sent = join_lookup(texts, suspects, "key").distinct().select("key", "text", F.inline("places"))
+    # Items have no key, so they come first and the texts can stream past their index.
+    ordered = (
+        stack(sent, repeat_rows(items.join(loads, "block"), "tasks", "task"))
+        .repartition("block", "task")
+        .sortWithinPartitions("block", "task", "key")
+        .select("block", "task", "key", "item_id", "text")
+    )
+    found = map_rows(ordered, partial(_verify, tolerance), f"key string, leak struct<{_LEAK}>")
+    return materialize(found.groupBy("key").agg(F.collect_list("leak").alias("leaks")))
+
+
+def _pieces(tolerance: Tolerance, items: Iterator[tuple]) -> Iterator[tuple]:
+    for item_id, text, block in items:
+        for item in searchable([(item_id, text)], *tolerance):
+            yield from ((np.uint64(piece).view(np.int64), length, block) for piece, length in item.pieces())
+
+
+def _likely_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each text's `key` with every `piece` that it holds, and the few other runs of words that pass a Bloom filter.
+
+    A hash's leading bits choose a cell of the filter, and its last twelve bits two places in that cell.
+    """
+    count, lengths = pieces.agg(F.count("*"), F.sort_array(F.collect_set("length"))).first()
+    shift = 64 - min(count.bit_length() + 1, _MAX_CELL_BITS)
+    by_cell = pieces.groupBy(F.shiftrightunsigned("piece", shift).alias("cell"))
+    marked = by_cell.agg(F.expr("bit_or(shiftleft(1L, piece & 63) | shiftleft(1L, piece >> 6 & 63)) AS bits")).toArrow()
+    cells = np.zeros(1 << (64 - shift), np.int64)
+    cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
+    bloom = texts.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, (rows, _, _) in overlapping_words(strings_of(batch["text"]), max(lengths, default=1)):
+                for runs in run_hashes(hashes, lengths):
+                    bits = bloom.value[runs >> shift]
+                    likely = np.flatnonzero(bits >> (runs & 63) & bits >> (runs >> 6 & 63) & 1)
+                    keys = batch["key"].take(rows[likely])
+                    yield pa.record_batch({"key": keys, "piece": runs[likely].view(np.int64)})
+
+    return texts.mapInArrow(sift, "key string, piece long").distinct()
+
+
+def _verify(tolerance: Tolerance, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (_, _, are_items), group in groupby(rows, lambda row: (*row[:2], row[2] is None)):
+        if are_items:
+            index = PieceIndex(map(itemgetter(3, 4), group), *tolerance)
+            continue
+        for chunk in in_chunks(map(itemgetter(2, 4), group), lambda keyed: len(keyed[1]) + 1, PASSAGE_CHARS):
+            keys, texts = zip(*chunk, strict=True)
+            for row, leaks in index.search(texts).items():
+                yield from ((keys[row], leak) for leak in leaks.values())

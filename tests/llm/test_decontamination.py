@@ -5,18 +5,13 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from growthledger.llm.decontamination import (
-    PieceIndex,
-    closest_match,
-    contamination_report,
-    drop_contaminated,
-    find_leaks,
-)
+from growthledger.llm.decontamination import contamination_report, drop_contaminated, find_leaks
+from growthledger.llm.pieces import PieceIndex, closest_match
 from growthledger.llm.queries import benchmark_leaks, read_table
 from growthledger.llm.words import PASSAGE_CHARS
 from growthledger.operators.small import frame_of
-from tests.llm.support import documents, ids_of, prose, with_clashing_columns
-from tests.support import plan_of, rows_of
+from tests.llm.support import AS_IF_LARGE, documents, ids_of, prose, with_clashing_columns
+from tests.support import plan_of, rows_of, settings
 
 ITEMS = "item_id long, text string"
 QUESTION = "Which river runs through the old capital of the kingdom?"
@@ -70,28 +65,44 @@ def test_edits_within_the_budget_are_found_and_located(spark):
     assert rows_of(leaks) == [(1, 9, 2, 6, 6 + len(disguised))]
 
 
-@pytest.mark.parametrize("chars_per_pass", [100, 1_000_000])
-def test_nulls_blanks_repeats_and_long_texts(spark, chars_per_pass):
+@pytest.mark.parametrize("chars_per_index", [100, 1_000_000])
+def test_nulls_blanks_repeats_and_long_texts(spark, chars_per_index):
     other, long = prose(1, 300), prose(2, 100_000)
     items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, other), (3, None), (4, ""), (5, "ba de")]
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} {other}"), *[(5, f"{QUESTION} {QUESTION}")] * 2, (None, other)]
     docs = with_clashing_columns(documents(spark, rows))
     benchmark = with_clashing_columns(frame_of(spark, items, ITEMS))
-    report = contamination_report(docs, find_leaks(docs, benchmark, chars_per_pass=chars_per_pass))
+    report = contamination_report(docs, find_leaks(docs, benchmark, chars_per_index=chars_per_index))
     assert rows_of(report.select("doc_id", "contaminated", "n_items", "item_id", "start")) == [
         *[(doc_id, False, 0, None, None) for doc_id in (1, 2, 3)],
         (4, True, 1, None, len(long) + 1),
         *[(5, True, 2, 1, 0)] * 2,
         (None, True, 1, None, 0),
     ]
-    clean = drop_contaminated(docs, benchmark, chars_per_pass=chars_per_pass)
+    clean = drop_contaminated(docs, benchmark, chars_per_index=chars_per_index)
     assert clean.columns == docs.columns and ids_of(clean) == [1, 2, 3]
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark, monkeypatch):
+    items = [(item_id, f"which of the following is {prose(item_id, 20)}") for item_id in range(30)]
+    edited = [" ".join(word for place, word in enumerate(text.split()) if place % 9 != 7) for _, text in items]
+    texts = [f"{prose(100 + place, 50)} {text} {prose(200 + place, 5)}" for place, text in enumerate(edited[:20])]
+    texts += [f"which of the following is {prose(seed, 40)}" for seed in range(300, 330)]
+    texts += [texts[0]] * 20 + ["ba " * ((PASSAGE_CHARS - 40) // 3) + edited[25]]
+    docs, benchmark = documents(spark, list(enumerate(texts))), frame_of(spark, items, ITEMS)
+    expected = rows_of(find_leaks(docs, benchmark))
+    monkeypatch.setattr("growthledger.llm.decontamination.TEXTS_PER_TASK", 10)
+    with settings(spark, AS_IF_LARGE):
+        assert rows_of(find_leaks(docs, benchmark, chars_per_index=800)) == expected
+    assert [doc_id for doc_id, *_ in expected] == [*range(20), *range(50, 71)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, QUESTION)]), frame_of(spark, [(1, QUESTION)], ITEMS)
     assert ids_of(drop_contaminated(docs, benchmark.limit(0))) == [1]
     assert ids_of(contamination_report(docs.limit(0), find_leaks(docs.limit(0), benchmark))) == []
+    assert ids_of(find_leaks(docs.limit(0), benchmark, chars_per_index=10)) == []
+    assert ids_of(drop_contaminated(docs, benchmark, min_item_words=99, chars_per_index=10)) == [1]
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
