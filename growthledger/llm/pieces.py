@@ -16,6 +16,7 @@ import numpy as np
 from growthledger.llm.words import HASH_BASE, words_of
 
 _FILTER_BITS = 23
+_PAIR_BITS = 20
 
 
 class Leak(NamedTuple):
@@ -58,6 +59,11 @@ def run_hashes(words: np.ndarray, lengths: Iterable[int]) -> Iterator[np.ndarray
         yield hashes
 
 
+def _pair_slots(words: np.ndarray) -> np.ndarray:
+    """A short hash of every two neighbouring words."""
+    return (next(run_hashes(words, [2])) >> (64 - _PAIR_BITS)).astype(np.int32)
+
+
 class Item(NamedTuple):
     """A benchmark item: the hashes of its `words`, and the `budget` of edits within which it still matches."""
 
@@ -106,6 +112,10 @@ class PieceIndex:
         # Nearly all runs of words are no piece, and one look at this table says so.
         self._maybe_piece = np.zeros(1 << _FILTER_BITS, bool)
         self._maybe_piece[self._pieces >> (64 - _FILTER_BITS)] = True
+        pairs = [_pair_slots(item.words) for item in self._items]
+        self._pairs = np.concatenate([np.empty(0, np.int32), *pairs])
+        self._pair_starts = np.cumsum([0, *map(len, pairs)])
+        self._budgets = np.array([item.budget for item in self._items])
 
     def search(self, texts: Iterable[str]) -> dict[int, dict[int, Leak]]:
         """The leaks, by the position of the text and then of the item."""
@@ -133,15 +143,34 @@ class PieceIndex:
                 yield item, first, last
 
     def _hits(self, hashes: np.ndarray) -> dict[int, list[list[int]]]:
-        """For each item, the positions of each of its pieces that occurs."""
+        """For each item that can match among these words, the positions of each of its pieces that occurs."""
         positions = defaultdict(list)
         for runs in run_hashes(hashes, self._lengths):
             likely = np.flatnonzero(self._maybe_piece.take((runs >> (64 - _FILTER_BITS)).view(np.int64)))
             first, last = (np.searchsorted(self._pieces, runs[likely], side) for side in ("left", "right"))
             for position, *entries in np.column_stack([likely, first, last])[first < last].tolist():
                 positions[tuple(entries)].append(position)
-        hits = defaultdict(list)
-        for (first, last), found in positions.items():
-            for item in self._owners[first:last].tolist():
+        if not positions:
+            return {}
+        owners = [self._owners[first:last].view(np.int64) for first, last in positions]
+        plausible, hits = self._plausible(np.unique(np.concatenate(owners)), hashes), defaultdict(list)
+        for items, found in zip(owners, positions.values(), strict=True):
+            for item in items[plausible[items]].tolist():
                 hits[item].append(found)
         return hits
+
+    def _plausible(self, items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """A flag per item, set for those of `items` whose pairs of neighbouring words occur nearly all.
+
+        An edit breaks at most two pairs, so this loses no match. It spares verifying thousands of
+        questions wherever a text uses the phrase that they all begin with.
+        """
+        occurs = np.zeros(1 << _PAIR_BITS, bool)
+        occurs[_pair_slots(hashes)] = True
+        ends = self._pair_starts[items + 1]
+        counts = ends - self._pair_starts[items]
+        entries = np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+        broken = np.bincount(np.repeat(np.arange(len(items)), counts), ~occurs[self._pairs[entries]], len(items))
+        flags = np.zeros(len(self._items), bool)
+        flags[items] = broken <= 2 * self._budgets[items]
+        return flags

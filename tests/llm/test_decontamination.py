@@ -1,5 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
+from unittest.mock import Mock
+
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -51,6 +53,24 @@ def test_the_pieces_lead_to_every_match(items, texts, rate):
     }
 
 
+@given(st.integers(4, 40), st.lists(st.tuples(st.integers(0, 39), st.integers(0, 1), st.booleans()), max_size=8))
+def test_any_edits_within_the_budget_are_found_among_distinct_words(length, edits):
+    item = [f"word{place}" for place in range(length)]
+    text = list(item)
+    for place, removed, adds in edits[: length // 5]:
+        text[place : place + removed] = ["other"] * adds
+    (leak,) = PieceIndex([(1, QUESTION), (2, " ".join(item))], 0.2, 4).search([" ".join(text)])[0].values()
+    assert (leak.item_id, leak.distance) == (2, plain_distance(item, text))
+
+
+def test_a_phrase_that_all_items_share_does_not_get_them_all_verified(monkeypatch):
+    items = [(item_id, f"which of the following is {prose(item_id, 29)}") for item_id in range(500)]
+    monkeypatch.setattr("growthledger.llm.pieces.closest_match", verify := Mock(wraps=closest_match))
+    found = PieceIndex(items, 0.2, 4).search([f"which of the following is {prose(900, 100)}", items[7][1]])
+    assert [(row, list(leaks)) for row, leaks in found.items()] == [(1, [7])]
+    assert verify.call_count < 10
+
+
 def test_a_match_may_span_the_cut_in_a_long_text():
     before = "ba " * ((PASSAGE_CHARS - 25) // 3)
     (leak,) = PieceIndex([(1, QUESTION)], 0.2, 4).search([f"{before}{QUESTION} {before}"])[0].values()
