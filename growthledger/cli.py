@@ -136,7 +136,8 @@ def _source_tables(spark: SparkSession, data_dir: str, settings: dict | None) ->
     queries, password_variable = settings.pop("queries"), settings.pop("password_variable", PASSWORD_VARIABLE)
     if password_variable in os.environ:
         settings.setdefault("options", {})["password"] = os.environ[password_variable]
-    return tables.with_database(spark, Database(**settings), queries)
+    split_by = settings.pop("split_by", None)
+    return tables.with_database(spark, Database(**settings), queries, split_by)
 
 
 def _named_sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, Tables]:

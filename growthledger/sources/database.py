@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -25,7 +27,7 @@ class Database:
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
         """The rows of `query`, which the database runs; later filters and projections are sent to it too.
 
-        With `split_by`, an integer column of the result, the range of that column is divided among
+        With `split_by`, an integer or timestamp column of the result, its range is divided among
         the connections. The outer parts are open-ended and one takes the nulls, so each row is read once.
         """
         result = f"({query}) extracted"
@@ -39,6 +41,8 @@ class Database:
         lowest, highest = self._reader(spark, bounds).load().first() if column else (None, None)
         if lowest is None:
             return whole
+        if isinstance(lowest, datetime):
+            return reader.jdbc(self.url, result, predicates=_periods(split_by, lowest, highest, self.connections))
         return reader.load(
             partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
         )
@@ -48,6 +52,19 @@ class Database:
         return spark.read.format("jdbc").options(**{**settings, **self.options})
 
 
+def _periods(column: str, earliest: datetime, latest: datetime, parts: int) -> list[str]:
+    """At most `parts` SQL conditions, of which every row meets exactly one.
+
+    The cuts fall on whole hours, so that they stay in order in a database that reads them in a zone with summer time.
+    """
+    times = (earliest + (latest - earliest) * (part / parts) for part in range(1, parts))
+    cuts = sorted({f"{{ts '{time.isoformat(' ', 'hours')}:00:00'}}" for time in times})
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
 def extract(database: Database, query: str, schema: str, target: StoredTable, split_by: str | None = None) -> None:
     """Replace the rows of `target` with the result of `query`, once that has been checked against `schema`."""
     target.overwrite(conform(database.read(target.spark, query, split_by), schema, "database query"))

@@ -13,6 +13,9 @@ from growthledger.operators.skew import join_lookup
 from growthledger.sources.database import Database
 from growthledger.sources.schemas import SCHEMAS, conform
 
+# Spends have no id of their own, and divided by their grant's, a busy grant would go through one connection.
+SPLIT_COLUMNS = {"point_used_history": "created_date"}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -89,17 +92,26 @@ class Tables:
         """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
         return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), rules)
 
-    def with_database(self, spark: SparkSession, database: Database, queries: Mapping[str, str]) -> "Tables":
+    def with_database(
+        self,
+        spark: SparkSession,
+        database: Database,
+        queries: Mapping[str, str],
+        split_by: Mapping[str, str | None] | None = None,
+    ) -> "Tables":
         """The same tables, except that those named in `queries` are that query's result in `database`.
 
-        A table whose first column is a 64-bit id is read in parallel, divided by that id.
+        A table is read in parallel, divided by the column that `split_by` or else SPLIT_COLUMNS names for
+        it, declared or not. Any other is divided by its first column, if that is a 64-bit id.
         """
+        columns = {**SPLIT_COLUMNS, **(split_by or {})}
 
         def load(name: str) -> DataFrame:
             if name not in queries:
                 return self._load(name)
             first = StructType.fromDDL(SCHEMAS[name])[0]
-            return database.read(spark, queries[name], first.name if first.dataType == LongType() else None)
+            column = columns.get(name, first.name if first.dataType == LongType() else None)
+            return database.read(spark, queries[name], column)
 
         return Tables(load, self.rules)
 

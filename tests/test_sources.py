@@ -45,7 +45,7 @@ def database(spark):
     return Database(embedded_database(spark, spends=frame_of(spark, SPENDS, SPEND_SCHEMA)), connections=3)
 
 
-@pytest.mark.parametrize("split_by", [None, "accumulated_point_id", "used_point"])
+@pytest.mark.parametrize("split_by", [None, "accumulated_point_id", "used_point", "created_date"])
 def test_an_extract_is_exact_however_it_is_divided(spark, database, tmp_path, split_by):
     target = StoredTable(spark, str(tmp_path))
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.caseSensitive": "true"}):
@@ -72,6 +72,18 @@ def test_tables_in_a_database_are_read_in_parallel_and_filtered_there(spark, dat
     assert large.count() == 3 and tables["coupon"].count() == 1
 
 
+@pytest.mark.parametrize(
+    ("connections", "split_by", "shares"),
+    [(3, None, [10, 10, 11]), (1, None, [31]), (3, {"point_used_history": "accumulated_point_id"}, [31])],
+)
+def test_one_grants_spends_are_spread_over_the_connections(spark, connections, split_by, shares):
+    spends = frame_of(spark, [(7, 1, at(f"2024-03-{day:02d}")) for day in range(1, 32)], SPEND_SCHEMA)
+    database = Database(embedded_database(spark, spends=spends), connections=connections)
+    tables = tables_of(spark).with_database(spark, database, {"point_used_history": "SELECT * FROM spends"}, split_by)
+    per_connection = tables["point_used_history"].groupBy(F.spark_partition_id()).count()
+    assert [rows for _, rows in rows_of(per_connection)] == shares
+
+
 def test_credentials_stay_out_of_a_databases_description():
     # The address and password are made up for this test.
     database = Database("jdbc:postgresql://db.invalid/shop?password=made-up", {"password": "made-up"})
