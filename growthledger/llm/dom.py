@@ -26,6 +26,9 @@ UNSHOWN_TAGS = frozenset(
     title video""".split()
 )
 
+# HTML elements that mark up words of a sentence.
+PHRASE_TAGS = frozenset("a abbr b cite em i mark q span strong u".split())
+
 # The open elements that a start tag ends. Every block ends a paragraph.
 IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -41,16 +44,20 @@ FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    reply share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts banner promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus footer masthead menu modal nav
+    navbar navigation newsletter notice pagination popup related replies reply respond share sharing sidebar social
+    subscribe toolbar""".split()
 )
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Names such as `has-sidebar` or `tag-cookies` say what an element has or is about, not what it is.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Python refuses to convert thousands of digits. Eight after the leading zeros are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+# Names such as `has-sidebar`, `comments-open` or `tag-cookies` say what an element has or is about, not what it is.
+_DESCRIBING_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -58,6 +65,7 @@ class Node:
     """A block element, or a run of `text` between two line breaks. `chars` counts the text outside links.
 
     `headline` says that it is or holds an h1, and `landmark` that it is or holds the declared main content.
+    `may_frame` marks furniture of a kind that sites also put around a whole page: a form, or a layout with a sidebar.
     """
 
     tag: str
@@ -66,6 +74,7 @@ class Node:
     text: str = ""
     article: bool = False
     furniture: bool = False
+    may_frame: bool = False
     headline: bool = False
     landmark: bool = False
     chars: int = 0
@@ -90,20 +99,34 @@ class Node:
 def parse(html: str) -> Node:
     """The tree of any page, however broken. Character references are decoded and white space is collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     return builder.finish()
 
 
-def drop_furniture(node: Node, page_chars: int) -> None:
+def drop_furniture(node: Node, page_chars: int, content_found: bool = False) -> None:
     """Remove the elements that are marked as furniture, except those that enclose the main content all the same."""
+    content_found = content_found or _has_unmarked_content(node)
     node.children = [
         child
         for child in node.children
-        if not child.furniture or child.landmark or (child.headline and _is_bulk_of(page_chars, child))
+        if not child.furniture
+        or child.landmark
+        or (child.headline and _is_bulk_of(page_chars, child))
+        or (not content_found and _is_frame(child))
     ]
     for child in node.children:
         if child.children:
-            drop_furniture(child, page_chars)
+            drop_furniture(child, page_chars, content_found)
+
+
+def _has_unmarked_content(node: Node) -> bool:
+    unmarked = (child for child in node.children if not child.furniture)
+    return any(child.article or (child.chars if child.text else _has_unmarked_content(child)) for child in unmarked)
+
+
+def _is_frame(node: Node) -> bool:
+    """Whether an element lays out content beside further furniture."""
+    return node.may_frame and any(inner.furniture for inner in node.elements() if inner is not node)
 
 
 def _is_bulk_of(page_chars: int, node: Node) -> bool:
@@ -178,6 +201,9 @@ class _TreeBuilder(HTMLParser):
         # In listings, classes such as `comment` only choose a colour, and a heading's id repeats its text.
         named = (classes or name) and not (self._places.get("pre") or self._places.get("code"))
         words = _words_in(classes if tag in HEADINGS else f"{classes} {name}") if named else frozenset()
+        if words and tag in PHRASE_TAGS:
+            # Within a sentence, a name such as `share-price` or `related-link` marks words that belong to it.
+            words &= ADVERT_WORDS.union(f"{classes} {name}".lower().split())
         furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
         furniture |= (tag == "header" or "header" in words) and not in_article
         unshown |= tag in UNSHOWN_TAGS or (bool(attributes) and _is_hidden(attributes))
@@ -188,6 +214,7 @@ class _TreeBuilder(HTMLParser):
         main = "main" in (tag, role)
         article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
         node = Node(tag, classes, name, article=article, furniture=furniture, headline=tag == "h1", landmark=main)
+        node.may_frame = furniture and (tag == "form" or (tag == "div" and words & FURNITURE_WORDS == {"sidebar"}))
         return _Open(tag, node, len(self._open), depth + 1, False, in_link, in_article or article or main)
 
     def _close_implied(self, tags: set[str]) -> None:

@@ -202,7 +202,8 @@ class Wrapper:
             best = max(articles, key=lambda article: (article.headline, weights[article]))
             if best.headline or weights[best] >= enough:
                 same_slot = [article for article in articles if self._slot_of[article] is self._slot_of[best]]
-                return [article for article in same_slot if article.headline == best.headline]
+                parts = [article for article in same_slot if article.headline == best.headline]
+                return parts if best.headline else self._headline_before(parts[0], page) + parts
 
         headlines = {parent for leaf, parent in page.texts() if parent.tag == "h1" and not self._is_template(leaf)}
         part = [page]
@@ -210,6 +211,13 @@ class Wrapper:
             part = inner
         return part
 
+    def _headline_before(self, article: Node, page: Node) -> list[Node]:
+        """The last h1 before an article in the box that both stand in, unless it is the site's own; or nothing."""
+        box = next(element for element in page.elements() if article in element.children)
+        before = [] if box is page else box.children[: box.children.index(article)]
+        headlines = [element for child in before for element in child.elements() if element.tag == "h1"]
+        return [h1 for h1 in headlines[-1:] if not any(self._is_template(leaf) for leaf, _ in h1.texts())]
+
     def _narrowed(self, node: Node, headlines: set[Node], weights: dict[Node, float], enough: float) -> Run | None:
         """The run of containers to which the article within a node is confined, if there is one."""
         runs = self._runs_of(node)

@@ -42,6 +42,13 @@ MARKED_LAYOUTS = [
     "<main><h1>{title}</h1><div class=ad-slot>{brief}</div>{body}<p hidden>{brief}</main></div></form>",
     "<div class=site-header><h1>{brief}</h1></div><div id=text><h1>{title}</h1>{body}</div>"
     "<div class=reader_comments><p>{lengthy}</div><ul><li><a href=/>{brief}</a></ul>",
+    "<form><div class=menu>{brief}</div><div><h2>{title}</h2>{body}</div></form>",
+    "<div class=sidebar-right><div><h2>{title}</h2>{body}</div><div class=sidebar><p>{lengthy}<nav>x</nav></div></div>",
+    "<div class=content-sidebar-wrap><article><h2>{title}</h2>{body}</article><aside>{lengthy}</aside></div>",
+    "<article class='post comments-open'><h2>{title}</h2>{body}</article>",
+    "<div><h1>{title}</h1>{body}<ol class=commentlist><li><p>{lengthy}</ol><div id=respond><h3>{brief}</h3></div></div>",
+    "<header><h1>{brief}</h1></header><main><h1>{title}</h1><article>{body}</article></main>",
+    "<h1>The Site</h1><div><h1>{title}</h1><div itemprop=articleBody>{body}</div></div>",
 ]
 
 
@@ -110,6 +117,23 @@ def test_articles_that_were_each_published_twice_are_no_template():
     assert found == [[*article(n // 2), f"Read {n} times"] for n in range(2, 62)]
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<form><p>Sign in to read on<input></form>",
+        "<div class=comments><h2>Replies</h2><div class=comment><p>First!</div></div>",
+        "<article></article><div class=sidebar><p>About us<nav>Home</nav></div>",
+    ],
+)
+def test_a_page_with_nothing_but_furniture_has_no_text(source):
+    assert extracted([source]) == [[]]
+
+
+def test_the_name_of_the_site_is_not_taken_for_an_articles_headline():
+    layout = "<div><h1>The Site</h1><article><h2>{title}</h2>{body}</article></div>"
+    assert extracted([page(layout, n) for n in (1, 2)]) == [article(n) for n in (1, 2)]
+
+
 def test_exact_copies_count_once():
     assert extracted([page(MUTE_LAYOUTS[0], n) for n in [1] * 30 + [2]]) == [article(n) for n in [1] * 30 + [2]]
 
@@ -125,6 +149,8 @@ def test_exact_copies_count_once():
         ("<div>" * 3_000 + "deep<p>down", ["deep", "down"]),
         ("<p>cut <a href='http://", ["cut"]),
         ("<p>fish &chips", ["fish &chips"]),
+        ("<p>At <span class=share-price>42</span><a class=ad-link>no</a> today", ["At 42 today"]),
+        pytest.param(f"<p title='&#{'9' * 5_000};'>&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\ufffdA"], id="long numbers"),
     ],
 )
 def test_markup_is_read_as_a_browser_would(inside, blocks):
