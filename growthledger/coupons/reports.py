@@ -55,7 +55,11 @@ def spend_detail(
     if days is not None:
         redemptions = redemptions.where(days.covers("used_date"))
         history = history_of(redemptions, history)
-    records, breakdown = _records(redemptions, coupons, history, dimension)
+    return spend_of_records(*_records(redemptions, coupons, history, dimension))
+
+
+def spend_of_records(records: DataFrame, breakdown: str = "coupon_identifier") -> DataFrame:
+    """The `spend_detail` of redemptions that are already joined with their definitions and issuance records."""
     return records.groupBy("used_day", breakdown, "issue_kind", "benefit", F.col("name").alias("coupon_name")).agg(
         F.count("*").alias("used_count"), F.sum("benefit").alias("used_amount")
     )
@@ -89,7 +93,11 @@ def issuance_detail(
     if days is not None:
         issuances = issuances.where(days.covers("got_date", close_at_midnight=True))
         history = history_of(issuances, history)
-    records, breakdown = _records(issuances, coupons, history, dimension)
+    return issuance_of_records(*_records(issuances, coupons, history, dimension))
+
+
+def issuance_of_records(records: DataFrame, breakdown: str = "coupon_identifier") -> DataFrame:
+    """The `issuance_detail` of issued coupons that are already joined with their definitions and issuance records."""
     return issuance_measures(records, ["issued_day", breakdown, "min_order_amount", "benefit", "issue_kind"])
 
 

@@ -2,6 +2,7 @@
 
 Cells are `report_day`, `header` and `cell_value`. Labels therefore stay data and never have to be
 collected to build a schema, however many a classifier comes up with. Where `days` may be None, that is all days.
+A job with `cells_from` can also start from rows that it shares with other jobs; see `sharing`.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from growthledger.buyers import funnels
 from growthledger.coupons import reports
+from growthledger.coupons.joins import with_definition
 from growthledger.coupons.labels import BY_TERMS
 from growthledger.coupons.selection import CouponSelector
 from growthledger.functions.days import DayRange
@@ -38,7 +40,13 @@ class CouponSpendJob:
     def cells(self, tables: Tables) -> DataFrame:
         coupons, history = self.selector.select(tables.whole("coupon")), tables.whole("coupon_issued_history")
         redemptions = redemptions_in(tables.whole("issued_coupon"))
-        detail = reports.spend_detail(redemptions, coupons, history, self.days, self.dimension)
+        return self._cells_of(reports.spend_detail(redemptions, coupons, history, self.days, self.dimension))
+
+    def cells_from(self, records: DataFrame, tables: Tables) -> DataFrame:
+        own = redemptions_in(records).where(self.days.covers("used_date"))
+        return self._cells_of(reports.spend_of_records(with_definition(own, self.selector.select(tables["coupon"]))))
+
+    def _cells_of(self, detail: DataFrame) -> DataFrame:
         by_label = reports.spend_by_label(detail, self.classifier)
         return by_label.select("used_day", "label", "used_amount").toDF("report_day", "header", "cell_value")
 
@@ -55,7 +63,14 @@ class CouponUsageJob:
     def cells(self, tables: Tables) -> DataFrame:
         coupons, history = self.selector.select(tables.whole("coupon")), tables.whole("coupon_issued_history")
         issued = tables.during(self.days and self.days.widened(after=1), "issued_coupon").whole("issued_coupon")
-        detail = reports.issuance_detail(issuances_in(issued), coupons, history, self.days, self.dimension)
+        issuances = issuances_in(issued)
+        return self._cells_of(reports.issuance_detail(issuances, coupons, history, self.days, self.dimension))
+
+    def cells_from(self, records: DataFrame, tables: Tables) -> DataFrame:
+        own = issuances_in(records).where(self.days.covers("got_date", close_at_midnight=True))
+        return self._cells_of(reports.issuance_of_records(with_definition(own, self.selector.select(tables["coupon"]))))
+
+    def _cells_of(self, detail: DataFrame) -> DataFrame:
         by_label = reports.usage_by_label(detail, self.classifier)
         return unpivot_metrics(by_label, ["issued_day", "label"], reports.USAGE_METRICS).select(
             F.col("issued_day").alias("report_day"),
@@ -88,7 +103,10 @@ class RepeatOrderFunnelJob:
     keep_empty_cohorts: bool = False
 
     def cells(self, tables: Tables) -> DataFrame:
-        funnel = funnels.repeat_order_funnel(tables.orders, self.n, self.days, self.horizons, self.keep_empty_cohorts)
+        return self.cells_from(tables.orders, tables)
+
+    def cells_from(self, orders: DataFrame, tables: Tables) -> DataFrame:
+        funnel = funnels.repeat_order_funnel(orders, self.n, self.days, self.horizons, self.keep_empty_cohorts)
         return cells_of(funnel, "cohort_day")
 
 

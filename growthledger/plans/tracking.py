@@ -2,7 +2,9 @@
 
 import logging
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import astuple, dataclass, fields, replace
 from datetime import UTC, date, datetime
 from typing import Any
@@ -14,6 +16,7 @@ from growthledger.coupons.selection import CouponSelector, listed_coupons, liste
 from growthledger.functions.days import DayRange
 from growthledger.operators.small import frame_of
 from growthledger.plans import jobs
+from growthledger.plans.sharing import SharedRows, share_work
 from growthledger.sources.tables import Tables
 from growthledger.storage.folders import temporary_steps
 from growthledger.storage.table import Batch, StoredTable
@@ -181,13 +184,10 @@ class TrackingRun:
         if not self.run_log.exists():
             self._record(_LogEntry(None, "started", _now()))
             self._tell(f"Tracking run started with {len(pending)} jobs")
-        for place, settings in pending[:max_jobs]:
-            entry, is_final = self._attempt(settings, Author(self.run_log.path, place))
-            self._record(entry, _batch_of(entry.job_name) if is_final else None)
-            if entry.error:
-                self._tell(f"Job {entry.job_name} failed with {entry.error}: {entry.error_detail}")
-            else:
-                log.info("Job %s wrote %d days in %.2f s", entry.job_name, entry.result_days, entry.elapsed_seconds)
+        with ExitStack() as cleanup:
+            shared = self._shared_rows(pending[:max_jobs], cleanup)
+            for place, settings in pending[:max_jobs]:
+                self._report(*self._attempt(settings, Author(self.run_log.path, place), shared.get(place)))
 
     def outcomes(self) -> DataFrame:
         """One row per logged job, for its last attempt."""
@@ -195,16 +195,34 @@ class TrackingRun:
         logged = self.run_log.read().where(F.col("job_name").isNotNull())
         return logged.groupBy("job_name").agg(last.alias("last")).select("job_name", "last.*")
 
-    def _attempt(self, settings: JobSettings, author: Author) -> tuple[_LogEntry, bool]:
-        """Run a job. Return its log entry, which counts the days of its first half, and whether that is final."""
+    def _shared_rows(self, pending: Sequence[tuple[int, JobSettings]], cleanup: ExitStack) -> dict[int, SharedRows]:
+        """By their place in the run, the rows that jobs on the same source have in common."""
+        by_source, shared = defaultdict(dict), {}
+        for place, listed in pending:
+            settings, parameters = self._overridden(listed)
+            # A job that can't be built fails, and is logged, when its turn comes.
+            with suppress(Exception):
+                by_source[self._source_of(settings)][place] = next(self._halves(settings, parameters))
+        for tables, source_jobs in by_source.items():
+            shared |= share_work(tables, source_jobs, cleanup)
+        return shared
+
+    def _overridden(self, settings: JobSettings) -> tuple[JobSettings, dict[str, Any]]:
+        """A job's settings after its overrides, and those overrides that are parameters of its type instead."""
         overrides = self._overrides.get(settings.job_name, {})
-        settings = replace(settings, **{name: overrides[name] for name in overrides.keys() & _SETTINGS})
+        parameters = {name: overrides[name] for name in overrides.keys() - _SETTINGS}
+        return replace(settings, **{name: overrides[name] for name in overrides.keys() & _SETTINGS}), parameters
+
+    def _attempt(self, settings: JobSettings, author: Author, shared: SharedRows | None) -> tuple[_LogEntry, bool]:
+        """Run a job. Return its log entry, which counts the days of its first half, and whether that is final."""
+        settings, parameters = self._overridden(settings)
         entry = _LogEntry(settings.job_name, "done", _now(), source=settings.source)
         began, is_final, written = time.monotonic(), True, []
         try:
-            for job in self._halves(settings, {name: overrides[name] for name in overrides.keys() - _SETTINGS}):
+            for job in self._halves(settings, parameters):
                 with temporary_steps(self.run_log.spark):
-                    cells = job.cells(self._source_of(settings))
+                    tables, rows = self._source_of(settings), shared() if shared else None
+                    cells = job.cells(tables) if rows is None else job.cells_from(rows, tables)
                     written.append(self.workbook.upsert(settings.sheet_name, cells, author=author))
         except Exception as error:
             entry = replace(entry, outcome="failed", error=_error_code(error), error_detail=str(error))
@@ -227,6 +245,13 @@ class TrackingRun:
             raise UnknownSource(f"the run has no source named {settings.source!r}")
         return self._sources[settings.source]
 
+    def _report(self, entry: _LogEntry, is_final: bool) -> None:
+        self._record(entry, _batch_of(entry.job_name) if is_final else None)
+        if entry.error:
+            self._tell(f"Job {entry.job_name} failed with {entry.error}: {entry.error_detail}")
+        else:
+            log.info("Job %s wrote %d days in %.2f s", entry.job_name, entry.result_days, entry.elapsed_seconds)
+
     def _record(self, entry: _LogEntry, batch: Batch | None = None) -> None:
         self.run_log.append(frame_of(self.run_log.spark, [astuple(entry)], _LOG_SCHEMA), batch)
 
