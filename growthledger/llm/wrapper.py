@@ -29,6 +29,9 @@ LOOKAHEAD = 3
 # Up to this many unnamed boxes side by side are told apart by their position. More are a list.
 MAX_COLUMNS = 8
 
+# Siblings of more kinds than this are a list too, grouped by tag alone, since matching takes the square of the kinds.
+MAX_KINDS = 64
+
 _BOXES = ("div", "td", "tr", TEXT)
 _PROSE = HEADINGS | {"p"}
 _CONTAINERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
@@ -135,6 +138,10 @@ class Wrapper:
                 is_column = 0 < boxes[child.tag] <= MAX_COLUMNS
                 kind = (child.tag, child.classes or place) if is_column else self._label(child)
                 runs[kind].append(child)
+            if len(runs) > MAX_KINDS:
+                runs.clear()
+                for child in node.children:
+                    runs[child.tag].append(child)
             self._runs[node] = list(runs.values())
         return self._runs[node]
 

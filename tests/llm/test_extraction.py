@@ -134,6 +134,12 @@ def test_the_name_of_the_site_is_not_taken_for_an_articles_headline():
     assert extracted([page(layout, n) for n in (1, 2)]) == [article(n) for n in (1, 2)]
 
 
+def test_pages_with_thousands_of_differently_named_blocks_are_read_whole():
+    lines = [{place: f"line {place} of page {n}" for place in range(n, n + 20_000)} for n in range(3)]
+    pages = ["".join(f"<p class=c{place}>{line}</p>" for place, line in own.items()) for own in lines]
+    assert extracted(pages) == [list(own.values()) for own in lines]
+
+
 def test_exact_copies_count_once():
     assert extracted([page(MUTE_LAYOUTS[0], n) for n in [1] * 30 + [2]]) == [article(n) for n in [1] * 30 + [2]]
 
