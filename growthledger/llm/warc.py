@@ -4,6 +4,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -22,6 +23,9 @@ EXTENSION = ".warc.zst"
 # The name that the WARC standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# An object store renames a file by copying it, which would take far too long one archive after the other.
+_RENAMES_AT_A_TIME = 32
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORDS = "archive string, offset long, headers map<string, string>, payload binary, error string, digest string"
 
@@ -48,9 +52,17 @@ def write_warc(
     # It insists on ending each row with something, so it is given a frame that readers skip.
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode())
-    written = Folder(pages.sparkSession, folder)
-    for name in written.names_in("."):
-        written.move(name, name.removesuffix(".txt") + EXTENSION)
+    _name_as_archives(Folder(pages.sparkSession, folder))
+
+
+def _name_as_archives(written: Folder) -> None:
+    def rename(names: list[str]) -> None:
+        for name in names:
+            written.move(name, name.removesuffix(".txt") + EXTENSION)
+
+    listed = written.names_in(".")
+    with ThreadPoolExecutor(_RENAMES_AT_A_TIME) as pool:
+        list(pool.map(rename, (listed[first::_RENAMES_AT_A_TIME] for first in range(_RENAMES_AT_A_TIME))))
 
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
