@@ -3,7 +3,7 @@
 import json
 import time
 from dataclasses import dataclass
-from threading import Timer
+from threading import Thread
 from unittest.mock import Mock
 
 import pytest
@@ -147,14 +147,25 @@ def test_a_run_can_land_its_tables_from_a_database(spark, tmp_path):
     assert StoredTable(spark, f"{store}/snapshot/point_used_history").read().count() == 3
 
 
-def test_a_cancelled_job_is_made_up_for_without_overwriting_a_later_one(spark, new_run):
+def test_a_cancelled_job_is_made_up_for_without_overwriting_a_later_one(spark, new_run, tmp_path):
+    running = tmp_path / "running"
+
+    def hang(_):
+        running.touch()
+        time.sleep(60)
+
+    def cancel_once_running():
+        while not running.exists():
+            time.sleep(0.05)
+        spark.sparkContext.cancelAllJobs()
+
     @dataclass(frozen=True)
     class CancelledOnce(PointSpendJob):
         def cells(self, tables):
             if self.days.start != MARCH_1:
                 return super().cells(tables)
-            stuck = super().cells(tables).where(F.udf(lambda _: time.sleep(60), "boolean")("cell_value"))
-            Timer(2, spark.sparkContext.cancelAllJobs).start()
+            stuck = super().cells(tables).where(F.udf(hang, "boolean")("cell_value"))
+            Thread(target=cancel_once_running, daemon=True).start()
             return stuck
 
     stopped = new_run(job_types={"point_spend": CancelledOnce})
