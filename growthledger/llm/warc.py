@@ -1,6 +1,7 @@
 """Writing web pages to Zstandard WARC archives, each payload once, and reading such archives as a table."""
 
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -9,12 +10,13 @@ from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthledger.llm import warc_format
 from growthledger.llm.rows import in_chunks, map_rows, repeat_rows, text_of
-from growthledger.llm.warc_format import DamagedArchive, base32
+from growthledger.llm.warc_format import ArchiveReader, DamagedArchive, Record, base32
 from growthledger.operators.skew import join_lookup
 from growthledger.storage.folders import Folder, materialize
 
@@ -26,7 +28,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # An object store renames a file by copying it, which would take far too long one archive after the other.
 _RENAMES_AT_A_TIME = 32
 
+_READ_AHEAD_BYTES = 8 << 20
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_STRETCHES = "path string, start long, end long"
 _RECORDS = "archive string, offset long, headers map<string, string>, payload binary, error string, digest string"
 
 
@@ -125,7 +130,7 @@ def _uri(page: dict) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda unsafe: quote(unsafe[0]), page["url"]) or "about:blank"
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, strict: bool = True, bytes_per_task: int = 128 << 20) -> DataFrame:
     """A row per record of the `.warc.zst` files at `path`, with its headers, length and digests validated.
 
     The columns are `archive`, `offset`, `record_type`, `record_id`, `page_id`, `url`, `refers_to`
@@ -133,10 +138,20 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     SHA-1, computed from those bytes) and `error`. Damage fails the job if `strict`; otherwise it is a
     row with only a place and an error. An empty file or folder has no rows.
 
-    Archives are read in parallel. A task holds one of them, compressed, and inflates a record at a time.
+    A task holds at most `bytes_per_task` of an archive, compressed, and inflates a record at a time.
+    A larger archive is cut between frames and decoded by several tasks. Spark can only fetch whole
+    files, so those tasks read through `pyarrow.fs`, which must be able to reach the path too.
     """
+    if bytes_per_task < 1:
+        raise ValueError("a task must read at least one byte")
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(path)
-    records = map_rows(files.select("path", "content"), partial(_records, strict), _RECORDS)
+    is_large = F.col("length") > bytes_per_task
+    records = map_rows(files.where(~is_large).select("path", "content"), partial(_of_files, strict), _RECORDS)
+    large = files.where(is_large)
+    if tasks := large.agg(F.sum(F.ceil(F.col("length") / bytes_per_task))).first()[0]:
+        stretches = map_rows(large.select("path"), partial(_stretches, bytes_per_task), _STRETCHES)
+        # Without a number of tasks, adaptive execution would merge these few short rows into one.
+        records = records.union(map_rows(stretches.repartition(tasks), partial(_of_stretches, strict), _RECORDS))
     headers = F.col("headers")
     return records.select(
         "archive",
@@ -153,12 +168,34 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     )
 
 
-def _records(strict: bool, files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
+def _of_files(strict: bool, files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
     for path, content in files:
-        for record in warc_format.decode_archive(content):
-            if record.error and strict:
-                raise DamagedArchive(f"{path} at byte {record.offset}: {record.error}")
-            yield path, *record, None if record.error else base32(hashlib.sha1(record.payload).digest())
+        yield from _as_rows(path, warc_format.decode_archive(content), strict)
+
+
+def _stretches(stretch_bytes: int, files: Iterator[tuple[str]]) -> Iterator[tuple[str, int, int]]:
+    for (path,) in files:
+        with _open(path) as stream:
+            yield from ((path, *stretch) for stretch in ArchiveReader(stream).stretches(stretch_bytes))
+
+
+def _of_stretches(strict: bool, stretches: Iterator[tuple[str, int, int]]) -> Iterator[tuple]:
+    for path, start, end in stretches:
+        with _open(path) as stream:
+            yield from _as_rows(path, ArchiveReader(stream).records(start, end), strict)
+
+
+def _open(path: str) -> io.BufferedReader:
+    """Open a path as Hadoop writes it: without percent-encoding, and with its own names for S3."""
+    files, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe="/:@")))
+    return io.BufferedReader(files.open_input_file(name), _READ_AHEAD_BYTES)
+
+
+def _as_rows(path: str, records: Iterator[Record], strict: bool) -> Iterator[tuple]:
+    for record in records:
+        if record.error and strict:
+            raise DamagedArchive(f"{path} at byte {record.offset}: {record.error}")
+        yield path, *record, None if record.error else base32(hashlib.sha1(record.payload).digest())
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

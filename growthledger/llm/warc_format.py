@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -26,6 +28,7 @@ MAX_RECORD_BYTES = 1 << 30
 MAX_DICTIONARY_BYTES = 8 << 20
 
 _SKIPPABLE_HEADER = struct.Struct("<II")
+_LONGEST_FRAME_HEADER = 18
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!-9;-~]+):(.*)")
 
@@ -75,61 +78,102 @@ def encode_archive(records: Sequence[bytes], dictionary_bytes: int = 64 << 10) -
 
 
 def decode_archive(archive: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Every record of an archive, validated. A damaged one comes as an error, and reading goes on at the next frame.
-
-    Damage to the dictionary or to the frames' own structure ends the archive with one last error.
-    """
-    data, offset, decompressor = memoryview(archive), 0, zstandard.ZstdDecompressor()
-    try:
-        while offset < len(data):
-            magic = int.from_bytes(data[offset : offset + 4], "little")
-            frame = _first_frame(data[offset:], magic in SKIPPABLE_MAGICS)
-            if magic == DICTIONARY_MAGIC:
-                if offset:
-                    raise DamagedArchive("a dictionary frame must come first")
-                decompressor = _with_dictionary(frame[_SKIPPABLE_HEADER.size :])
-            elif magic not in SKIPPABLE_MAGICS:
-                yield _decode_frame(frame, offset, decompressor, max_record_bytes)
-            offset += len(frame)
-    except (DamagedArchive, zstandard.ZstdError) as error:
-        yield Record(offset, error=f"the rest of the archive is unreadable: {error}")
-
-
-def _first_frame(data: memoryview, skippable: bool) -> memoryview:
-    """Find the end of a frame from its block headers, without decompressing it."""
-    if skippable:
-        end = _SKIPPABLE_HEADER.size + int.from_bytes(data[4:8], "little")
-    elif data[:4] != zstandard.FRAME_HEADER:
-        raise DamagedArchive("not a Zstandard frame")
-    else:
-        end, last = zstandard.frame_header_size(data), False
-        while not last and end <= len(data):
-            header = int.from_bytes(data[end : end + 3], "little")
-            last, is_one_byte_repeated = header & 1, (header >> 1) & 3 == 1
-            end += 3 + (1 if is_one_byte_repeated else header >> 3)
-        end += 4 * zstandard.get_frame_parameters(data).has_checksum
-    if end > len(data):
-        raise DamagedArchive("the frame is cut off")
-    return data[:end]
-
-
-def _with_dictionary(content: memoryview) -> zstandard.ZstdDecompressor:
-    if content[:4] == zstandard.FRAME_HEADER:
-        content = _decompress(content, zstandard.ZstdDecompressor(), MAX_DICTIONARY_BYTES)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
-
-
-def _decompress(frame: memoryview, decompressor: zstandard.ZstdDecompressor, limit: int) -> bytes:
-    if zstandard.frame_content_size(frame) > limit:
+    """The `ArchiveReader.records` of a whole archive that is in memory."""
+    return ArchiveReader(io.BytesIO(archive), max_record_bytes).records(0, len(archive))
+
+
+class ArchiveReader:
+    """Reads any stretch of an archive from a seekable stream, holding one frame at a time."""
+
+    def __init__(self, stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES):
+        self._stream, self._max_record_bytes = stream, max_record_bytes
+        self._size = stream.seek(0, io.SEEK_END)
+
+    def records(self, start: int, end: int) -> Iterator[Record]:
+        """Every record between two frame boundaries, validated. A damaged one comes as an error, and reading goes on.
+
+        Damage to the dictionary or to the frames' own structure ends the archive with one last error.
+        """
+        try:
+            decompressor = self._decompressor()
+            while start < end:
+                magic, frame_end = self._frame_at(start)
+                if magic not in SKIPPABLE_MAGICS:
+                    yield self._record(start, frame_end, decompressor)
+                start = frame_end
+        except (DamagedArchive, zstandard.ZstdError) as error:
+            yield Record(start, error=f"the rest of the archive is unreadable: {error}")
+
+    def stretches(self, stretch_bytes: int) -> Iterator[tuple[int, int]]:
+        """Cut the archive between frames, about every `stretch_bytes`. What is unreadable stays in the last stretch.
+
+        The frames are followed from the start. A search for their magic number would also find it in payloads.
+        """
+        start = end = 0
+        with suppress(DamagedArchive, zstandard.ZstdError):
+            self._decompressor()
+            while end < self._size:
+                if end - start >= stretch_bytes:
+                    yield start, end
+                    start = end
+                _, end = self._frame_at(end)
+        yield start, self._size
+
+    def _record(self, start: int, end: int, decompressor: zstandard.ZstdDecompressor) -> Record:
+        try:
+            frame = self._read_at_most(start, end, self._max_record_bytes)
+            return Record(start, *_decode_record(_decompress(frame, decompressor, self._max_record_bytes)))
+        except (DamagedArchive, zstandard.ZstdError) as error:
+            return Record(start, error=str(error))
+
+    def _decompressor(self) -> zstandard.ZstdDecompressor:
+        """With the dictionary of the leading skippable frame, if there is one."""
+        if int.from_bytes(self._read(0, 4), "little") != DICTIONARY_MAGIC:
+            return zstandard.ZstdDecompressor()
+        _, end = self._frame_at(0)
+        dictionary = self._read_at_most(_SKIPPABLE_HEADER.size, end, MAX_DICTIONARY_BYTES)
+        if dictionary.startswith(zstandard.FRAME_HEADER):
+            dictionary = _decompress(dictionary, zstandard.ZstdDecompressor(), MAX_DICTIONARY_BYTES)
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+
+    def _frame_at(self, start: int) -> tuple[int, int]:
+        """A frame's magic number and its end, which is found from its block headers without decompressing it."""
+        head = self._read(start, _LONGEST_FRAME_HEADER)
+        magic = int.from_bytes(head[:4], "little")
+        if magic == DICTIONARY_MAGIC and start:
+            raise DamagedArchive("a dictionary frame must come first")
+        if magic in SKIPPABLE_MAGICS:
+            end = start + _SKIPPABLE_HEADER.size + int.from_bytes(head[4:8], "little")
+        elif head.startswith(zstandard.FRAME_HEADER):
+            end, last = start + zstandard.frame_header_size(head), False
+            while not last and end <= self._size:
+                header = int.from_bytes(self._read(end, 3), "little")
+                last, is_one_byte_repeated = header & 1, (header >> 1) & 3 == 1
+                end += 3 + (1 if is_one_byte_repeated else header >> 3)
+            end += 4 * zstandard.get_frame_parameters(head).has_checksum
+        else:
+            raise DamagedArchive("not a Zstandard frame")
+        if end > self._size:
+            raise DamagedArchive("the frame is cut off")
+        return magic, end
+
+    def _read_at_most(self, start: int, end: int, limit: int) -> bytes:
+        _check_size(end - start, limit)
+        return self._read(start, end - start)
+
+    def _read(self, start: int, length: int) -> bytes:
+        self._stream.seek(start)
+        return self._stream.read(length)
+
+
+def _check_size(size: int, limit: int) -> None:
+    if size > limit:
         raise DamagedArchive(f"the frame holds more than {limit:,} bytes")
-    return decompressor.decompress(frame, max_output_size=limit)
 
 
-def _decode_frame(frame: memoryview, offset: int, decompressor: zstandard.ZstdDecompressor, limit: int) -> Record:
-    try:
-        return Record(offset, *_decode_record(_decompress(frame, decompressor, limit)))
-    except (DamagedArchive, zstandard.ZstdError) as error:
-        return Record(offset, error=str(error))
+def _decompress(frame: bytes, decompressor: zstandard.ZstdDecompressor, limit: int) -> bytes:
+    _check_size(zstandard.frame_content_size(frame), limit)
+    return decompressor.decompress(frame, max_output_size=limit)
 
 
 def _decode_record(record: bytes) -> tuple[dict[str, str], bytes]:

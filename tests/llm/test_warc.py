@@ -1,5 +1,7 @@
 """The pages here are made up, and the damaged archives are corrupted on purpose."""
 
+import io
+import random
 import struct
 from base64 import b32encode
 from hashlib import sha1
@@ -12,7 +14,7 @@ from pyspark.errors import PythonException
 
 from growthledger.llm.queries import warc_round_trip
 from growthledger.llm.warc import read_warc, resolve_revisits, write_warc
-from growthledger.llm.warc_format import EMPTY_FRAME, decode_archive, encode_archive, encode_record
+from growthledger.llm.warc_format import EMPTY_FRAME, ArchiveReader, decode_archive, encode_archive, encode_record
 from growthledger.operators.small import frame_of
 from growthledger.statements import statement_for
 from tests.llm.support import AS_IF_LARGE, prose, run_corpus_sql, with_clashing_columns
@@ -29,6 +31,11 @@ def digest_of(html):
     return b32encode(sha1(html.encode()).digest()).decode()
 
 
+def read_in_stretches(archive, stretch_bytes):
+    stretches = ArchiveReader(io.BytesIO(archive)).stretches(stretch_bytes)
+    return [record for stretch in stretches for record in ArchiveReader(io.BytesIO(archive)).records(*stretch)]
+
+
 def test_an_archive_is_a_dictionary_and_then_a_frame_per_record():
     magic, length = struct.unpack_from("<II", ARCHIVE)
     assert magic == 0x184D2A5D
@@ -83,12 +90,36 @@ def test_a_flipped_byte_never_yields_a_wrong_payload(place, flip):
     assert all(record.error or record.payload in BLOCKS for record in decode_archive(damaged))
 
 
-def test_a_cut_off_archive_fails_the_job_unless_errors_are_wanted(spark, tmp_path):
+@given(st.integers(0, len(ARCHIVE) - 1), st.integers(0, 255), st.integers(0, len(ARCHIVE)), st.integers(1, 3_000))
+def test_stretches_give_the_records_and_errors_of_the_whole_archive(place, flip, lost_bytes, stretch_bytes):
+    damaged = (ARCHIVE[:place] + bytes([ARCHIVE[place] ^ flip]) + ARCHIVE[place + 1 :])[: len(ARCHIVE) - lost_bytes]
+    assert read_in_stretches(damaged, stretch_bytes) == list(decode_archive(damaged))
+
+
+def test_an_archive_inside_a_payload_is_not_taken_for_records():
+    inner = encode_archive([encode_record(HEADERS, random.Random(seed).randbytes(100_000)) for seed in range(4)])
+    outer = zstandard.compress(encode_record(HEADERS, inner))
+    assert outer.count(zstandard.FRAME_HEADER) > 1
+    assert [record.payload for record in read_in_stretches(outer * 2, 1_000)] == [inner, inner]
+
+
+def test_a_large_archive_is_decoded_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large #1 at 100%.warc.zst").write_bytes(ARCHIVE)
+    (tmp_path / "small.warc.zst").write_bytes(encode_archive(RECORDS[:1]))
+    (tmp_path / "empty.warc.zst").touch()
+    whole, split = (read_warc(spark, str(tmp_path), bytes_per_task=size).drop("headers") for size in (1 << 20, 2_000))
+    assert rows_of(split) == rows_of(whole) and whole.count() == 41
+    loads = rows_of(split.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert max(records for _, records in loads) <= 15
+
+
+@pytest.mark.parametrize("bytes_per_task", [1 << 20, 2_000])
+def test_a_cut_off_archive_fails_the_job_unless_errors_are_wanted(spark, tmp_path, bytes_per_task):
     (tmp_path / "cut.warc.zst").write_bytes(ARCHIVE[:-9])
-    lenient = read_warc(spark, str(tmp_path), strict=False)
+    lenient = read_warc(spark, str(tmp_path), strict=False, bytes_per_task=bytes_per_task)
     assert rows_of(lenient.selectExpr("count(payload)", "count(error)")) == [(39, 1)]
     with pytest.raises(PythonException, match="cut off"):
-        read_warc(spark, str(tmp_path)).count()
+        read_warc(spark, str(tmp_path), bytes_per_task=bytes_per_task).count()
 
 
 def test_nulls_copies_repeats_and_long_pages(spark, tmp_path):
