@@ -91,7 +91,8 @@ def top_k_by_inner_product(
     under one id are separate queries and candidates. Other columns are ignored, and if either side is
     empty so is the result.
     """
-    asked, offered = _usable(queries), _usable(candidates)
+    asked = materialize(_usable(queries))
+    offered = materialize(_first_copies(_usable(candidates), k + 1 if skip_own else k))
     (asked_rows, asked_width), (offered_rows, offered_width) = (
         side.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first() for side in (asked, offered)
     )
@@ -113,7 +114,16 @@ def top_k_by_inner_product(
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     own_score = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return materialize(typed.where(F.isnotnull("vec_id") & (own_score < 9.2e18)).distinct())
+    return typed.where(F.isnotnull("vec_id") & (own_score < 9.2e18)).distinct()
+
+
+def _first_copies(candidates: DataFrame, places: int) -> DataFrame:
+    """Copies of a vector always tie, so only those with the smallest ids can take one of a query's `places`.
+
+    Spark applies the limit before the shuffle too, so a very common vector sends on only a few rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return candidates.withColumn("place", place).where(F.col("place") <= places).drop("place")
 
 
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:

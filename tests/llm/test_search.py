@@ -47,6 +47,13 @@ def test_a_grid_of_shards_and_blocks_agrees_with_brute_force(spark):
     assert rows_of(found) == brute_force(rows[::3], rows, 5)
 
 
+def test_copies_rank_by_id_for_queries_inside_and_outside_their_group(spark):
+    rows = [(vec_id, [5, 5]) for vec_id in range(2_000)] + [(2_000, [1, 0]), (2_001, [-1, -1])]
+    queries = rows[:7] + rows[-3:]
+    found = top_k_by_inner_product(frame_of(spark, queries, VECTORS), frame_of(spark, rows + rows[:3], VECTORS), 5)
+    assert rows_of(found) == brute_force(queries, rows, 5)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [2, -1]), (2, [3]), (3, []), (4, [0, 0, 0])]
     usable += [(5, [2**31 - 1, 1]), (6, [2**31 - 1, 2]), (7, [1] * 9_000)]
