@@ -26,9 +26,14 @@ URL_RULES = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the corpus lies."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of the corpus."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
