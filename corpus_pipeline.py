@@ -5,16 +5,21 @@ corpus's tables. Models are learned from those tables, so a stage judges a docum
 whatever it is given with. Further columns pass through, and no documents give no documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthledger.llm.decontamination import drop_contaminated
 from growthledger.llm.language import fit_language_model, keep_languages
 from growthledger.llm.mixing import mix_sources
-from growthledger.llm.queries import TRAINING_MIX, read_table
+from growthledger.llm.queries import TRAINING_MIX, read_table, table_path
 from growthledger.llm.simhash import drop_near_duplicates
 from growthledger.llm.span_labels import labelled_sample, with_cue_spans
+from growthledger.llm.stages import stored_stage, version_of
 from growthledger.llm.toxicity import drop_toxic, fit_toxicity_model
-from growthledger.storage.folders import temporary_steps, work_folder
+from growthledger.storage.folders import work_folder
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +72,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the corpus. Each stage's result is written to the shared folder as Parquet and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """The training mix of the corpus. Each stage's result is written to the shared folder as Parquet and read again.
+
+    Given a `store`, the results go there, and another run on the same files goes on after the last
+    finished stage. It starts afresh if a table's files have changed. After changing a stage, take a new store.
+    """
+    if store is None:
+        folder = work_folder(spark, "corpus")
+    else:
+        folder = f"{store}/corpus-{version_of(spark, [table_path(sf_dir, name) for name in TABLES])}"
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with temporary_steps(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored_stage(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
