@@ -58,3 +58,28 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, medium_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, medium_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_unless_the_corpus_has_changed(spark, small_dir, tmp_path, monkeypatch):
+    corpus, store, started = str(tmp_path / "corpus"), str(tmp_path / "store"), []
+    for name in corpus_pipeline.TABLES:
+        read_table(spark, small_dir, name).limit(10).write.parquet(f"{corpus}/{name}.parquet")
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        if started.count("second") == 1:
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, corpus, store)
+    assert corpus_pipeline.run(spark, corpus, store).count() == 10
+    assert started == ["first", "second", "second"]
+
+    read_table(spark, small_dir, "documents").limit(5).write.mode("append").parquet(f"{corpus}/documents.parquet")
+    assert corpus_pipeline.run(spark, corpus, store).count() == 15
