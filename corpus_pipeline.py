@@ -5,6 +5,7 @@ corpus's tables. Models are learned from those tables, so a stage judges a docum
 whatever it is given with. Further columns pass through, and no documents give no documents.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from growthledger.llm.simhash import drop_near_duplicates
 from growthledger.llm.span_labels import labelled_sample, with_cue_spans
 from growthledger.llm.stages import stored_stage, version_of
 from growthledger.llm.toxicity import drop_toxic, fit_toxicity_model
+from growthledger.session import build_session
 from growthledger.storage.folders import work_folder
 
 TABLES = ("documents", "labels", "benchmark")
@@ -86,3 +88,17 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     for name, stage in STAGES:
         docs = stored_stage(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """The entry point for `spark-submit`."""
+    parser = argparse.ArgumentParser(description="Turn a corpus of raw documents into a training mix.")
+    parser.add_argument("corpus", help=f"the folder with the Parquet tables {', '.join(TABLES)}")
+    parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--store", help="a shared folder for the stages' results, from which a stopped run goes on")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.store).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
