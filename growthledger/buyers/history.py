@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from growthledger.functions.days import DayRange, local_day, seconds_between
 from growthledger.operators.pruning import within_ids_of
 from growthledger.operators.quantiles import exact_percentiles
-from growthledger.operators.skew import HotKeys, find_hot_keys, join_lookup
+from growthledger.operators.skew import HotKeys, find_hot_keys, join_lookup, shuffle_tasks
 from growthledger.operators.timeline import along_timeline, count_before, first_after, last_before
 
 # Order numbers from this one on are reported together.
 LAST_STEP = 10
 
+# The largest limit on a row number that Spark also applies before the shuffle.
+RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_order_days(orders: DataFrame) -> DataFrame:
     """Each buyer's `first_order_day`."""
@@ -29,8 +32,16 @@ def earliest_orders(orders: DataFrame, count: int) -> DataFrame:
     """The `created_date` and `order_seq` of each buyer's first `count` orders; tied orders each take a place.
 
     Spark applies a limit on a row number before the shuffle too, so a hot buyer sends on only a few rows per task.
+    Where the session doesn't for such a `count`, each buyer's orders are first limited in salted slices.
     """
-    by_time = Window.partitionBy("user_identifier").orderBy("created_date")
+    spark = orders.sparkSession
+    if count > int(spark.conf.get(RANK_LIMIT_SETTING)):
+        orders = _earliest(orders, count, F.pmod(F.xxhash64("created_date"), F.lit(shuffle_tasks(spark))))
+    return _earliest(orders, count)
+
+
+def _earliest(orders: DataFrame, count: int, *salt: Column) -> DataFrame:
+    by_time = Window.partitionBy("user_identifier", *salt).orderBy("created_date")
     numbered = orders.select("user_identifier", "created_date", F.row_number().over(by_time).alias("order_seq"))
     return numbered.where(F.col("order_seq") <= count)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from growthledger.buyers import queries as buyers
+from growthledger.buyers.history import RANK_LIMIT_SETTING
 from growthledger.coupons import queries as coupons
 from growthledger.coupons import views
 from growthledger.functions.days import DayRange
@@ -54,6 +55,14 @@ def test_the_repeat_funnel_limits_each_buyers_orders_before_its_only_large_shuff
     assert funnel.count("Exchange hashpartitioning(user_identifier") == 1
 
 
+def test_the_repeat_funnel_salts_its_buyers_where_spark_applies_no_early_limit(spark, small_dir, plan):
+    with settings(spark, {RANK_LIMIT_SETTING: "1"}):
+        funnel, rows = plan(buyers.repeat_order_funnel), rows_of(buyers.repeat_order_funnel(spark, small_dir))
+    by_buyer, by_slice = re.findall(r"Exchange hashpartitioning\((user_identifier.*), \d+\)", funnel)
+    assert "," in by_slice and "," not in by_buyer
+    assert rows == rows_of(buyers.repeat_order_funnel(spark, small_dir)) != []
+
+
 def test_coupon_usage_stays_in_the_jvm_and_never_copies_rows_for_distinct_counts(plan):
     usage = plan(coupons.coupon_usage_rate)
     assert "Python" not in usage and "Expand" not in usage
