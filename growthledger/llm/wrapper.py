@@ -1,8 +1,8 @@
 """Inducing the template that the pages of a site share.
 
 Each page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and nodes without
-a partner are inserted (Zhai and Liu, 2005). A slot whose text stays the same from page to page, or
-rotates among a few, is template. The slots that vary hold the content.
+a partner are inserted (Zhai and Liu, 2005). A text that stays the same from article to article is
+template. The slots that vary hold the content. Near copies of a page count as one page throughout.
 """
 
 from collections import Counter, defaultdict
@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from growthledger.llm.dom import HEADINGS, TEXT, Node, drop_furniture
+from growthledger.llm.editions import Edition, group_editions
 
 # The share of a slot's pages, or of its text, that must repeat for it to be constant.
 CONSTANT_SHARE = 0.8
@@ -34,6 +35,7 @@ MAX_KINDS = 64
 
 _BOXES = ("div", "td", "tr", TEXT)
 _PROSE = HEADINGS | {"p"}
+_INSETS = HEADINGS | {"blockquote", "dl", "figure", "ol", "pre", "table", "ul"}
 _CONTAINERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
 
 # Like siblings, such as the paragraphs of an article, which fill one slot together.
@@ -44,12 +46,13 @@ Label = tuple[str, frozenset[str]]
 
 
 class Slot:
-    """A place in the template, with the texts found there and on how many pages each was."""
+    """A place in the template, with the texts found there, on how many pages each was, and its `chars` on them all."""
 
     def __init__(self, label: Label, node: Node):
         self.label, self.looks = label, _looks(node)
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
+        self.chars: dict[str, float] = defaultdict(float)
         self.pages = 0
 
     def varies(self, text: str) -> bool:
@@ -59,12 +62,12 @@ class Slot:
     @cached_property
     def varying_chars(self) -> int:
         """The length of the texts that vary, over all pages."""
-        return sum(len(text) * pages for text, pages in self.texts.items() if self.varies(text))
+        return sum(chars for text, chars in self.chars.items() if self.varies(text))
 
     @cached_property
     def repeated_share(self) -> float:
         """The share of all text here that doesn't vary."""
-        return 1 - self.varying_chars / max(sum(len(text) * pages for text, pages in self.texts.items()), 1)
+        return 1 - self.varying_chars / (sum(self.chars.values()) or 1)
 
     @cached_property
     def most_varying(self) -> "Slot":
@@ -98,25 +101,56 @@ class Wrapper:
         self._runs: dict[Node, list[Run]] = {}
         self._stable_classes = _stable_classes(pages)
         body = Node("body")
-        root, self._whole_site, counted = Slot(self._label(body), body), Slot(self._label(body), body), set()
+        root, self._whole_site, distinct = Slot(self._label(body), body), Slot(self._label(body), body), {}
         for page in pages:
             self._align(root, page)
             self._runs.clear()
             if markup_hints:
                 drop_furniture(page, page.chars)
-            # Copies of a page count once, or their article would look constant.
-            if (content := tuple(leaf.text for leaf, _ in page.texts())) not in counted:
-                counted.add(content)
-                self._count_texts(page)
-
-    def _count_texts(self, page: Node) -> None:
-        found = defaultdict(set)
-        for leaf, _ in page.texts():
-            found[self._slot_of[leaf]].add(leaf.text)
-            found[self._whole_site].add(leaf.text)
+            distinct.setdefault(tuple(leaf.text for leaf, _ in page.texts()), page)
+        for copies in self._near_copies(list(distinct.values())):
+            self._count_texts(copies)
+
+    def _near_copies(self, pages: Sequence[Node]) -> list[list[Node]]:
+        """The pages, grouped by the article that they show."""
+        headings = [[leaf for leaf, parent in page.texts() if parent.tag in HEADINGS] for page in pages]
+        filled = Counter(slot for leaves in headings for slot in {self._slot_of[leaf] for leaf in leaves})
+        alike = Counter(placed for leaves in headings for placed in set(map(self._placed, leaves)))
+        changing = {text for (slot, text), count in alike.items() if count < filled[slot]}
+        editions = [
+            self._edition(page, [leaf for leaf in leaves if leaf.text in changing])
+            for page, leaves in zip(pages, headings, strict=True)
+        ]
+        return [[pages[place] for place in places] for places in group_editions(editions)]
+
+    def _edition(self, page: Node, changing: list[Node]) -> Edition:
+        """What a page is compared by: an article that is surely its main one, or else all its text.
+
+        Outside such an article, only the headings that are `changing` between pages can be its title.
+        A title has two, as the first may name a section of the site.
+        """
+        articles = list(_articles(page)) if self._markup_hints else []
+        main = [article for article in articles if article.headline]
+        if len(articles) == 1 and {leaf for leaf, _ in articles[0].texts()} > set(changing):
+            main = articles
+        own = [leaf for article in main for leaf, parent in article.texts() if parent.tag in HEADINGS]
+        return Edition(main or [page], [leaf.text for leaf in (own or changing)[:2]])
+
+    def _count_texts(self, copies: Sequence[Node]) -> None:
+        """Count near copies as one page of their average length, or their article would look constant."""
+        found = defaultdict(Counter)
+        for page in copies:
+            for slot, text in dict.fromkeys(self._placed(leaf) for leaf, _ in page.texts()):
+                found[slot][text] += 1
+                found[self._whole_site][text] += 1
         for slot, texts in found.items():
             slot.pages += 1
-            slot.texts.update(texts)
+            for text, pages in texts.items():
+                slot.texts[text] += 1
+                slot.chars[text] += len(text) * pages / len(copies)
+
+    def _placed(self, leaf: Node) -> tuple[Slot, str]:
+        return self._slot_of[leaf], leaf.text
 
     def _label(self, node: Node) -> Label:
         return node.tag, self._stable_classes[node.classes]
@@ -191,16 +225,32 @@ class Wrapper:
             declared = part.article and self._markup_hints
             # If even the liveliest slot mostly repeats, the pages are near copies and agreement means nothing.
             near_copies = self._slot_of[part].most_varying.repeated_share > 0.5
+            peers = self._peers(part, declared)
             for leaf, parent in part.texts():
-                constant = not near_copies and self._is_template(leaf, MIN_PAGES if declared else 2)
+                constant = not near_copies and self._is_template(leaf, MIN_PAGES if declared else 2, peers[leaf])
                 if declared:
                     keep = not constant or parent.tag == "h1"
+                elif parent.tag in _PROSE:
+                    keep = not constant
                 else:
-                    keep = not constant and (parent.tag in _PROSE or 2 * leaf.chars > len(leaf.text))
+                    rotating = not near_copies and self._rotates(leaf)
+                    keep = not constant and not rotating and 2 * leaf.chars > len(leaf.text)
                 if keep:
                     blocks.append(leaf.text)
         return blocks
 
+    def _peers(self, part: Node, declared: bool) -> Counter[Node]:
+        """For each block of an article, how many pages have their article in the same place.
+
+        An undeclared article is placed by its longest varying text. Only its quotations, lists and the
+        like have peers, since a plain block in a slot that few pages fill belongs to a rare layout.
+        """
+        leaves = [leaf for leaf, _ in part.texts()]
+        if declared or not leaves:
+            return Counter(dict.fromkeys(leaves, max((self._slot_of[leaf].pages for leaf in leaves), default=0)))
+        longest = max(leaves, key=lambda leaf: leaf.chars * self._slot_of[leaf].varies(leaf.text))
+        return Counter(dict.fromkeys(_inset_texts(part), self._slot_of[longest].pages))
+
     def _article_of(self, page: Node) -> list[Node]:
         """The elements of the slot that holds the article: a declared one, or one around the headline or the bulk."""
         weights = self._weights(page)
@@ -212,7 +262,8 @@ class Wrapper:
                 parts = [article for article in same_slot if article.headline == best.headline]
                 return parts if best.headline else self._headline_before(parts[0], page) + parts
 
-        headlines = {parent for leaf, parent in page.texts() if parent.tag == "h1" and not self._is_template(leaf)}
+        titles = [(leaf, parent) for leaf, parent in page.texts() if parent.tag == "h1"]
+        headlines = {h1 for leaf, h1 in titles if not self._is_template(leaf) and not self._rotates(leaf)}
         part = [page]
         while len(part) == 1 and (inner := self._narrowed(part[0], headlines, weights, enough)):
             part = inner
@@ -238,13 +289,20 @@ class Wrapper:
         has_own_prose = any(weights[child] for child in node.children if child.tag in _PROSE)
         return inner if weight > weights[node] - enough and not has_own_prose else None
 
-    def _is_template(self, leaf: Node, min_pages: int = 2) -> bool:
-        """Whether its whole slot is constant, or this text in it; or, if the slot is rare, this text on the site."""
+    def _is_template(self, leaf: Node, min_pages: int = 2, peers: int = 0) -> bool:
+        """Whether this very text is on most pages of its slot, or of the site if the slot is rare, and most `peers`.
+
+        Only in a slot that holds little else are `min_pages` enough to tell.
+        """
         slot = self._slot_of[leaf]
-        if slot.pages >= min_pages and slot.repeated_share >= CONSTANT_SHARE:
-            return True
-        witness = slot if slot.pages >= MIN_PAGES else self._whole_site
-        return witness.texts[leaf.text] >= max(CONSTANT_SHARE * witness.pages, MIN_PAGES)
+        needed = min_pages if slot.pages >= min_pages and slot.repeated_share >= CONSTANT_SHARE else MIN_PAGES
+        witness = slot if slot.pages >= needed else self._whole_site
+        return witness.texts[leaf.text] >= max(CONSTANT_SHARE * max(witness.pages, peers), needed)
+
+    def _rotates(self, leaf: Node) -> bool:
+        """Whether this text is one of a few that take turns in its slot beside different articles, as adverts do."""
+        slot = self._slot_of[leaf]
+        return len(slot.texts) > 1 and slot.repeated_share >= CONSTANT_SHARE and not slot.varies(leaf.text)
 
     def _weights(self, page: Node) -> dict[Node, float]:
         """How much varying body text outside links each node holds, on this page plus on an average one of the site.
@@ -281,5 +339,13 @@ def _articles(node: Node) -> Iterator[Node]:
             yield from _articles(child)
 
 
+def _inset_texts(node: Node) -> Iterator[Node]:
+    for child in node.children:
+        if child.tag in _INSETS:
+            yield from (leaf for leaf, _ in child.texts())
+        else:
+            yield from _inset_texts(child)
+
+
 def _holds(node: Node, headlines: set[Node]) -> bool:
     return node in headlines or (node.headline and any(_holds(child, headlines) for child in node.children))

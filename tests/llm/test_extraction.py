@@ -117,6 +117,61 @@ def test_articles_that_were_each_published_twice_are_no_template():
     assert found == [[*article(n // 2), f"Read {n} times"] for n in range(2, 62)]
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    "stories",
+    [
+        pytest.param([1] * 3, id="three crawls"),
+        pytest.param([1 + n // 2 for n in range(38)], id="each twice"),
+        pytest.param([3] * 12 + list(range(4, 28)), id="a third are copies"),
+        pytest.param([3] * 90 + list(range(4, 8)), id="nearly all are copies"),
+    ],
+)
+def test_copies_that_differ_in_a_counter_keep_their_article(box, stories):
+    layout = f"<div>Menu</div><{box}><h1>{{title}}</h1>{{body}}<div>Read {{n}} times</div></{box}>"
+    found = extracted([page(layout, n, article(story)) for n, story in enumerate(stories)])
+    assert found == [[*article(story), f"Read {n} times"] for n, story in enumerate(stories)]
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_constant_notice_goes_from_copies_and_other_articles_alike(box):
+    layout = f"<{box}><h1>{{title}}</h1>{{body}}<p>Subscribe for more.</p><div>{{brief}}</div></{box}>"
+    stories = [3] * 40 + [4, 5, 6]
+    found = extracted([page(layout, n, article(story)) for n, story in enumerate(stories)])
+    assert found == [[*article(story), prose(n + 500, 4)] for n, story in enumerate(stories)]
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_copies_of_a_long_article_on_a_third_of_a_host_take_nothing_from_its_short_ones(box):
+    layout = f"<{box}><h1>{{title}}</h1>{{body}}<div>Read {{n}} times</div></{box}>"
+    articles = [article(3)] * 12 + [[prose(n, 8), prose(n + 100, 5)] for n in range(4, 28)]
+    found = extracted([page(layout, n, blocks) for n, blocks in enumerate(articles)])
+    assert found == [[*blocks, f"Read {n} times"] for n, blocks in enumerate(articles)]
+
+
+def test_copies_under_other_headlines_keep_their_article():
+    articles = [[prose(n, 5), *article(3)[1:]] for n in range(3)]
+    assert extracted([page("<article><h1>{title}</h1>{body}</article>", 0, blocks) for blocks in articles]) == articles
+
+
+def test_a_unique_text_stays_where_other_articles_have_a_constant_one():
+    layout = "<article><h1>{title}</h1>{body}<div>%s</div></article>"
+    pages = [page(layout % ("No corrections." if n > 1 else "A name was wrong."), n) for n in range(1, 13)]
+    assert extracted(pages) == [[*article(1), "A name was wrong."], *map(article, range(2, 13))]
+
+
+def test_a_quotation_that_few_articles_share_stays():
+    layout = "<article><h1>{title}</h1>{body}<blockquote>%s</blockquote></article>"
+    found = extracted([page(layout % ("Less is more." * (n < 4)), n) for n in range(1, 13)])
+    assert found == [article(n) + ["Less is more."] * (n < 4) for n in range(1, 13)]
+
+
+@pytest.mark.parametrize("furniture", ["{rotating}", LEGAL * 20], ids=["rotating", "long"])
+def test_articles_are_no_copies_for_sharing_their_furniture(furniture):
+    layout = "<h1>{title}</h1>{body}<div>" + furniture + "</div>"
+    assert extracted([page(layout, n) for n in range(1, 13)]) == [article(n) for n in range(1, 13)]
+
+
 @pytest.mark.parametrize(
     "source",
     [
