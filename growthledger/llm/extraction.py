@@ -1,11 +1,11 @@
 """The main text of web pages, by a wrapper induced from the pages of the same host."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthledger.llm.dom import parse
@@ -13,13 +13,20 @@ from growthledger.llm.rows import in_chunks, map_rows, text_of
 from growthledger.llm.urls import host_of
 from growthledger.llm.wrapper import Wrapper
 
-# So many of the largest hosts are spread over several tasks, which bounds what is broadcast.
-# Any further host has less than 1 / SPREAD_HOSTS of the pages, and streams through one task.
+# So many of the largest hosts, and of their layouts, are spread over several tasks, which bounds what is broadcast.
+# Any further one has less than 1 / SPREAD_HOSTS of the pages, and streams through one task.
 SPREAD_HOSTS = 100_000
 
-# A last few pages of a host are aligned together with this many of those before them.
+# However long they are, at least this many pages of a group, and of each layout in it, are aligned together.
 _MIN_PAGES = 8
 
+# A layout is spread over no more groups than get about this many of its pages each.
+_LAYOUT_PAGES = 32
+
+# The start tag of an element that lays out a page, with its first class up to any digit.
+_BOX = r"(?i)<(?:address|article|aside|center|div|footer|form|header|main|nav|section|table)\b"
+_NAMED_BOX = _BOX + r"""(?:[^<>]*?\sclass\s*=\s*["']?[a-z_-]*)?"""
+
 
 def extract_main_text(
     pages: DataFrame, markup_hints: bool = True, pages_per_wrapper: int = 256, chars_per_wrapper: int = 4_000_000
@@ -27,8 +34,9 @@ def extract_main_text(
     """Each row's `page_id` and `url`, with the article in its whole `html` as `text`, a line per block.
 
     Every page helps to induce the wrapper that it is read with. A large host is dealt into groups of
-    about `pages_per_wrapper`, and a task holds `chars_per_wrapper` of a group at a time, or a few
-    very long pages. See `Wrapper` for `markup_hints`, which are all that a host's only page can go by.
+    about `pages_per_wrapper` by the pages' tag skeletons, so that those of a rare layout meet in one
+    group. A task aligns about `chars_per_wrapper` of a group at a time, or a few very long pages.
+    See `Wrapper` for `markup_hints`, which are all that a host's only page can go by.
 
     A null or empty html has an empty text. Pages without a host share no wrapper. Repeated rows and
     null ids are returned as they come. Other columns are ignored, and no rows give no rows.
@@ -41,25 +49,60 @@ def extract_main_text(
     ).withColumn("site", F.xxhash64("host"))
     sizes = hosted.groupBy("site").agg(F.ceil(F.count("*") / pages_per_wrapper).alias("groups"))
     spread = sizes.where("groups > 1").orderBy(F.desc("groups"), "site").limit(SPREAD_HOSTS)
+    laid_out = hosted.join(F.broadcast(spread), "site", "left").withColumn(
+        "layout", F.when(F.col("groups") > 1, _skeleton(F.col("html")))
+    )
+    layouts = laid_out.where("groups > 1").groupBy("site", "layout").agg(F.expr(f"count(*) DIV {_LAYOUT_PAGES} salts"))
+    common = layouts.where("salts > 1").orderBy(F.desc("salts"), "site", "layout").limit(SPREAD_HOSTS)
     lot = F.xxhash64("page_id", "url", "html")
-    group = F.when(F.col("host") == "", lot).otherwise(F.pmod(lot, F.coalesce("groups", F.lit(1))))
+    salt = F.pmod(lot, F.least(F.coalesce("salts", F.lit(1)), "groups"))
+    group = F.when(F.col("host") == "", lot).otherwise(F.pmod(F.col("layout") + salt, F.col("groups")))
     ordered = (
-        hosted.join(F.broadcast(spread), "site", "left")
-        .select(F.xxhash64("site", group).alias("group"), "page_id", "url", "html", lot.alias("lot"))
+        laid_out.join(F.broadcast(common), ["site", "layout"], "left")
+        .select(F.xxhash64("site", group).alias("group"), "layout", "page_id", "url", "html", lot.alias("lot"))
         .repartition("group")
-        .sortWithinPartitions("group", "lot")
+        .sortWithinPartitions("group", "layout", "lot")
         .drop("lot")
     )
     extract = partial(_extract, markup_hints, chars_per_wrapper)
     return map_rows(ordered, extract, "page_id long, url string, text string")
 
 
+def _skeleton(html: Column) -> Column:
+    """A hash of the kinds of box on a page, and of how many open before its first heading or paragraph.
+
+    Neither depends on how long the article is, or on how many comments follow it.
+    """
+    boxes = F.regexp_extract_all(html, F.lit(_NAMED_BOX), 0)
+    kinds = F.transform(boxes, lambda box: F.regexp_replace(box, r"(?s)^(<\w+).*=", "$1"))
+    opening = F.left(html, F.regexp_instr(html, F.lit(r"(?i)<(?:h[1-6]|p)\b")))
+    return F.hash(F.sort_array(F.array_distinct(kinds)), F.size(F.regexp_extract_all(opening, F.lit(_BOX), 0)))
+
+
 def _extract(markup_hints: bool, chars_per_wrapper: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for _, group in groupby(rows, itemgetter(0)):
-        earlier = []
-        for chunk in in_chunks(group, lambda row: len(row[3]) + 100, chars_per_wrapper):
-            trees = [parse(html) for *_, html in chunk + earlier[len(chunk) : _MIN_PAGES]]
+        for chunk in _chunks(group, chars_per_wrapper):
+            trees = [parse(html) for *_, html in chunk]
             wrapper = Wrapper(trees, markup_hints)
-            for (_, page_id, url, _), tree in zip(chunk, trees, strict=False):
+            for (*_, page_id, url, _), tree in zip(chunk, trees, strict=True):
                 yield page_id, url, "\n".join(wrapper.content_of(tree))
-            earlier = chunk
+
+
+def _chunks(group: Iterable[tuple], chars: int) -> Iterator[list[tuple]]:
+    """A group's rows in lists of about `chars`, cut only where no page is left short of partners of its layout."""
+    layouts = (rows for _, rows in groupby(group, itemgetter(1)))
+    bundles = chain.from_iterable(_filled([row] for row in rows) for rows in layouts)
+    chunks = in_chunks(bundles, lambda bundle: sum(len(html) + 100 for *_, html in bundle), chars)
+    return _filled(map(chain.from_iterable, chunks))
+
+
+def _filled(parts: Iterable[Iterable[tuple]]) -> Iterator[list[tuple]]:
+    """Consecutive parts joined into lists of at least `_MIN_PAGES` rows. A last few go with those before them."""
+    full, rest = [], []
+    for part in parts:
+        rest.extend(part)
+        if len(rest) >= _MIN_PAGES:
+            if full:
+                yield full
+            full, rest = rest, []
+    yield full + rest

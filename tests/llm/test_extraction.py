@@ -231,6 +231,28 @@ def test_a_large_host_is_spread_over_groups_and_chunks(spark):
         assert rows_of(texts) == [(n, url, "\n".join(article(n))) for n, url, _ in rows]
 
 
+@pytest.mark.parametrize("chars_per_wrapper", [3_000, 4_000_000])
+def test_rare_layouts_of_a_large_host_lose_their_constant_text(spark, chars_per_wrapper):
+    layouts = [MUTE_LAYOUTS[rare] for rare in (2, 5, 6) for _ in range(4)] + [MUTE_LAYOUTS[0]] * 3_000
+    rows = [(n, f"https://big.test/{n}", page(layout, n)) for n, layout in enumerate(layouts, 1)]
+    with settings(spark, AS_IF_LARGE):
+        texts = extract_main_text(frame_of(spark, rows, PAGES), chars_per_wrapper=chars_per_wrapper)
+        assert rows_of(texts) == [(n, url, "\n".join(article(n))) for n, url, _ in rows]
+
+
+def test_pages_longer_than_a_chunk_are_not_aligned_alone(spark):
+    rows = [(n, f"https://long.test/{n}", page(MUTE_LAYOUTS[6], n)) for n in range(1, 18)]
+    texts = extract_main_text(frame_of(spark, rows, PAGES), chars_per_wrapper=500)
+    assert rows_of(texts) == [(n, url, "\n".join(article(n))) for n, url, _ in rows]
+
+
+def test_a_page_with_a_skeleton_of_its_own_is_still_compared_with_others(spark):
+    layouts = [f"<div class={name}></div>{MUTE_LAYOUTS[6]}" for name in "abcde"] + [MUTE_LAYOUTS[6]] * 1_000
+    rows = [(n, f"https://big.test/{n}", page(layout, n)) for n, layout in enumerate(layouts, 1)]
+    texts = extract_main_text(frame_of(spark, rows, PAGES))
+    assert rows_of(texts) == [(n, url, "\n".join(article(n))) for n, url, _ in rows]
+
+
 def test_nulls_blanks_repeats_and_long_pages(spark):
     lines = [f"line {n}" for n in range(20_000)]
     long = "".join(f"<{tag}>{line}</{tag}>" for line, tag in zip(lines, ["p", "h2", "div", "li"] * 5_000, strict=True))
