@@ -25,14 +25,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, examples_per_class: int
     """The distinct `text`s of at most `examples_per_class` `toxic` and as many clean documents.
 
     The ids are drawn from `labels` first, so that the documents are never shuffled. Null labels and
-    ids are passed over, and a document with conflicting labels is toxic.
+    ids are passed over, and a document with conflicting labels is toxic. A text's `weight` is its
+    class's share of all labelled ids over its share of the sample, which undoes the bound's bias.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    drawn = sample_per_label(verdicts.agg(F.expr("max(boolean(toxic)) AS toxic")), "toxic", examples_per_class)
+    by_id = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
+    verdicts = by_id.agg(F.expr("max(boolean(toxic)) AS toxic"))
+    drawn = sample_per_label(verdicts, "toxic", examples_per_class)
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = materialize(found.select(text_of("text").alias("text"), "toxic").distinct())
     # An id may stand on many rows, so the bound is applied again.
-    return materialize(sample_per_label(texts, "toxic", examples_per_class).repartition("text"))
+    sample = materialize(sample_per_label(texts, "toxic", examples_per_class).repartition("text"))
+    overall = _class_shares(verdicts)
+    weights = {toxic: overall[toxic] / share for toxic, share in _class_shares(sample).items()}
+    return sample.withColumn("weight", F.when(F.col("toxic"), weights.get(True)).otherwise(weights.get(False, 1.0)))
+
+
+def _class_shares(rows: DataFrame) -> dict[bool, float]:
+    counts = dict(rows.groupBy("toxic").count().collect())
+    return {toxic: count / sum(counts.values()) for toxic, count in counts.items()}
 
 
 def find_cues(labelled: DataFrame) -> DataFrame:
@@ -91,4 +101,4 @@ def with_cue_spans(labelled: DataFrame) -> DataFrame:
             add_spans(spans, words, np.array([has_cue(word) for word in words.spellings(firsts)])[kinds])
         return pa.array(spans, SPANS_IN_ARROW)
 
-    return labelled.select("text", "toxic", cue_spans(F.expr("IF(toxic, text, '')")).alias("spans"))
+    return labelled.withColumn("spans", cue_spans(F.expr("IF(toxic, text, '')")))

@@ -50,15 +50,18 @@ def fit_toxicity_model(examples: DataFrame, chars_per_task: int = 4_000_000) ->
 
     The rows are dealt to as many tasks as `chars_per_task` requires, each fits a field, and their
     weights are averaged (Mann et al., 2009). A toxic text without spans only serves the calibration.
+    There a row counts by its `weight`, if it has one, so that a sample can stand for all labels.
     Rows with a null label teach nothing, and without examples nothing is toxic.
     """
     spans = F.expr(f"coalesce(CAST(spans AS {SPANS}), array()) AS spans")
-    usable = examples.select(text_of("text").alias("text"), F.col("toxic").cast("boolean"), spans).dropna()
+    weight = F.expr("coalesce(double(weight), 1D)" if "weight" in examples.columns else "1D").alias("weight")
+    usable = examples.select(text_of("text").alias("text"), F.col("toxic").cast("boolean"), spans, weight).dropna()
     with staged(usable) as known:
         tagger = _fit_tagger(known.where("NOT toxic OR size(spans) > 0"), chars_per_task)
         evidence = F.round(F.log1p(_tagged(known, tagger).toxic_words), 2).alias("evidence")
-        bins = known.select(evidence, "toxic").groupBy("evidence")
-        counted = bins.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).collect()
+        bins = known.select(evidence, "toxic", F.col("weight").cast("decimal(28, 12)")).groupBy("evidence")
+        totals = [F.expr(f"double(sum(IF({side}, weight, 0)))") for side in ("toxic", "NOT toxic")]
+        counted = bins.agg(*totals).collect()
     # Two imagined texts, a clean one with one doubtful word and a toxic one with three, decide where examples don't.
     evidence, toxic, clean = np.array([(math.log1p(1), 0, 1), (math.log1p(3), 1, 0), *sorted(counted)]).T
     intercept, slope = fit_logistic(np.column_stack([np.ones_like(evidence), evidence]), toxic, clean).tolist()

@@ -80,6 +80,15 @@ def test_the_sample_is_bounded_even_if_an_id_has_many_rows(spark):
     assert all(count <= 10 for _, count in labelled_sample(docs, labels, 10).groupBy("toxic").count().collect())
 
 
+@pytest.mark.parametrize("examples_per_class", [100, 1_000])
+def test_the_score_follows_the_toxic_share_of_all_labels_however_they_are_sampled(spark, examples_per_class):
+    # The texts have the same words, so nothing but the share of toxic labels can set their score.
+    docs = documents(spark, [(n, "ba de" + " " * n) for n in range(1_000)])
+    labels = frame_of(spark, [(n, int(n < 100)) for n in range(1_000)] + [(0, 1)] * 500, LABELS)
+    fitted = fit_toxicity_model(with_cue_spans(labelled_sample(docs, labels, examples_per_class)))
+    assert score_toxicity(docs, fitted).first().score == pytest.approx(0.1, abs=0.01)
+
+
 def test_spans_point_at_the_insults_even_in_a_new_form(spark, model):
     text = "😀 bade kilo GROBNIK, xwarf! muna peri grobnikas sotu"
     (row,) = score_toxicity(documents(spark, [(1, text)]), model).collect()
