@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from growthledger.coupons.measures import is_used, spend_measures
 from growthledger.functions.days import DayRange, day_literal, local_day, month_of, seconds_between, through, week_of
 from growthledger.functions.measures import ratio, total, totals
 from growthledger.operators.calendar import on_each_day
+from growthledger.operators.sizing import spread
 
 # The levels of the usage rollup and the columns that each is grouped by.
 _GRAINS = {
@@ -24,28 +27,53 @@ _GRAINS = {
 def usage_rollup(issuances: DataFrame, coupons: DataFrame) -> DataFrame:
     """Issuance, use and exact distinct users per month, group and coupon, with subtotals and a grand total.
 
-    Every grain is first grouped with the user, which spreads even the grand total over all tasks.
-    Only the sums of the finest grain are copied for the coarser ones, not the coupons themselves.
+    Sorted by month, group and coupon, a user's rows pass through each cell of each grain only once. Counting
+    the rows at which they enter one makes distinct users additive, so no user's row is copied for the subtotals.
     """
-    keys = _GRAINS["coupon"]
-    grain = F.get(F.lit(list(_GRAINS)), sum(F.grouping(key).cast("int") for key in keys))
-    finest = issuances.groupBy(month_of("issued_day").alias("issue_month"), "coupon_identifier", "user_identifier").agg(
-        F.count("*").alias("issued_count"),
-        F.count_if(is_used()).alias("used_count"),
-        total("benefit", is_used()).alias("used_amount"),
-    )
+    keys, sums = _GRAINS["coupon"], ("issued_count", "used_count", "used_amount")
+    holding = ("issue_month", "coupon_identifier", "user_identifier")
     per_user = (
-        with_definition(finest, coupons.drop("name"))
-        .groupingSets([[*columns, "user_identifier"] for columns in _GRAINS.values()], *keys, "user_identifier")
-        .agg(grain.alias("grain"), *totals("issued_count", "used_count", "used_amount"))
+        spread(issuances.withColumn("issue_month", month_of("issued_day")), *holding)
+        .groupBy(*holding)
+        .agg(
+            F.count("*").alias("issued_count"),
+            F.count_if(is_used()).alias("used_count"),
+            total("benefit", is_used()).alias("used_amount"),
+        )
     )
-    return per_user.groupBy("grain", *keys).agg(
-        *totals("issued_count", "used_count", "used_amount"),
-        F.count("user_identifier").alias("issued_users"),
-        F.count(F.when(F.col("used_count") > 0, F.col("user_identifier"))).alias("used_users"),
+    known = F.isnotnull("user_identifier")
+    users = {"issued_users": known, "used_users": known & (F.col("used_count") > 0)}
+    earlier = Window.partitionBy("user_identifier").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    last_cells = {
+        f"last_{name}": F.last(F.when(counts, F.struct(*keys)), ignorenulls=True).over(earlier)
+        for name, counts in users.items()
+    }
+    entries = [
+        F.count_if(counts & _in_new_cell(F.col(f"last_{name}"), columns)).alias(f"{grain}_{name}")
+        for name, counts in users.items()
+        for grain, columns in _GRAINS.items()
+    ]
+    level = sum(F.grouping(key).cast("int") for key in keys)
+    return (
+        spread(with_definition(per_user, coupons.drop("name")), "user_identifier")
+        .withColumns(last_cells)
+        .groupBy(*keys)
+        .agg(*totals(*sums), *entries)
+        .rollup(*keys)
+        .agg(
+            F.get(F.lit(list(_GRAINS)), level).alias("grain"),
+            *totals(*sums),
+            *[F.get(F.array(*[total(f"{grain}_{name}") for grain in _GRAINS]), level).alias(name) for name in users],
+        )
+        .select("grain", *keys, *sums, *users)
     )
 
 
+def _in_new_cell(last: Column, columns: Sequence[str]) -> Column:
+    """Whether there is no `last` cell, or the row differs from it in any of the columns."""
+    return reduce(or_, [~last[name].eqNullSafe(F.col(name)) for name in columns], last.isNull())
+
+
 def top_by_week(redemptions: DataFrame, coupons: DataFrame, places: int = 10) -> DataFrame:
     """Each week's costliest coupons, with their share of its spend and their place the week before."""
     weekly = redemptions.groupBy(week_of("used_day").alias("week_start"), "coupon_identifier").agg(
