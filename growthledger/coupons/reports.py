@@ -16,6 +16,7 @@ from growthledger.functions.days import DayRange
 from growthledger.functions.measures import or_zero, ratio, rounded_ratio, totals
 from growthledger.operators.classify import Classifier, classify, drop_outliers
 from growthledger.operators.reshape import named, pivot_blocks, pivot_sum, unpivot_metrics
+from growthledger.operators.sizing import join_spread, spread
 
 # The columns of one label's block in a usage sheet, in order.
 USAGE_METRICS = ("issued_count", "available_count", "used_count", "user_rate", "use_rate")
@@ -131,7 +132,8 @@ def usage_metrics_long(issuances: DataFrame, history: DataFrame) -> DataFrame:
     Users are truly distinct and rates are unrounded.
     """
     manual = history.where("issue_kind = 'MANUAL'").withColumnRenamed("issued_coupon_identifier", "identifier")
-    labelled = drop_outliers(classify(issuances.join(manual.distinct(), "identifier", "left"), BY_TERMS))
+    with_kind = join_spread(issuances, spread(manual, "identifier").distinct(), "identifier", "left")
+    labelled = drop_outliers(classify(with_kind, BY_TERMS))
     measured = issuance_measures(labelled, ["issued_day", "label"]).withColumns(
         {"user_rate": or_zero(ratio("used_users", "issued_users")), "use_rate": ratio("used_count", "issued_count")}
     )

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthledger.operators.sizing import spread
+
 
 def aggregate_with_users(
     rows: DataFrame, keys: Sequence[str], additive: Mapping[str, Column], users: Mapping[str, Column]
@@ -14,8 +16,11 @@ def aggregate_with_users(
 
     Several `count_distinct` in one aggregate make Spark copy every input row once for each. Going
     through one row per group and user copies nothing, and spreads a huge group over its users.
+    Those rows are nearly as many as the input's, so the tasks that hold them grow in number with it.
     """
-    per_user = rows.groupBy(*keys, "user_identifier").agg(
+    with_user = (*keys, "user_identifier")
+    by_user = spread(rows, *with_user).groupBy(*with_user)
+    per_user = by_user.agg(
         *[measure.alias(name) for name, measure in additive.items()],
         *[F.bool_or(condition).alias(name) for name, condition in users.items()],
     )

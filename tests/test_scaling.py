@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from growthledger.coupons import performance
+from growthledger.coupons import performance, reports
 from growthledger.sources.tables import Tables
 from tests.support import plan_of, rows_of, settings, shuffled_rows
 
@@ -56,3 +56,8 @@ def test_the_rollup_shuffles_no_copies_for_its_subtotals(spark, tables):
     assert max(shuffled) <= COUPONS
     used = range(0, COUPONS, 3)
     assert rows[-1] == ("total", None, None, None, COUPONS, len(used), sum(1000 * (n % 7) for n in used), USERS, USERS)
+
+
+def test_the_usage_metrics_take_more_tasks_for_more_input(spark, tables):
+    history = tables["coupon_issued_history"]
+    assert_tasks_follow_the_input(spark, lambda: plan_of(reports.usage_metrics_long(tables.issuances, history)))
