@@ -10,6 +10,7 @@ from growthledger.coupons.measures import is_used
 from growthledger.functions.days import day_literal, local_day, through
 from growthledger.functions.measures import total, totals
 from growthledger.operators.calendar import days_spanned, on_each_day
+from growthledger.operators.sizing import join_spread, spread
 from growthledger.storage.folders import materialize
 
 _EVENTS = ("issued", "used", "revoked", "expired")
@@ -25,8 +26,9 @@ def lifetimes(issuances: DataFrame, validity: DataFrame) -> DataFrame:
     end_time = F.when(is_used(), F.col("used_date")).otherwise(lapse)
     ending = F.when(is_used(), "used").when(F.col("revoked_at") == lapse, "revoked").otherwise("expired")
     end_day = F.when(end_time.isNotNull(), F.greatest(local_day(end_time), "issued_day"))
+    terms = validity.withColumnRenamed("issued_coupon_identifier", "identifier")
     return (
-        issuances.join(validity.withColumnRenamed("issued_coupon_identifier", "identifier"), "identifier", "left")
+        join_spread(issuances, terms, "identifier", "left")
         .where(end_time.isNotNull() | (F.col("status") == "AVAILABLE"))
         .withColumns({"ending": ending, "end_day": end_day})
     )
@@ -44,10 +46,14 @@ def daily_liability(issuances: DataFrame, validity: DataFrame, as_of: date) -> D
     amounts = [f"{event}_amount" for event in _EVENTS]
     held = F.sum("coupons").over(Window.partitionBy("user_identifier").orderBy("day"))
     new_holder = (held > 0).cast("int") - (held > F.col("coupons")).cast("int")
-    changes = materialize(
-        events.where(F.col("day") <= day_literal(as_of))
+    # Summing by day first leaves a hot user no more rows for the window than the calendar has days.
+    per_user = (
+        spread(events.where(F.col("day") <= day_literal(as_of)), "user_identifier", "day")
         .groupBy("user_identifier", "day")
         .agg(*totals("coupons"), *[total("benefit", F.col("event") == e).alias(f"{e}_amount") for e in _EVENTS])
+    )
+    changes = materialize(
+        spread(per_user, "user_identifier")
         .withColumn("holders", F.when(F.isnotnull("user_identifier"), new_holder))
         .groupBy("day")
         .agg(*totals("coupons", "holders", *amounts))

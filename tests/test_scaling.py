@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from growthledger.coupons import performance, reports
+from growthledger.coupons import liability, performance, reports
 from growthledger.sources.tables import Tables
-from tests.support import plan_of, rows_of, settings, shuffled_rows
+from tests.support import day, plan_of, rows_of, settings, shuffled_rows
 
 USERS, COUPONS = 2_000, 20_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,3 +61,18 @@ def test_the_rollup_shuffles_no_copies_for_its_subtotals(spark, tables):
 def test_the_usage_metrics_take_more_tasks_for_more_input(spark, tables):
     history = tables["coupon_issued_history"]
     assert_tasks_follow_the_input(spark, lambda: plan_of(reports.usage_metrics_long(tables.issuances, history)))
+
+
+def test_the_liability_takes_more_tasks_for_more_input(spark, tables, monkeypatch):
+    plans, materialize = [], liability.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows.limit(0))
+
+    def plan():
+        liability.daily_liability(tables.issuances, tables["issued_coupon_validity"], day("2024-07-14"))
+        return plans[-1]
+
+    monkeypatch.setattr(liability, "materialize", recording)
+    assert_tasks_follow_the_input(spark, plan)
