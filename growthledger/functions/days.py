@@ -55,6 +55,12 @@ def local_day(time: Column | str) -> Column:
     return (as_column(time) + _utc_offset()).cast("date")
 
 
+def minute_of_day(time: Column | str) -> Column:
+    """The whole minutes from the start of its business day to a UTC time."""
+    local = as_column(time) + _utc_offset()
+    return F.hour(local) * 60 + F.minute(local)
+
+
 def start_of_day(day: Column) -> Column:
     """The UTC time at which a business day begins."""
     return day.cast("timestamp_ntz") - _utc_offset()

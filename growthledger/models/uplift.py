@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from growthledger.coupons.joins import GROUP, with_group
 from growthledger.coupons.measures import is_used
-from growthledger.functions.days import day_literal, local_day, seconds_between, start_of_day
+from growthledger.functions.days import day_literal, minute_of_day
 from growthledger.functions.measures import or_zero, ratio, total, totals
 from growthledger.operators.reshape import stack
+from growthledger.operators.sizing import join_spread, spread
 from growthledger.storage.folders import materialize
 
 # The issue kinds by which the service hands out a coupon. A member who fetches one was about to order anyway.
@@ -27,65 +28,80 @@ def _band(count: Column) -> Column:
     return F.when(count > 0, F.least(F.length(F.bin(count)), F.lit(_LAST_BAND))).otherwise(0)
 
 
-def _minute_of_day(time: str) -> Column:
-    return (seconds_between(start_of_day(local_day(time)), time) / 60).cast("int")
-
-
 def _shares_still_to_come(orders: DataFrame) -> Column:
     """An array of the share of a day's orders that are usually placed from each of its minutes on, and a last 0."""
     placed = np.zeros(_MINUTES_PER_DAY + 1)
-    for minute, count in orders.groupBy(_minute_of_day("created_date")).count().collect():
+    for minute, count in orders.groupBy(minute_of_day("created_date")).count().collect():
         placed[minute] = count
     shares = np.cumsum(placed[::-1])[::-1] / max(placed.sum(), 1)
     return F.split(F.lit(",".join(map(str, shares))), ",").cast("array<double>")
 
 
+def _gifts(issuances: DataFrame, coupons: DataFrame, history: DataFrame) -> DataFrame:
+    """A `gift` per user, `day` and group with pushed coupons: the minute of the first, and what the used ones cost."""
+    pushed_ids = history.where(F.col("issue_kind").isin(*PUSHED_KINDS)).select("issued_coupon_identifier")
+    issued = with_group(issuances, coupons).select(
+        "identifier",
+        "user_identifier",
+        F.col("issued_day").alias("day"),
+        GROUP,
+        minute_of_day("got_date").alias("minute"),
+        F.when(is_used(), F.col("benefit")).alias("cost"),
+    )
+    pushed = join_spread(issued, pushed_ids.toDF("identifier"), "identifier", "left_semi")
+    gift = F.struct(GROUP, F.min("minute").alias("gift_minute"), total("cost").alias("coupon_cost"))
+    return spread(pushed, "user_identifier", "day").groupBy("user_identifier", "day", GROUP).agg(gift.alias("gift"))
+
+
 def _stretches(
     members: DataFrame, orders: DataFrame, gifts: DataFrame, habit_days: int, outcome_days: int
 ) -> DataFrame:
     """Each member's history as stretches, from a `day` to the `next_day`, over which nothing about them changes.
 
     A stretch has their stratum, their orders on the `same_day` and the `later` days of an outcome
-    that starts there, and the `gifts` of its first day. Orders enter and leave those counts on a few days
-    each, so no row is ever made per member and calendar day.
+    that starts there, and any `gift` of its first day. Further gifts of that day get stretches of no length.
+    Orders enter and leave those counts on a few days each, so no row is ever made per member and calendar day.
+    The rows for those days are made only once a member's history is in one task, so they are never shuffled.
     """
-    per_minute = orders.groupBy("user_identifier", "order_day", _minute_of_day("created_date").alias("minute")).count()
-    per_day = per_minute.groupBy("user_identifier", "order_day").agg(
+    timed = orders.select(
+        "user_identifier", F.col("order_day").alias("day"), minute_of_day("created_date").alias("minute")
+    )
+    per_minute = spread(timed, "user_identifier", "day").groupBy("user_identifier", "day", "minute").count()
+    per_day = per_minute.groupBy("user_identifier", "day").agg(
         F.sum("count").alias("orders"), F.collect_list(F.struct("minute", "count")).alias("minutes")
     )
-    changes = per_day.selectExpr(
-        "user_identifier",
-        f"""stack(5,
-            order_day - {outcome_days - 1:d}, orders, 0L, NULL, NULL,
-            order_day, -orders, 0L, minutes, NULL,
-            order_day + 1, 0L, orders, NULL, NULL,
-            order_day + {habit_days:d}, 0L, 0L, NULL, minutes,
-            order_day + {habit_days + 1:d}, 0L, -orders, NULL, NULL
-        ) AS (day, later, earlier, minutes, oldest_minutes)""",
+    histories = spread(stack(per_day, gifts, members.withColumn("age", F.lit(0))), "user_identifier")
+    # In five steps, a day's orders come into the outcome, are placed, join the habit, are its oldest, and leave it.
+    shifts = (
+        F.when(F.isnotnull("orders"), F.lit([1 - outcome_days, 0, 1, habit_days, habit_days + 1]))
+        .when(F.isnotnull("age"), F.lit([0, *(2**band for band in range(_LAST_BAND))]))
+        .otherwise(F.lit([0]))
     )
-    ages = members.withColumn("age", F.explode(F.lit([0, *(2**band for band in range(_LAST_BAND))])))
     timeline = Window.partitionBy("user_identifier").orderBy("day")
+    that_day = timeline.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        stack(changes, gifts, ages.withColumn("day", F.date_add("signup_day", "age")))
-        .groupBy("user_identifier", "day")
-        .agg(
-            *totals("later", "earlier"),
-            *[F.max(name).alias(name) for name in ("minutes", "oldest_minutes", "age", "signup_minute")],
-            F.collect_list("gift").alias("gifts"),
+        histories.select("*", F.posexplode(shifts).alias("step", "shift"))
+        .selectExpr(
+            "user_identifier",
+            "day + shift AS day",
+            "CASE step WHEN 0 THEN orders WHEN 1 THEN -orders END AS later",
+            "CASE step WHEN 2 THEN orders WHEN 4 THEN -orders END AS earlier",
+            "IF(step = 1, minutes, NULL) AS minutes",
+            "IF(step = 3, minutes, NULL) AS oldest_minutes",
+            "age + shift AS age",
+            "signup_minute",
+            "gift",
         )
         .select(
             "day",
-            "minutes",
-            "oldest_minutes",
-            "signup_minute",
-            "gifts",
+            "gift",
+            *[F.max(name).over(that_day).alias(name) for name in ("minutes", "oldest_minutes", "signup_minute")],
             F.lead("day").over(timeline).alias("next_day"),
             F.max("age").over(timeline).alias("age"),
-            F.sum("earlier").over(timeline).alias("earlier"),
-            F.sum("later").over(timeline).alias("later"),
-            _orders_through(F.lit(_MINUTES_PER_DAY)).alias("same_day"),
+            *[or_zero(F.sum(name).over(timeline)).alias(name) for name in ("earlier", "later")],
         )
-        .where("age IS NOT NULL")
+        .where("age IS NOT NULL AND (gift IS NOT NULL OR next_day IS DISTINCT FROM day)")
+        .withColumn("same_day", _orders_through(F.lit(_MINUTES_PER_DAY)))
         .withColumns({"tenure": _band(F.col("age")), "habit": _band(F.col("earlier"))})
         .withColumns({"members": F.lit(1), "squares": F.pow(F.col("same_day") + F.col("later"), 2)})
     )
@@ -128,15 +144,10 @@ def group_uplift(
     This is no experiment. Targeting by anything other than tenure and habit still shows up as uplift,
     and members who get the group a few days later make it look smaller. `holdout_lift` has neither fault.
     """
-    members = signups.select("user_identifier", "signup_day", _minute_of_day("signup_at").alias("signup_minute"))
-    pushed_ids = history.where(F.col("issue_kind").isin(*PUSHED_KINDS)).select("issued_coupon_identifier").distinct()
-    first_minute, cost = F.min(_minute_of_day("got_date")), total("benefit", is_used())
-    gifts = (
-        with_group(issuances, coupons)
-        .join(pushed_ids.toDF("identifier"), "identifier", "left_semi")
-        .groupBy("user_identifier", F.col("issued_day").alias("day"), GROUP)
-        .agg(F.struct(GROUP, first_minute.alias("gift_minute"), cost.alias("coupon_cost")).alias("gift"))
+    members = signups.select(
+        "user_identifier", F.col("signup_day").alias("day"), minute_of_day("signup_at").alias("signup_minute")
     )
+    gifts = _gifts(issuances, coupons, history)
     complete = F.col("day") <= day_literal(as_of - timedelta(days=outcome_days - 1))
     stretches = materialize(_stretches(members, orders, gifts, habit_days, outcome_days).where(complete))
 
@@ -145,7 +156,7 @@ def group_uplift(
     day_begins = F.when(F.col("age") == 0, F.col("signup_minute")).otherwise(0)
     rest_of_day = F.least(or_zero(ratio(to_come[F.col("gift_minute") + 1], to_come[day_begins])), F.lit(1.0))
     before_gift, forgotten = (_orders_through(F.col("gift_minute"), day) for day in ("minutes", "oldest_minutes"))
-    gifted = stretches.select("*", F.inline("gifts"))
+    gifted = stretches.where("gift IS NOT NULL").select("*", "gift.*")
     at_the_gift = gifted.select(
         GROUP,
         "day",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from growthledger.coupons import liability, performance, reports
+from growthledger.models import uplift
 from growthledger.sources.tables import Tables
 from tests.support import day, plan_of, rows_of, settings, shuffled_rows
 
@@ -76,3 +77,10 @@ def test_the_liability_takes_more_tasks_for_more_input(spark, tables, monkeypatc
 
     monkeypatch.setattr(liability, "materialize", recording)
     assert_tasks_follow_the_input(spark, plan)
+
+
+def test_uplift_shuffles_each_order_and_coupon_as_one_row(spark, tables):
+    sources = tables.signups, tables.orders, tables.issuances, tables["coupon"], tables["coupon_issued_history"]
+    with shuffled_rows(spark) as shuffled:
+        assert len(rows_of(uplift.group_uplift(*sources, day("2024-07-14")))) == 11
+    assert max(shuffled) <= 2 * COUPONS + USERS
