@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from growthledger.functions.measures import totals
 from growthledger.operators.pruning import within_ids_of
-from growthledger.operators.skew import fits_broadcast, join_lookup
+from growthledger.operators.sizing import join_spread
+from growthledger.operators.skew import find_hot_keys, fits_broadcast, join_lookup
 
 GROUP = "coupon_group_identifier"
 
@@ -32,20 +33,28 @@ def sum_by_group(per_coupon: DataFrame, coupons: DataFrame, keys: Sequence[str])
     return per_coupon.join(groups, "coupon_identifier").groupBy(*keys, GROUP).agg(*totals(*measures))
 
 
-def with_issue_kind(issued: DataFrame, history: DataFrame) -> DataFrame:
+def with_issue_kind(issued: DataFrame, history: DataFrame, by_date: bool = False) -> DataFrame:
     """Add `issue_kind`, with one row per issuance record.
 
     This is how the reports count: a coupon without a record is lost, and one with two counts twice.
+    Where the coupons were selected `by_date`, the undated history is thinned to theirs ahead of the shuffle.
     """
-    return join_lookup(history.withColumnRenamed("issued_coupon_identifier", "identifier"), issued, "identifier")
+    records = history.withColumnRenamed("issued_coupon_identifier", "identifier")
+    if not by_date or fits_broadcast(records) or fits_broadcast(issued):
+        return join_lookup(records, issued, "identifier")
+    own_records = history_of(issued, history).withColumnRenamed("issued_coupon_identifier", "identifier")
+    # Sampling the thinned records instead would take another pass over the issued coupons.
+    if hot := find_hot_keys(records, "identifier"):
+        return join_lookup(own_records, issued, "identifier", hot=hot)
+    return join_spread(own_records, issued, "identifier", "inner")
 
 
-def defined_records(issued: DataFrame, coupons: DataFrame, history: DataFrame) -> DataFrame:
+def defined_records(issued: DataFrame, coupons: DataFrame, history: DataFrame, by_date: bool = False) -> DataFrame:
     """All three tables joined: the issued coupons of `coupons`, once per issuance record."""
     if not fits_broadcast(coupons):
-        return with_issue_kind(with_definition(issued, coupons), history)
+        return with_issue_kind(with_definition(issued, coupons), history, by_date)
     # A small catalogue selects before the large join and describes after it, so names aren't shuffled.
-    return with_definition(with_issue_kind(with_definition(issued, coupons, "left_semi"), history), coupons)
+    return with_definition(with_issue_kind(with_definition(issued, coupons, "left_semi"), history, by_date), coupons)
 
 
 def history_of(issued: DataFrame, history: DataFrame) -> DataFrame:

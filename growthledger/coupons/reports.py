@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthledger.coupons.joins import defined_records, history_of
+from growthledger.coupons.joins import defined_records
 from growthledger.coupons.labels import BY_TERMS
 from growthledger.coupons.measures import issuance_measures
 from growthledger.functions.days import DayRange
@@ -27,17 +27,18 @@ Dimension = Column | str
 
 
 def _records(
-    issued: DataFrame, coupons: DataFrame, history: DataFrame, dimension: Dimension | None
+    issued: DataFrame, coupons: DataFrame, history: DataFrame, dimension: Dimension | None, by_date: bool
 ) -> tuple[DataFrame, str]:
     """The three tables joined, and the name of the column that the detail is broken down by."""
     if dimension is None:
         names, kinds = coupons.select("identifier", "name"), history.select("issued_coupon_identifier", "issue_kind")
-        return defined_records(issued.drop("name", "issue_kind"), names, kinds), "coupon_identifier"
+        return defined_records(issued.drop("name", "issue_kind"), names, kinds, by_date), "coupon_identifier"
     # Each table's row travels as a struct of the table's name, of which Spark keeps only the fields that are used.
     records = defined_records(
         issued.selectExpr("identifier", "coupon_identifier", "struct(*) AS issued_coupon"),
         coupons.selectExpr("identifier", "struct(*) AS coupon"),
         history.selectExpr("issued_coupon_identifier", "struct(*) AS coupon_issued_history"),
+        by_date,
     )
     tables = {"coupon_issued_history": history, "coupon": coupons, "issued_coupon": issued}
     bare = {name: F.col(table)[name] for table, rows in tables.items() for name in rows.columns if name not in tables}
@@ -55,8 +56,7 @@ def spend_detail(
     """Redemptions of `coupons` and their value per day, coupon (or `dimension`), issue kind, benefit and name."""
     if days is not None:
         redemptions = redemptions.where(days.covers("used_date"))
-        history = history_of(redemptions, history)
-    return spend_of_records(*_records(redemptions, coupons, history, dimension))
+    return spend_of_records(*_records(redemptions, coupons, history, dimension, by_date=days is not None))
 
 
 def spend_of_records(records: DataFrame, breakdown: str = "coupon_identifier") -> DataFrame:
@@ -93,8 +93,7 @@ def issuance_detail(
     """
     if days is not None:
         issuances = issuances.where(days.covers("got_date", close_at_midnight=True))
-        history = history_of(issuances, history)
-    return issuance_of_records(*_records(issuances, coupons, history, dimension))
+    return issuance_of_records(*_records(issuances, coupons, history, dimension, by_date=days is not None))
 
 
 def issuance_of_records(records: DataFrame, breakdown: str = "coupon_identifier") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthledger.coupons.joins import GROUP, defined_records, history_of
+from growthledger.coupons.joins import GROUP, defined_records
 from growthledger.coupons.measures import spend_measures
 from growthledger.functions.days import DayRange, month_of
 from growthledger.sources.tables import Tables
@@ -60,8 +60,8 @@ class SpendBackfill:
         first, last = months[0], months[-1]
         days = DayRange(first, last.replace(day=monthrange(last.year, last.month)[1]), strict_days=True)
         redemptions = self._redemptions.where(days.covers("used_date"))
-        history = history_of(redemptions, self._tables["coupon_issued_history"])
-        records = defined_records(redemptions, self._tables["coupon"], history)
+        history = self._tables["coupon_issued_history"]
+        records = defined_records(redemptions, self._tables["coupon"], history, by_date=True)
         return records.groupBy("used_month", "used_day", GROUP).agg(*spend_measures())
 
 

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 
 from growthledger.buyers.history import earliest_orders, of_buyers_in
-from growthledger.coupons.joins import history_of, with_definition, with_issue_kind
+from growthledger.coupons.joins import with_definition, with_issue_kind
 from growthledger.coupons.measures import is_used
 from growthledger.functions.days import DayRange, through
 from growthledger.plans.jobs import CouponSpendJob, CouponUsageJob, RepeatOrderFunnelJob, ReportJob
@@ -35,7 +35,7 @@ def coupon_records(tables: Tables, jobs: Collection[CouponSpendJob | CouponUsage
     selected = reduce(DataFrame.union, [job.selector.select(tables["coupon"]).select("identifier") for job in jobs])
     in_range = tables["issued_coupon"].where(reduce(or_, redeemed + got))
     issued = with_definition(in_range, selected.distinct(), "left_semi")
-    return with_issue_kind(issued, history_of(issued, tables["coupon_issued_history"])).drop("identifier")
+    return with_issue_kind(issued, tables["coupon_issued_history"], by_date=True).drop("identifier")
 
 
 def early_orders(tables: Tables, jobs: Collection[RepeatOrderFunnelJob]) -> DataFrame:

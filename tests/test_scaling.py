@@ -5,6 +5,8 @@ import re
 import pytest
 
 from growthledger.coupons import liability, performance, reports
+from growthledger.coupons.joins import with_issue_kind
+from growthledger.functions.days import DayRange
 from growthledger.models import uplift
 from growthledger.sources.tables import Tables
 from tests.support import day, plan_of, rows_of, settings, shuffled_rows
@@ -79,6 +81,23 @@ def test_the_liability_takes_more_tasks_for_more_input(spark, tables, monkeypatc
     assert_tasks_follow_the_input(spark, plan)
 
 
+def test_preparing_a_dated_report_takes_no_pass_over_the_issued_coupons(spark, tables):
+    unreadable = tables.redemptions.where("assert_true(identifier < 0, 'read too early') IS NULL")
+    days = DayRange.parse("2024-02-01", "2024-03-31")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        detail = reports.spend_detail(unreadable, tables["coupon"], tables["coupon_issued_history"], days)
+        with pytest.raises(Exception, match="read too early"):
+            detail.collect()
+
+
+@pytest.mark.parametrize("repeats", [0, 10_000])
+def test_a_thinned_history_keeps_every_record_of_the_selected_coupons(spark, tables, repeats):
+    history = tables["coupon_issued_history"].union(spark.range(repeats).selectExpr("7L", "'AUTO'"))
+    with settings(spark, NO_BROADCAST):
+        records = with_issue_kind(tables["issued_coupon"].where("identifier < 10"), history, by_date=True)
+        assert rows_of(records.groupBy("identifier").count()) == [(n, 1 + repeats * (n == 7)) for n in range(10)]
+
+
 def test_uplift_shuffles_each_order_and_coupon_as_one_row(spark, tables):
     sources = tables.signups, tables.orders, tables.issuances, tables["coupon"], tables["coupon_issued_history"]
     with shuffled_rows(spark) as shuffled:
